@@ -1,0 +1,157 @@
+"""Live views of what users do: quick first enrollments, visits, and trials that ran out."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lectern.functions.crm import FREE_TRIAL, PAID, has_status, known
+from lectern.functions.dates import day_of, seconds_between, week_start
+from lectern.functions.numbers import sums
+from lectern.operators.joins import matching, narrow_to
+from lectern.operators.merge import drop_existing_keys, replace_keys
+from lectern.operators.users import with_user
+from lectern.sources.schemas import BIGINT, ENROLLMENT, STRING, TIME, columns
+from lectern.sources.warehouse import Table, Transaction
+from lectern.streaming.dedupe import first_sightings
+
+# An enrollment is quick if it follows the sign-up within these bounds, both included.
+QUICK_DELAY = (timedelta(minutes=10), timedelta(minutes=300))
+KNOWN_USERS = Table("state.quick_users", columns(id=BIGINT, registered_at=TIME, source_id=BIGINT))
+EARLY_ENROLLMENTS = Table("state.quick_early_enrollments", ENROLLMENT)
+QUICK_ENROLLMENTS = Table(
+    "live.quick_enrollments",
+    columns(
+        enrollment_id=BIGINT,
+        user_id=BIGINT,
+        course_id=BIGINT,
+        payment_status=STRING,
+        source_id=BIGINT,
+        delay_seconds=BIGINT,
+    ),
+)
+
+SESSION_GAP_MINUTES = 30
+SESSIONS = Table(
+    "live.sessions",
+    columns(user_id=BIGINT, started_at=TIME, ended_at=TIME, enrollments=BIGINT, payments=BIGINT),
+    dated_by="started_at",
+)
+
+TRIAL_LENGTH = timedelta(days=14)
+PURCHASE = ["user_id", "course_id"]
+TRIAL_LEDGER = Table(
+    "state.trial_evidence",
+    columns(user_id=BIGINT, course_id=BIGINT, trial_at=TIME, first_paid_at=TIME, last_paid_at=TIME),
+)
+LAPSED_TRIALS = Table(
+    "live.lapsed_trials",
+    columns(user_id=BIGINT, course_id=BIGINT, trial_at=TIME, lapsed_at=TIME),
+    dated_by="trial_at",
+)
+
+
+def pair_quick_enrollments(transaction: Transaction, users: DataFrame, enrollments: DataFrame) -> None:
+    """Append each enrollment that quickly follows its user's sign-up, once both have arrived.
+
+    An enrollment that arrives before its user is set aside, and taken up when the user comes.
+    """
+    timed = enrollments.where(known("user_id", "enrolled_at")).select(ENROLLMENT.names)
+    stored_users = transaction.read(KNOWN_USERS)
+    arrived = users.select(stored_users.columns).dropDuplicates(["id"])
+    new_users = transaction.hold(drop_existing_keys(arrived, stored_users, ["id"]))
+    awaited = matching(transaction.read(EARLY_ENROLLMENTS), new_users.select(F.col("id").alias("user_id")))
+    owners = narrow_to(stored_users, timed.select(F.col("user_id").alias("id")), ["id"]).union(new_users)
+
+    joined = with_user(timed.union(awaited), owners, ["registered_at", "source_id"], "left")
+    is_quick = (F.col("enrolled_at") - F.col("registered_at")).between(*QUICK_DELAY)
+    decided = transaction.hold(joined.where(is_quick | ~F.col("registered")))
+    pairs = decided.where("registered").withColumns(
+        {"enrollment_id": F.col("id"), "delay_seconds": seconds_between("registered_at", "enrolled_at")}
+    )
+    unwritten = drop_existing_keys(pairs, transaction.read(QUICK_ENROLLMENTS), ["enrollment_id"])
+    transaction.append(KNOWN_USERS, new_users)
+    transaction.append(EARLY_ENROLLMENTS, decided.where("NOT registered"))
+    transaction.append(QUICK_ENROLLMENTS, unwritten)
+
+
+def extend_sessions(transaction: Transaction, enrollments: DataFrame) -> None:
+    """Merge new enrollments into their users' sessions; a late one can extend a session or join two.
+
+    A user's rows within one half hour of the clock always share a session, so they are reduced to one
+    span first. What is then sorted per user is bounded by the half hours in history, not by the rows.
+    """
+    timed = enrollments.where(known("user_id", "enrolled_at"))
+    events = timed.select("id", "user_id", "enrolled_at", has_status(PAID).alias("is_paid"))
+    fresh = first_sightings(transaction, "sessions", events)
+    new_spans = fresh.groupBy("user_id", F.window("enrolled_at", f"{SESSION_GAP_MINUTES} minutes")).agg(
+        F.min("enrolled_at").alias("started_at"),
+        F.max("enrolled_at").alias("ended_at"),
+        F.count("*").alias("enrollments"),
+        F.count_if("is_paid").alias("payments"),
+        F.lit(True).alias("is_new"),
+    )
+    stored = narrow_to(transaction.read(SESSIONS), fresh, ["user_id"]).withColumn("is_new", F.lit(False))
+
+    in_order = Window.partitionBy("user_id").orderBy("started_at", "is_new")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("started_at") - reached > timedelta(minutes=SESSION_GAP_MINUTES)
+    spans = transaction.hold(
+        stored.unionByName(new_spans.drop("window"))
+        .withColumn("opens", opens)
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .withColumn("has_changed", F.max("is_new").over(Window.partitionBy("user_id", "session")))
+        .where("has_changed")
+    )
+    sessions = spans.groupBy("user_id", "session").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *sums("enrollments", "payments"),
+    )
+    replace_keys(transaction, SESSIONS, spans.where("NOT is_new").select("user_id", "started_at"), sessions)
+
+
+def _trial_evidence(enrollments: DataFrame) -> DataFrame:
+    """Per user, course and week: the first trial, and the first and last payment.
+
+    A late trial moves the two weeks that matter, so payments must be remembered. These are enough,
+    since two weeks that hold any payment of a calendar week also hold its first or its last.
+    """
+    dated = enrollments.where(known(*PURCHASE, "enrolled_at") & has_status(FREE_TRIAL, PAID))
+    paid_at = F.when(has_status(PAID), F.col("enrolled_at"))
+    weekly = dated.groupBy(*PURCHASE, week_start("enrolled_at")).agg(
+        F.min(F.when(has_status(FREE_TRIAL), F.col("enrolled_at"))).alias("trial_at"),
+        F.min(paid_at).alias("first_paid_at"),
+        F.max(paid_at).alias("last_paid_at"),
+    )
+    return weekly.select(TRIAL_LEDGER.schema.names)
+
+
+def review_trials(transaction: Transaction, enrollments: DataFrame, through: date) -> None:
+    """Keep the list of first trials whose two weeks ended unpaid on or before the day `through`.
+
+    Only the users and courses in the batch are judged again, and those whose trials end between the
+    previous batch's `through` and this one's.
+    """
+    news = transaction.hold(_trial_evidence(enrollments))
+    ledger, due = transaction.read(TRIAL_LEDGER), news.select(PURCHASE)
+    lapsed_at = F.col("trial_at") + TRIAL_LENGTH
+    previous = date.fromordinal(transaction.marks.get(LAPSED_TRIALS.name, through.toordinal()))
+    if previous != through:
+        ending = ledger.where(day_of(lapsed_at).between(*sorted((previous, through))))
+        due = transaction.hold(due.union(ending.select(PURCHASE)))
+
+    trial = (F.col("trial_at"), lapsed_at)
+    is_settled = F.col("first_paid_at").between(*trial) | F.col("last_paid_at").between(*trial)
+    lapsed = (
+        matching(ledger, due)
+        .unionByName(news)
+        .withColumn("trial_at", F.min("trial_at").over(Window.partitionBy(PURCHASE)))
+        .where(day_of(lapsed_at) <= through)
+        .groupBy(*PURCHASE, "trial_at")
+        .agg(F.count_if(is_settled).alias("payments"))
+        .where("payments = 0")
+    )
+    transaction.append(TRIAL_LEDGER, news)
+    transaction.mark(LAPSED_TRIALS.name, through.toordinal())
+    replace_keys(transaction, LAPSED_TRIALS, due, lapsed.withColumn("lapsed_at", lapsed_at))
