@@ -50,20 +50,28 @@ def parse_feed(lines: DataFrame, record: StructType) -> DataFrame:
     # cannot contain, shows whether that value was all there was.
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    fields = ", ".join(f"{name}: variant" for name in record.names)
-    envelope = f"items array<struct<{fields}, _seal: string>>, unreadable string"
-    decoded = lines.withColumn("_json", F.from_json(sealed, envelope, _STRICT_JSON))
 
-    items = F.col("_json.items")
-    given = F.get(items, 0)
-    typed = decoded.withColumns({f.name: _read_value(given[f.name], f.dataType) for f in record})
+    def decode(kind: str) -> Column:
+        fields = ", ".join(f"{name}: {kind}" for name in record.names)
+        return F.from_json(sealed, f"items array<struct<{fields}, _seal: string>>, unreadable string", _STRICT_JSON)
+
+    def is_object(items: str) -> Column:
+        return F.get(items, 0).isNotNull() & (F.size(items) == 2) & F.get(items, 1)["_seal"].eqNullSafe(seal)
+
+    # Variants keep each value's JSON type but refuse a few valid values. Those lines are read again as text.
+    decoded = lines.withColumn("_json", decode("variant"))
+    decoded = decoded.withColumn("_texts", F.when(F.isnotnull("_json.unreadable"), decode("string")["items"]))
+    variants, texts = F.get("_json.items", 0), F.get("_texts", 0)
+    typed = decoded.withColumns({f.name: _read_value(variants[f.name], f.dataType) for f in record})
+
+    def is_mistyped(name: str) -> Column:
+        is_given = variants[name].isNotNull() & ~F.is_variant_null(variants[name]) | texts[name].isNotNull()
+        return F.isnull(name) & is_given
 
-    is_object = given.isNotNull() & (F.size(items) == 2) & F.get(items, 1)["_seal"].eqNullSafe(seal)
-    mistyped = [F.isnull(n) & given[n].isNotNull() & ~F.is_variant_null(given[n]) for n in record.names]
     problem = (
-        F.when(~is_object, MALFORMED)
+        F.when(~(is_object("_json.items") | is_object("_texts")), MALFORMED)
         .when(F.isnull("id"), BAD_ID)
-        .when(F.greatest(F.isnotnull("_json.unreadable"), *mistyped), BAD_FIELD)
+        .when(F.greatest(*map(is_mistyped, record.names)), BAD_FIELD)
     )
     values = [F.when(F.isnull("problem"), F.col(name)).alias(name) for name in record.names]
     rejected_text = F.when(F.isnotnull("problem"), F.col("payload")).alias("payload")
