@@ -35,6 +35,10 @@ def month_key(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def _home_of(table_name: str) -> str:
+    return table_name.replace(".", "/")
+
+
 def _month_of_folder(folder: str) -> int:
     _, divided, key = folder.rpartition(f"/{MONTH_KEY}=")
     return int(key) if divided else UNDATED
@@ -134,7 +138,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
-        commits = Location(spark, f"{self.root}/_commits").children()
+        commits = self._location("_commits").children()
         self._version = max((int(name[:-5]) for name in commits if name.endswith(".json")), default=0)
         self._lock = threading.RLock()
         self._committed_here: set[str] = set()
@@ -172,20 +176,35 @@ class Warehouse:
     def discard_replaced(self) -> None:
         """Remove the folders that this object both wrote and replaced. Other runs' folders stay."""
         with self._lock:
-            live = {folder for folders in self.snapshot().folders.values() for folder in folders}
+            live = set().union(*self.snapshot().folders.values())
             for folder in self._committed_here - live:
-                Location(self.spark, f"{self.root}/{folder}").remove()
+                self._location(folder).remove()
             self._committed_here &= live
 
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that were replaced or never committed. Ask while no job is writing."""
+        unused = []
+        for name, live in self.snapshot().folders.items():
+            home = _home_of(name)
+            for folder in (f"{home}/{write}" for write in self._location(home).children()):
+                unused += [part for part in self._month_folders(folder) or [folder] if part not in live]
+        return [f"{self.root}/{folder}" for folder in unused]
+
+    def _location(self, relative: str) -> Location:
+        return Location(self.spark, f"{self.root}/{relative}")
+
     def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_commits/{version:010d}.json")
+        return self._location(f"_commits/{version:010d}.json")
+
+    def _month_folders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._location(folder).children() if name.startswith(MONTH_KEY)]
 
     def _write(self, change: _Change) -> list[str]:
         """Write a change's rows where no reader looks yet, and return the folders that hold them."""
         if change.rows is None:
             return []
         table = change.table
-        folder = f"{table.name.replace('.', '/')}/{uuid.uuid4().hex}"
+        folder = f"{_home_of(table.name)}/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         rows = change.rows.select(table.schema.names).to(table.schema)
         order = [F.asc_nulls_last(name) for name in table.order]
@@ -195,8 +214,7 @@ class Warehouse:
         # Rebalancing packs small months into few files and splits a large month over many tasks.
         by_month = rows.withColumn(MONTH_KEY, table.month_key()).hint("rebalance", MONTH_KEY)
         by_month.sortWithinPartitions(MONTH_KEY, *order).write.partitionBy(MONTH_KEY).parquet(path)
-        names = Location(self.spark, path).children()
-        return [f"{folder}/{name}" for name in names if name.startswith(MONTH_KEY)]
+        return self._month_folders(folder)
 
     def _commit(self, transaction: Transaction, written: list[list[str]]) -> None:
         with self._lock:

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,3 +56,9 @@ def failing(rows: DataFrame) -> DataFrame:
 
 def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
