@@ -20,11 +20,6 @@ def has_status(*statuses: str) -> Column:
     return F.col("payment_status").isin(*statuses)
 
 
-def status_counts() -> list[Column]:
-    """One aggregate per status, named after it, that counts the enrollments having it."""
-    return [F.count_if(has_status(status)).alias(status) for status in STATUSES]
-
-
 def age_band(age: str = "age") -> Column:
     """The band of an age. Implausible ages are banded like any other."""
     band = F.when(F.isnull(age), UNKNOWN_BAND)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.crm import PAID, STATUSES, has_status, known, status_counts
+from lectern.functions.crm import PAID, STATUSES, has_status, known
 from lectern.operators.skew import distinct_by_key
 from lectern.session import materialize
 
@@ -67,6 +67,7 @@ def segment_learners(enrollments: DataFrame, segments: int = SEGMENTS) -> DataFr
     """Each user's distinct enrollments per status, and their segment, numbered by rising payments."""
     status = F.when(has_status(*STATUSES), F.col("payment_status"))
     events = enrollments.where(known("user_id")).select("id", "user_id", status.alias("payment_status"))
-    learners = materialize(distinct_by_key(events, "user_id", "id").groupBy("user_id").agg(*status_counts()))
+    counts = [F.count_if(has_status(name)).alias(name) for name in STATUSES]
+    learners = materialize(distinct_by_key(events, "user_id", "id").groupBy("user_id").agg(*counts))
     centers = find_centers(materialize(learners.groupBy(*STATUSES).agg(F.count("*").alias("users"))), segments)
     return learners.withColumn("segment", _nearest(centers) if centers else F.lit(1))

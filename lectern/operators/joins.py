@@ -10,7 +10,15 @@ from lectern.sources.files import Location
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 BROADCAST_FILES = 256
-BROADCAST_KEYS = 2_000_000
+BROADCAST_KEYS = 1_000_000
+# A key filter has at most 2^21 words of 64 bits. With ten million keys it lets one row in 70 slip.
+FILTER_WORDS_LOG2 = 21
+
+
+def _has_small_files(stored: DataFrame) -> bool:
+    files = stored.inputFiles()
+    sizes = (Location(stored.sparkSession, unquote(uri)).size() for uri in files)
+    return 0 < len(files) <= BROADCAST_FILES and sum(sizes) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -18,11 +26,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     `stored` must be a projection, filter or aggregate of its files, so that their size bounds its own.
     """
-    files = stored.inputFiles()
-    if not 0 < len(files) <= BROADCAST_FILES:
-        return stored
-    size = sum(Location(stored.sparkSession, unquote(uri)).size() for uri in files)
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _has_small_files(stored) else stored
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,21 +36,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _keys_to_match(keys: DataFrame) -> DataFrame:
+    """Keys drawn from stored rows, broadcast if their files are small or, failing that, their count is."""
+    return F.broadcast(keys) if _has_small_files(keys) or keys.count() <= BROADCAST_KEYS else keys
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of the stored table `keys` in all of its columns."""
-    return join_null_safe(rows, broadcast_if_small(keys), keys.columns, "left_semi")
+    """The rows that equal a row of `keys` in all of its columns. `keys` is drawn from stored rows."""
+    return join_null_safe(rows, _keys_to_match(keys), keys.columns, "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
-    return join_null_safe(rows, broadcast_if_small(keys), keys.columns, "left_anti")
+    return join_null_safe(rows, _keys_to_match(keys), keys.columns, "left_anti")
 
 
-def narrow_to(history: DataFrame, news: DataFrame, keys: list[str]) -> DataFrame:
-    """Leave out history whose keys `news` lacks, if `news` has few enough rows to broadcast its keys.
+def narrow_to(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `history` whose keys occur in `news`, and by chance some others.
 
-    This spares the shuffle that follows. Callers must be right either way, as all rows may stay.
+    History is scanned against a Bloom filter of the new keys, so that the exact join or aggregation
+    that follows shuffles little of it. More keys let more rows through but never enlarge the filter.
     """
-    if news.count() > BROADCAST_KEYS:
-        return history
-    return history.join(F.broadcast(news.select(keys)), keys, "left_semi")
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({digest}, {64 - FILTER_WORDS_LOG2})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12)))
+    bloom = news.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return history.join(F.broadcast(bloom), may_occur, "left_semi")

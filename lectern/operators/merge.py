@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.dates import day_of
 from lectern.functions.numbers import sums
-from lectern.operators.joins import join_null_safe, matching, not_matching
+from lectern.operators.joins import join_null_safe, matching, narrow_to, not_matching
 from lectern.sources.warehouse import UNDATED, Table, Transaction, month_key
 
 
@@ -28,13 +28,8 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def drop_existing_keys(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The incoming rows whose keys are not stored yet.
-
-    The stored keys are first narrowed to the incoming ones. When Spark finds the incoming keys small
-    enough to broadcast, history is thus only scanned, never shuffled.
-    """
-    present = stored.select(keys).distinct().join(incoming.select(keys), keys, "left_semi")
-    return incoming.join(present, keys, "left_anti")
+    """The incoming rows whose keys are not stored yet. Stored keys are scanned, but few are shuffled."""
+    return incoming.join(narrow_to(stored.select(keys), incoming, keys).distinct(), keys, "left_anti")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import join_null_safe
-from lectern.session import materialize
+from lectern.session import materialize, shuffle_partitions
 
 PROBES_PER_PARTITION = 32
 # Every table broadcast in this module has at most two entries per probe.
@@ -20,10 +20,7 @@ MAX_PROBES = 250_000
 
 
 def _probe_limit(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(configured, spark.sparkContext.defaultParallelism)
-    return min(2 * PROBES_PER_PARTITION * partitions - 1, MAX_PROBES)
+    return min(2 * PROBES_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_PROBES)
 
 
 def _draw_probes(rows: DataFrame) -> DataFrame:

@@ -40,9 +40,7 @@ RUNNING_RETENTION = Table(
 
 def _beside_ledger(transaction: Transaction, ledger: Table, events: DataFrame) -> DataFrame:
     """The events, and the ledger's rows about their users, told apart by `is_noted`."""
-    noted = transaction.read(ledger)
-    if transaction.months(ledger):
-        noted = narrow_to(noted, events, ["user_id"])
+    noted = narrow_to(transaction.read(ledger), events, ["user_id"])
     return events.withColumn("is_noted", F.lit(False)).unionByName(noted.withColumn("is_noted", F.lit(True)))
 
 

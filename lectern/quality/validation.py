@@ -8,10 +8,11 @@ from lectern.functions.crm import STATUSES, has_status, known
 from lectern.functions.dates import day_of
 from lectern.operators.dimensions import with_calendar_flag, with_price
 from lectern.operators.users import with_user
-from lectern.sources.schemas import BOOLEAN, STORED_ENROLLMENT, STRING, columns
+from lectern.session import materialize
+from lectern.sources.schemas import STORED_ENROLLMENT, STRING, columns
 from lectern.sources.warehouse import Table, Warehouse
 
-CLEAN_ENROLLMENTS = Table("raw.clean_enrollments", columns(STORED_ENROLLMENT, repeated=BOOLEAN))
+CLEAN_ENROLLMENTS = Table("raw.clean_enrollments", STORED_ENROLLMENT)
 QUARANTINED_ENROLLMENTS = Table(
     "quarantine.enrollments", columns(STORED_ENROLLMENT, problems=ArrayType(STRING))
 )
@@ -20,11 +21,12 @@ QUARANTINED_ENROLLMENTS = Table(
 REPEATED = "repeated"
 
 
-def with_problems(counted: DataFrame, users: DataFrame, courses: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the array `problems` to distinct enrollments that carry a `repeated` flag."""
-    joined = with_user(counted, users, ["registered_at"], "left").withColumn("date", day_of("enrolled_at"))
+def with_problems(
+    enrollments: DataFrame, users: DataFrame, courses: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Each distinct enrollment with the array of the `problems` in its values."""
+    joined = with_user(enrollments, users, ["registered_at"], "left").withColumn("date", day_of("enrolled_at"))
     rules = {
-        REPEATED: F.col("repeated"),
         "no_user": F.isnull("user_id"),
         "unknown_user": known("user_id") & ~F.col("registered"),
         "no_course": F.isnull("course_id"),
@@ -34,21 +36,23 @@ def with_problems(counted: DataFrame, users: DataFrame, courses: DataFrame, cale
         "before_registration": F.col("enrolled_at") < F.col("registered_at"),
         "bad_status": F.isnull("payment_status") | ~has_status(*STATUSES),
     }
-    problems = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    problems = F.array_remove(F.array(*(F.when(rule, name).otherwise("") for name, rule in rules.items())), "")
     checked = with_calendar_flag(with_price(joined, courses), calendar)
-    return checked.select(*counted.columns, problems.alias("problems"))
+    return checked.select(*enrollments.columns, problems.alias("problems"))
 
 
 def split_enrollments(
     warehouse: Warehouse, enrollments: DataFrame, users: DataFrame, courses: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Store each enrollment once, as clean or quarantined, and return one row per id and problem."""
+    copies = enrollments.groupBy("id").count()
+    repeated = materialize(copies.where("count > 1").select("id", F.lit(REPEATED).alias("problem")))
     with warehouse.transaction() as transaction:
-        counted = enrollments.groupBy(STORED_ENROLLMENT.names).agg((F.count("*") > 1).alias("repeated"))
-        checked = transaction.hold(with_problems(transaction.hold(counted), users, courses, calendar))
-        is_clean = F.size(F.array_remove("problems", REPEATED)) == 0
-        transaction.replace(CLEAN_ENROLLMENTS, checked.where(is_clean))
-        transaction.replace(QUARANTINED_ENROLLMENTS, checked.where(~is_clean))
-
-    cured = warehouse.read(CLEAN_ENROLLMENTS).where("repeated").select("id", F.lit(REPEATED).alias("problem"))
-    return cured.union(warehouse.read(QUARANTINED_ENROLLMENTS).select("id", F.explode("problems")))
+        checked = transaction.hold(with_problems(enrollments, users, courses, calendar))
+        faulty = checked.where("size(problems) > 0").join(repeated, "id", "left")
+        all_problems = F.array_compact(F.array_append("problems", F.col("problem")))
+        transaction.replace(CLEAN_ENROLLMENTS, checked.where("size(problems) = 0"))
+        transaction.replace(QUARANTINED_ENROLLMENTS, faulty.withColumn("problems", all_problems))
+
+    others = F.explode(F.array_remove("problems", REPEATED))
+    return repeated.union(warehouse.read(QUARANTINED_ENROLLMENTS).select("id", others))

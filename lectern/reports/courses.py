@@ -12,7 +12,7 @@ from lectern.operators import fixed_point
 from lectern.operators.cooccurrence import count_together
 from lectern.operators.dimensions import catalog_ids, in_catalog
 from lectern.operators.skew import look_around
-from lectern.session import materialize
+from lectern.session import materialize, shuffle_partitions
 
 DAMPING = 0.85
 
@@ -48,13 +48,16 @@ def frequent_bundles(
 ) -> DataFrame:
     """Every set of two or more courses that enough users enrolled in, with its exact number of users."""
     baskets = _baskets(enrollments, courses)
-    users = baskets.count()
+    users, with_several = baskets.agg(F.count("*"), F.count_if(F.size("basket") > 1)).first()
     needed = max(min_users, math.ceil(users / rarity))
-    # Half a user less, so that rounding the share back to a count cannot overshoot.
-    support = min(1.0, (needed - 0.5) / max(users, 1))
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = FPGrowth(itemsCol="basket", minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+    miner = FPGrowth(
+        itemsCol="basket",
+        # Half a user less, so that turning the share back into a count cannot overshoot.
+        minSupport=min(1.0, (needed - 0.5) / max(with_several, 1)),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    sets = miner.fit(baskets.where((F.size("basket") > 1) & F.lit(with_several >= needed))).freqItemsets
+    return sets.where(F.size("items") > 1).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("courses"),
         F.size("items").alias("course_count"),
         F.col("freq").alias("user_count"),

@@ -33,10 +33,8 @@ def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 def _read_value(value: Column, kind: DataType) -> Column:
     """A JSON value as `kind`, or null unless the JSON gives it in exactly that type."""
-    fits = F.schema_of_variant(value) == _JSON_KINDS[kind]
-    if kind == TIME:
-        fits &= value.cast("string").rlike(_FEED_TIME)
-    return F.when(fits, value.try_cast(kind))
+    fits, given = F.schema_of_variant(value) == _JSON_KINDS[kind], value.cast(_JSON_KINDS[kind])
+    return F.when(fits & given.rlike(_FEED_TIME) if kind == TIME else fits, given.try_cast(kind))
 
 
 def parse_feed(lines: DataFrame, record: StructType) -> DataFrame:

@@ -50,7 +50,10 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's `layer.name`, its columns, the column whose month divides it and its row order."""
+    """A table's `layer.name`, its columns, the column whose month divides it and its row order.
+
+    A table without an order is written by the tasks that have its rows, without a shuffle.
+    """
 
     name: str
     schema: StructType
@@ -211,8 +214,10 @@ class Warehouse:
         if table.dated_by is None:
             (rows.orderBy(order) if order else rows).write.parquet(path)
             return [folder]
-        # Rebalancing packs small months into few files and splits a large month over many tasks.
-        by_month = rows.withColumn(MONTH_KEY, table.month_key()).hint("rebalance", MONTH_KEY)
+        by_month = rows.withColumn(MONTH_KEY, table.month_key())
+        if order:
+            # Rebalancing gathers a small month in one file and splits a large one over many tasks.
+            by_month = by_month.hint("rebalance", MONTH_KEY)
         by_month.sortWithinPartitions(MONTH_KEY, *order).write.partitionBy(MONTH_KEY).parquet(path)
         return self._month_folders(folder)
 

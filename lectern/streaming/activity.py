@@ -84,31 +84,33 @@ def extend_sessions(transaction: Transaction, enrollments: DataFrame) -> None:
     timed = enrollments.where(known("user_id", "enrolled_at"))
     events = timed.select("id", "user_id", "enrolled_at", has_status(PAID).alias("is_paid"))
     fresh = first_sightings(transaction, "sessions", events)
-    new_spans = fresh.groupBy("user_id", F.window("enrolled_at", f"{SESSION_GAP_MINUTES} minutes")).agg(
+    new_spans = fresh.groupBy("user_id", F.window("enrolled_at", f"{SESSION_GAP_MINUTES} minutes")["start"]).agg(
         F.min("enrolled_at").alias("started_at"),
         F.max("enrolled_at").alias("ended_at"),
         F.count("*").alias("enrollments"),
         F.count_if("is_paid").alias("payments"),
-        F.lit(True).alias("is_new"),
     )
-    stored = narrow_to(transaction.read(SESSIONS), fresh, ["user_id"]).withColumn("is_new", F.lit(False))
+    stored = narrow_to(transaction.read(SESSIONS), fresh, ["user_id"])
 
-    in_order = Window.partitionBy("user_id").orderBy("started_at", "is_new")
+    in_order = Window.partitionBy("user_id").orderBy("started_at", "stored_start")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("started_at") - reached > timedelta(minutes=SESSION_GAP_MINUTES)
-    spans = transaction.hold(
-        stored.unionByName(new_spans.drop("window"))
-        .withColumn("opens", opens)
+    changed = transaction.hold(
+        stored.withColumn("stored_start", F.col("started_at"))
+        .unionByName(new_spans.select(stored.columns), allowMissingColumns=True)
+        .withColumn("opens", F.col("started_at") - reached > timedelta(minutes=SESSION_GAP_MINUTES))
         .withColumn("session", F.count_if("opens").over(in_order))
-        .withColumn("has_changed", F.max("is_new").over(Window.partitionBy("user_id", "session")))
-        .where("has_changed")
+        .groupBy("user_id", "session")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *sums("enrollments", "payments"),
+            F.collect_list("stored_start").alias("superseded"),
+            F.count("*").alias("spans"),
+        )
+        .where("spans > size(superseded)")
     )
-    sessions = spans.groupBy("user_id", "session").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        *sums("enrollments", "payments"),
-    )
-    replace_keys(transaction, SESSIONS, spans.where("NOT is_new").select("user_id", "started_at"), sessions)
+    superseded = transaction.hold(changed.select("user_id", F.explode("superseded").alias("started_at")))
+    replace_keys(transaction, SESSIONS, superseded, changed)
 
 
 def _trial_evidence(enrollments: DataFrame) -> DataFrame:

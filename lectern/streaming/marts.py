@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.crm import STATUSES, known, status_counts
+from lectern.functions.crm import STATUSES, has_status, known
 from lectern.functions.numbers import sums
 from lectern.marts import payments, registration
 from lectern.operators.dimensions import calendar_days, on_calendar
@@ -53,14 +53,13 @@ def add_payments(transaction: Transaction, enrollments: DataFrame, courses: Data
 
 def add_status_counts(transaction: Transaction, enrollments: DataFrame) -> None:
     """Count each enrollment once, by status, in every sliding hour that holds it."""
-    timed = enrollments.where(known("enrolled_at")).select("id", "enrolled_at", "payment_status")
+    flags = [has_status(status).cast("int").alias(status) for status in STATUSES]
+    timed = enrollments.where(known("enrolled_at")).select("id", "enrolled_at", *flags).fillna(0, STATUSES)
     # Counting quarter hours first means that their totals, not the rows, are copied into four hours.
     quarters = (
         first_sightings(transaction, "status_windows", timed)
-        .groupBy(F.window("enrolled_at", STATUS_SLIDE))
-        .agg(F.count("*").alias("enrollments"), *status_counts())
-        .withColumn("quarter", F.col("window.start"))
-        .drop("window")
+        .groupBy(F.window("enrolled_at", STATUS_SLIDE)["start"].alias("quarter"))
+        .agg(F.count("*").alias("enrollments"), *sums(*STATUSES))
     )
     hours = quarters.select(
         F.window("quarter", STATUS_PERIOD, STATUS_SLIDE)["start"].alias("window_start"), "enrollments", *STATUSES
