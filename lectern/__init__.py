@@ -1,3 +1 @@
 """Acquisition and revenue analytics for an online school, as Spark jobs."""
-
-__version__ = "0.1.0"

@@ -32,7 +32,8 @@ def repeat_enrollments(batch: DataFrame, history: DataFrame) -> DataFrame:
     """For each incoming enrollment, its user's earlier courses and whether its own is among them."""
     moments = batch.select("seq", "user_id", "course_id", F.col("enrolled_at").alias("moment"))
     taken_before = F.coalesce(F.array_contains("prior_courses", F.col("course_id")), F.lit(False))
-    return with_prior_courses(moments, history).select("seq", "prior_courses", taken_before.alias("taken_before"))
+    matched = with_prior_courses(moments, history)
+    return matched.select("seq", "prior_courses", taken_before.alias("taken_before"))
 
 
 def courses_to_offer(batch: DataFrame, history: DataFrame, courses: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def score_payers(enrollments: DataFrame, courses: DataFrame, today: date) -> Dat
     }
     stacked = payers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     quintiles = [quantile("merit", level, SCORE_LEVELS) for level in range(1, SCORE_LEVELS)]
-    bounds = dict(ranked_values(stacked, ["score"], "merit").groupBy("score").agg(F.array(*quintiles)).collect())
+    ranked = ranked_values(stacked, ["score"], "merit")
+    bounds = dict(ranked.groupBy("score").agg(F.array(*quintiles)).collect())
     scores = {
         name: sum(((merit > bound).cast("int") for bound in bounds.get(name, ())), F.lit(1))
         for name, merit in merits.items()

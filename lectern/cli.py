@@ -2,16 +2,32 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from lectern import catalog
 from lectern.plans import corrections, daily, ingest, publish
 from lectern.session import build_session
 from lectern.sources.crm import CrmExport
+from lectern.sources.database import Database
 from lectern.sources.layout import RAW_USERS
 from lectern.sources.warehouse import Warehouse
+from lectern.streaming import jobs, runner
+
+STREAM_JOBS: dict[str, Callable[[ingest.Dimensions, date], runner.StreamJob]] = {
+    "feed": lambda *_: jobs.feed_job(),
+    "registration": lambda *_: jobs.registration_job(),
+    "payments": lambda dimensions, _: jobs.payments_job(dimensions.courses, dimensions.calendar),
+    "statuses": lambda *_: jobs.statuses_job(),
+    "funnel": lambda dimensions, _: jobs.funnel_job(dimensions.sources),
+    "retention": lambda *_: jobs.retention_job(),
+    "quick_enrollments": lambda *_: jobs.quick_enrollments_job(),
+    "sessions": lambda *_: jobs.sessions_job(),
+    "lapsed_trials": lambda _, day: jobs.lapsed_trials_job(day),
+}
 
 
 def list_queries(_: argparse.Namespace) -> None:
@@ -61,6 +77,21 @@ def repair(options: argparse.Namespace) -> None:
     print(f"repaired {repaired.count()} cells")
 
 
+def mirror(options: argparse.Namespace) -> None:
+    """Copy the serving tables into existing tables of the same names in a database."""
+    spark = build_session(options.master)
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    database = Database(spark, options.url, properties)
+    publish.mirror_serving_tables(Warehouse(spark, options.warehouse), database, options.day)
+
+
+def stream(options: argparse.Namespace) -> None:
+    """Start or resume a streaming job on the files that land in an inbox."""
+    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    job = STREAM_JOBS[options.job](ingest.stored_dimensions(warehouse), options.day)
+    runner.start(warehouse, job, options.inbox, options.every).awaitTermination()
+
+
 def list_unused(options: argparse.Namespace) -> None:
     """Name the warehouse folders that no table uses any more, for a retention policy to remove."""
     for folder in Warehouse(build_session(options.master), options.warehouse).unused_folders():
@@ -98,6 +129,17 @@ def _parser() -> argparse.ArgumentParser:
     catching_up.add_argument("--first", required=True, type=date.fromisoformat, help="the first run day")
     catching_up.add_argument("--last", required=True, type=date.fromisoformat, help="the last run day")
 
+    mirroring = command("mirror", mirror)
+    mirroring.add_argument("--day", required=True, type=date.fromisoformat, help="the run day")
+    mirroring.add_argument("--url", required=True, help="JDBC URL")
+    mirroring.add_argument("--properties", type=Path, help="JSON file of JDBC connection properties")
+
+    streaming = command("stream", stream)
+    streaming.add_argument("job", choices=STREAM_JOBS)
+    streaming.add_argument("--day", required=True, type=date.fromisoformat, help="the last complete day")
+    streaming.add_argument("--inbox", required=True, help="folder with one subfolder per input")
+    streaming.add_argument("--every", help="interval such as '5 minutes'; without it, stop when caught up")
+
     command("repair", repair)
     command("unused", list_unused)
     return parser

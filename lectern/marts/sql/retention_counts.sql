@@ -5,7 +5,7 @@ WITH members AS (
     SELECT *,
            EXISTS (FROM raw_enrollments e
                    WHERE e.user_id = u.id AND payment_status = 'paid'
-                     AND CAST(date_trunc('week', enrolled_at) AS DATE) = cohort_week + 7 * week_number) AS kept
+                     AND date_trunc('week', enrolled_at) = cohort_week + 7 * week_number) AS kept
     FROM members u, unnest([0, 1, 2, 3, 4, 5]) AS numbers (week_number)
 )
 SELECT cohort_week, week_number, count(*) AS cohort_size, count(*) FILTER (kept) AS retained_users

@@ -9,7 +9,7 @@ WITH weeks AS (
     SELECT *,
            EXISTS (FROM raw_enrollments e
                    WHERE e.user_id = u.id AND payment_status = 'paid'
-                     AND CAST(date_trunc('week', enrolled_at) AS DATE) = cohort_week + 7 * week_number) AS kept
+                     AND date_trunc('week', enrolled_at) = cohort_week + 7 * week_number) AS kept
     FROM members u, unnest([0, 1, 2, 3, 4, 5]) AS numbers (week_number)
 ), cells AS (
     SELECT monday AS cohort_week, k AS week_number, count(id) AS size, count(*) FILTER (kept) AS retained
@@ -18,7 +18,8 @@ WITH weeks AS (
     WHERE monday + 7 * k IN (FROM weeks)
     GROUP BY monday, k
 ), rates AS (
-    SELECT *, coalesce(CAST((2000 * retained + size) // nullif(2 * size, 0) * 0.001 AS DECIMAL(24, 3)), 0) AS rate
+    SELECT *, coalesce(CAST((2000 * retained + size) // nullif(2 * size, 0) * 0.001 AS DECIMAL(24, 3)), 0)
+                  AS rate
     FROM cells
 )
 SELECT cohort_week,

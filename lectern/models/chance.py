@@ -28,8 +28,8 @@ def predict_chance(
     Null is a category like any other; numbers must not be null. `past` is read once, into one weighted
     row per combination of features, so the solver's passes do not grow with the number of users.
     """
-    labels = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()))
-    features = {"_labels": labels} | {f"_{name}": value for name, value in numbers.items()}
+    labels = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()]
+    features = {"_labels": F.array(*labels)} | {f"_{name}": value for name, value in numbers.items()}
     cells = materialize(
         past.withColumns(features)
         .groupBy(*features)

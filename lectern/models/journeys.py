@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.crm import PAID, STATUSES, has_status, known
@@ -46,6 +46,31 @@ def payment_chances(enrollments: DataFrame) -> DataFrame:
     return nodes.join(chances, "node").select("node.*", "visits", F.col("value").alias("pay_chance"))
 
 
+def _best_first(score: Column) -> Column:
+    """An aggregate: the group's course ids by falling score, ties by lower id."""
+    return F.sort_array(F.collect_list(F.struct(-score, "course_id")))["course_id"]
+
+
+def _popularity(learners: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each catalog course's share of all the courses that users have taken."""
+    takers = learners.select(F.explode("taken").alias("course_id")).groupBy("course_id").count()
+    all_takers = learners.select(F.sum(F.size("taken"))).scalar()
+    shares = takers.select("course_id", (F.col("count") / all_takers).alias("popularity"))
+    return catalog_ids(courses).join(shares, "course_id", "left").fillna(0.0)
+
+
+def _followers(history: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each `from_course`, the courses that users went on to, the most frequent first."""
+    return (
+        course_moves(history)
+        .groupBy("from_course", F.col("to_course").alias("course_id"))
+        .agg(F.count_distinct("user_id").alias("movers"))
+        .join(broadcast_if_small(popularity), "course_id")
+        .groupBy("from_course")
+        .agg(_best_first(F.col("movers") + POPULARITY_USERS * F.col("popularity")).alias("followers"))
+    )
+
+
 def next_courses(
     enrollments: DataFrame, courses: DataFrame, cutoff: date, places: int = RECOMMENDATIONS
 ) -> DataFrame:
@@ -62,28 +87,13 @@ def next_courses(
             F.max_by("course_id", F.struct("enrolled_at", "id")).alias("from_course"),
         )
     )
-
-    def ranking(score: str):
-        return F.sort_array(F.collect_list(F.struct(-F.col(score), "course_id")))["course_id"]
-
-    takers = learners.select(F.explode("taken").alias("course_id")).groupBy("course_id").count()
-    all_takers = learners.select(F.sum(F.size("taken"))).scalar()
-    shares = takers.select("course_id", (F.col("count") / all_takers).alias("popularity"))
-    popular = materialize(catalog_ids(courses).join(shares, "course_id", "left").fillna(0.0))
-    followers = materialize(
-        course_moves(history)
-        .groupBy("from_course", F.col("to_course").alias("course_id"))
-        .agg(F.count_distinct("user_id").alias("movers"))
-        .join(broadcast_if_small(popular), "course_id")
-        .withColumn("score", F.col("movers") + POPULARITY_USERS * F.col("popularity"))
-        .groupBy("from_course")
-        .agg(ranking("score").alias("followers"))
-    )
+    popularity = materialize(_popularity(learners, courses))
+    followers = materialize(_followers(history, popularity))
 
     # A user's own courses can push out at most as many entries, so these lengths lose nothing.
     enough = F.size("taken") + places
     first_choices = F.coalesce(F.slice("followers", 1, enough), F.array().cast("array<bigint>"))
-    reserves = F.slice(popular.select(ranking("popularity")).scalar(), 1, enough)
+    reserves = F.slice(popularity.select(_best_first(F.col("popularity"))).scalar(), 1, enough)
     chosen = F.slice(F.array_except(F.concat(first_choices, reserves), "taken"), 1, places)
     return (
         learners.join(broadcast_if_small(followers), "from_course", "left")

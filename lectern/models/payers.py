@@ -69,7 +69,8 @@ def churn_risks(enrollments: DataFrame, cutoff: date) -> DataFrame:
 
     categories = {"recency": _doublings("recency_days"), "tenure": _doublings("tenure_days")}
     numbers = {"recency": F.log1p("recency_days"), "frequency": F.log("paying_days")}
-    scored = predict_chance(habits(cutoff - CHURN_PERIOD), F.col("lapsed"), habits(cutoff), categories, numbers)
+    past, present = habits(cutoff - CHURN_PERIOD), habits(cutoff)
+    scored = predict_chance(past, F.col("lapsed"), present, categories, numbers)
     return scored.select("user_id", "recency_days", F.col("chance").alias("risk"))
 
 

@@ -1,6 +1,6 @@
 """Train and apply the models on a folder of CRM exports.
 
-The default cutoffs leave enough later history to judge each model by.
+The default cutoffs leave enough later history to test each model against.
 """
 
 from datetime import date
@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.defaults import LAST_OBSERVED_DAY
-from lectern.models import journeys, payers, segments, series
+from lectern.models import forecast, journeys, payers, segments, signups
 from lectern.sources.crm import CrmExport
 
 SIGNUP_CUTOFF = date(2025, 4, 1)
@@ -52,16 +52,16 @@ def learner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a channel's sign-ups spike or drop against the four weeks before."""
     crm = CrmExport(spark, data_dir)
-    return series.unusual_days(crm.users, crm.calendar)
+    return signups.unusual_days(crm.users, crm.calendar)
 
 
 def registration_trend_fit(spark: SparkSession, data_dir: str, end: date = LAST_OBSERVED_DAY) -> DataFrame:
     """Separate each channel's growth in sign-ups from its monthly wave."""
     crm = CrmExport(spark, data_dir)
-    return series.signup_trends(crm.users, crm.calendar, end)
+    return signups.signup_trends(crm.users, crm.calendar, end)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
     """Forecast each course's daily revenue for four weeks, beside what really came."""
     crm = CrmExport(spark, data_dir)
-    return series.forecast_revenue(crm.enrollments, crm.courses, start)
+    return forecast.forecast_revenue(crm.enrollments, crm.courses, start)

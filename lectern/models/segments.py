@@ -19,9 +19,8 @@ def _coordinates() -> list[Column]:
 
 def _distances(centers: list[Point]) -> Column:
     """The squared distance from a row's point to each center."""
-    squares = " + ".join(f"pow(log1p({status}) - center[{axis}], 2)" for axis, status in enumerate(STATUSES))
-    points = ", ".join(f"array({', '.join(f'{value!r}D' for value in center)})" for center in centers)
-    return F.expr(f"transform(array({points}), center -> {squares})")
+    squares = [[f"pow(log1p({axis}) - {at!r}D, 2)" for axis, at in zip(STATUSES, point)] for point in centers]
+    return F.array(*(F.expr(" + ".join(terms)) for terms in squares))
 
 
 def _nearest(centers: list[Point]) -> Column:
@@ -69,5 +68,6 @@ def segment_learners(enrollments: DataFrame, segments: int = SEGMENTS) -> DataFr
     events = enrollments.where(known("user_id")).select("id", "user_id", status.alias("payment_status"))
     counts = [F.count_if(has_status(name)).alias(name) for name in STATUSES]
     learners = materialize(distinct_by_key(events, "user_id", "id").groupBy("user_id").agg(*counts))
-    centers = find_centers(materialize(learners.groupBy(*STATUSES).agg(F.count("*").alias("users"))), segments)
+    points = materialize(learners.groupBy(*STATUSES).agg(F.count("*").alias("users")))
+    centers = find_centers(points, segments)
     return learners.withColumn("segment", _nearest(centers) if centers else F.lit(1))

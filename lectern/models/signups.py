@@ -1,19 +1,18 @@
-"""Daily series: unusual sign-up days, sign-up trends and a revenue forecast.
+"""Each channel's daily sign-ups: their unusual days and their trend.
 
 Rows are counted per day first, so everything after that grows with the calendar, not with the users.
 """
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.dates import day_of, days_between
-from lectern.functions.numbers import money, sums
-from lectern.marts.payments import payment_counts
-from lectern.operators.dimensions import calendar_days, catalog_ids, for_each_day, on_calendar, with_price
+from lectern.functions.numbers import sums
+from lectern.operators.dimensions import calendar_days, for_each_day, on_calendar
 from lectern.session import materialize
 
 BASELINE_DAYS = 28
@@ -22,11 +21,6 @@ ANOMALY_DEVIATIONS = 3
 # Sign-ups rise and fall about once a month: twice in 59 days.
 WAVE_DAYS = 59 / 2
 
-FORECAST_DAYS = 28
-# Course shares and weekday effects are learned over the long period, the level over the short one.
-LONG_PERIOD_DAYS = 56
-SHORT_PERIOD_DAYS = 28
-
 
 def _daily_signups(users: DataFrame) -> DataFrame:
     days = users.groupBy(day_of("registered_at").alias("date"), "source_id")
@@ -41,7 +35,7 @@ def _with_empty_days(daily: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def unusual_days(users: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Judge each source's sign-ups on each calendar day against the 28 days before it.
+    """Compare each source's sign-ups on each calendar day with the 28 days before it.
 
     The comparison is made in whole numbers, so a day at exactly three deviations is 'normal'.
     """
@@ -51,8 +45,11 @@ def unusual_days(users: DataFrame, calendar: DataFrame) -> DataFrame:
     total = F.coalesce(F.sum(count).over(baseline), F.lit(0))
     squares = F.coalesce(F.sum(count * count).over(baseline), F.lit(0))
     # The distance from the mean times the number of days, and the variance times its square.
-    scaled = series.withColumns(
-        {"total": total, "excess": BASELINE_DAYS * count - total, "spread": BASELINE_DAYS * squares - total * total}
+    scaled = series.select(
+        "*",
+        total.alias("total"),
+        (BASELINE_DAYS * count - total).alias("excess"),
+        (BASELINE_DAYS * squares - total * total).alias("spread"),
     )
     excess, spread = F.col("excess"), F.col("spread")
     is_normal = excess * excess <= ANOMALY_DEVIATIONS**2 * spread
@@ -102,45 +99,3 @@ def _inverse_gram_matrix(days: DataFrame, terms: list[Column]) -> list[list[Colu
     if np.linalg.matrix_rank(gram) < len(terms):
         return [[F.lit(None).cast("double")] * len(terms)] * len(terms)
     return [[F.lit(value) for value in row] for row in np.linalg.inv(gram).tolist()]
-
-
-def _days_from(first: date, days: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(first + timedelta(days=days - 1)))).alias("date")
-
-
-def forecast_revenue(enrollments: DataFrame, courses: DataFrame, start: date) -> DataFrame:
-    """Each course's forecast and actual revenue for the 28 days from `start`.
-
-    A forecast is the school's expected payments that weekday, times the course's share of payments,
-    times its price. Medians, and leaving out each course's best day, keep campaigns and outages from
-    being projected forward. Only days before `start` are learned from.
-    """
-    since = start - timedelta(days=LONG_PERIOD_DAYS)
-    in_reach = day_of("enrolled_at").between(since, start + timedelta(days=FORECAST_DAYS - 1))
-    counts = materialize(payment_counts(enrollments.where(in_reach)))
-    history, payments = counts.where(F.col("date") < start), F.col("successful_payments")
-
-    usual = history.groupBy("course_id").agg((F.sum(payments) - F.max(payments) + 1).alias("usual"))
-    shares = usual.select("course_id", (F.col("usual") / usual.select(F.sum("usual")).scalar()).alias("share"))
-
-    past_days = courses.sparkSession.range(1, numPartitions=1).select(_days_from(since, LONG_PERIOD_DAYS))
-    totals = past_days.join(history.groupBy("date").agg(F.sum(payments).alias("total")), "date", "left").fillna(0)
-    is_recent = days_between("date", start) <= SHORT_PERIOD_DAYS
-    level, typical = F.median(F.when(is_recent, F.col("total"))), F.median("total")
-    # Eight of each weekday are few, so only half of its difference from a typical day is believed.
-    weekdays = [F.median(F.when(F.weekday("date") == day, F.col("total"))) for day in range(7)]
-    expected = totals.select(F.array(*(F.greatest(level + (day - typical) / 2, F.lit(0.0)) for day in weekdays)))
-
-    forecast = F.get(expected.scalar(), F.weekday("date")) * F.col("share") * F.col("price")
-    return (
-        with_price(catalog_ids(courses), courses)
-        .join(shares, "course_id", "left")
-        .select("*", _days_from(start, FORECAST_DAYS))
-        .join(counts, ["course_id", "date"], "left")
-        .select(
-            "course_id",
-            "date",
-            money(payments * F.col("price")).alias("actual_revenue"),
-            F.coalesce(forecast, F.lit(0.0)).alias("forecast_revenue"),
-        )
-    )

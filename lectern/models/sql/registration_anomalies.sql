@@ -14,7 +14,8 @@ WITH daily AS (
 )
 SELECT date, source_id, CAST(today AS BIGINT) AS registrations, total / 28 AS baseline_mean,
        sqrt((28 * squares - total * total) / 784) AS baseline_sd,
-       CASE WHEN (28 * today - total) * (28 * today - total) <= 9 * (28 * squares - total * total) THEN 'normal'
+       CASE WHEN (28 * today - total) * (28 * today - total) <= 9 * (28 * squares - total * total)
+                THEN 'normal'
             WHEN 28 * today > total THEN 'spike'
             ELSE 'drop' END AS verdict
 FROM cells

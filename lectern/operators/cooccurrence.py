@@ -24,6 +24,7 @@ def count_together(baskets: DataFrame, items: str) -> DataFrame:
             basket_end = np.repeat(np.cumsum(sizes), sizes)
             occurrences = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
             for item, starts in zip(ids, occurrences):
+                # The positions from each occurrence of the item to the end of that basket.
                 lengths = basket_end[starts] - starts
                 tails = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
                 counts = np.bincount(codes[tails])
@@ -31,5 +32,6 @@ def count_together(baskets: DataFrame, items: str) -> DataFrame:
                 found = [np.full(len(partners), item), ids[partners], counts[partners]]
                 yield pa.record_batch(found, names=["item_a", "item_b", "baskets"])
 
-    products = baskets.select(F.sort_array(items)).mapInArrow(multiply, "item_a long, item_b long, baskets long")
+    ascending = baskets.select(F.sort_array(items))
+    products = ascending.mapInArrow(multiply, "item_a long, item_b long, baskets long")
     return products.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))

@@ -37,8 +37,8 @@ def _solve_directly(nodes: DataFrame, links: DataFrame) -> DataFrame:
     reaches = base > 0
     while not np.array_equal(wider := reaches | (weights @ reaches > 0), reaches):
         reaches = wider
-    values = np.zeros(len(base))
-    values[reaches] = np.linalg.solve(np.eye(reaches.sum()) - weights[np.ix_(reaches, reaches)], base[reaches])
+    values, system = np.zeros(len(base)), np.eye(len(base)) - weights
+    values[reaches] = np.linalg.solve(system[np.ix_(reaches, reaches)], base[reaches])
 
     schema = columns(node=nodes.schema["node"].dataType, value=DOUBLE)
     return literal_rows(nodes.sparkSession, schema, zip(bases, values.tolist()))

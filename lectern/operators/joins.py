@@ -1,18 +1,19 @@
-"""Joins with size-checked broadcasts and with keys that may be null."""
+"""Joins that keep a large table where it is: checked broadcasts and a key filter of fixed size."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.sources.files import Location
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 BROADCAST_FILES = 256
-BROADCAST_KEYS = 1_000_000
-# A key filter has at most 2^21 words of 64 bits. With ten million keys it lets one row in 70 slip.
+
+# A key filter has at most 2^21 words of 64 bits. Holding ten million keys, it passes 1 in 70 others.
 FILTER_WORDS_LOG2 = 21
+FILTER_BITS_PER_KEY = 3
 
 
 def _has_small_files(stored: DataFrame) -> bool:
@@ -36,19 +37,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _keys_to_match(keys: DataFrame) -> DataFrame:
-    """Keys drawn from stored rows, broadcast if their files are small or, failing that, their count is."""
-    return F.broadcast(keys) if _has_small_files(keys) or keys.count() <= BROADCAST_KEYS else keys
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in all of its columns. `keys` is drawn from stored rows."""
-    return join_null_safe(rows, _keys_to_match(keys), keys.columns, "left_semi")
+def _filter_position(history: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
+    """The word and the bits that stand for a row's keys. Both sides hash them in history's types."""
+    typed = ", ".join(f"CAST({name} AS {kind})" for name, kind in history.select(*keys).dtypes)
+    digest = f"xxhash64({typed})"
+    bits = [f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(FILTER_BITS_PER_KEY)]
+    return F.expr(f"shiftrightunsigned({digest}, {64 - FILTER_WORDS_LOG2})"), F.expr(" | ".join(bits))
 
 
-def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that `matching` leaves out."""
-    return join_null_safe(rows, _keys_to_match(keys), keys.columns, "left_anti")
+def _sieve(history: DataFrame, news: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    word, bits = _filter_position(history, keys)
+    bloom = news.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return history.join(F.broadcast(bloom), may_occur, how)
 
 
 def narrow_to(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,9 +58,19 @@ def narrow_to(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataF
     History is scanned against a Bloom filter of the new keys, so that the exact join or aggregation
     that follows shuffles little of it. More keys let more rows through but never enlarge the filter.
     """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"shiftrightunsigned({digest}, {64 - FILTER_WORDS_LOG2})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12)))
-    bloom = news.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return history.join(F.broadcast(bloom), may_occur, "left_semi")
+    return _sieve(history, news, keys, "left_semi")
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of `keys` in all of its columns. `keys` is drawn from stored rows."""
+    if _has_small_files(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
+    return join_null_safe(narrow_to(rows, keys, keys.columns), keys, keys.columns, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `matching` leaves out."""
+    if _has_small_files(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_anti")
+    near_misses = join_null_safe(narrow_to(rows, keys, keys.columns), keys, keys.columns, "left_anti")
+    return _sieve(rows, keys, keys.columns, "left_anti").union(near_misses)

@@ -18,7 +18,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("rows_equal")))
     sizes = materialize(histogram.groupBy(*keys).agg(F.sum("rows_equal").alias("group_rows")))
     ranked = total_before(histogram, keys, [value], F.col("rows_equal"))
-    return join_null_safe(ranked.withColumnRenamed("total_before", "rows_below"), broadcast_if_small(sizes), keys)
+    sized = join_null_safe(ranked, broadcast_if_small(sizes), keys)
+    return sized.withColumnRenamed("total_before", "rows_below")
 
 
 def quantile(value: str, numerator: int, denominator: int) -> Column:

@@ -7,7 +7,7 @@ arrive in any order. Daily loads and streams use the same updates.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.crm import known
@@ -44,6 +44,12 @@ def _beside_ledger(transaction: Transaction, ledger: Table, events: DataFrame) -
     return events.withColumn("is_noted", F.lit(False)).unionByName(noted.withColumn("is_noted", F.lit(True)))
 
 
+def _counted_in(registered: Column, had_trial: Column, has_paid: Column) -> dict[str, Column]:
+    """Whether a user with these flags belongs to each of a channel's counts."""
+    stages = funnel.stage_conditions(registered, had_trial, has_paid)
+    return {count: registered & reached for count, reached in stages.items()}
+
+
 def update_funnel(
     transaction: Transaction, users: DataFrame, enrollments: DataFrame, sources: DataFrame
 ) -> None:
@@ -54,17 +60,15 @@ def update_funnel(
         *(F.max(flag).alias(flag) for flag in funnel.FLAGS),
         *(F.max(F.col(flag) & F.col("is_noted")).alias(f"{flag}_before") for flag in funnel.FLAGS),
     )
-    has_advanced = F.greatest(*(F.col(flag) != F.col(f"{flag}_before") for flag in funnel.FLAGS))
-    advanced = transaction.hold(per_user.where(has_advanced))
+    noted_flags = [F.col(f"{flag}_before") for flag in funnel.FLAGS]
+    advanced = transaction.hold(per_user.where(F.array(*funnel.FLAGS) != F.array(*noted_flags)))
 
-    def count(stages: DataFrame) -> DataFrame:
-        return stages.where("registered").groupBy("source_id").agg(*funnel.stage_counts())
-
-    before = count(advanced.withColumns({flag: F.col(f"{flag}_before") for flag in funnel.FLAGS}))
-    counts = transaction.hold(
+    # Stages are never lost, so a count grows by the users who are in it now and were not before.
+    now, before = _counted_in(*map(F.col, funnel.FLAGS)), _counted_in(*noted_flags)
+    gains = [(now[count] & ~before[count]).cast("long").alias(count) for count in funnel.COUNTS]
+    counts = (
         transaction.read(FUNNEL_BY_SOURCE_ID)
-        .unionByName(count(advanced))
-        .unionByName(before.withColumns({name: -F.col(name) for name in funnel.COUNTS}))
+        .unionByName(advanced.where("registered").select("source_id", *gains))
         .groupBy("source_id")
         .agg(*sums(*funnel.COUNTS))
     )

@@ -49,7 +49,9 @@ def reconcile_revenue(enrollments: DataFrame, courses: DataFrame, calendar: Data
     )
 
 
-def double_charges(enrollments: DataFrame, courses: DataFrame, gap: timedelta = DOUBLE_CHARGE_GAP) -> DataFrame:
+def double_charges(
+    enrollments: DataFrame, courses: DataFrame, gap: timedelta = DOUBLE_CHARGE_GAP
+) -> DataFrame:
     """The payments that follow the same user's previous payment for the course within `gap`."""
     purchase = ["user_id", "course_id"]
     payments = payments_of(enrollments).where(known(*purchase)).select("id", *purchase, "enrolled_at")

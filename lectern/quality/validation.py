@@ -25,7 +25,8 @@ def with_problems(
     enrollments: DataFrame, users: DataFrame, courses: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Each distinct enrollment with the array of the `problems` in its values."""
-    joined = with_user(enrollments, users, ["registered_at"], "left").withColumn("date", day_of("enrolled_at"))
+    joined = with_user(enrollments, users, ["registered_at"], "left")
+    dated = with_calendar_flag(joined.withColumn("date", day_of("enrolled_at")), calendar)
     rules = {
         "no_user": F.isnull("user_id"),
         "unknown_user": known("user_id") & ~F.col("registered"),
@@ -36,9 +37,9 @@ def with_problems(
         "before_registration": F.col("enrolled_at") < F.col("registered_at"),
         "bad_status": F.isnull("payment_status") | ~has_status(*STATUSES),
     }
-    problems = F.array_remove(F.array(*(F.when(rule, name).otherwise("") for name, rule in rules.items())), "")
-    checked = with_calendar_flag(with_price(joined, courses), calendar)
-    return checked.select(*enrollments.columns, problems.alias("problems"))
+    verdicts = F.array(*(F.when(is_broken, name).otherwise("") for name, is_broken in rules.items()))
+    problems = F.array_remove(verdicts, "").alias("problems")
+    return with_price(dated, courses).select(*enrollments.columns, problems)
 
 
 def split_enrollments(

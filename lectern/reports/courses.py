@@ -68,8 +68,8 @@ def course_moves(enrollments: DataFrame) -> DataFrame:
     """One row per step of a user from one course to a different one, in the order of time and id."""
     step = ["user_id", "course_id", "enrolled_at", "id"]
     dated = enrollments.where(known(*step)).select(step)
-    paired = look_around(dated, ["user_id"], ["enrolled_at", "id"], before={"from_course": F.col("course_id")})
-    moves = paired.where("from_course != course_id")
+    previous = {"from_course": F.col("course_id")}
+    moves = look_around(dated, ["user_id"], ["enrolled_at", "id"], previous).where("from_course != course_id")
     return moves.select("user_id", "from_course", F.col("course_id").alias("to_course"))
 
 
@@ -80,7 +80,8 @@ def transitions(enrollments: DataFrame) -> DataFrame:
         .groupBy("from_course", "to_course")
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("movers"))
     )
-    return counts.withColumn("move_share", ratio("moves", F.sum("moves").over(Window.partitionBy("from_course"))))
+    moves_out = F.sum("moves").over(Window.partitionBy("from_course"))
+    return counts.withColumn("move_share", ratio("moves", moves_out))
 
 
 def central_courses(enrollments: DataFrame, courses: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -88,9 +89,7 @@ def central_courses(enrollments: DataFrame, courses: DataFrame, damping: float =
     moves = course_moves(in_catalog(enrollments, courses))
     edges = materialize(moves.groupBy("from_course", "to_course").agg(F.count("*").alias("moves")))
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_course"))
-    links = edges.select(
-        F.col("to_course").alias("node"), F.col("from_course").alias("other"), (damping * share).alias("weight")
-    )
+    links = edges.select("to_course", "from_course", damping * share).toDF("node", "other", "weight")
     # Random jumps and courses without moves out feed every course alike, so they only scale the result.
     nodes = catalog_ids(courses).select(F.col("course_id").alias("node"), F.lit(1.0).alias("base"))
     weights = fixed_point.solve(nodes, links).withColumnRenamed("node", "course_id")

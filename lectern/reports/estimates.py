@@ -19,26 +19,19 @@ PERCENTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 DAILY_PAYERS = Table("cdm.daily_payers", columns(date=DATE, payments=BIGINT, payer_sketch=BINARY))
 
 
-def _merged_estimate(sketch: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch, allowDifferentLgConfigK=True))
+def _user_sketch(condition: Column | None = None) -> Column:
+    user = F.col("user_id") if condition is None else F.when(condition, F.col("user_id"))
+    return F.hll_sketch_agg(user, SKETCH_BITS)
 
 
 def course_funnel(enrollments: DataFrame) -> DataFrame:
     """Estimate each course's enrolled, trial and paying users, and those who both tried and paid."""
-    stage = F.when(has_status(FREE_TRIAL, PAID), F.col("payment_status"))
-    sketches = (
-        enrollments.where(known("user_id"))
-        .groupBy("course_id", stage.alias("payment_status"))
-        .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
-    )
-
-    def users_with(*statuses: str) -> Column:
-        return _merged_estimate(F.when(has_status(*statuses), F.col("sketch")))
-
-    trial, paid = users_with(FREE_TRIAL), users_with(PAID)
-    overlap = F.greatest(F.least(trial + paid - users_with(FREE_TRIAL, PAID), trial, paid), F.lit(0))
-    return sketches.groupBy("course_id").agg(
-        _merged_estimate(F.col("sketch")).alias("enrolled_users"),
+    tried, bought = _user_sketch(has_status(FREE_TRIAL)), _user_sketch(has_status(PAID))
+    trial, paid, either = map(F.hll_sketch_estimate, (tried, bought, F.hll_union(tried, bought)))
+    overlap = F.greatest(F.least(trial + paid - either, trial, paid), F.lit(0))
+    per_course = enrollments.where(known("user_id")).groupBy("course_id")
+    return per_course.agg(
+        F.hll_sketch_estimate(_user_sketch()).alias("enrolled_users"),
         trial.alias("trial_users"),
         paid.alias("paid_users"),
         overlap.alias("trial_and_paid_users"),
@@ -48,9 +41,7 @@ def course_funnel(enrollments: DataFrame) -> DataFrame:
 def daily_payer_sketches(enrollments: DataFrame) -> DataFrame:
     """Each day's exact number of payments and a sketch of its payers."""
     days = payments_of(enrollments).where(known("user_id")).groupBy("date")
-    return days.agg(
-        F.count("*").alias("payments"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("payer_sketch")
-    )
+    return days.agg(F.count("*").alias("payments"), _user_sketch().alias("payer_sketch"))
 
 
 def roll_up_payers(daily: DataFrame) -> DataFrame:
@@ -61,11 +52,12 @@ def roll_up_payers(daily: DataFrame) -> DataFrame:
         "month": month_start("date"),
         "all": F.lit(None).cast("date"),
     }
-    grains = [F.struct(F.lit(name).alias("grain"), day.alias("period_start")) for name, day in periods.items()]
+    payers = F.hll_sketch_estimate(F.hll_union_agg("payer_sketch"))
     return (
-        daily.select("payments", "payer_sketch", F.inline(F.array(*grains)))
+        daily.withColumns(periods)
+        .unpivot(["payments", "payer_sketch"], list(periods), "grain", "period_start")
         .groupBy("grain", "period_start")
-        .agg(F.sum("payments").alias("payments"), _merged_estimate(F.col("payer_sketch")).alias("payers"))
+        .agg(F.sum("payments").alias("payments"), payers.alias("payers"))
     )
 
 

@@ -3,22 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.crm import FREE_TRIAL, has_status, known
+from lectern.functions.crm import FREE_TRIAL, PAID, has_status, known
 from lectern.functions.dates import day_of, days_between, month_start
 from lectern.functions.numbers import money, ratio, sums
 from lectern.marts.payments import payment_counts, payments_of, with_revenue
-from lectern.operators.dimensions import fill_calendar, with_price, with_source
+from lectern.operators.dimensions import calendar_days, fill_calendar, with_price, with_source
 from lectern.operators.users import distinct_users
 
 TRAILING_DAYS = (7, 28)
 _LONGEST_MONTH = 31
 
 
-def _daily_revenue(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
-    by_course = with_revenue(payment_counts(enrollments), courses)
-    return by_course.groupBy("date").agg(F.sum("successful_payments").alias("payments"), *sums("revenue"))
-
-
 def _payer_days(enrollments: DataFrame) -> DataFrame:
     """One row per user and day of payment, with `is_first` and the `days_to_next` such day."""
     payers = payments_of(enrollments).where(known("user_id")).groupBy("user_id")
@@ -31,23 +26,28 @@ def _payer_days(enrollments: DataFrame) -> DataFrame:
     )
 
 
-def daily_kpis(users: DataFrame, enrollments: DataFrame, courses: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_kpis(
+    users: DataFrame, enrollments: DataFrame, courses: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Sign-ups, trials, payments, revenue, payers and first-time payers for every calendar day."""
     signups = users.groupBy(day_of("registered_at").alias("date")).agg(F.count("*").alias("registrations"))
-    trials = (
-        enrollments.where(has_status(FREE_TRIAL))
-        .groupBy(day_of("enrolled_at").alias("date"))
-        .agg(F.count("*").alias("trials"))
+    by_course = enrollments.groupBy(day_of("enrolled_at").alias("date"), "course_id").agg(
+        F.count_if(has_status(FREE_TRIAL)).alias("trials"), F.count_if(has_status(PAID)).alias("payments")
+    )
+    activity = (
+        with_price(by_course, courses)
+        .groupBy("date")
+        .agg(*sums("trials", "payments"), money(F.sum(F.col("payments") * F.col("price"))).alias("revenue"))
     )
     payers = (
         _payer_days(enrollments)
         .groupBy("date")
         .agg(F.count("*").alias("payers"), F.count_if("is_first").alias("new_payers"))
     )
-    series = fill_calendar(signups, calendar, ["registrations"])
-    for measures in (trials, _daily_revenue(enrollments, courses), payers):
+    series = calendar_days(calendar)
+    for measures in (signups, activity, payers):
         series = series.join(measures, "date", "left")
-    return series.fillna(0).withColumn("revenue", money("revenue"))
+    return series.fillna(0)
 
 
 def trailing_totals(enrollments: DataFrame, courses: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def trailing_totals(enrollments: DataFrame, courses: DataFrame, calendar: DataFr
     Only daily totals, never users, are spread over the days that follow.
     """
     payers = _payer_days(enrollments).groupBy("date", "days_to_next").agg(F.count("*").alias("payers"))
-    daily = payers.unionByName(_daily_revenue(enrollments, courses), allowMissingColumns=True)
+    revenue = with_revenue(payment_counts(enrollments), courses).groupBy("date").agg(*sums("revenue"))
+    daily = payers.unionByName(revenue, allowMissingColumns=True)
     reach = max(*TRAILING_DAYS, _LONGEST_MONTH)
     ages = F.sequence(F.lit(0), F.least("days_to_next", F.lit(reach)) - 1)
     age = F.col("age")

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,10 +61,12 @@ class CrmExport:
         return self._read("dim_source", schemas.SOURCE)
 
 
+def was_loaded(after: date | None, through: date | None) -> Column:
+    """Whether the daily loads of a period stored a raw row; a missing bound leaves that end open."""
+    load_date = F.col("load_date")
+    return (load_date > after if after else F.lit(True)) & (load_date <= through if through else F.lit(True))
+
+
 def loaded(rows: DataFrame, *, after: date | None = None, through: date | None = None) -> DataFrame:
-    """The raw rows that the daily loads of a period stored; a missing bound leaves that end open."""
-    if after:
-        rows = rows.where(F.col("load_date") > after)
-    if through:
-        rows = rows.where(F.col("load_date") <= through)
-    return rows
+    """The raw rows that the daily loads of a period stored."""
+    return rows.where(was_loaded(after, through))

@@ -51,7 +51,8 @@ def parse_feed(lines: DataFrame, record: StructType) -> DataFrame:
 
     def decode(kind: str) -> Column:
         fields = ", ".join(f"{name}: {kind}" for name in record.names)
-        return F.from_json(sealed, f"items array<struct<{fields}, _seal: string>>, unreadable string", _STRICT_JSON)
+        envelope = f"items array<struct<{fields}, _seal: string>>, unreadable string"
+        return F.from_json(sealed, envelope, _STRICT_JSON)
 
     def is_object(items: str) -> Column:
         return F.get(items, 0).isNotNull() & (F.size(items) == 2) & F.get(items, 1)["_seal"].eqNullSafe(seal)

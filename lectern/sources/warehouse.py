@@ -13,6 +13,7 @@ A warehouse takes one writing application at a time. Its threads may change diff
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -124,6 +125,14 @@ class Transaction(Snapshot):
         """Drop the stored table, or the given months of it, and add `rows`."""
         self.changes.append(_Change(table, rows, self.months(table) if months is None else months))
 
+    def merge_crowded_months(self, most_folders: int) -> None:
+        """Also rewrite those months of the changed tables that appends have left in too many folders."""
+        for table in {change.table for change in self.changes}:
+            dropped = set().union(*(c.dropped_months for c in self.changes if c.table == table))
+            folders = Counter(map(_month_of_folder, self.folders.get(table.name, ())))
+            if crowded := {month for month, count in folders.items() if count >= most_folders} - dropped:
+                self.replace(table, self.read(table, crowded), crowded)
+
     def mark(self, name: str, position: int) -> None:
         """Record how far a job has come, in the same commit as its rows."""
         self.new_marks[name] = position
@@ -200,7 +209,8 @@ class Warehouse:
         return self._location(f"_commits/{version:010d}.json")
 
     def _month_folders(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._location(folder).children() if name.startswith(MONTH_KEY)]
+        names = self._location(folder).children()
+        return [f"{folder}/{name}" for name in names if name.startswith(MONTH_KEY)]
 
     def _write(self, change: _Change) -> list[str]:
         """Write a change's rows where no reader looks yet, and return the folders that hold them."""

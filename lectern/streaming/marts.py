@@ -33,7 +33,9 @@ def add_signups(transaction: Transaction, users: DataFrame) -> None:
     add_counts(transaction, LIVE_REGISTRATION, registration.build_registration(users), registration.CELL)
 
 
-def add_payments(transaction: Transaction, enrollments: DataFrame, courses: DataFrame, calendar: DataFrame) -> None:
+def add_payments(
+    transaction: Transaction, enrollments: DataFrame, courses: DataFrame, calendar: DataFrame
+) -> None:
     """Count payments on their own days. A calendar day has its zero row until its first payment."""
     stored = transaction.read(LIVE_PAYMENTS)
     new_days = calendar_days(calendar).join(stored.select("date").distinct(), "date", "left_anti")
@@ -61,7 +63,5 @@ def add_status_counts(transaction: Transaction, enrollments: DataFrame) -> None:
         .groupBy(F.window("enrolled_at", STATUS_SLIDE)["start"].alias("quarter"))
         .agg(F.count("*").alias("enrollments"), *sums(*STATUSES))
     )
-    hours = quarters.select(
-        F.window("quarter", STATUS_PERIOD, STATUS_SLIDE)["start"].alias("window_start"), "enrollments", *STATUSES
-    )
-    add_counts(transaction, STATUS_WINDOWS, hours, ["window_start"])
+    hour = F.window("quarter", STATUS_PERIOD, STATUS_SLIDE)["start"].alias("window_start")
+    add_counts(transaction, STATUS_WINDOWS, quarters.select(hour, "enrollments", *STATUSES), ["window_start"])

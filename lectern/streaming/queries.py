@@ -4,101 +4,78 @@ Each query replays whole tables into a new warehouse in several deliveries, stop
 job between them, and gives the table that the job has kept.
 """
 
-from functools import partial
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lectern.defaults import LAST_OBSERVED_DAY, LOAD_DAYS
 from lectern.functions.draws import uniform, whole_number
-from lectern.plans.running_counts import RUNNING_FUNNEL, RUNNING_RETENTION, update_funnel, update_retention
-from lectern.sources.crm import CrmExport
-from lectern.sources.warehouse import Transaction, Warehouse
-from lectern.streaming import activity, feed, marts
-from lectern.streaming.runner import replay
+from lectern.plans.running_counts import update_retention
+from lectern.session import literal_rows
+from lectern.sources.crm import CrmExport, was_loaded
+from lectern.sources.schemas import ENROLLMENT
+from lectern.sources.warehouse import Warehouse
+from lectern.streaming import jobs
+from lectern.streaming.runner import StreamJob, replay
 
-DELIVERIES = len(LOAD_DAYS)
 
+def _replay_loads(warehouse: Warehouse, job: StreamJob, *tables: DataFrame) -> DataFrame:
+    """Deliver raw rows in the order in which they were stored. The last delivery takes all the rest."""
+    cuts = LOAD_DAYS[:-1]
+    deliveries = [was_loaded(after, through) for after, through in zip((None, *cuts), (*cuts, None))]
+    return replay(warehouse, job, tables, deliveries)
 
-def _as_loaded() -> list[Column]:
-    """Deliver raw rows in the order in which they were stored; the last delivery takes all the rest."""
-    number = sum((F.col("load_date") > day).cast("int") for day in LOAD_DAYS[:-1])
-    return [number == delivery for delivery in range(DELIVERIES)]
 
-
-def _out_of_order() -> list[Column]:
-    """Deliver every feed line, in no particular order."""
-    number = whole_number(uniform("line_no", "delivery"), 0, DELIVERIES - 1)
-    return [number == delivery for delivery in range(DELIVERIES)]
-
-
-def stream_enrollment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrollment_feed(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Parse the enrollment feed as it arrives, storing each id once and quarantining bad lines."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    replay(warehouse, "enrollment_feed", [crm.enrollment_feed], _out_of_order(), feed.add_feed_lines)
-    return warehouse.read(feed.FEED_ENROLLMENTS)
+    number = whole_number(uniform("line_no", "delivery"), 0, deliveries - 1)
+    out_of_order = [number == delivery for delivery in range(deliveries)]
+    lines = CrmExport(spark, data_dir).enrollment_feed
+    return replay(Warehouse(spark), jobs.feed_job(), [lines], out_of_order)
 
 
 def stream_registration_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the registration mart current from a stream of sign-ups, late ones included."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    replay(warehouse, "registration", [crm.users], _as_loaded(), marts.add_signups)
-    return warehouse.read(marts.LIVE_REGISTRATION)
+    return _replay_loads(Warehouse(spark), jobs.registration_job(), CrmExport(spark, data_dir).users)
 
 
 def stream_payments_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily payments and revenue per course current from a stream of enrollments."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    update = partial(marts.add_payments, courses=crm.courses, calendar=crm.calendar)
-    replay(warehouse, "payments", [crm.enrollments], _as_loaded(), update)
-    return warehouse.read(marts.LIVE_PAYMENTS)
+    crm = CrmExport(spark, data_dir)
+    return _replay_loads(Warehouse(spark), jobs.payments_job(crm.courses, crm.calendar), crm.enrollments)
 
 
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count streamed enrollments by payment status over an hour that slides every 15 minutes."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    replay(warehouse, "status_windows", [crm.enrollments], _as_loaded(), marts.add_status_counts)
-    return warehouse.read(marts.STATUS_WINDOWS)
+    return _replay_loads(Warehouse(spark), jobs.statuses_job(), CrmExport(spark, data_dir).enrollments)
 
 
 def stream_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-channel funnel counts current from streams of sign-ups and enrollments."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    update = partial(update_funnel, sources=crm.sources)
-    replay(warehouse, "funnel", [crm.users, crm.enrollments], _as_loaded(), update)
-    return warehouse.read(RUNNING_FUNNEL)
+    crm = CrmExport(spark, data_dir)
+    return _replay_loads(Warehouse(spark), jobs.funnel_job(crm.sources), crm.users, crm.enrollments)
 
 
 def stream_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly cohort retention current from a stream of enrollments, the users being known."""
     crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    with warehouse.transaction() as cohorts:
-        update_retention(cohorts, crm.users, crm.enrollments.limit(0))
-
-    def add_payments(transaction: Transaction, enrollments: DataFrame) -> None:
-        update_retention(transaction, crm.users.limit(0), enrollments)
-
-    replay(warehouse, "retention", [crm.enrollments], _as_loaded(), add_payments)
-    return warehouse.read(RUNNING_RETENTION)
+    with warehouse.transaction() as transaction:
+        update_retention(transaction, crm.users, literal_rows(spark, ENROLLMENT))
+    return _replay_loads(warehouse, jobs.retention_of_known_users_job(), crm.enrollments)
 
 
 def stream_quick_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair streamed sign-ups with the enrollments that follow them by 10 minutes to five hours."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    replay(warehouse, "quick", [crm.users, crm.enrollments], _as_loaded(), activity.pair_quick_enrollments)
-    return warehouse.read(activity.QUICK_ENROLLMENTS)
+    crm = CrmExport(spark, data_dir)
+    return _replay_loads(Warehouse(spark), jobs.quick_enrollments_job(), crm.users, crm.enrollments)
 
 
 def stream_enrollment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed enrollments into visits that are more than half an hour apart."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    replay(warehouse, "sessions", [crm.enrollments], _as_loaded(), activity.extend_sessions)
-    return warehouse.read(activity.SESSIONS)
+    return _replay_loads(Warehouse(spark), jobs.sessions_job(), CrmExport(spark, data_dir).enrollments)
 
 
-def stream_lapsed_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lapsed_trials(spark: SparkSession, data_dir: str, through: date = LAST_OBSERVED_DAY) -> DataFrame:
     """Keep a list of the trials that ran for two weeks without a payment, for sales to follow up."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
-    update = partial(activity.review_trials, through=LAST_OBSERVED_DAY)
-    replay(warehouse, "lapsed_trials", [crm.enrollments], _as_loaded(), update)
-    return warehouse.read(activity.LAPSED_TRIALS)
+    enrollments = CrmExport(spark, data_dir).enrollments
+    return _replay_loads(Warehouse(spark), jobs.lapsed_trials_job(through), enrollments)

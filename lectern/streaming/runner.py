@@ -1,67 +1,82 @@
 """Applying each micro-batch of a stream to the warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lectern.session import run_together
-from lectern.sources.warehouse import Warehouse
-
-# Takes a transaction and one micro-batch per stream, and puts their effect into the transaction.
-Update = Callable[..., None]
+from lectern.sources.warehouse import Table, Warehouse
 
+# A backlog is worked off in batches of at most this size.
 BATCH_BYTES = 64 * 1024**3
+# Every batch adds a folder to the tables it appends to. A month is merged once it has this many.
+FOLDERS_PER_MONTH = 100
+
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A job's name, its input streams by name, its update and the table that it keeps current.
+
+    The update takes a transaction and one micro-batch per input, and puts their effect into it.
+    """
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream. A backlog is taken in bounded batches."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    name: str
+    inputs: Mapping[str, StructType]
+    update: Callable[..., None]
+    result: Table
 
 
-def start(
-    warehouse: Warehouse, name: str, streams: Sequence[DataFrame], update: Update, every: str | None = None
-) -> StreamingQuery:
-    """Start or resume the job `name`. It runs `every` interval, or else stops when it has caught up.
+def start(warehouse: Warehouse, job: StreamJob, inbox: str, every: str | None = None) -> StreamingQuery:
+    """Start or resume a job on the Parquet files that land in `<inbox>/<input name>`.
 
-    Spark repeats a batch that was running at a stop. The batch's number is committed with its changes,
-    so a batch that had already been applied is recognised and skipped.
+    It looks for files at the interval `every`, or else stops when it has caught up. Spark repeats a
+    batch that was running at a stop. The batch's number is committed with its changes, so one that had
+    been applied already is recognised and skipped.
     """
-    layouts = [stream.columns for stream in streams]
-    tagged = [stream.withColumn("_stream", F.lit(number)) for number, stream in enumerate(streams)]
-    mark = f"stream.{name}"
+    mark = f"stream.{job.name}"
+
+    def watch(name: str, schema: StructType) -> DataFrame:
+        reader = warehouse.spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.parquet(f"{inbox}/{name}").withColumn("_input", F.lit(name))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        parts = [batch.where(F.col("_input") == name).select(job.inputs[name].names) for name in job.inputs]
         with warehouse.transaction() as transaction:
             if batch_id > transaction.marks.get(mark, -1):
-                parts = [batch.where(F.col("_stream") == n).select(names) for n, names in enumerate(layouts)]
-                update(transaction, *parts)
+                job.update(transaction, *parts)
+                transaction.merge_crowded_months(FOLDERS_PER_MONTH)
                 transaction.mark(mark, batch_id)
 
+    streams = [watch(name, schema) for name, schema in job.inputs.items()]
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
         .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{job.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
 
 def replay(
-    warehouse: Warehouse, name: str, tables: Sequence[DataFrame], deliveries: Sequence[Column], update: Update
-) -> None:
-    """Feed stored tables to a streaming job, for instance to backfill it.
+    warehouse: Warehouse, job: StreamJob, tables: Sequence[DataFrame], deliveries: Sequence[Column]
+) -> DataFrame:
+    """Feed one stored table per input to a job, and return the table that it keeps.
 
     Each condition of `deliveries` selects the rows that land next. After each landing the job resumes
     from its checkpoint, catches up and stops.
     """
-    spark = warehouse.spark
-    inboxes = [(table, f"{warehouse.root}/_inbox/{name}/{n}") for n, table in enumerate(tables)]
+    inbox = f"{warehouse.root}/_inbox/{job.name}"
+
+    def land(name: str, rows: DataFrame) -> None:
+        rows.select(job.inputs[name].names).write.parquet(f"{inbox}/{name}", mode="append")
+
     for delivery in deliveries:
-        landings = [partial(table.where(delivery).write.parquet, inbox, "append") for table, inbox in inboxes]
-        run_together(spark, landings)
-        streams = [watch_folder(spark, inbox, table.schema) for table, inbox in inboxes]
-        start(warehouse, name, streams, update).awaitTermination()
+        landings = [partial(land, name, table.where(delivery)) for name, table in zip(job.inputs, tables)]
+        run_together(warehouse.spark, landings)
+        start(warehouse, job, inbox).awaitTermination()
+    return warehouse.read(job.result)

@@ -168,13 +168,14 @@ def awkward(seed: int = 7) -> Tables:
     course_ids = [1, 2, 3, 4, 10, -5, huge + 1, huge + 2]
     prices = ["10.00", "10.00", "0.00", None, "9999999999.99", "0.01", "249.50", "33.33"]
     labels = ["ads", "ads", "Ads", "ads ", "", None, "общая", "unused"]
-    statuses = ["paid"] * 8 + ["free_trial"] * 6 + ["unpaid"] * 5 + [None, "", "Paid", " paid ", 'a "b"\n\\ ж']
+    statuses = ["paid"] * 8 + ["free_trial"] * 6 + ["unpaid"] * 5
+    statuses += [None, "", "Paid", " paid ", 'a "b"\n\\ ж']
     days = ["1969-12-31", "2000-01-01", "2000-01-02", "2025-02-28", "2025-03-09", "2025-03-30", "2025-03-31"]
     days += ["2025-04-06", "2025-04-07", "2025-04-30", "2025-05-01", "2025-05-14", "2025-05-15", "2025-05-31"]
     days += ["2025-06-10", "2025-06-26", "2025-06-27", "2025-07-10"]
     clock = ["00:00:00", "02:30:00", "09:14:59.999999", "09:15:00", "23:59:59.999999"]
     minutes = [-1440, -1, 0, 10, 15, 25, 30, 40, 60, 300] + [1440 * n for n in (1, 7, 14, 21, 30, 35, 42)]
-    batch_days = [day(each) for each in ("2025-05-15", "2025-07-12", "2025-07-13", "2025-07-14", "2025-07-15")]
+    batch_days = [day("2025-05-15"), *each_day(day("2025-07-12"), day("2025-07-15"))]
 
     def sometimes(value):
         return None if chance.random() < 0.06 else value
@@ -207,7 +208,8 @@ def awkward(seed: int = 7) -> Tables:
         rows = []
         for seq in chance.sample(range(-50, 500), 300):
             batch_day = pick(batch_days)
-            row = list(pick([pick(known), make(pick(known)[0]), make(sometimes(5000 + chance.randrange(60)))]))
+            resent, changed = pick(known), make(pick(known)[0])
+            row = list(pick([resent, changed, make(sometimes(5000 + chance.randrange(60)))]))
             if chance.random() < 0.4:
                 past_midnight = timedelta(days=batch_day == day("2025-07-12") and chance.random() < 0.5)
                 row[time_at] = at(f"{batch_day} {pick(clock)}") + past_midnight

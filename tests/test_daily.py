@@ -6,9 +6,10 @@ from lectern import catalog, cli
 from lectern.plans import daily, ingest
 from lectern.sources import layout
 from lectern.sources.warehouse import Table, Warehouse
+from lectern.streaming.marts import LIVE_REGISTRATION
 from tests.support.exports import day
 from tests.support.rows import assert_same_rows, bag
-from tests.test_marts import REGISTRATION
+from tests.support.school_marts import REGISTRATION
 
 TABLES = [table for table in vars(layout).values() if isinstance(table, Table)]
 
@@ -19,7 +20,8 @@ def contents(warehouse: Warehouse, layer: str = "") -> dict:
 
 def test_a_stopped_run_harms_nothing_and_its_restart_equals_an_undisturbed_run(spark, school, tmp_path):
     def run(warehouse, run_day, **options):
-        return daily.refresh_warehouse(spark, warehouse.root, day(run_day), ingest.Batches.of(school), **options)
+        batches = ingest.Batches.of(school)
+        return daily.refresh_warehouse(spark, warehouse.root, day(run_day), batches, **options)
 
     def stop_after(last_step):
         def on_step(step):
@@ -68,3 +70,11 @@ def test_command_line_lists_and_runs_queries(spark, school, tmp_path, capsys):
     assert set(catalog.queries()) <= set(capsys.readouterr().out.split())
     cli.main(["query", "registration_mart", "--data", school.folder, "--output", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), REGISTRATION)
+
+
+def test_command_line_runs_a_stream_until_it_has_caught_up(school, warehouse, tmp_path):
+    school.users.write.parquet(str(tmp_path / "inbox" / "users"))
+    cli.main(["import", "--warehouse", warehouse.root, "--data", school.folder, "--dimensions-only"])
+    folders = ["--warehouse", warehouse.root, "--inbox", str(tmp_path / "inbox")]
+    cli.main(["stream", "registration", *folders, "--day", "2025-05-01"])
+    assert_same_rows(warehouse.read(LIVE_REGISTRATION), REGISTRATION)

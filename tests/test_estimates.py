@@ -22,7 +22,8 @@ def test_course_funnel(spark, data_dir):
     exact = sql_rows(
         data_dir,
         """SELECT course_id, count(*), count(*) FILTER (t), count(*) FILTER (p), count(*) FILTER (t AND p)
-           FROM (SELECT course_id, bool_or(payment_status = 'free_trial') t, bool_or(payment_status = 'paid') p
+           FROM (SELECT course_id, bool_or(payment_status = 'free_trial') t,
+                        bool_or(payment_status = 'paid') p
                  FROM raw_enrollments WHERE user_id IS NOT NULL GROUP BY course_id, user_id)
            GROUP BY course_id""",
     )

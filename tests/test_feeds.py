@@ -71,28 +71,29 @@ def test_enrollment_feed_keeps_each_ids_lowest_valid_line(spark, data_dir):
 
 def test_bad_user_lines_are_quarantined_unchanged(awkward, warehouse):
     ingest.store_user_feed(warehouse, awkward.user_feed)
-    judged = [(*line, parse_line(line.payload, schemas.USER)[0]) for line in awkward.user_feed.collect()]
-    assert_same_rows(warehouse.read(ingest.FEED_USERS_QUARANTINE), [line for line in judged if line[2]])
+    verdicts = [(*line, parse_line(line.payload, schemas.USER)[0]) for line in awkward.user_feed.collect()]
+    assert_same_rows(warehouse.read(ingest.FEED_USERS_QUARANTINE), [line for line in verdicts if line[2]])
 
 
 # A made-up line, which the test damages by cutting pieces out and putting JSON tokens in.
-SOUND_LINE = '{"id":12,"user_id":-3,"enrolled_at":"2025-07-16T09:30:00","payment_status":"paid","x":[{"id":1}]}'
+SOUND_LINE = '{"id":12,"user_id":-3,"enrolled_at":"2025-07-16T09:30:00","payment_status":"a","x":[{"id":1}]}'
 TOKENS = ["", " ", "{", "}", "[", "]", ",", ":", '"', "\\", "0", ".5", "e1", "null", '"id":', ',"id":7', "é"]
-DAMAGE = st.lists(st.tuples(st.integers(0, len(SOUND_LINE)), st.integers(0, 4), st.sampled_from(TOKENS)), max_size=3)
+EDIT = st.tuples(st.integers(0, len(SOUND_LINE)), st.integers(0, 4), st.sampled_from(TOKENS))
+DAMAGE = st.lists(EDIT, max_size=3)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck)
 @given(st.lists(DAMAGE, min_size=150, max_size=150))
-def test_damaged_lines_are_judged_as_python_judges_them(spark, damages):
+def test_damaged_lines_are_read_as_python_reads_them(spark, damages):
     lines = []
     for number, edits in enumerate(damages):
         line = SOUND_LINE
         for start, length, token in edits:
             line = line[:start] + token + line[start + length :]
         lines.append((number, line))
-    judged = [(number, *parse_line(line, schemas.ENROLLMENT)) for number, line in lines]
+    verdicts = [(number, *parse_line(line, schemas.ENROLLMENT)) for number, line in lines]
     parsed = parse_feed(frame(spark, schemas.FEED_LINE, lines), schemas.ENROLLMENT).drop("payload")
-    assert_same_rows(parsed, [(number, *values, problem) for number, problem, values in judged])
+    assert_same_rows(parsed, [(number, *values, problem) for number, problem, values in verdicts])
 
 
 def test_a_damaged_stage_fails_instead_of_losing_values(spark, tmp_path):

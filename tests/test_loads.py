@@ -13,7 +13,7 @@ from lectern.sources.crm import loaded
 from lectern.sources.warehouse import Warehouse
 from tests.support.exports import day
 from tests.support.rows import assert_same_rows, bag, failing, frame, sql_rows
-from tests.test_marts import PAYMENTS, REGISTRATION
+from tests.support.school_marts import PAYMENTS, REGISTRATION
 
 
 def test_ingest_matches_a_row_by_row_replay(spark, data_dir):
@@ -46,9 +46,9 @@ def test_a_batch_lands_in_both_tables_or_neither_and_only_once(school, warehouse
     assert ingest.audit_raw_tables(warehouse) == (9, 12)
 
     # The first batch has an enrollment past midnight, which blocks the second.
-    report = ingest.ingest_batches(warehouse, ingest.Batches.of(school))
-    assert_same_rows(report, [(day("2025-05-01"), True, 1, 2, 10, 14), (day("2025-05-02"), False, 0, 0, 10, 14)])
-    assert not any(row.loaded for row in ingest.ingest_batches(warehouse, ingest.Batches.of(school)).collect())
+    report = ingest.ingest_batches(warehouse, ingest.Batches.of(school)).drop("batch_date")
+    assert_same_rows(report, [(True, 1, 2, 10, 14), (False, 0, 0, 10, 14)])
+    assert ingest.ingest_batches(warehouse, ingest.Batches.of(school)).where("loaded").isEmpty()
     assert_same_rows(warehouse.read(layout.ROW_COUNTS), [(1, 10, 14)])
     added = warehouse.read(layout.RAW_USERS).where("id = 10").select("age", "load_date")
     assert_same_rows(added, [(30, day("2025-05-01"))])
@@ -92,34 +92,37 @@ def test_a_payments_load_can_fail_be_repeated_or_come_too_late(school, warehouse
 
 def test_the_append_only_load_freezes_and_then_repeats_its_last_day(school, warehouse):
     def append(condition):
-        return loads.append_payments(warehouse, school.courses, school.calendar, school.enrollments.where(condition))
+        seen = school.enrollments.where(condition)
+        return loads.append_payments(warehouse, school.courses, school.calendar, seen)
 
     assert [append("id NOT IN (9, 10)"), append("id != 10"), append("true")] == [True, False, True]
     stored = bag(warehouse.read(layout.CDM_PAYMENTS))
     assert (stored[day("2025-04-22"), None, 0, 0], stored[day("2025-05-11"), None, 0, 0]) == (1, 2)
 
 
-def test_restatement_equals_a_rebuild_and_can_be_repeated(awkward, warehouse):
-    def rebuild():
-        return build_payments(warehouse.read(layout.RAW_ENROLLMENTS), awkward.courses, awkward.calendar)
+def rebuilt_payments(warehouse: Warehouse, crm):
+    return build_payments(warehouse.read(layout.RAW_ENROLLMENTS), crm.courses, crm.calendar)
+
 
-    def restate():
-        return corrections.restate_payments(warehouse, awkward.batch_enrollments, awkward.courses, awkward.calendar)
+def restate(warehouse: Warehouse, crm):
+    return corrections.restate_payments(warehouse, crm.batch_enrollments, crm.courses, crm.calendar)
 
+
+def test_restatement_equals_a_rebuild_and_can_be_repeated(awkward, warehouse):
     warehouse.replace(layout.RAW_ENROLLMENTS, awkward.enrollments)
-    warehouse.replace(layout.CDM_PAYMENTS, rebuild())
-    assert restate().count() > 0
+    warehouse.replace(layout.CDM_PAYMENTS, rebuilt_payments(warehouse, awkward))
+    assert restate(warehouse, awkward).count() > 0
     merged, mart = warehouse.read(layout.RAW_ENROLLMENTS), warehouse.read(layout.CDM_PAYMENTS)
-    assert_same_rows(mart, rebuild())
-    assert restate().count() == 0
+    assert_same_rows(mart, rebuilt_payments(warehouse, awkward))
+    assert restate(warehouse, awkward).count() == 0
     assert_same_rows(warehouse.read(layout.RAW_ENROLLMENTS), merged)
     assert_same_rows(warehouse.read(layout.CDM_PAYMENTS), mart)
 
 
 def test_refunding_a_days_only_payment_brings_back_its_zero_row(school, warehouse):
     warehouse.replace(layout.RAW_ENROLLMENTS, school.enrollments)
-    warehouse.replace(layout.CDM_PAYMENTS, build_payments(school.enrollments, school.courses, school.calendar))
-    changes = corrections.restate_payments(warehouse, school.batch_enrollments, school.courses, school.calendar)
+    warehouse.replace(layout.CDM_PAYMENTS, rebuilt_payments(warehouse, school))
+    changes = restate(warehouse, school)
     assert_same_rows(changes, [(day("2025-04-01"), 1, 1, 0, -100), (day("2025-05-01"), 1, 0, 1, 100)])
     firsts = warehouse.read(layout.CDM_PAYMENTS).where(F.dayofmonth("date") == 1)
     assert_same_rows(firsts, [(day("2025-04-01"), None, 0, 0), (day("2025-05-01"), 1, 1, 100)])
@@ -162,8 +165,9 @@ def test_an_empty_extract_still_clears_the_window(spark, warehouse):
 
 
 def test_missing_ratios_stay_null_but_missing_retention_becomes_zero(school, warehouse):
-    warehouse.replace(layout.CDM_FUNNEL, build_funnel(school.users, school.enrollments, school.sources))
-    warehouse.replace(layout.CDM_RETENTION, build_retention(school.users, school.enrollments, school.calendar))
+    facts = (school.users, school.enrollments)
+    warehouse.replace(layout.CDM_FUNNEL, build_funnel(*facts, school.sources))
+    warehouse.replace(layout.CDM_RETENTION, build_retention(*facts, school.calendar))
     assert publish.serve_funnel(warehouse).where("cv_from_prev IS NULL").count() == 7
     assert sum(row.count(None) for row in warehouse.read(layout.CDM_RETENTION).collect()) == 15
     assert publish.serve_retention(warehouse).dropna().count() == 6

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.functions.dates import each_day, window_start
+from lectern.functions.dates import window_start
 from lectern.functions.numbers import float_or_null, float_or_zero, ratio
 from lectern.marts import queries
 from lectern.marts.funnel import TOTAL_LABEL, build_funnel
@@ -14,27 +14,7 @@ from lectern.marts.registration import build_registration
 from lectern.marts.retention import build_retention
 from tests.support.exports import day
 from tests.support.rows import assert_same_rows, frame
-
-REGISTRATION = [
-    (day("2025-03-30"), 3, 2, "45+", 1),
-    (day("2025-03-31"), 1, 1, "<18", 1),
-    (day("2025-03-31"), 1, 1, "18-24", 2),
-    (day("2025-04-06"), 2, 2, "25-34", 1),
-    (day("2025-04-07"), 2, 3, "25-34", 1),
-    (day("2025-04-08"), None, 99, "35-44", 1),
-    (day("2025-04-09"), 3, None, "35-44", 1),
-    (day("2025-04-14"), 1, 5, "Unknown", 1),
-]
-_PAID_DAYS = [
-    (day("2025-04-01"), 1, 1, Decimal("100.00")),
-    (day("2025-04-07"), 2, 1, Decimal("250.50")),
-    (day("2025-04-08"), 1, 2, Decimal("200.00")),
-    (day("2025-04-08"), 2, 1, Decimal("250.50")),
-    (day("2025-04-10"), 3, 1, 0),
-    (day("2025-04-22"), 9, 1, 0),
-]
-_EMPTY_DAYS = set(each_day(day("2025-03-24"), day("2025-05-11"))) - {row[0] for row in _PAID_DAYS}
-PAYMENTS = _PAID_DAYS + [(each, None, 0, 0) for each in _EMPTY_DAYS]
+from tests.support.school_marts import PAYMENTS, REGISTRATION
 
 
 def decimals(text: str) -> list[Decimal | None]:
@@ -104,7 +84,8 @@ def test_served_floats_are_never_nan(spark):
 
 
 @pytest.mark.parametrize(
-    ("as_of", "start"), [("2025-04-30", "2025-02-01"), ("2025-01-31", "2024-11-01"), ("2025-02-01", "2024-12-01")]
+    ("as_of", "start"),
+    [("2025-04-30", "2025-02-01"), ("2025-01-31", "2024-11-01"), ("2025-02-01", "2024-12-01")]
 )
 def test_the_window_starts_two_months_back(as_of, start):
     assert window_start(day(as_of)) == day(start)

@@ -10,15 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.models import journeys, payers, queries, segments, series
+from lectern.models import forecast, journeys, payers, queries, segments, signups
 from lectern.models.queries import ACTIVITY_CUTOFF, FORECAST_START, SIGNUP_CUTOFF
 from lectern.reports.queries import course_rank
 from lectern.sources import schemas
 from tests.support.exports import day
 from tests.support.rows import assert_same_rows, bag, connect, frame, sql_rows
 
-# Fewer held-out users than this are too few to judge a model's accuracy by.
-ENOUGH_TO_JUDGE = 1_000
+# Fewer held-out users than this are too few to measure a model's accuracy.
+ENOUGH_TO_MEASURE = 1_000
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -45,7 +45,8 @@ def area_under_roc(score: pd.Series, outcome: pd.Series) -> float:
 def test_conversion_propensity_beats_the_channel_rate(spark, data_dir):
     truth = """
         WITH users AS (
-            SELECT DISTINCT id AS user_id, source_id, registered_at, registered_at < DATE '2025-04-01' AS past,
+            SELECT DISTINCT id AS user_id, source_id, registered_at,
+                   registered_at < DATE '2025-04-01' AS past,
                    EXISTS (FROM raw_enrollments e WHERE e.user_id = u.id AND payment_status = 'paid'
                            AND enrolled_at >= registered_at
                            AND enrolled_at < registered_at + INTERVAL 30 DAY) AS converts
@@ -55,11 +56,11 @@ def test_conversion_propensity_beats_the_channel_rate(spark, data_dir):
         FROM users QUALIFY NOT past"""
     scored = beside_truth(queries.conversion_propensity(spark, data_dir), data_dir, truth, ["user_id"])
     assert scored.probability.between(0, 1).all()
-    judged = scored[scored.registered_at < "2025-06-01"]
-    if len(judged) >= ENOUGH_TO_JUDGE:
-        by_channel = area_under_roc(judged.channel_rate.fillna(judged.past_rate), judged.converts)
-        assert area_under_roc(judged.probability, judged.converts) > by_channel
-        assert judged.probability.mean() == pytest.approx(judged.converts.mean(), abs=0.05)
+    held_out = scored[scored.registered_at < "2025-06-01"]
+    if len(held_out) >= ENOUGH_TO_MEASURE:
+        by_channel = area_under_roc(held_out.channel_rate.fillna(held_out.past_rate), held_out.converts)
+        assert area_under_roc(held_out.probability, held_out.converts) > by_channel
+        assert held_out.probability.mean() == pytest.approx(held_out.converts.mean(), abs=0.05)
 
 
 def test_churn_risk_ranks_as_well_as_recency(spark, data_dir):
@@ -71,7 +72,7 @@ def test_churn_risk_ranks_as_well_as_recency(spark, data_dir):
     scored = beside_truth(queries.payer_churn_risk(spark, data_dir), data_dir, truth, ["user_id"])
     assert (scored.recency_days == scored.idle).all()
     assert scored.risk.between(0, 1).all()
-    if len(scored) >= ENOUGH_TO_JUDGE:
+    if len(scored) >= ENOUGH_TO_MEASURE:
         assert area_under_roc(scored.risk, scored.lapses) >= area_under_roc(scored.idle, scored.lapses) - 0.02
         assert scored.risk.mean() == pytest.approx(scored.lapses.mean(), abs=0.05)
 
@@ -88,19 +89,18 @@ def test_predicted_value_finds_better_spenders_than_the_first_week_does(spark, d
     scored = beside_truth(queries.user_value_prediction(spark, data_dir), data_dir, truth, ["user_id"])
     assert list(scored.first_week_spend.astype(float)) == pytest.approx(list(scored.early), abs=0.001)
     assert (np.isfinite(scored.predicted_spend) & (scored.predicted_spend >= 0)).all()
-    judged = scored[scored.registered_at < "2025-05-30"].sort_values("user_id")
-    if len(judged) >= ENOUGH_TO_JUDGE:
-        fifth = len(judged) // 5
-        assert judged.nlargest(fifth, "predicted_spend").later.sum() > judged.nlargest(fifth, "early").later.sum()
-        assert judged.predicted_spend.sum() == pytest.approx(judged.later.sum(), rel=0.4)
+    held_out = scored[scored.registered_at < "2025-05-30"].sort_values("user_id")
+    if len(held_out) >= ENOUGH_TO_MEASURE:
+        by_model, by_rule = (held_out.nlargest(len(held_out) // 5, by) for by in ("predicted_spend", "early"))
+        assert by_model.later.sum() > by_rule.later.sum()
+        assert held_out.predicted_spend.sum() == pytest.approx(held_out.later.sum(), rel=0.4)
 
 
 def test_recommendations_hit_more_often_than_the_most_popular_courses(spark, data_dir):
     catalog = [course for (course,) in sql_rows(data_dir, "SELECT id FROM dim_courses ORDER BY id")]
     history, later = defaultdict(set), defaultdict(set)
-    dated = "SELECT user_id, course_id, enrolled_at FROM raw_enrollments WHERE user_id NOT NULL AND #4 NOT NULL"
-    for user, course, moment in sql_rows(data_dir, dated):
-        if course in catalog:
+    for _, user, course, moment, *_ in sql_rows(data_dir, "FROM raw_enrollments"):
+        if course in catalog and None not in (user, moment):
             (history if moment.date() < ACTIVITY_CUTOFF else later)[user].add(course)
     recommended = defaultdict(dict)
     for user, place, course in queries.course_recommendations(spark, data_dir).collect():
@@ -111,12 +111,13 @@ def test_recommendations_hit_more_often_than_the_most_popular_courses(spark, dat
     popular = sorted(catalog, key=lambda course: -takers[course])
     hits = popular_hits = 0
     for user, taken in history.items():
-        untaken, chosen = [course for course in popular if course not in taken], set(recommended[user].values())
+        untaken = [course for course in popular if course not in taken]
+        chosen = set(recommended[user].values())
         assert sorted(recommended[user]) == list(range(1, len(chosen) + 1))
         assert chosen <= set(untaken) and len(chosen) == len(untaken[:5])
         hits += bool(later[user] & chosen)
         popular_hits += bool(later[user] & set(untaken[:5]))
-    if len(history) >= ENOUGH_TO_JUDGE:
+    if len(history) >= ENOUGH_TO_MEASURE:
         assert hits > popular_hits
 
 
@@ -150,7 +151,8 @@ def test_forecast_is_as_good_as_the_trailing_mean(spark, data_dir):
         SELECT c.id AS course_id, date, coalesce(sum(price) FILTER (enrolled_at::DATE = date), 0) AS actual,
                count(*) FILTER (enrolled_at::DATE = date) AS payments,
                coalesce(sum(price) FILTER (enrolled_at < DATE '2025-06-11'), 0) AS earlier,
-               coalesce(sum(price) FILTER (DATE '2025-06-11' - enrolled_at::DATE BETWEEN 1 AND 28), 0) / 28 usual
+               coalesce(sum(price) FILTER (DATE '2025-06-11' - enrolled_at::DATE BETWEEN 1 AND 28), 0) / 28
+                   AS usual
         FROM (FROM dim_courses, range(DATE '2025-06-11', DATE '2025-07-09', INTERVAL 1 DAY) days (date)) c
         LEFT JOIN raw_enrollments e ON e.course_id = c.id AND payment_status = 'paid'
         GROUP BY ALL"""
@@ -158,7 +160,7 @@ def test_forecast_is_as_good_as_the_trailing_mean(spark, data_dir):
     assert list(rows.actual_revenue.astype(float)) == pytest.approx(list(rows.actual), abs=0.001)
     assert np.isfinite(rows.forecast_revenue).all()
     assert (rows.forecast_revenue[rows.earlier == 0] == 0).all()
-    if rows.payments.sum() >= ENOUGH_TO_JUDGE:
+    if rows.payments.sum() >= ENOUGH_TO_MEASURE:
         assert math.dist(rows.forecast_revenue, rows.actual) <= 1.1 * math.dist(rows.usual, rows.actual)
 
 
@@ -172,12 +174,18 @@ def test_models_ignore_what_they_must_not_know(awkward):
     first_weeks = enrollments.join(scored, is_scored & (F.col("enrolled_at") >= F.col("day_7")), "left_anti")
     before_june = enrollments.where(F.col("enrolled_at") < ACTIVITY_CUTOFF)
     before_forecast = enrollments.where(F.col("enrolled_at") < FORECAST_START)
+    # The ten-billion course is left out so that float noise stays below the nine places compared.
+    everyday = courses.where("price < 1000")
+
+    def forecasts(seen):
+        return forecast.forecast_revenue(seen, courses, FORECAST_START).drop("actual_revenue")
+
     models = [
         (lambda seen: payers.conversion_chances(users, seen, SIGNUP_CUTOFF), unscored),
-        (lambda seen: payers.early_values(users, seen, courses.where("price < 1000"), SIGNUP_CUTOFF), first_weeks),
+        (lambda seen: payers.early_values(users, seen, everyday, SIGNUP_CUTOFF), first_weeks),
         (lambda seen: payers.churn_risks(seen, ACTIVITY_CUTOFF), before_june),
         (lambda seen: journeys.next_courses(seen, courses, ACTIVITY_CUTOFF), before_june),
-        (lambda seen: series.forecast_revenue(seen, courses, FORECAST_START).drop("actual_revenue"), before_forecast),
+        (forecasts, before_forecast),
     ]
     for model, allowed in models:
         assert_same_rows(model(enrollments), model(allowed))
@@ -224,12 +232,13 @@ def test_payment_chances_satisfy_their_equations(spark, data_dir):
 def test_trend_fit_matches_least_squares(spark, data_dir):
     reported = "SELECT calendar_date - DATE '2025-07-10' AS i FROM dim_calendar WHERE i <= 0"
     days = np.array(sql_rows(data_dir, reported)).ravel()
-    signups = Counter(sql_rows(data_dir, "SELECT source_id, #2::DATE - DATE '2025-07-10' FROM raw_users"))
+    offsets = "SELECT source_id, registered_at::DATE - DATE '2025-07-10' FROM raw_users"
+    daily = Counter(sql_rows(data_dir, offsets))
     angle = 4 * np.pi * days / 59
     design = np.column_stack([np.ones(len(days)), days, np.sin(angle), np.cos(angle)])
     expected = []
-    for source in {source for source, _ in signups}:
-        counts = np.array([signups[source, offset] for offset in days])
+    for source in {source for source, _ in daily}:
+        counts = np.array([daily[source, offset] for offset in days])
         fit = np.linalg.lstsq(design, counts)[0]
         rmse = math.sqrt(np.mean((design @ fit - counts) ** 2))
         if counts.any():
@@ -242,18 +251,18 @@ def test_trend_fit_is_null_when_the_days_do_not_determine_it(spark, offsets):
     end = day("2025-07-10")
     calendar = frame(spark, schemas.CALENDAR_DAY, [(end - timedelta(days=offset),) for offset in offsets])
     users = frame(spark, schemas.USER, [(1, datetime(2025, 7, 10), 30, 1, 4)])
-    assert_same_rows(series.signup_trends(users, calendar, end), [(4, 1, None, None, None, None)])
+    assert_same_rows(signups.signup_trends(users, calendar, end), [(4, 1, None, None, None, None)])
 
 
 def test_exactly_three_deviations_is_still_normal(spark):
     # Alternating 4 and 6 sign-ups give a mean of 5 and a deviation of 1.
-    baseline, judged = [4, 6] * 14, {1: 8, 2: 9, 3: 2, 4: 1}
+    baseline, last_days = [4, 6] * 14, {1: 8, 2: 9, 3: 2, 4: 1}
     rows = [
         (0, datetime(2025, 6, 1) + timedelta(days=offset), None, None, source)
-        for source, last in judged.items()
+        for source, last in last_days.items()
         for offset, count in enumerate([*baseline, last])
         for _ in range(count)
     ]
     calendar = frame(spark, schemas.CALENDAR_DAY, [(day("2025-06-29"),)])
-    verdicts = series.unusual_days(frame(spark, schemas.USER, rows), calendar).select("source_id", "verdict")
+    verdicts = signups.unusual_days(frame(spark, schemas.USER, rows), calendar).select("source_id", "verdict")
     assert_same_rows(verdicts, [(1, "normal"), (2, "spike"), (3, "normal"), (4, "drop")])

@@ -13,7 +13,7 @@ from lectern.operators.cooccurrence import count_together
 from lectern.operators.merge import first_per_key, last_per_key
 from lectern.operators.quantiles import quantile, ranked_values
 from lectern.session import materialize
-from tests.support.rows import assert_same_rows, frame, physical_plan
+from tests.support.rows import assert_same_rows, bag, frame, physical_plan
 
 ROWS = 30_000
 
@@ -34,7 +34,8 @@ def fixed_plans(spark):
 def crowded(request, spark) -> DataFrame:
     """Half of the distinct rows share one key and one time, and one of them has very many copies."""
     is_hot = F.col("id") < ROWS / 2
-    rows = spark.range(-ROWS, ROWS).select(F.greatest("id", F.lit(0)).alias("id")).union(spark.range(0, ROWS, 9))
+    ids = spark.range(-ROWS, ROWS).union(spark.range(0, ROWS, 9))
+    rows = ids.select(F.greatest("id", F.lit(0)).alias("id"))
     return materialize(
         rows.withColumns(
             {
@@ -76,7 +77,7 @@ def test_total_before_equals_a_plain_window_but_splits_the_hot_group(crowded, fi
 
 
 def test_salted_join_equals_a_plain_join_but_splits_the_hot_key(spark, crowded, fixed_plans):
-    lookup = spark.range(2000).union(spark.range(10)).select(F.col("id").alias("key"), (-F.col("id")).alias("x"))
+    lookup = spark.range(2000).union(spark.range(10)).selectExpr("id AS key", "-id AS x")
     result = skew.salted_join(crowded, lookup, "key", "id", "left")
     assert_same_rows(result, crowded.distinct().join(lookup.distinct(), "key", "left").select(result.columns))
     assert largest_task_share(result) < 0.25
@@ -92,6 +93,23 @@ def test_only_small_stored_tables_are_broadcast(school, fixed_plans, monkeypatch
     assert "Broadcast" not in plan(school.courses)
 
 
+def test_the_key_filter_keeps_every_match_and_few_other_rows(spark):
+    history = spark.range(ROWS).union(frame(spark, "id long", [(None,)]))
+    news = frame(spark, "id int", [(None,), *((key,) for key in range(0, ROWS, 30))])
+    kept = bag(joins.narrow_to(history, news, ["id"]))
+    assert not bag(news) - kept
+    assert kept.total() < 1.01 * news.count()
+
+
+@pytest.mark.parametrize("filter_words_log2", [4, joins.FILTER_WORDS_LOG2], ids=["overfull", "roomy"])
+def test_matching_is_exact_when_the_keys_are_not_broadcast(spark, crowded, monkeypatch, filter_words_log2):
+    monkeypatch.setattr(joins, "FILTER_WORDS_LOG2", filter_words_log2)
+    keys = frame(spark, "key long", [(None,), *((key,) for key in range(500))])
+    is_wanted = F.isnull("key") | (F.col("key") < 500)
+    assert_same_rows(joins.matching(crowded, keys), crowded.where(is_wanted))
+    assert_same_rows(joins.not_matching(crowded, keys), crowded.where(~is_wanted))
+
+
 def test_first_and_last_per_key_keep_whole_rows_with_their_nulls(spark):
     rows = frame(spark, "id long, a int, b int, x string", [(1, 1, 9, None), (1, 2, 1, "x"), (1, 2, 2, None)])
     assert_same_rows(first_per_key(rows, "id", ["a", "b"]), [(1, 1, 9, None)])
@@ -100,10 +118,11 @@ def test_first_and_last_per_key_keep_whole_rows_with_their_nulls(spark):
 
 def test_quantiles_are_values_at_exact_positions(spark):
     chance = random.Random(1)
-    groups = {None: [4], "ties": [1, 1, 1, 2] * 5, "wide": [chance.randrange(10**6) for _ in range(4001)]}
-    rows = frame(spark, "name string, x long", [(name, x) for name, xs in groups.items() for x in xs])
-    result = ranked_values(rows, ["name"], "x").groupBy("name").agg(*(quantile("x", k, 4) for k in (1, 2, 3, 4)))
-    expected = [(name, *(sorted(xs)[(k * len(xs) - 1) // 4] for k in (1, 2, 3, 4))) for name, xs in groups.items()]
+    sets = {None: [4], "ties": [1, 1, 1, 2] * 5, "wide": [chance.randrange(10**6) for _ in range(4001)]}
+    rows = frame(spark, "name string, x long", [(name, x) for name, xs in sets.items() for x in xs])
+    quarters = (1, 2, 3, 4)
+    result = ranked_values(rows, ["name"], "x").groupBy("name").agg(*(quantile("x", k, 4) for k in quarters))
+    expected = [(name, *(sorted(xs)[(k * len(xs) - 1) // 4] for k in quarters)) for name, xs in sets.items()]
     assert_same_rows(result, expected)
 
 
@@ -118,6 +137,7 @@ def test_count_together_equals_listing_every_pair(spark):
 @pytest.mark.parametrize("direct_nodes", [0, fixed_point.DIRECT_NODES], ids=["by steps", "directly"])
 def test_fixed_point(spark, direct_nodes):
     nodes = frame(spark, "node long, base double", [(1, 0.5), (2, 0.0), (3, 0.0), (4, 0.0)])
-    links = frame(spark, "node long, other long, weight double", [(1, 2, 0.1), (2, 1, 0.2), (3, 3, 0.9), (1, 3, 0.4)])
+    weights = [(1, 2, 0.1), (2, 1, 0.2), (3, 3, 0.9), (1, 3, 0.4)]
+    links = frame(spark, "node long, other long, weight double", weights)
     values = dict(fixed_point.solve(nodes, links, direct_nodes).collect())
-    assert values == {1: pytest.approx(0.5 / 0.98, abs=1e-11), 2: pytest.approx(0.1 / 0.98, abs=1e-11), 3: 0, 4: 0}
+    assert values == pytest.approx({1: 0.5 / 0.98, 2: 0.1 / 0.98, 3: 0, 4: 0}, rel=1e-11, abs=0)

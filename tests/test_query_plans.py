@@ -31,18 +31,18 @@ def scans(plan: str, table: str) -> list[tuple[str, list[str]]]:
 @pytest.mark.parametrize(
     ("mart", "table", "pushed", "read"),
     [
-        ("registration", "raw_users", "registered_at,2000-01-02", ["registered_at", "age", "city_id", "source_id"]),
-        ("payments", "raw_enrollments", "payment_status,paid", ["course_id", "enrolled_at", "payment_status"]),
-        ("funnel", "raw_users", "", ["id", "source_id"]),
-        ("funnel", "raw_enrollments", "In(payment_status", ["user_id", "payment_status"]),
-        ("retention", "raw_users", "registered_at,2025-03-31", ["id", "registered_at"]),
-        ("retention", "raw_enrollments", "enrolled_at,2025-03-31", ["user_id", "enrolled_at", "payment_status"]),
+        ("registration", "raw_users", "registered_at,2000-01-02", "registered_at age city_id source_id"),
+        ("payments", "raw_enrollments", "payment_status,paid", "course_id enrolled_at payment_status"),
+        ("funnel", "raw_users", "", "id source_id"),
+        ("funnel", "raw_enrollments", "In(payment_status", "user_id payment_status"),
+        ("retention", "raw_users", "registered_at,2025-03-31", "id registered_at"),
+        ("retention", "raw_enrollments", "enrolled_at,2025-03-31", "user_id enrolled_at payment_status"),
     ],
 )
 def test_each_raw_table_is_scanned_once_filtered_and_pruned(plans, mart, table, pushed, read):
     ((filters, columns),) = scans(plans[mart], table)
     assert pushed in filters
-    assert columns == read
+    assert columns == read.split()
 
 
 def test_no_mart_uses_python_or_pairs_all_rows(plans):

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import time, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -29,7 +30,8 @@ def assert_plausible(observed: Counter, expected: dict) -> None:
 
 def test_groups_follow_their_weights_within_every_source(spark, data_dir):
     rows = queries.assign_weighted_groups(spark, data_dir).collect()
-    assert bag(row[:2] for row in rows) == bag(sql_rows(data_dir, "SELECT DISTINCT id, source_id FROM raw_users"))
+    users = sql_rows(data_dir, "SELECT DISTINCT id, source_id FROM raw_users")
+    assert bag(row[:2] for row in rows) == bag(users)
     shares = dict(zip(range(1, 6), np.array([3, 3, 1, 1, 1]) / 9))
     assert_plausible(Counter(row.group_no for row in rows), {g: len(rows) * s for g, s in shares.items()})
     sizes = Counter(row.source_id for row in rows)
@@ -55,7 +57,8 @@ def test_sample_favours_recent_signups(spark, data_dir):
 
 def test_masks_are_bounded_and_uniform(spark, data_dir):
     rows = queries.jitter_timestamps(spark, data_dir).collect()
-    assert bag(row[:2] for row in rows) == bag(sql_rows(data_dir, "SELECT DISTINCT #1, #2 FROM raw_users"))
+    users = sql_rows(data_dir, "SELECT DISTINCT id, registered_at FROM raw_users")
+    assert bag(row[:2] for row in rows) == bag(users)
     assert all(row[2:] == (None, None) for row in rows if row.registered_at is None)
     timed = [row for row in rows if row.registered_at]
     for _, registered_at, daytime_at, _ in timed:
@@ -80,7 +83,7 @@ def test_every_eligible_course_is_equally_likely(spark, data_dir):
 
 @pytest.mark.parametrize(
     "draw",
-    [sampling.weighted_groups, sampling.masked_times, lambda users, **seed: sampling.recency_sample(users, RUN_DAY, **seed)],
+    [sampling.weighted_groups, sampling.masked_times, partial(sampling.recency_sample, today=RUN_DAY)],
     ids=["groups", "masks", "sample"],
 )
 def test_draws_depend_on_the_seed_but_not_on_other_rows(awkward, draw):

@@ -1,21 +1,37 @@
 """Streaming jobs give the batch answer in any order of arrival, and across stops at the worst moments."""
 
+from dataclasses import replace
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lectern import catalog
+from lectern.cli import STREAM_JOBS
 from lectern.defaults import LAST_OBSERVED_DAY
-from lectern.plans import running_counts
+from lectern.plans.ingest import Dimensions
 from lectern.sources import schemas
 from lectern.sources.warehouse import Warehouse
-from lectern.streaming import activity, feed, marts, runner
+from lectern.streaming import feed, jobs, runner, sessions, trials
 from tests.support.exports import at, day
 from tests.support.rows import assert_same_rows, frame, sql_rows
 
+# Each job over raw rows, with the statement that gives its result in one go.
+BATCH_ANSWERS = {
+    "registration": "stream_registration_mart",
+    "payments": "stream_payments_mart",
+    "statuses": "stream_status_windows",
+    "funnel": "stream_funnel",
+    "retention": "stream_retention",
+    "quick_enrollments": "stream_quick_enrollments",
+    "sessions": "stream_enrollment_sessions",
+    "lapsed_trials": "stream_lapsed_trials",
+}
+
+# Made-up feed lines; the second and third are damaged on purpose.
+LINES = [(1, '{"id":5,"user_id":1}'), (2, None), (3, '{"id":'), (4, '{"id":5,"user_id":4}'), (5, '{"id":6}')]
+
 
 class StopsAfterCommit(Warehouse):
     """Dies after a batch's changes are committed, before Spark has noted that the batch is done."""
@@ -25,66 +41,46 @@ class StopsAfterCommit(Warehouse):
         raise InterruptedError("stopped after the commit")
 
 
-def jobs(crm) -> dict:
-    """For each streaming query: the tables it reads, its update and the table it keeps."""
-    both, enrollments = [crm.users, crm.enrollments], [crm.enrollments]
-    add_payments = partial(marts.add_payments, courses=crm.courses, calendar=crm.calendar)
-    update_funnel = partial(running_counts.update_funnel, sources=crm.sources)
-    review_trials = partial(activity.review_trials, through=LAST_OBSERVED_DAY)
-    return {
-        "stream_registration_mart": ([crm.users], marts.add_signups, marts.LIVE_REGISTRATION),
-        "stream_payments_mart": (enrollments, add_payments, marts.LIVE_PAYMENTS),
-        "stream_status_windows": (enrollments, marts.add_status_counts, marts.STATUS_WINDOWS),
-        "stream_funnel": (both, update_funnel, running_counts.RUNNING_FUNNEL),
-        "stream_retention": (both, running_counts.update_retention, running_counts.RUNNING_RETENTION),
-        "stream_quick_enrollments": (both, activity.pair_quick_enrollments, activity.QUICK_ENROLLMENTS),
-        "stream_enrollment_sessions": (enrollments, activity.extend_sessions, activity.SESSIONS),
-        "stream_lapsed_trials": (enrollments, review_trials, activity.LAPSED_TRIALS),
-    }
-
-
-@pytest.mark.parametrize("name", [name for name in catalog.plain_sql() if name.startswith("stream_")])
-def test_scattered_copies_and_a_replayed_batch_change_nothing(spark, awkward, warehouse, name):
-    tables, update, result = jobs(awkward)[name]
+@pytest.mark.parametrize("name", BATCH_ANSWERS)
+def test_scattered_copies_and_a_replayed_batch_change_nothing(spark, awkward, warehouse, monkeypatch, name):
+    monkeypatch.setattr(runner, "FOLDERS_PER_MONTH", 2)
+    job = STREAM_JOBS[name](Dimensions(awkward.calendar, awkward.courses, awkward.sources), LAST_OBSERVED_DAY)
+    tables = [getattr(awkward, table) for table in job.inputs]
     # Cutting by position in the shuffled files sends copies of one row to different batches.
     position = F.pmod(F.col("_metadata.row_index"), F.lit(3))
-    runner.replay(warehouse, name, tables, [position == 0], update)
+    runner.replay(warehouse, job, tables, [position == 0])
     with pytest.raises(StreamingQueryException, match="stopped after the commit"):
-        runner.replay(StopsAfterCommit(spark, warehouse.root), name, tables, [position == 1], update)
-    runner.replay(Warehouse(spark, warehouse.root), name, tables, [position == 2], update)
-    assert_same_rows(warehouse.read(result), sql_rows(awkward.folder, catalog.plain_sql()[name]))
+        runner.replay(StopsAfterCommit(spark, warehouse.root), job, tables, [position == 1])
+    result = runner.replay(Warehouse(spark, warehouse.root), job, tables, [position == 2])
+    assert_same_rows(result, sql_rows(awkward.folder, catalog.plain_sql()[BATCH_ANSWERS[name]]))
 
 
 def test_a_batch_that_fails_is_taken_up_again_and_a_lower_line_overtakes(spark, warehouse):
-    # Made-up feed lines; the second and third are damaged on purpose.
-    lines = [(1, '{"id":5,"user_id":1}'), (2, None), (3, '{"id":'), (4, '{"id":5,"user_id":4}'), (5, '{"id":6}')]
-    source = [frame(spark, schemas.FEED_LINE, lines)]
+    job, source = jobs.feed_job(), [frame(spark, schemas.FEED_LINE, LINES)]
 
     def add_and_fail(transaction, batch):
-        feed.add_feed_lines(transaction, batch)
+        job.update(transaction, batch)
         raise InterruptedError("stopped before the commit")
 
     with pytest.raises(StreamingQueryException, match="stopped before the commit"):
-        runner.replay(warehouse, "feed", source, [F.col("line_no") > 2], add_and_fail)
-    assert warehouse.read(feed.FEED_ENROLLMENTS).count() == 0
-    runner.replay(warehouse, "feed", source, [F.col("line_no") <= 2], feed.add_feed_lines)
-    stored = warehouse.read(feed.FEED_ENROLLMENTS).select("id", "user_id", "line_no")
-    assert_same_rows(stored, [(5, 1, 1), (6, None, 5)])
-    assert_same_rows(warehouse.read(feed.FEED_QUARANTINE).drop("problem"), lines[1:3])
-
-
-def test_a_continuous_job_picks_up_files_as_they_land(spark, school, warehouse, tmp_path):
-    inbox = str(tmp_path / "inbox")
-    Path(inbox).mkdir()
-    stream = runner.watch_folder(spark, inbox, schemas.STORED_USER)
-    job = runner.start(warehouse, "signups", [stream], marts.add_signups, every="100 milliseconds")
+        runner.replay(warehouse, replace(job, update=add_and_fail), source, [F.col("line_no") > 2])
+    assert warehouse.read(job.result).count() == 0
+    stored = runner.replay(warehouse, job, source, [F.col("line_no") <= 2])
+    assert_same_rows(stored.select("id", "user_id", "line_no"), [(5, 1, 1), (6, None, 5)])
+    assert_same_rows(warehouse.read(feed.FEED_QUARANTINE).drop("problem"), LINES[1:3])
+
+
+def test_a_continuous_job_picks_up_files_as_they_land(school, warehouse, tmp_path):
+    job, landing = jobs.registration_job(), tmp_path / "inbox" / "users"
+    landing.mkdir(parents=True)
+    running = runner.start(warehouse, job, str(landing.parent), every="100 milliseconds")
     try:
         for condition, total in (("id > 3", 6), ("id <= 3", 9)):
-            school.users.where(condition).write.parquet(inbox, "append")
-            job.processAllAvailable()
-            assert warehouse.read(marts.LIVE_REGISTRATION).agg(F.sum("users_count")).first()[0] == total
+            school.users.where(condition).write.parquet(str(landing), "append")
+            running.processAllAvailable()
+            assert warehouse.read(job.result).agg(F.sum("users_count")).first()[0] == total
     finally:
-        job.stop()
+        running.stop()
 
 
 def apply(warehouse: Warehouse, update, *events: tuple) -> None:
@@ -95,17 +91,17 @@ def apply(warehouse: Warehouse, update, *events: tuple) -> None:
 
 def test_a_late_row_joins_two_sessions_across_a_months_end(warehouse):
     first, second, apart = "2025-04-30 23:30:00", "2025-05-01 00:30:00", "2025-05-01 01:00:00.000001"
-    apply(warehouse, activity.extend_sessions, (1, first, "paid"), (2, second, None), (3, apart, "paid"))
-    assert warehouse.read(activity.SESSIONS).count() == 3
-    apply(warehouse, activity.extend_sessions, (4, "2025-05-01 00:00:00", "paid"), (1, first, "paid"))
+    apply(warehouse, sessions.extend_sessions, (1, first, "paid"), (2, second, None), (3, apart, "paid"))
+    assert warehouse.read(sessions.SESSIONS).count() == 3
+    apply(warehouse, sessions.extend_sessions, (4, "2025-05-01 00:00:00", "paid"), (1, first, "paid"))
     expected = [(1, at(first), at(second), 3, 2), (1, at(apart), at(apart), 1, 1)]
-    assert_same_rows(warehouse.read(activity.SESSIONS), expected)
+    assert_same_rows(warehouse.read(sessions.SESSIONS), expected)
 
 
 def test_a_trial_lapses_as_days_pass_and_late_rows_move_or_withdraw_it(warehouse):
     def listed(through: str, *events: tuple) -> list[str]:
-        apply(warehouse, partial(activity.review_trials, through=day(through)), *events)
-        return [str(row.lapsed_at) for row in warehouse.read(activity.LAPSED_TRIALS).collect()]
+        apply(warehouse, partial(trials.update_lapsed_trials, through=day(through)), *events)
+        return [str(row.lapsed_at) for row in warehouse.read(trials.LAPSED_TRIALS).collect()]
 
     assert listed("2025-05-14", (1, "2025-05-01 12:00:00", "free_trial")) == []
     assert listed("2025-05-15") == ["2025-05-15 12:00:00"]

@@ -13,7 +13,8 @@ from tests.support.rows import assert_same_rows, data_files, failing, frame
 
 DATED = Table("test.dated", columns(date=DATE, n=BIGINT), dated_by="date", order=("date",))
 PLAIN = Table("test.plain", DATED.schema)
-ROWS = [(None, 0), (day("2025-03-31"), 1), (day("2025-04-10"), 2), (day("2025-04-20"), 3), (day("2025-06-05"), 4)]
+JUNE_5, JULY_1 = day("2025-06-05"), day("2025-07-01")
+ROWS = [(None, 0), (day("2025-03-31"), 1), (day("2025-04-10"), 2), (day("2025-04-20"), 3), (JUNE_5, 4)]
 
 
 @pytest.fixture
@@ -91,8 +92,19 @@ def test_replacing_keys_rewrites_only_months_that_lose_a_row(filled, rows):
 def test_counts_are_added_to_their_keys(filled, rows):
     march = files_of_month(filled, 202503)
     with filled.transaction() as transaction:
-        add_counts(transaction, DATED, rows((None, 5), (day("2025-06-05"), 1), (day("2025-07-01"), 1)), ["date"])
-    assert_same_rows(filled.read(DATED), [(None, 5), *ROWS[1:4], (day("2025-06-05"), 5), (day("2025-07-01"), 1)])
+        add_counts(transaction, DATED, rows((None, 5), (JUNE_5, 1), (JULY_1, 1)), ["date"])
+    assert_same_rows(filled.read(DATED), [(None, 5), *ROWS[1:4], (JUNE_5, 5), (JULY_1, 1)])
+    assert files_of_month(filled, 202503) == march
+
+
+def test_months_in_many_folders_are_merged_without_changing_rows(filled, rows):
+    march = files_of_month(filled, 202503)
+    for _ in range(3):
+        with filled.transaction() as transaction:
+            transaction.append(DATED, rows(ROWS[4]))
+            transaction.merge_crowded_months(most_folders=3)
+    assert_same_rows(filled.read(DATED), ROWS + 3 * [ROWS[4]])
+    assert len({Path(file).parent for file in files_of_month(filled, 202506)}) == 2
     assert files_of_month(filled, 202503) == march
 
 
@@ -108,7 +120,8 @@ def test_an_earlier_runs_files_are_reported_but_not_removed(spark, filled):
     delete_window(later_run, DATED, as_of=day("2025-06-15"))
     assert_same_rows(later_run.read(DATED), ROWS[:2])
     assert data_files(filled.root) == before
-    assert [Path(path).name for path in later_run.unused_folders()] == ["month_key=202504", "month_key=202506"]
+    unused = [Path(path).name for path in later_run.unused_folders()]
+    assert unused == ["month_key=202504", "month_key=202506"]
 
 
 def test_held_results_are_removed_with_their_transaction(warehouse, rows):
