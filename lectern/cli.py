@@ -48,12 +48,14 @@ def run_query(options: argparse.Namespace) -> None:
 
 
 def import_export(options: argparse.Namespace) -> None:
-    """Fill a warehouse's dimensions, and unless told otherwise its raw tables, from a CRM export."""
+    """Fill a new warehouse from a CRM export, or replace only the dimensions of an existing one."""
     spark = build_session(options.master)
     crm, warehouse = CrmExport(spark, options.data), Warehouse(spark, options.warehouse)
-    ingest.import_dimensions(warehouse, crm)
     if not options.dimensions_only:
+        if RAW_USERS.name in warehouse.snapshot().folders:
+            raise SystemExit(f"{warehouse.root} already has raw tables; use --dimensions-only")
         ingest.import_history(warehouse, crm.users, crm.enrollments)
+    ingest.import_dimensions(warehouse, crm)
 
 
 def refresh(options: argparse.Namespace) -> None:

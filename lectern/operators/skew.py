@@ -6,7 +6,8 @@ splits every key into about as many parts as it has drawn rows. The draw only de
 handles a row. Every row is processed, and results are exact whichever rows were drawn.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -84,6 +85,31 @@ def _passed(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _nearest(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(_passed(window))
+
+
+class _Search(NamedTuple):
+    """A value to look for, the sort that passes it first, and the aggregate that finds the last passed."""
+
+    name: str
+    value: Column
+    direction: Callable[[str], Column]
+    outermost: Callable[[Column, Column], Column]
+
+
+def _handed_on(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], searches: Sequence[_Search]
+) -> DataFrame:
+    """For each slice of the groups that were cut, the nearest values in the group's other slices."""
+    edges, handed = [], []
+    for name, value, direction, outermost in searches:
+        edges.append(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias(name))
+        among_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
+        handed.append(_nearest(F.col(name), among_slices).alias(f"_handed_{name}"))
+    return sliced.where("_is_cut").groupBy(*keys, "_slice").agg(*edges).select(*keys, "_slice", *handed)
+
+
 def look_around(
     rows: DataFrame,
     keys: Sequence[str],
@@ -96,24 +122,22 @@ def look_around(
     This is `lag` or `lead` for a value that is never null, and an as-of join for one that often is.
     No column of `order` is null, and its last one identifies a row: copies come out once.
     """
-    searches = [(name, value, F.asc, F.max_by) for name, value in (before or {}).items()]
-    searches += [(name, value, F.desc, F.min_by) for name, value in (after or {}).items()]
-    probes = _draw_probes(rows)
-    sliced = _slice_groups(_thin_copies(rows, probes, order[-1]), probes, keys, order)
+    searches = [_Search(name, value, F.asc, F.max_by) for name, value in (before or {}).items()]
+    searches += [_Search(name, value, F.desc, F.min_by) for name, value in (after or {}).items()]
+    probes, identity = _draw_probes(rows), order[-1]
+    sliced = _slice_groups(_thin_copies(rows, probes, identity), probes, keys, order)
 
-    # A value is found within the row's own slice, or else handed on from the edge of another.
-    within, edges, handed_on = {}, [], []
-    for name, value, direction, outermost in searches:
-        in_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order))
-        among_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
-        within[name] = F.last(value, ignorenulls=True).over(_passed(in_slice))
-        edges.append(outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias(name))
-        handed_on.append(F.last(name, ignorenulls=True).over(_passed(among_slices)).alias(f"_handed_{name}"))
+    def in_slice(search: _Search) -> WindowSpec:
+        return Window.partitionBy(*keys, "_slice").orderBy(*map(search.direction, order))
 
-    handed = sliced.where("_is_cut").groupBy(*keys, "_slice").agg(*edges).select(*keys, "_slice", *handed_on)
-    found = _drop_copies(sliced, in_slice, order[-1]).withColumns(within)
+    # A value is found within the row's own slice, or else handed on from the edge of another.
+    found = _drop_copies(sliced, in_slice(searches[0]), identity)
+    for search in searches:
+        found = found.withColumn(search.name, _nearest(search.value, in_slice(search)))
+    handed = _handed_on(sliced, keys, order, searches)
     joined = join_null_safe(found, F.broadcast(handed), [*keys, "_slice"], "left")
-    return joined.select(*rows.columns, *(F.coalesce(name, f"_handed_{name}").alias(name) for name in within))
+    values = [F.coalesce(search.name, f"_handed_{search.name}").alias(search.name) for search in searches]
+    return joined.select(*rows.columns, *values)
 
 
 def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:

@@ -176,16 +176,27 @@ def publish_registration(
     return warehouse.read(layout.BI_REGISTRATION)
 
 
-def publish_payments(
-    spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DAY, as_of: date = RUN_DAY
-) -> DataFrame:
-    """Publish the payments window on the previous run day and on `as_of`; give the serving table."""
-    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
+def _with_published_payments(crm: CrmExport, previous_run: date, as_of: date) -> Warehouse:
+    warehouse = Warehouse(crm.spark)
     for day, through in ((previous_run, previous_run), (as_of, None)):
         seen = loaded(crm.enrollments, through=through)
         warehouse.replace(layout.CDM_PAYMENTS, build_payments(seen, crm.courses, crm.calendar))
         publish.serve_payments(warehouse, day)
-    return warehouse.read(layout.BI_PAYMENTS)
+    return warehouse
+
+
+def publish_payments(
+    spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DAY, as_of: date = RUN_DAY
+) -> DataFrame:
+    """Publish the payments window on the previous run day and on `as_of`; give the serving table."""
+    return _with_published_payments(CrmExport(spark, data_dir), previous_run, as_of).read(layout.BI_PAYMENTS)
+
+
+def serving_drift(
+    spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DAY, as_of: date = RUN_DAY
+) -> DataFrame:
+    """After two payments publishes, show per month how far the served figures fall short of the mart."""
+    return publish.payments_drift(_with_published_payments(CrmExport(spark, data_dir), previous_run, as_of))
 
 
 def _window_payments(crm: CrmExport, start: date, loaded_through: date | None) -> DataFrame:

@@ -1,11 +1,17 @@
-"""Profiles of a raw table's columns and of how late its rows arrive."""
+"""Profiles of a raw table: its columns, its late rows, its unknown keys and its heaviest users."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.dates import days_between
+from lectern.functions.crm import known
+from lectern.functions.dates import day_of, days_between, month_start
+from lectern.functions.numbers import ratio
+from lectern.operators.joins import broadcast_if_small
+
+LONGEST_WINDOW_MONTHS = 6
+HEAVY_SHARE = 0.005
 
 
 def _profile_column(rows: DataFrame, name: str) -> DataFrame:
@@ -39,14 +45,45 @@ def arrival_lags(rows: DataFrame, timed_by: str) -> DataFrame:
     )
 
 
-def heavy_accounts(enrollments: DataFrame, share: float = 0.005) -> DataFrame:
+def missed_by_window(rows: DataFrame, timed_by: str, longest: int = LONGEST_WINDOW_MONTHS) -> DataFrame:
+    """For each length of the rolling window, the timed rows stored after their month had left it.
+
+    A daily publish never serves such rows. A window of 0 months holds the current month alone.
+    """
+    months_late = F.months_between(month_start("load_date"), month_start("date"))
+    daily = rows.where(known(timed_by)).groupBy("load_date", day_of(timed_by).alias("date")).count()
+    missed = [F.sum(F.when(months_late > months, F.col("count"))) for months in range(longest + 1)]
+    return (
+        daily.agg(F.sum("count").alias("timed_rows"), F.array(*missed).alias("missed"))
+        .select(F.posexplode("missed").alias("window_months", "missed_rows"), "timed_rows")
+        .fillna(0)
+        .withColumn("missed_share", ratio("missed_rows", "timed_rows"))
+    )
+
+
+def unknown_keys(rows: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
+    """The values of `key` that the dimension lacks, with their rows and first and last load."""
+    used = (
+        rows.where(known(key))
+        .groupBy(F.col(key).alias("id"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("load_date").alias("first_load_date"),
+            F.max("load_date").alias("last_load_date"),
+        )
+    )
+    missing = used.join(broadcast_if_small(dimension), "id", "left_anti")
+    return missing.select(F.lit(key).alias("column_name"), "*")
+
+
+def heavy_accounts(enrollments: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The users who hold at least `share` of all enrollment rows that have a user, with exact counts.
 
     A frequent-items summary of fixed size cannot miss such a user. A second pass counts only its
     candidates, so the users as a whole are never shuffled.
     """
     owners = enrollments.select("user_id").dropna()
-    (candidates,) = owners.freqItems(["user_id"], support=share * 0.8).first()
+    (candidates,) = owners.freqItems(["user_id"], support=share).first()
     shortlist = owners.where(F.col("user_id").isin(candidates))
     counts = shortlist.groupBy("user_id").agg(F.count("*").alias("enrollments"))
     enough = owners.select(F.count("*") * F.lit(share).cast("decimal(12,12)")).scalar()

@@ -32,6 +32,20 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_both_tables(users, profile.arrival_lags(crm.enrollments, "enrolled_at"))
 
 
+def reload_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that come too late to be served, for rolling windows of 0 to 6 months."""
+    crm = CrmExport(spark, data_dir)
+    users = profile.missed_by_window(crm.users, "registered_at")
+    return _of_both_tables(users, profile.missed_by_window(crm.enrollments, "enrolled_at"))
+
+
+def unknown_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the channel and course ids that raw rows use but the dimensions lack."""
+    crm = CrmExport(spark, data_dir)
+    channels = profile.unknown_keys(crm.users, "source_id", crm.sources)
+    return channels.union(profile.unknown_keys(crm.enrollments, "course_id", crm.courses))
+
+
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the shared accounts that hold at least 0.5% of all enrollments and distort per-user figures."""
     return profile.heavy_accounts(CrmExport(spark, data_dir).enrollments)

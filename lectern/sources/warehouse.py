@@ -79,9 +79,10 @@ class Snapshot:
     def months(self, table: Table, first: date | None = None, last: date | None = None) -> set[int]:
         """The keys of the table's stored months, or of those that overlap the given days."""
         keys = {_month_of_folder(folder) for folder in self.folders.get(table.name, ())}
-        if first or last:
-            lowest, highest = month_key(first or date.min), month_key(last or date.max)
-            return {key for key in keys if lowest <= key <= highest}
+        if first:
+            keys = {key for key in keys if key >= month_key(first)}
+        if last:
+            keys = {key for key in keys - {UNDATED} if key <= month_key(last)}
         return keys
 
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:

@@ -56,6 +56,8 @@ def test_command_line_keeps_a_warehouse(spark, school, tmp_path, capsys):
     folders = ["--warehouse", str(tmp_path / "with space"), "--data", school.folder]
     cli.main(["import", *folders])
     cli.main(["refresh", *folders, "--day", "2025-05-01"])
+    with pytest.raises(SystemExit, match="already has raw tables"):
+        cli.main(["import", *folders])
     cli.main(["catch-up", *folders[:2], "--first", "2025-05-02", "--last", "2025-05-02"])
     cli.main(["repair", *folders[:2]])
     cli.main(["unused", *folders[:2]])
