@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.crm import PAID, STATUSES, has_status, known
@@ -11,7 +11,6 @@ from lectern.operators import fixed_point
 from lectern.operators.dimensions import catalog_ids, in_catalog
 from lectern.operators.joins import broadcast_if_small
 from lectern.operators.skew import look_around
-from lectern.reports.courses import course_moves
 from lectern.session import materialize
 
 RECOMMENDATIONS = 5
@@ -28,22 +27,18 @@ def payment_chances(enrollments: DataFrame) -> DataFrame:
     step = ["user_id", "course_id", "enrolled_at", "id"]
     events = enrollments.where(known(*step) & has_status(*STATUSES)).select(*step, "payment_status")
     state = F.struct("course_id", "payment_status")
-    paths = look_around(
-        events,
-        ["user_id"],
-        ["enrolled_at", "id"],
-        before={"has_paid": F.when(has_status(PAID), True)},
-        after={"other": state},
-    )
-    visits = paths.where(F.isnull("has_paid") & ~has_status(PAID))
-    moves = materialize(visits.groupBy(state.alias("node"), "other").agg(F.count("*").alias("moves")))
+    earlier = {"previous": state, "has_paid": F.when(has_status(PAID), True)}
+    arrivals = look_around(events, ["user_id"], ["enrolled_at", "id"], earlier).where(F.isnull("has_paid"))
+    moves = materialize(arrivals.groupBy("previous", state.alias("next")).agg(F.count("*").alias("moves")))
 
-    pays = F.col("other.payment_status") == PAID
-    paying = F.sum(F.when(pays, F.col("moves")).otherwise(0))
-    nodes = moves.groupBy("node").agg(F.sum("moves").alias("visits"), (paying / F.sum("moves")).alias("base"))
-    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("node"))
-    chances = fixed_point.solve(nodes, moves.withColumn("weight", share).where(~pays))
-    return nodes.join(chances, "node").select("node.*", "visits", F.col("value").alias("pay_chance"))
+    pays = F.col("next.payment_status") == PAID
+    visits = moves.where(~pays).groupBy(F.col("next").alias("node")).agg(F.sum("moves").alias("visits"))
+    exits = materialize(visits.join(moves.withColumnRenamed("previous", "node"), "node", "left"))
+    share = F.col("moves") / F.col("visits")
+    nodes = exits.groupBy("node", "visits").agg(F.sum(F.when(pays, share).otherwise(0.0)).alias("base"))
+    links = exits.where(~pays).select("node", F.col("next").alias("other"), share.alias("weight"))
+    chances = nodes.join(fixed_point.solve(nodes, links), "node")
+    return chances.select("node.*", "visits", F.col("value").alias("pay_chance"))
 
 
 def _best_first(score: Column) -> Column:
@@ -59,12 +54,24 @@ def _popularity(learners: DataFrame, courses: DataFrame) -> DataFrame:
     return catalog_ids(courses).join(shares, "course_id", "left").fillna(0.0)
 
 
-def _followers(history: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each `from_course`, the courses that users went on to, the most frequent first."""
+def _learners(history: DataFrame) -> DataFrame:
+    """Each user's courses as `taken`, in the order of first enrollment, and the latest as `from_course`."""
+    spans = history.groupBy("user_id", "course_id").agg(
+        F.min("enrolled_at").alias("since"), F.max("enrolled_at").alias("until")
+    )
+    return spans.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("since", "course_id")))["course_id"].alias("taken"),
+        F.max(F.struct("until", "course_id"))["course_id"].alias("from_course"),
+    )
+
+
+def _followers(learners: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each `from_course`, the new courses that users went on to, the most frequent first."""
+    steps = F.posexplode(F.slice("taken", 2, F.size("taken"))).alias("position", "course_id")
     return (
-        course_moves(history)
-        .groupBy("from_course", F.col("to_course").alias("course_id"))
-        .agg(F.count_distinct("user_id").alias("movers"))
+        learners.select("taken", steps)
+        .groupBy(F.get("taken", F.col("position")).alias("from_course"), "course_id")
+        .agg(F.count("*").alias("movers"))
         .join(broadcast_if_small(popularity), "course_id")
         .groupBy("from_course")
         .agg(_best_first(F.col("movers") + POPULARITY_USERS * F.col("popularity")).alias("followers"))
@@ -78,17 +85,12 @@ def next_courses(
 
     Only enrollments before `cutoff` are read. Every course gets one ranking of the whole catalog, and a
     user's list is the start of that ranking without their own courses; no user is scored against the
-    catalog. Users are counted, not moves, so a group account weighs as much as anyone.
+    catalog. A user counts once per course, so a group account cannot sway a ranking.
     """
     history = in_catalog(enrollments.where(known("user_id") & (day_of("enrolled_at") < cutoff)), courses)
-    learners = materialize(
-        history.groupBy("user_id").agg(
-            F.collect_set("course_id").alias("taken"),
-            F.max_by("course_id", F.struct("enrolled_at", "id")).alias("from_course"),
-        )
-    )
+    learners = materialize(_learners(history))
     popularity = materialize(_popularity(learners, courses))
-    followers = materialize(_followers(history, popularity))
+    followers = materialize(_followers(learners, popularity))
 
     # A user's own courses can push out at most as many entries, so these lengths lose nothing.
     enough = F.size("taken") + places

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.crm import PAID, STATUSES, has_status, known
-from lectern.operators.skew import distinct_by_key
 from lectern.session import materialize
 
 SEGMENTS = 5
@@ -67,7 +66,7 @@ def segment_learners(enrollments: DataFrame, segments: int = SEGMENTS) -> DataFr
     status = F.when(has_status(*STATUSES), F.col("payment_status"))
     events = enrollments.where(known("user_id")).select("id", "user_id", status.alias("payment_status"))
     counts = [F.count_if(has_status(name)).alias(name) for name in STATUSES]
-    learners = materialize(distinct_by_key(events, "user_id", "id").groupBy("user_id").agg(*counts))
+    learners = materialize(events.distinct().groupBy("user_id").agg(*counts))
     points = materialize(learners.groupBy(*STATUSES).agg(F.count("*").alias("users")))
     centers = find_centers(points, segments)
     return learners.withColumn("segment", _nearest(centers) if centers else F.lit(1))

@@ -42,20 +42,6 @@ def _drop_copies(rows: DataFrame, window: WindowSpec, identity: str) -> DataFram
     return rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
 
 
-def _deal(rows: DataFrame, key: str, identity: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows, partitioned by key and `_salt`, and the number of `_salts` of crowded keys."""
-    probes = _draw_probes(rows)
-    salts = F.broadcast(probes.groupBy(key).agg(F.count("*").cast("int").alias("_salts")))
-    dealt = join_null_safe(_thin_copies(rows, probes, identity), salts, [key], "left")
-    dealt = dealt.withColumn("_salt", F.pmod(F.hash(identity), F.coalesce("_salts", F.lit(1)))).drop("_salts")
-    return _drop_copies(dealt, Window.partitionBy(key, "_salt").orderBy(identity), identity), salts
-
-
-def distinct_by_key(rows: DataFrame, key: str, identity: str) -> DataFrame:
-    """Drop copies while bringing each key's rows together, so that aggregating by key shuffles little."""
-    return _deal(rows, key, identity)[0].drop("_salt")
-
-
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, identity: str, how: str) -> DataFrame:
     """Join each distinct fact to the one `lookup` row with its key.
 
@@ -63,9 +49,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, identity: str, ho
     same key. A crowded key's facts are dealt to several tasks, each with its own copy of the lookup
     row. In a right join such a row can therefore also come out unmatched, so aggregate by key after it.
     """
-    dealt, salts = _deal(facts, key, identity)
-    every_salt = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
-    copied = lookup.join(salts, key, "left").withColumn("_salt", F.explode(every_salt)).drop("_salts")
+    probes = _draw_probes(facts)
+    crowds = F.broadcast(probes.groupBy(key).agg(F.count("*").cast("int").alias("_probes")))
+    salts = F.coalesce("_probes", F.lit(1))
+
+    dealt = join_null_safe(_thin_copies(facts, probes, identity), crowds, [key], "left")
+    dealt = dealt.select(*facts.columns, F.pmod(F.hash(identity), salts).alias("_salt"))
+    dealt = _drop_copies(dealt, Window.partitionBy(key, "_salt").orderBy(identity), identity)
+
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    copied = lookup.join(crowds, key, "left").select(*lookup.columns, every_salt)
     return dealt.join(copied.dropDuplicates([key, "_salt"]), [key, "_salt"], how).drop("_salt")
 
 

@@ -1,9 +1,13 @@
-"""The streaming jobs: what each reads, how it applies a batch and which table it keeps."""
+"""The streaming jobs: what each reads, how it applies a batch and which table it keeps.
+
+Spark cannot prune the columns of a micro-batch, so each job declares only those that it uses.
+"""
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lectern.plans.running_counts import RUNNING_FUNNEL, RUNNING_RETENTION, update_funnel, update_retention
 from lectern.session import literal_rows
@@ -12,34 +16,43 @@ from lectern.sources.warehouse import Transaction
 from lectern.streaming import feed, marts, quick_enrollments, sessions, trials
 from lectern.streaming.runner import StreamJob
 
-USERS = {"users": USER}
-ENROLLMENTS = {"enrollments": ENROLLMENT}
-FEED = {"enrollment_feed": FEED_LINE}
+
+def _users(*names: str) -> dict[str, StructType]:
+    return {"users": StructType([USER[name] for name in names])}
+
+
+def _enrollments(*names: str) -> dict[str, StructType]:
+    return {"enrollments": StructType([ENROLLMENT[name] for name in names])}
 
 
 def feed_job() -> StreamJob:
-    return StreamJob("feed", FEED, feed.add_feed_lines, feed.FEED_ENROLLMENTS)
+    return StreamJob("feed", {"enrollment_feed": FEED_LINE}, feed.add_feed_lines, feed.FEED_ENROLLMENTS)
 
 
 def registration_job() -> StreamJob:
-    return StreamJob("registration", USERS, marts.add_signups, marts.LIVE_REGISTRATION)
+    inputs = _users("registered_at", "age", "city_id", "source_id")
+    return StreamJob("registration", inputs, marts.add_signups, marts.LIVE_REGISTRATION)
 
 
 def payments_job(courses: DataFrame, calendar: DataFrame) -> StreamJob:
+    inputs = _enrollments("course_id", "enrolled_at", "payment_status")
     update = partial(marts.add_payments, courses=courses, calendar=calendar)
-    return StreamJob("payments", ENROLLMENTS, update, marts.LIVE_PAYMENTS)
+    return StreamJob("payments", inputs, update, marts.LIVE_PAYMENTS)
 
 
 def statuses_job() -> StreamJob:
-    return StreamJob("statuses", ENROLLMENTS, marts.add_status_counts, marts.STATUS_WINDOWS)
+    inputs = _enrollments("id", "enrolled_at", "payment_status")
+    return StreamJob("statuses", inputs, marts.add_status_counts, marts.STATUS_WINDOWS)
 
 
 def funnel_job(sources: DataFrame) -> StreamJob:
-    return StreamJob("funnel", USERS | ENROLLMENTS, partial(update_funnel, sources=sources), RUNNING_FUNNEL)
+    inputs = _users("id", "source_id") | _enrollments("user_id", "payment_status")
+    return StreamJob("funnel", inputs, partial(update_funnel, sources=sources), RUNNING_FUNNEL)
 
 
 def retention_job() -> StreamJob:
-    return StreamJob("retention", USERS | ENROLLMENTS, update_retention, RUNNING_RETENTION)
+    inputs = _users("id", "registered_at") | _enrollments("user_id", "enrolled_at", "payment_status")
+    return StreamJob("retention", inputs, update_retention, RUNNING_RETENTION)
 
 
 def retention_of_known_users_job() -> StreamJob:
@@ -48,18 +61,22 @@ def retention_of_known_users_job() -> StreamJob:
     def update(transaction: Transaction, enrollments: DataFrame) -> None:
         update_retention(transaction, literal_rows(transaction.spark, USER), enrollments)
 
-    return StreamJob("retention_of_known_users", ENROLLMENTS, update, RUNNING_RETENTION)
+    inputs = _enrollments("user_id", "enrolled_at", "payment_status")
+    return StreamJob("retention_of_known_users", inputs, update, RUNNING_RETENTION)
 
 
 def quick_enrollments_job() -> StreamJob:
+    inputs = _users("id", "registered_at", "source_id") | _enrollments(*ENROLLMENT.names)
     update, result = quick_enrollments.pair_arrivals, quick_enrollments.QUICK_ENROLLMENTS
-    return StreamJob("quick_enrollments", USERS | ENROLLMENTS, update, result)
+    return StreamJob("quick_enrollments", inputs, update, result)
 
 
 def sessions_job() -> StreamJob:
-    return StreamJob("sessions", ENROLLMENTS, sessions.extend_sessions, sessions.SESSIONS)
+    inputs = _enrollments("id", "user_id", "enrolled_at", "payment_status")
+    return StreamJob("sessions", inputs, sessions.extend_sessions, sessions.SESSIONS)
 
 
 def lapsed_trials_job(through: date) -> StreamJob:
+    inputs = _enrollments("user_id", "course_id", "enrolled_at", "payment_status")
     update = partial(trials.update_lapsed_trials, through=through)
-    return StreamJob("lapsed_trials", ENROLLMENTS, update, trials.LAPSED_TRIALS)
+    return StreamJob("lapsed_trials", inputs, update, trials.LAPSED_TRIALS)
