@@ -49,7 +49,9 @@ def replace_keys(transaction: Transaction, table: Table, keys: DataFrame, rows:
 
     Only the months that lose a row are rewritten. `keys` is read twice, so hold it first.
     """
-    months = months_of(table, matching(transaction.read(table), keys)) if transaction.months(table) else ()
+    if months := transaction.months(table):
+        outgoing = keys if table.dated_by in keys.columns else matching(transaction.read(table), keys)
+        months &= months_of(table, outgoing)
     kept = not_matching(transaction.read(table, months), keys)
     transaction.replace(table, kept.unionByName(rows.select(kept.columns)), months)
 

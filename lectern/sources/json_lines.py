@@ -1,21 +1,20 @@
 """JSON lines: a lossless hand-off between steps, and strict parsing of the CRM's feeds."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from lectern.sources.schemas import BIGINT, INT, STRING, TIME
+from lectern.sources.schemas import BIGINT, INT, STRING, TIME, columns
 
 # Spark's default formats stop at milliseconds.
 ISO_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 MALFORMED, BAD_ID, BAD_FIELD = "malformed", "bad_id", "bad_field"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The kind of JSON value in which a feed must give each column type.
 _JSON_KINDS = {BIGINT: "BIGINT", INT: "BIGINT", STRING: "STRING", TIME: "STRING"}
 _FEED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
@@ -31,46 +30,47 @@ def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return spark.read.schema(schema).options(**ISO_FORMATS, mode="FAILFAST").json(folder)
 
 
-def _read_value(value: Column, kind: DataType) -> Column:
-    """A JSON value as `kind`, or null unless the JSON gives it in exactly that type."""
-    fits, given = F.schema_of_variant(value) == _JSON_KINDS[kind], value.cast(_JSON_KINDS[kind])
-    return F.when(fits & given.rlike(_FEED_TIME) if kind == TIME else fits, given.try_cast(kind))
-
-
-def parse_feed(lines: DataFrame, record: StructType) -> DataFrame:
-    """Give each `line_no` either the columns of `record`, or a `problem` and its unchanged `payload`.
+def _decode(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Add the named keys' values as `_texts`, null unless the line is one object, and as `_variants`.
 
-    The problem is 'malformed' unless the line is exactly one JSON object, 'bad_id' without an integer
-    id, and 'bad_field' if another column is given in the wrong type. Unknown keys are ignored, and of
-    repeated keys the last one counts.
+    Text cannot tell 5 from "5", which variants can. But they are slow to convert and refuse a few values.
     """
     # Spark stops reading after a line's first value. Following the line with its own hash, which it
     # cannot contain, shows whether that value was all there was.
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    texts = ArrayType(columns(**dict.fromkeys([*names, "_seal"], STRING)))
+    is_whole = (F.size("_items") == 2) & (F.get("_items", 1)["_seal"] == seal)
+    variants = columns(**dict.fromkeys(names, VariantType()))
+    return (
+        lines.withColumn("_items", F.from_json(sealed, texts, _STRICT_JSON))
+        .withColumn("_texts", F.when(is_whole, F.get("_items", 0)))
+        .withColumn("_variants", F.from_json("payload", variants, _STRICT_JSON))
+    )
 
-    def decode(kind: str) -> Column:
-        fields = ", ".join(f"{name}: {kind}" for name in record.names)
-        envelope = f"items array<struct<{fields}, _seal: string>>, unreadable string"
-        return F.from_json(sealed, envelope, _STRICT_JSON)
 
-    def is_object(items: str) -> Column:
-        return F.get(items, 0).isNotNull() & (F.size(items) == 2) & F.get(items, 1)["_seal"].eqNullSafe(seal)
+def _read_value(field: StructField) -> Column:
+    """A key's value in the field's type, or null unless the JSON gives it in exactly that type."""
+    text = F.col("_texts")[field.name]
+    fits = F.schema_of_variant(F.col("_variants")[field.name]) == _JSON_KINDS[field.dataType]
+    if field.dataType == TIME:
+        fits &= text.rlike(_FEED_TIME)
+    return F.when(fits, text.try_cast(field.dataType))
 
-    # Variants keep each value's JSON type but refuse a few valid values. Those lines are read again as text.
-    decoded = lines.withColumn("_json", decode("variant"))
-    decoded = decoded.withColumn("_texts", F.when(F.isnotnull("_json.unreadable"), decode("string")["items"]))
-    variants, texts = F.get("_json.items", 0), F.get("_texts", 0)
-    typed = decoded.withColumns({f.name: _read_value(variants[f.name], f.dataType) for f in record})
 
-    def is_mistyped(name: str) -> Column:
-        is_given = variants[name].isNotNull() & ~F.is_variant_null(variants[name]) | texts[name].isNotNull()
-        return F.isnull(name) & is_given
+def parse_feed(lines: DataFrame, record: StructType) -> DataFrame:
+    """Give each `line_no` either the columns of `record`, or a `problem` and its unchanged `payload`.
 
+    The problem is 'malformed' unless the line is exactly one JSON object, 'bad_id' without an integer
+    id, and 'bad_field' if another column is given in the wrong type. Unknown keys are ignored, and of
+    repeated keys the last one counts.
+    """
+    typed = _decode(lines, record.names).withColumns({field.name: _read_value(field) for field in record})
+    mistyped = [F.isnull(name) & F.col("_texts")[name].isNotNull() for name in record.names]
     problem = (
-        F.when(~(is_object("_json.items") | is_object("_texts")), MALFORMED)
+        F.when(F.isnull("_texts"), MALFORMED)
         .when(F.isnull("id"), BAD_ID)
-        .when(F.greatest(*map(is_mistyped, record.names)), BAD_FIELD)
+        .when(reduce(operator.or_, mistyped), BAD_FIELD)
     )
     values = [F.when(F.isnull("problem"), F.col(name)).alias(name) for name in record.names]
     rejected_text = F.when(F.isnotnull("problem"), F.col("payload")).alias("payload")
