@@ -227,9 +227,8 @@ class Warehouse:
             return [folder]
         by_month = rows.withColumn(MONTH_KEY, table.month_key())
         if order:
-            # Rebalancing gathers a small month in one file and splits a large one over many tasks.
-            by_month = by_month.hint("rebalance", MONTH_KEY)
-        by_month.sortWithinPartitions(MONTH_KEY, *order).write.partitionBy(MONTH_KEY).parquet(path)
+            by_month = by_month.orderBy(MONTH_KEY, *order)
+        by_month.write.partitionBy(MONTH_KEY).parquet(path)
         return self._month_folders(folder)
 
     def _commit(self, transaction: Transaction, written: list[list[str]]) -> None:
