@@ -13,7 +13,7 @@ from lectern.plans import corrections, daily, ingest, publish
 from lectern.session import build_session
 from lectern.sources.crm import CrmExport
 from lectern.sources.database import Database
-from lectern.sources.layout import RAW_USERS
+from lectern.sources.layout import RAW_ENROLLMENTS, RAW_USERS
 from lectern.sources.warehouse import Warehouse
 from lectern.streaming import jobs, runner
 
@@ -73,10 +73,12 @@ def catch_up(options: argparse.Namespace) -> None:
 
 
 def repair(options: argparse.Namespace) -> None:
-    """Add the late sign-ups that the daily load passed over to the registration mart."""
+    """Add the late sign-ups and payments that the daily loads passed over to their marts."""
     warehouse = Warehouse(build_session(options.master), options.warehouse)
-    repaired = corrections.repair_registration(warehouse, warehouse.read(RAW_USERS))
-    print(f"repaired {repaired.count()} cells")
+    calendar, courses, _ = ingest.stored_dimensions(warehouse)
+    signups = corrections.repair_registration(warehouse, warehouse.read(RAW_USERS))
+    payments = corrections.repair_payments(warehouse, warehouse.read(RAW_ENROLLMENTS), courses, calendar)
+    print(f"repaired {signups.count()} registration cells and {payments.count()} payment cells")
 
 
 def mirror(options: argparse.Namespace) -> None:

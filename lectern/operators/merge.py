@@ -1,9 +1,9 @@
 """Choosing between rows that share a key, and merging rows into stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.dates import day_of
@@ -12,7 +12,7 @@ from lectern.operators.joins import join_null_safe, matching, narrow_to, not_mat
 from lectern.sources.warehouse import UNDATED, Table, Transaction, month_key
 
 
-def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], choose) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     return rows.groupBy(key).agg(*(choose(n, position).alias(n) for n in rows.columns if n != key))
 
@@ -77,8 +77,7 @@ def replace_period(
 
 def add_counts(transaction: Transaction, table: Table, increments: DataFrame, keys: Sequence[str]) -> None:
     """Add `increments` to the stored measures of each key, rewriting only the months they touch."""
-    if table.dated_by:
-        increments = transaction.hold(increments)
+    increments = transaction.hold(increments)
     months = months_of(table, increments) if transaction.months(table) else ()
     measures = [name for name in table.schema.names if name not in keys]
     totals = transaction.read(table, months).unionByName(increments).groupBy(*keys).agg(*sums(*measures))

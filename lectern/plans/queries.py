@@ -304,6 +304,17 @@ def registration_late_repair(
     return corrections.repair_registration(warehouse, users)
 
 
+def payments_late_repair(
+    spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DAY, as_of: date = RUN_DAY
+) -> DataFrame:
+    """Run the incremental payments load twice, repair what late rows left out, and list it."""
+    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
+    load = partial(loads.load_payments, warehouse, crm.courses, crm.calendar)
+    load(previous_run, loaded(crm.enrollments, through=previous_run))
+    load(as_of, crm.enrollments)
+    return corrections.repair_payments(warehouse, crm.enrollments, crm.courses, crm.calendar)
+
+
 def payments_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting enrollment records as corrections, and list how they restate daily revenue."""
     crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)

@@ -12,6 +12,7 @@ A warehouse takes one writing application at a time. Its threads may change diff
 
 import json
 import threading
+import time
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator
@@ -154,7 +155,8 @@ class Warehouse:
         commits = self._location("_commits").children()
         self._version = max((int(name[:-5]) for name in commits if name.endswith(".json")), default=0)
         self._lock = threading.RLock()
-        self._committed_here: set[str] = set()
+        self._written_here: set[str] = set()
+        self._replaced_here: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The state after the latest commit."""
@@ -186,13 +188,16 @@ class Warehouse:
             for folder in transaction.held:
                 Location(self.spark, folder).remove()
 
-    def discard_replaced(self) -> None:
-        """Remove the folders that this object both wrote and replaced. Other runs' folders stay."""
+    def discard_replaced(self, grace_seconds: float = 0) -> None:
+        """Remove the folders that this object both wrote and replaced. Other runs' folders stay.
+
+        Those replaced within the last `grace_seconds` stay too, for readers who are still at them.
+        """
         with self._lock:
-            live = set().union(*self.snapshot().folders.values())
-            for folder in self._committed_here - live:
-                self._location(folder).remove()
-            self._committed_here &= live
+            for folder, replaced_at in list(self._replaced_here.items()):
+                if time.monotonic() - replaced_at >= grace_seconds:
+                    self._location(folder).remove()
+                    del self._replaced_here[folder]
 
     def unused_folders(self) -> list[str]:
         """The tables' folders that were replaced or never committed. Ask while no job is writing."""
@@ -245,4 +250,7 @@ class Warehouse:
                 folders[change.table.name] += added
             state = {"folders": folders, "marks": latest.marks | transaction.new_marks}
             self._commit_file(self._version + 1).create_text(json.dumps(state, indent=1))
-            self._committed_here.update(*written)
+
+            replaced = self._written_here.difference(*folders.values())
+            self._replaced_here |= dict.fromkeys(replaced, time.monotonic())
+            self._written_here = self._written_here.union(*written) - replaced

@@ -16,6 +16,8 @@ from lectern.sources.warehouse import Table, Warehouse
 BATCH_BYTES = 64 * 1024**3
 # Every batch adds a folder to the tables it appends to. A month is merged once it has this many.
 FOLDERS_PER_MONTH = 100
+# A running job removes the folders that it wrote and has since replaced, but only after this long.
+READER_GRACE_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,7 @@ def start(warehouse: Warehouse, job: StreamJob, inbox: str, every: str | None =
                 job.update(transaction, *parts)
                 transaction.merge_crowded_months(FOLDERS_PER_MONTH)
                 transaction.mark(mark, batch_id)
+        warehouse.discard_replaced(READER_GRACE_SECONDS)
 
     streams = [watch(name, schema) for name, schema in job.inputs.items()]
     return (

@@ -62,7 +62,8 @@ def test_command_line_keeps_a_warehouse(spark, school, tmp_path, capsys):
     cli.main(["repair", *folders[:2]])
     cli.main(["unused", *folders[:2]])
     printed = capsys.readouterr().out
-    assert "repaired 0 cells" in printed and "with space/bi/payments/" in printed
+    assert "repaired 0 registration cells and 0 payment cells" in printed
+    assert "with space/bi/payments/" in printed
     totals = dict(daily.control_totals(Warehouse(spark, folders[1])).collect())
     assert (totals["raw.users"], totals["bi.payments"], totals["bi.funnel"]) == (10, 8, 8)
 

@@ -68,6 +68,15 @@ def test_a_late_signup_is_missed_by_the_load_and_found_by_the_repair(school, war
     assert april[0].inputFiles() == april[1].inputFiles()
 
 
+def test_a_late_payment_is_missed_by_the_load_and_found_by_the_repair(school, warehouse):
+    dimensions = (school.courses, school.calendar)
+    loads.load_payments(warehouse, *dimensions, day("2025-04-09"), school.enrollments.where("id != 4"))
+    repaired = corrections.repair_payments(warehouse, school.enrollments, *dimensions)
+    assert_same_rows(repaired, [(day("2025-04-01"), 1, 0, 1)])
+    loaded_days = [row for row in PAYMENTS if row[0] <= day("2025-04-09")]
+    assert_same_rows(warehouse.read(layout.CDM_PAYMENTS), loaded_days)
+
+
 def test_daily_loads_add_up_to_a_rebuild_when_nothing_is_late(school, warehouse):
     for today in map(day, ["2025-03-30", "2025-04-08", "2025-04-09", "2025-05-11"]):
         loads.load_registration(warehouse, loaded(school.users, through=today))

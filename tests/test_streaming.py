@@ -44,6 +44,7 @@ class StopsAfterCommit(Warehouse):
 @pytest.mark.parametrize("name", BATCH_ANSWERS)
 def test_scattered_copies_and_a_replayed_batch_change_nothing(spark, awkward, warehouse, monkeypatch, name):
     monkeypatch.setattr(runner, "FOLDERS_PER_MONTH", 2)
+    monkeypatch.setattr(runner, "READER_GRACE_SECONDS", 0)
     job = STREAM_JOBS[name](Dimensions(awkward.calendar, awkward.courses, awkward.sources), LAST_OBSERVED_DAY)
     tables = [getattr(awkward, table) for table in job.inputs]
     # Cutting by position in the shuffled files sends copies of one row to different batches.

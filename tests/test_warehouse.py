@@ -115,6 +115,15 @@ def test_deleting_the_window_removes_this_runs_files(spark, filled):
     assert_same_rows(spark.read.parquet(*map(str, data_files(filled.root))), ROWS[:2])
 
 
+def test_replaced_folders_stay_readable_for_their_grace_period(filled, rows):
+    reader = filled.read(DATED)
+    filled.replace(DATED, rows(ROWS[0]))
+    filled.discard_replaced(grace_seconds=600)
+    assert_same_rows(reader, ROWS)
+    filled.discard_replaced()
+    assert len(data_files(filled.root)) == 1
+
+
 def test_an_earlier_runs_files_are_reported_but_not_removed(spark, filled):
     before, later_run = data_files(filled.root), Warehouse(spark, filled.root)
     delete_window(later_run, DATED, as_of=day("2025-06-15"))
