@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from lectern import catalog
-from lectern.plans import corrections, daily, ingest, publish
+from lectern.plans import corrections, daily, ingest, publish, transfers
 from lectern.session import build_session
 from lectern.sources.crm import CrmExport
 from lectern.sources.database import Database
-from lectern.sources.layout import RAW_ENROLLMENTS, RAW_USERS
+from lectern.sources.layout import CORE_TABLES, RAW_ENROLLMENTS, RAW_USERS
 from lectern.sources.warehouse import Warehouse
 from lectern.streaming import jobs, runner
 
@@ -30,6 +32,22 @@ STREAM_JOBS: dict[str, Callable[[ingest.Dimensions, date], runner.StreamJob]] =
 }
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(options.master), options.warehouse)
+
+
+def _database(options: argparse.Namespace) -> Database:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return Database(build_session(options.master), options.url, properties)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 def list_queries(_: argparse.Namespace) -> None:
     """Name the ready-made queries and say what each does."""
     for area in catalog.AREAS:
@@ -39,18 +57,26 @@ def list_queries(_: argparse.Namespace) -> None:
 
 
 def run_query(options: argparse.Namespace) -> None:
-    """Run a ready-made query, and write its result to a new Parquet folder or show its first rows."""
-    result = catalog.queries()[options.name](build_session(options.master), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    """Run a ready-made query on a CRM export."""
+    _deliver(catalog.queries()[options.name](build_session(options.master), options.data), options)
+
+
+def run_sql(options: argparse.Namespace) -> None:
+    """Run Spark SQL on the warehouse's core tables, named like raw_users and cdm_payments."""
+    warehouse = _warehouse(options)
+    warehouse.create_views(CORE_TABLES)
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def export_database(options: argparse.Namespace) -> None:
+    """Write the raw and dim tables of a database into a new folder, as a CRM export."""
+    transfers.export_crm(_database(options), options.data, options.day)
 
 
 def import_export(options: argparse.Namespace) -> None:
     """Fill a new warehouse from a CRM export, or replace only the dimensions of an existing one."""
-    spark = build_session(options.master)
-    crm, warehouse = CrmExport(spark, options.data), Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(options)
+    crm = CrmExport(warehouse.spark, options.data)
     if not options.dimensions_only:
         if RAW_USERS.name in warehouse.snapshot().folders:
             raise SystemExit(f"{warehouse.root} already has raw tables; use --dimensions-only")
@@ -60,21 +86,20 @@ def import_export(options: argparse.Namespace) -> None:
 
 def refresh(options: argparse.Namespace) -> None:
     """Run the daily job for one day and show the control totals. It is safe to run again."""
-    spark = build_session(options.master)
-    batches = ingest.Batches.of(CrmExport(spark, options.data)) if options.data else None
-    daily.refresh_warehouse(spark, options.warehouse, options.day, batches)
-    daily.control_totals(Warehouse(spark, options.warehouse)).show()
+    warehouse = _warehouse(options)
+    batches = ingest.Batches.of(CrmExport(warehouse.spark, options.data)) if options.data else None
+    daily.refresh_warehouse(warehouse.spark, warehouse.root, options.day, batches)
+    daily.control_totals(warehouse).show()
 
 
 def catch_up(options: argparse.Namespace) -> None:
     """Publish the stored payments mart for each run day of a range that has not been published."""
-    warehouse = Warehouse(build_session(options.master), options.warehouse)
-    publish.catch_up_payments(warehouse, options.first, options.last).orderBy("as_of").show()
+    publish.catch_up_payments(_warehouse(options), options.first, options.last).orderBy("as_of").show()
 
 
 def repair(options: argparse.Namespace) -> None:
     """Add the late sign-ups and payments that the daily loads passed over to their marts."""
-    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    warehouse = _warehouse(options)
     calendar, courses, _ = ingest.stored_dimensions(warehouse)
     signups = corrections.repair_registration(warehouse, warehouse.read(RAW_USERS))
     payments = corrections.repair_payments(warehouse, warehouse.read(RAW_ENROLLMENTS), courses, calendar)
@@ -83,22 +108,19 @@ def repair(options: argparse.Namespace) -> None:
 
 def mirror(options: argparse.Namespace) -> None:
     """Copy the serving tables into existing tables of the same names in a database."""
-    spark = build_session(options.master)
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = Database(spark, options.url, properties)
-    publish.mirror_serving_tables(Warehouse(spark, options.warehouse), database, options.day)
+    publish.mirror_serving_tables(_warehouse(options), _database(options), options.day)
 
 
 def stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that land in an inbox."""
-    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    warehouse = _warehouse(options)
     job = STREAM_JOBS[options.job](ingest.stored_dimensions(warehouse), options.day)
     runner.start(warehouse, job, options.inbox, options.every).awaitTermination()
 
 
 def list_unused(options: argparse.Namespace) -> None:
     """Name the warehouse folders that no table uses any more, for a retention policy to remove."""
-    for folder in Warehouse(build_session(options.master), options.warehouse).unused_folders():
+    for folder in _warehouse(options).unused_folders():
         print(folder)
 
 
@@ -106,46 +128,45 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lectern", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, action, on_warehouse: bool = True) -> argparse.ArgumentParser:
+    shared = {
+        "--warehouse": {"required": True, "help": "the warehouse folder"},
+        "--data": {"required": True, "help": "the folder of the CRM export"},
+        "--day": {"required": True, "type": date.fromisoformat, "help": "the run day"},
+        "--output": {"help": "a new folder for the result; without it, its first rows are shown"},
+        "--url": {"required": True, "help": "the JDBC URL"},
+        "--properties": {"type": Path, "help": "a JSON file of JDBC connection properties"},
+    }
+
+    def command(name: str, action: Callable, *flags: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
-        if on_warehouse:
-            added.add_argument("--warehouse", required=True, help="the warehouse folder")
+        for flag in flags:
+            added.add_argument(flag, **shared[flag])
         return added
 
-    command("list", list_queries, on_warehouse=False)
-
-    query = command("query", run_query, on_warehouse=False)
+    command("list", list_queries)
+    query = command("query", run_query, "--data", "--output")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of CRM exports")
-    query.add_argument("--output", help="new folder for the result")
+    command("sql", run_sql, "--warehouse", "--output").add_argument("statement")
 
-    importing = command("import", import_export)
-    importing.add_argument("--data", required=True, help="folder of CRM exports")
+    command("export", export_database, "--url", "--properties", "--data", "--day")
+    importing = command("import", import_export, "--warehouse", "--data")
     importing.add_argument("--dimensions-only", action="store_true", help="leave the raw tables as they are")
 
-    refreshing = command("refresh", refresh)
-    refreshing.add_argument("--day", required=True, type=date.fromisoformat, help="the run day")
-    refreshing.add_argument("--data", help="folder with the waiting batches; without it none is ingested")
-
-    catching_up = command("catch-up", catch_up)
+    refreshing = command("refresh", refresh, "--warehouse", "--day")
+    refreshing.add_argument("--data", help="the export with the waiting batches; without it none is ingested")
+    catching_up = command("catch-up", catch_up, "--warehouse")
     catching_up.add_argument("--first", required=True, type=date.fromisoformat, help="the first run day")
     catching_up.add_argument("--last", required=True, type=date.fromisoformat, help="the last run day")
+    command("repair", repair, "--warehouse")
+    command("mirror", mirror, "--warehouse", "--url", "--properties", "--day")
 
-    mirroring = command("mirror", mirror)
-    mirroring.add_argument("--day", required=True, type=date.fromisoformat, help="the run day")
-    mirroring.add_argument("--url", required=True, help="JDBC URL")
-    mirroring.add_argument("--properties", type=Path, help="JSON file of JDBC connection properties")
-
-    streaming = command("stream", stream)
+    streaming = command("stream", stream, "--warehouse", "--day")
     streaming.add_argument("job", choices=STREAM_JOBS)
-    streaming.add_argument("--day", required=True, type=date.fromisoformat, help="the last complete day")
-    streaming.add_argument("--inbox", required=True, help="folder with one subfolder per input")
-    streaming.add_argument("--every", help="interval such as '5 minutes'; without it, stop when caught up")
+    streaming.add_argument("--inbox", required=True, help="a folder with one subfolder per input")
+    streaming.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when caught up")
 
-    command("repair", repair)
-    command("unused", list_unused)
+    command("unused", list_unused, "--warehouse")
     return parser
 
 

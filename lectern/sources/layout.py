@@ -50,3 +50,9 @@ BI_RETENTION = Table(
     columns(cohort_week=DATE, **dict.fromkeys(RETENTION_WEEKS, DOUBLE)),
     order=("cohort_week",),
 )
+
+RAW_TABLES = (RAW_USERS, RAW_ENROLLMENTS)
+DIMENSIONS = (DIM_CALENDAR, DIM_COURSES, DIM_SOURCE)
+MARTS = (CDM_REGISTRATION, CDM_PAYMENTS, CDM_FUNNEL, CDM_RETENTION)
+SERVING_TABLES = (BI_REGISTRATION, BI_PAYMENTS, BI_FUNNEL, BI_RETENTION)
+CORE_TABLES = (*RAW_TABLES, *DIMENSIONS, ROW_COUNTS, *MARTS, *SERVING_TABLES)

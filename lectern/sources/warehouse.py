@@ -62,6 +62,11 @@ class Table:
     dated_by: str | None = None
     order: tuple[str, ...] = ()
 
+    @property
+    def flat_name(self) -> str:
+        """The name as one word, for views and exported files."""
+        return self.name.replace(".", "_")
+
     def month_key(self) -> Column:
         if self.dated_by is None:
             return F.lit(UNDATED)
@@ -169,6 +174,12 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def create_views(self, tables: Collection[Table]) -> None:
+        """Let Spark SQL query the tables, all as of one commit, under names such as `cdm_payments`."""
+        stored = self.snapshot()
+        for table in tables:
+            stored.read(table).createOrReplaceTempView(table.flat_name)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one whole table and return it read back."""
         with self.transaction() as transaction:

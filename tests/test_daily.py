@@ -5,17 +5,16 @@ import pytest
 from lectern import catalog, cli
 from lectern.plans import daily, ingest
 from lectern.sources import layout
-from lectern.sources.warehouse import Table, Warehouse
+from lectern.sources.warehouse import Warehouse
 from lectern.streaming.marts import LIVE_REGISTRATION
 from tests.support.exports import day
 from tests.support.rows import assert_same_rows, bag
 from tests.support.school_marts import REGISTRATION
 
-TABLES = [table for table in vars(layout).values() if isinstance(table, Table)]
-
 
 def contents(warehouse: Warehouse, layer: str = "") -> dict:
-    return {table.name: bag(warehouse.read(table)) for table in TABLES if table.name.startswith(layer)}
+    tables = [table for table in layout.CORE_TABLES if table.name.startswith(layer)]
+    return {table.name: bag(warehouse.read(table)) for table in tables}
 
 
 def test_a_stopped_run_harms_nothing_and_its_restart_equals_an_undisturbed_run(spark, school, tmp_path):
@@ -61,7 +60,9 @@ def test_command_line_keeps_a_warehouse(spark, school, tmp_path, capsys):
     cli.main(["catch-up", *folders[:2], "--first", "2025-05-02", "--last", "2025-05-02"])
     cli.main(["repair", *folders[:2]])
     cli.main(["unused", *folders[:2]])
+    cli.main(["sql", *folders[:2], "SELECT sum(revenue) FROM bi_payments"])
     printed = capsys.readouterr().out
+    assert "901.00" in printed
     assert "repaired 0 registration cells and 0 payment cells" in printed
     assert "with space/bi/payments/" in printed
     totals = dict(daily.control_totals(Warehouse(spark, folders[1])).collect())

@@ -18,18 +18,6 @@ from tests.support.rows import assert_same_rows, bag, frame, physical_plan
 ROWS = 30_000
 
 
-@pytest.fixture
-def fixed_plans(spark):
-    """Keep all shuffle partitions and shuffle every join that is not hinted, as on large tables."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="module", params=[7, None], ids=["hot key", "hot null"])
 def crowded(request, spark) -> DataFrame:
     """Half of the distinct rows share one key and one time, and one of them has very many copies."""

@@ -1,14 +1,16 @@
-"""The marts' physical plans read little and shuffle the large tables at most once."""
+"""The marts' physical plans read little, and results do not depend on the join strategy."""
 
 import re
 
 import pytest
 
+from lectern import catalog
 from lectern.marts.funnel import build_funnel
 from lectern.marts.payments import build_payments
 from lectern.marts.registration import build_registration
 from lectern.marts.retention import build_retention
-from tests.support.rows import physical_plan
+from lectern.operators import joins
+from tests.support.rows import assert_same_rows, physical_plan, sql_rows
 
 
 @pytest.fixture
@@ -48,3 +50,13 @@ def test_each_raw_table_is_scanned_once_filtered_and_pruned(plans, mart, table,
 def test_no_mart_uses_python_or_pairs_all_rows(plans):
     for plan in plans.values():
         assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["funnel_mart", "enrollment_facts", "upsert_users", "payments_restatement", "stream_lapsed_trials"],
+)
+def test_results_hold_when_no_table_is_small_enough_to_broadcast(awkward, fixed_plans, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    result = catalog.queries()[name](awkward.spark, awkward.folder)
+    assert_same_rows(result, sql_rows(awkward.folder, catalog.plain_sql()[name]))
