@@ -1,5 +1,8 @@
 """Splitting enrollments into clean and quarantined rows."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -24,7 +27,7 @@ REPEATED = "repeated"
 def with_problems(
     enrollments: DataFrame, users: DataFrame, courses: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """Each distinct enrollment with the array of the `problems` in its values."""
+    """Each distinct enrollment with the array of the `problems` in its values, null if there are none."""
     joined = with_user(enrollments, users, ["registered_at"], "left")
     dated = with_calendar_flag(joined.withColumn("date", day_of("enrolled_at")), calendar)
     rules = {
@@ -38,7 +41,7 @@ def with_problems(
         "bad_status": F.isnull("payment_status") | ~has_status(*STATUSES),
     }
     verdicts = F.array(*(F.when(is_broken, name).otherwise("") for name, is_broken in rules.items()))
-    problems = F.array_remove(verdicts, "").alias("problems")
+    problems = F.when(reduce(operator.or_, rules.values()), F.array_remove(verdicts, "")).alias("problems")
     return with_price(dated, courses).select(*enrollments.columns, problems)
 
 
@@ -50,9 +53,9 @@ def split_enrollments(
     repeated = materialize(copies.where("count > 1").select("id", F.lit(REPEATED).alias("problem")))
     with warehouse.transaction() as transaction:
         checked = transaction.hold(with_problems(enrollments, users, courses, calendar))
-        faulty = checked.where("size(problems) > 0").join(repeated, "id", "left")
+        faulty = checked.where(known("problems")).join(repeated, "id", "left")
         all_problems = F.array_compact(F.array_append("problems", F.col("problem")))
-        transaction.replace(CLEAN_ENROLLMENTS, checked.where("size(problems) = 0"))
+        transaction.replace(CLEAN_ENROLLMENTS, checked.where(F.isnull("problems")))
         transaction.replace(QUARANTINED_ENROLLMENTS, faulty.withColumn("problems", all_problems))
 
     others = F.explode(F.array_remove("problems", REPEATED))
