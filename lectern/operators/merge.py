@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.dates import day_of
@@ -12,19 +12,20 @@ from lectern.operators.joins import join_null_safe, matching, narrow_to, not_mat
 from lectern.sources.warehouse import UNDATED, Table, Transaction, month_key
 
 
-def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: list[str], order: Sequence[str], choose: Callable) -> DataFrame:
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    return rows.groupBy(key).agg(*(choose(n, position).alias(n) for n in rows.columns if n != key))
+    others = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(keys).agg(*(choose(name, position).alias(name) for name in others))
 
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes first in `order`, which is unique and never null."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
-def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last in `order`, which is unique and never null."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
 def drop_existing_keys(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:

@@ -51,7 +51,7 @@ def row_count_audit(spark: SparkSession, data_dir: str, previous_run: date = PRE
     crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
     for through in (previous_run, None):
         users, enrollments = loaded(crm.users, through=through), loaded(crm.enrollments, through=through)
-        ingest.audit_row_counts(warehouse, users, enrollments)
+        ingest.record_row_counts(warehouse, ingest.count_rows(users, enrollments))
     return warehouse.read(layout.ROW_COUNTS)
 
 

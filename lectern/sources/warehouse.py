@@ -108,6 +108,12 @@ class Snapshot:
         rows = self.read(table, self.months(table, first, last))
         return rows.where(day.between(first, last) if last else day >= first)
 
+    def added_since(self, earlier: "Snapshot") -> "Snapshot":
+        """Only what was written after an earlier snapshot."""
+        old = set().union(*earlier.folders.values())
+        added = {name: [new for new in folders if new not in old] for name, folders in self.folders.items()}
+        return Snapshot(self.spark, self.root, added, self.marks)
+
 
 @dataclass(frozen=True)
 class _Change:

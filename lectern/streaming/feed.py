@@ -23,7 +23,7 @@ def add_feed_lines(transaction: Transaction, lines: DataFrame) -> None:
     valid = parsed.where(F.isnull("problem")).select(FEED_ENROLLMENTS.schema.names)
     rivals = matching(transaction.read(FEED_ENROLLMENTS), valid.select("id").distinct())
     winners = transaction.hold(
-        first_per_key(valid, "id", ["line_no"])
+        first_per_key(valid, ["id"], ["line_no"])
         .join(rivals.select("id", F.col("line_no").alias("stored_line")), "id", "left")
         .where("stored_line IS NULL OR line_no < stored_line")
     )

@@ -100,8 +100,8 @@ def test_matching_is_exact_when_the_keys_are_not_broadcast(spark, crowded, monke
 
 def test_first_and_last_per_key_keep_whole_rows_with_their_nulls(spark):
     rows = frame(spark, "id long, a int, b int, x string", [(1, 1, 9, None), (1, 2, 1, "x"), (1, 2, 2, None)])
-    assert_same_rows(first_per_key(rows, "id", ["a", "b"]), [(1, 1, 9, None)])
-    assert_same_rows(last_per_key(rows, "id", ["a", "b"]), [(1, 2, 2, None)])
+    assert_same_rows(first_per_key(rows, ["id"], ["a", "b"]), [(1, 1, 9, None)])
+    assert_same_rows(last_per_key(rows, ["id"], ["a", "b"]), [(1, 2, 2, None)])
 
 
 def test_quantiles_are_values_at_exact_positions(spark):
