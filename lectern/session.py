@@ -17,7 +17,6 @@ T = TypeVar("T")
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Loads and micro-batches repeat their plans. These two let them reuse the code compiled for them.
