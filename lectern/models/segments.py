@@ -49,7 +49,7 @@ def find_centers(points: DataFrame, segments: int) -> list[Point]:
     """Run Lloyd's algorithm over distinct points weighted by their `users`.
 
     It starts from the obvious split, by number of payments, and can only improve on that. MLlib's
-    k-means cannot be given a start, and its random one tends to spend a segment on group accounts.
+    k-means cannot be given a start, so it could not promise as much.
     """
     centers, segment = [], F.least(F.col(PAID), F.lit(segments - 1))
     for _ in range(MAX_ITERATIONS):

@@ -20,15 +20,17 @@ PROBES_PER_PARTITION = 32
 MAX_PROBES = 250_000
 
 
-def _probe_limit(rows: DataFrame) -> int:
+def _most_probes(rows: DataFrame) -> int:
     return min(2 * PROBES_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_PROBES)
 
 
 def _draw_probes(rows: DataFrame) -> DataFrame:
-    """Distinct rows drawn at random, written down so that every task and retry sees the same ones."""
-    limit = _probe_limit(rows)
-    fraction = min(1.0, limit / 2 / max(rows.count(), 1))
-    return materialize(rows.sample(fraction, seed=0).limit(limit).distinct())
+    """A checked number of random rows, written down so that every task and retry sees the same ones."""
+    most = _most_probes(rows)
+    fraction = min(1.0, most / 2 / max(rows.count(), 1))
+    while (probes := materialize(rows.sample(fraction, seed=0).distinct())).count() > most:
+        fraction /= 2
+    return probes
 
 
 def _thin_copies(rows: DataFrame, probes: DataFrame, identity: str) -> DataFrame:
@@ -68,7 +70,7 @@ def _slice_groups(rows: DataFrame, probes: DataFrame, keys: Sequence[str], order
     cuts = probes.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({position}))").alias("_cuts"))
     sliced = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumn("_slice", F.lit(0))
     # A binary search for the number of cuts before the row, unrolled so that it is compiled.
-    for bit in reversed(range(_probe_limit(rows).bit_length())):
+    for bit in reversed(range(_most_probes(rows).bit_length())):
         passed = f"get(_cuts, _slice + {2**bit - 1}) < {position}"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {2**bit}, 0)"))
     return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")

@@ -152,6 +152,7 @@ ODD_LINES = [
     '{"id":45,"payment_status":"a \\"b\\"\\n\\\\ \\ud83d\\ude42 оплачено"}',
     '{"id":46,"_seal":[1],"unreadable":"x","items":2}',
     '{"id":47,"NUMBER":{"a":1,"a":2},"NUMBER":3}',
+    '{"note":"' + "课程 🙂 " * 5000 + '","NUMBER":7,"id":49}',
     '{"id":48,"NUMBER":[{"a":1,"a":2},5],"x":1}',
 ]
 

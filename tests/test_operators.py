@@ -71,6 +71,14 @@ def test_salted_join_equals_a_plain_join_but_splits_the_hot_key(spark, crowded,
     assert largest_task_share(result) < 0.25
 
 
+@pytest.mark.parametrize("most", [0, 1, 3])
+def test_results_are_exact_however_few_rows_are_probed(crowded, monkeypatch, most):
+    monkeypatch.setattr(skew, "MAX_PROBES", most)
+    result = skew.look_around(crowded, ["key"], ["time", "id"], {"previous": F.col("id")})
+    previous = F.lag("id").over(Window.partitionBy("key").orderBy("time", "id"))
+    assert_same_rows(result, crowded.distinct().withColumn("previous", previous))
+
+
 def test_only_small_stored_tables_are_broadcast(school, fixed_plans, monkeypatch):
     def plan(courses):
         return physical_plan(school.enrollments.join(joins.broadcast_if_small(courses), "id"))
