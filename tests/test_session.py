@@ -1,6 +1,7 @@
 """Intermediate results go to the folder that the cluster shares."""
 
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -21,7 +22,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     stored = materialize(spark.range(5))
     assert stored.count() == 5
-    assert all(shared_folder(spark) in file for file in stored.inputFiles())
+    folder = urlparse(shared_folder(spark)).path
+    assert all(urlparse(file).path.startswith(f"{folder}/") for file in stored.inputFiles())
 
 
 def test_concurrent_jobs_keep_the_callers_job_properties(spark):
