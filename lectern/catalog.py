@@ -28,4 +28,4 @@ def sql_files(folder: Path) -> dict[str, str]:
 
 def plain_sql() -> dict[str, str]:
     """DuckDB statements that give the same rows as the queries of the same names."""
-    return sql_files(Path(__file__).parent)
+    return {name: text for area in AREAS for name, text in sql_files(Path(__file__).parent / area).items()}

@@ -6,17 +6,20 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.session import shuffle_partitions
 from lectern.sources.files import Location
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 BROADCAST_FILES = 256
+ROWS_PER_SALT = 1000
 
 # A key filter has at most 2^21 words of 64 bits. Holding ten million keys, it passes 1 in 70 others.
 FILTER_WORDS_LOG2 = 21
 FILTER_BITS_PER_KEY = 3
 
 
-def _has_small_files(stored: DataFrame) -> bool:
+def has_small_files(stored: DataFrame) -> bool:
+    """Whether the files behind `stored` are few and small enough to be sent to every task."""
     files = stored.inputFiles()
     sizes = (Location(stored.sparkSession, unquote(uri)).size() for uri in files)
     return 0 < len(files) <= BROADCAST_FILES and sum(sizes) <= BROADCAST_BYTES
@@ -27,7 +30,26 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     `stored` must be a projection, filter or aggregate of its files, so that their size bounds its own.
     """
-    return F.broadcast(stored) if _has_small_files(stored) else stored
+    return F.broadcast(stored) if has_small_files(stored) else stored
+
+
+def look_up(facts: DataFrame, stored: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Left-join each fact to the one `stored` row with its key, however crowded the key is.
+
+    `stored.n_rows` tells about how many facts have each key. Unless `stored` is small, the facts of the
+    most crowded keys are dealt to several tasks by `spread_by`, each with a copy of the stored row.
+    """
+    if has_small_files(stored):
+        return facts.join(F.broadcast(stored.drop("n_rows")), key, "left")
+    tasks = shuffle_partitions(facts.sparkSession)
+    # Any key beyond the top few per task holds only a fraction of one task's share.
+    crowded = stored.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), key).limit(4 * tasks)
+    wanted = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(tasks))
+    crowds = F.broadcast(crowded.select(key, wanted.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = facts.join(crowds, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = stored.join(crowds, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts", "n_rows"), [key, "_salt"], "left").drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -63,14 +85,14 @@ def narrow_to(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataF
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all of its columns. `keys` is drawn from stored rows."""
-    if _has_small_files(keys):
+    if has_small_files(keys):
         return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
     return join_null_safe(narrow_to(rows, keys, keys.columns), keys, keys.columns, "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
-    if _has_small_files(keys):
+    if has_small_files(keys):
         return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_anti")
     near_misses = join_null_safe(narrow_to(rows, keys, keys.columns), keys, keys.columns, "left_anti")
     return _sieve(rows, keys, keys.columns, "left_anti").union(near_misses)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lectern.sources.files import Location
+
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -58,12 +61,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet folder and return them read back.
 
-    This cuts the lineage, survives lost executors and gives later joins a known size.
+    This cuts the lineage, survives lost executors and gives later joins a known size. Without
+    `folder`, the rows go to the shared folder and are removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    target = folder or scratch_folder(spark, "step")
+    rows.write.parquet(target)
+    if folder is None:
+        Location(spark, target).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a `materialize` whose tables are removed when the block ends, for a job's inner steps."""
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda rows: materialize(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Location(spark, folder).remove()
 
 
 def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:

@@ -46,3 +46,7 @@ class Location:
     def remove(self) -> None:
         """Remove a folder with its contents. Callers pass only folders that this run has made."""
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like `remove`, once the application ends and no result can read the folder any more."""
+        self._system.deleteOnExit(self._path)
