@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,6 @@ from lectern.session import materialize
 
 # Each coefficient is pulled towards 0 as if by this many average users.
 PRIOR_USERS = 20
-# The most widespread category values get a coefficient each. Rarer and unseen ones count as average.
-CATEGORY_COEFFICIENTS = 1_000
 
 
 def predict_chance(
@@ -25,31 +24,31 @@ def predict_chance(
 ) -> DataFrame:
     """Learn from `past` how `outcome` depends on the features, and add its `chance` to `present`.
 
-    Null is a category like any other; numbers must not be null. `past` is read once, into one weighted
-    row per combination of features, so the solver's passes do not grow with the number of users.
+    Every category value seen, null included, has its own coefficient, and unseen ones count as average.
+    Numbers must not be null. `past` is read once, into one weighted sparse row per combination of features
+    and outcome, so the solver's passes do not grow with the number of users.
     """
     labels = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()]
     features = {"_labels": F.array(*labels)} | {f"_{name}": value for name, value in numbers.items()}
-    cells = materialize(
-        past.withColumns(features)
-        .groupBy(*features)
-        .agg(F.count("*").alias("users"), F.avg(outcome.cast("int")).alias("rate"))
-    )
-    users, overall = cells.agg(F.sum("users"), F.sum(F.col("users") * F.col("rate")) / F.sum("users")).first()
+    outcomes = past.withColumns(features).groupBy(*features, outcome.cast("int").alias("outcome"))
+    cells = materialize(outcomes.agg(F.count("*").alias("users")).sortWithinPartitions(*features, "outcome"))
+    users, overall = cells.agg(F.sum("users"), F.expr("sum(users * outcome) / sum(users)")).first()
     if not users or not 0 < overall < 1:
         return present.withColumn("chance", F.lit(overall if users else 0.5))
 
+    # Cells and values are sorted so that the solver adds them up in the same order in every run.
+    values = sorted(value for (value,) in cells.select(F.explode("_labels")).distinct().collect())
     stages = [
-        CountVectorizer(inputCol="_labels", outputCol="_flags", vocabSize=CATEGORY_COEFFICIENTS),
+        CountVectorizerModel.from_vocabulary(values, inputCol="_labels", outputCol="_flags"),
         VectorAssembler(inputCols=["_flags", *(f"_{name}" for name in numbers)], outputCol="_features"),
-        GeneralizedLinearRegression(
-            family="binomial",
+        LogisticRegression(
             featuresCol="_features",
-            labelCol="rate",
+            labelCol="outcome",
             weightCol="users",
-            predictionCol="chance",
-            regParam=PRIOR_USERS / users,
+            probabilityCol="_chances",
+            regParam=PRIOR_USERS * overall * (1 - overall) / users,
+            standardization=False,
         ),
     ]
-    model = Pipeline(stages=stages).fit(cells)
-    return model.transform(present.withColumns(features)).select(*present.columns, "chance")
+    scored = Pipeline(stages=stages).fit(cells).transform(present.withColumns(features))
+    return scored.select(*present.columns, vector_to_array(F.col("_chances"))[1].alias("chance"))

@@ -16,47 +16,60 @@ from lectern.marts.payments import payment_counts
 from lectern.session import materialize
 
 FORECAST_DAYS = 28
-# Course shares and weekday effects are learned over the long period, the level over the short one.
-LONG_PERIOD_DAYS = 56
-SHORT_PERIOD_DAYS = 28
+# All earlier days count, each half as much as the day this long after it. Course shares and weekday
+# effects change slowly, and the level quickly.
+SLOW_HALF_LIFE_DAYS = 21
+QUICK_HALF_LIFE_DAYS = 10
 
 
 def _days_from(first: date, days: int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(first + timedelta(days=days - 1)))).alias("date")
 
 
-def _course_shares(history: DataFrame) -> DataFrame:
-    """Each course's `share` of the payments, its best day counting as a single payment."""
-    usual = history.groupBy("course_id").agg((F.sum("payments") - F.max("payments") + 1).alias("payments"))
+def _weight(start: date, half_life_days: int) -> Column:
+    """A day's weight by its age, as a whole number that is never 0."""
+    return F.floor(1e9 * F.pow(0.5, days_between("date", start) / half_life_days)) + 1
+
+
+def _course_shares(history: DataFrame, start: date) -> DataFrame:
+    """Each course's `share` of the weighted payments, its best day counting as a single payment."""
+    weight, payments = _weight(start, SLOW_HALF_LIFE_DAYS).cast("double"), F.col("payments")
+    usual = history.groupBy("course_id").agg(
+        (F.sum(weight * payments) - F.max(weight * (payments - 1))).alias("payments")
+    )
     all_payments = usual.select(F.sum("payments")).scalar()
     return usual.select("course_id", (F.col("payments") / all_payments).alias("share"))
 
 
 def _payments_by_weekday(history: DataFrame, start: date) -> Column:
     """The school's expected payments on a Monday, a Tuesday and so on, as an array."""
-    one_row = history.sparkSession.range(1, numPartitions=1)
-    days = one_row.select(_days_from(start - timedelta(days=LONG_PERIOD_DAYS), LONG_PERIOD_DAYS))
+    days = history.select(
+        F.explode(F.sequence(F.min("date"), F.lit(start - timedelta(days=1)))).alias("date")
+    )
     totals = days.join(history.groupBy("date").agg(F.sum("payments").alias("total")), "date", "left")
 
-    def median(wanted: Column) -> Column:
-        return F.median(F.when(wanted, F.coalesce("total", F.lit(0))))
+    def median(half_life_days: int, wanted: Column) -> Column:
+        return F.percentile(
+            F.when(wanted, F.coalesce("total", F.lit(0))), 0.5, _weight(start, half_life_days)
+        )
 
-    level, typical = median(days_between("date", start) <= SHORT_PERIOD_DAYS), median(F.lit(True))
-    # Eight of each weekday are few, so only half of its difference from a typical day is believed.
-    expected = [level + (median(F.weekday("date") == day) - typical) / 2 for day in range(7)]
-    return totals.select(F.array(*(F.greatest(payments, F.lit(0.0)) for payments in expected))).scalar()
+    level, typical = (median(days, F.lit(True)) for days in (QUICK_HALF_LIFE_DAYS, SLOW_HALF_LIFE_DAYS))
+    # Few of each weekday weigh much, so only half of its difference from a typical day is believed.
+    weekdays = [median(SLOW_HALF_LIFE_DAYS, F.weekday("date") == day) for day in range(7)]
+    expected = [F.greatest(level + (weekday - typical) / 2, F.lit(0.0)) for weekday in weekdays]
+    return totals.select(F.array(*expected)).scalar()
 
 
 def forecast_revenue(enrollments: DataFrame, courses: DataFrame, start: date) -> DataFrame:
     """Each course's forecast and actual revenue for the days from `start`, learned from those before."""
-    reach = (start - timedelta(days=LONG_PERIOD_DAYS), start + timedelta(days=FORECAST_DAYS - 1))
-    counts = materialize(payment_counts(enrollments.where(day_of("enrolled_at").between(*reach))))
+    end = start + timedelta(days=FORECAST_DAYS)
+    counts = materialize(payment_counts(enrollments.where(day_of("enrolled_at") < end)))
     counts = counts.withColumnRenamed("successful_payments", "payments")
     history = counts.where(F.col("date") < start)
     expected = F.get(_payments_by_weekday(history, start), F.weekday("date")) * F.col("share")
     return (
         courses.withColumnRenamed("id", "course_id")
-        .join(_course_shares(history), "course_id", "left")
+        .join(_course_shares(history, start), "course_id", "left")
         .select("*", _days_from(start, FORECAST_DAYS))
         .join(counts, ["course_id", "date"], "left")
         .select(

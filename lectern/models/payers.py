@@ -21,8 +21,6 @@ CHURN_PERIOD = timedelta(days=30)
 # Days since sign-up, both included: what a value prediction may look at, and what it predicts.
 FIRST_WEEK = (0, 6)
 FOLLOWING_WEEKS = (7, 41)
-# When learning amounts, spend counts up to this many times a typical payer's. Group accounts exceed it.
-OUTLIER_FACTOR = 20
 
 _PROFILE = ["source_id", "city_id", "age"]
 
@@ -75,17 +73,16 @@ def churn_risks(enrollments: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _amount_if_paying(past: DataFrame) -> Column:
-    """Later spend of those who had any, as a line in the price of the dearest course first looked at."""
-    spend, price = F.col("later_spend").cast("double"), F.col("dearest_price")
-    payers = past.where(spend > 0)
-    capped = F.least(spend, payers.select(F.exp(F.avg(F.log(spend))) * OUTLIER_FACTOR).scalar())
-    intercept, slope, mean = (
-        payers.select(capped.alias("spend"), price)
-        .agg(F.regr_intercept("spend", price), F.regr_slope("spend", price), F.avg("spend"))
-        .first()
-    )
-    on_line = F.lit(intercept).cast("double") + F.lit(slope).cast("double") * price
-    return F.greatest(F.coalesce(on_line, F.lit(mean)), F.lit(0.0))
+    """Later spend of those who had any, given the price of the dearest course first looked at.
+
+    Spend is taken to be log-normal, and fitted by its logarithm so that no group account can sway the fit.
+    """
+    spend, price = F.log("later_spend"), F.log1p("dearest_price")
+    fits = F.regr_intercept(spend, price), F.regr_slope(spend, price), F.regr_r2(spend, price)
+    fitted = past.where("later_spend > 0").agg(*fits, F.avg(spend), F.var_pop(spend)).first()
+    intercept, slope, explained, mean, variance = (F.lit(value).cast("double") for value in fitted)
+    on_line = intercept + slope * price + variance * (1 - explained) / 2
+    return F.coalesce(F.exp(on_line), F.exp(mean + variance / 2), F.lit(0.0))
 
 
 def early_values(users: DataFrame, enrollments: DataFrame, courses: DataFrame, cutoff: date) -> DataFrame:

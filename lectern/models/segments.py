@@ -7,7 +7,6 @@ from lectern.functions.crm import PAID, STATUSES, has_status, known
 from lectern.session import materialize
 
 SEGMENTS = 5
-MAX_ITERATIONS = 100
 
 Point = tuple[float, ...]
 
@@ -49,16 +48,14 @@ def find_centers(points: DataFrame, segments: int) -> list[Point]:
     """Run Lloyd's algorithm over distinct points weighted by their `users`.
 
     It starts from the obvious split, by number of payments, and can only improve on that. MLlib's
-    k-means cannot be given a start, so it could not promise as much.
+    k-means cannot be given a start, so it could not promise as much. Every change lowers the cost, so it
+    ends when the centers are ones that it has had.
     """
-    centers, segment = [], F.least(F.col(PAID), F.lit(segments - 1))
-    for _ in range(MAX_ITERATIONS):
-        means = _means(points, segment)
-        if means == centers:
-            break
-        centers = _fill_up(points, means, segments)
-        segment = _nearest(centers)
-    return centers
+    tried, segment = [[]], F.least(F.col(PAID), F.lit(segments - 1))
+    while (means := _means(points, segment)) not in tried:
+        tried.append(sorted(_fill_up(points, means, segments)))
+        segment = _nearest(tried[-1])
+    return means
 
 
 def segment_learners(enrollments: DataFrame, segments: int = SEGMENTS) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.models import forecast, journeys, payers, queries, segments, signups
+from lectern.models.chance import predict_chance
 from lectern.models.queries import ACTIVITY_CUTOFF, FORECAST_START, SIGNUP_CUTOFF
 from lectern.reports.queries import course_rank
 from lectern.sources import schemas
@@ -63,6 +64,22 @@ def test_conversion_propensity_beats_the_channel_rate(spark, data_dir):
         assert held_out.probability.mean() == pytest.approx(held_out.converts.mean(), abs=0.05)
 
 
+def test_large_channels_are_told_apart_among_thousands_of_small_ones(spark):
+    # The small channels fill more cells than the large ones, since their users live in more cities.
+    past = spark.range(60_000).selectExpr(
+        "if(id < 54000, id % 2, 2 + id % 1500) AS source",
+        "if(id < 54000, 0, id DIV 1500) AS city",
+        "id DIV 2 % 10 AS draw"
+    )
+    converts = F.expr("draw < CASE source WHEN 0 THEN 9 WHEN 1 THEN 1 ELSE 5 END")
+    scored = predict_chance(
+        past, converts, past.where("source < 2"), {name: F.col(name) for name in ("source", "city")}, {}
+    )
+    assert dict(
+        scored.select("source", "chance").distinct().collect()
+    ) == pytest.approx({0: 0.9, 1: 0.1}, abs=0.01)
+
+
 def test_churn_risk_ranks_as_well_as_recency(spark, data_dir):
     truth = """
         SELECT user_id, count(*) FILTER (date_trunc('month', enrolled_at) = DATE '2025-06-01') = 0 AS lapses,
@@ -164,6 +181,17 @@ def test_forecast_is_as_good_as_the_trailing_mean(spark, data_dir):
         assert math.dist(rows.forecast_revenue, rows.actual) <= 1.1 * math.dist(rows.usual, rows.actual)
 
 
+def test_a_course_with_only_old_sales_still_has_a_forecast(school):
+    ages = [(1, age) for age in range(1, 90)] + [(2, 400)]
+    start = datetime.combine(FORECAST_START, datetime.min.time())
+    rows = [(age, 1, course, start - timedelta(days=age), "paid") for course, age in ages]
+    result = forecast.forecast_revenue(
+        frame(school.spark, schemas.ENROLLMENT, rows), school.courses, FORECAST_START
+    )
+    daily = dict(result.groupBy("course_id").agg(F.avg("forecast_revenue")).collect())
+    assert daily[1] == pytest.approx(100, rel=0.01) and daily[1] > daily[2] > daily[3] == 0
+
+
 def test_models_ignore_what_they_must_not_know(awkward):
     users, enrollments, courses = awkward.users, awkward.enrollments, awkward.courses
     scored = users.where(F.col("registered_at") >= SIGNUP_CUTOFF).select(
