@@ -1,37 +1,51 @@
-"""How often two items are in the same basket."""
+"""How often items are in the same basket. Baskets are arrays of distinct items, and equal ones count once."""
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.operators.joins import broadcast_if_small
+from lectern.session import interim_tables, materialize, shuffle_partitions
+
+
+def _weighted(baskets: DataFrame, items: str) -> DataFrame:
+    """Each distinct basket in ascending order as `rest`, with the number of `baskets` like it."""
+    return baskets.groupBy(F.sort_array(items).alias("rest")).agg(F.count("*").alias("baskets"))
+
+
+def _take_each(weighted: DataFrame) -> DataFrame:
+    """One row per `item` of a basket, in which `rest` has only the items after it."""
+    taken = weighted.select("*", F.posexplode("rest").alias("place", "item"))
+    return taken.withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest"))).drop("place")
+
 
 def count_together(baskets: DataFrame, items: str) -> DataFrame:
     """`baskets` holding both `item_a` and `item_b`, for each such pair with item_a <= item_b.
 
-    `items` is an array of distinct integers. Each task multiplies a batch's sparse basket matrix by its
-    transpose, one item at a time, and Spark adds up the products. No basket is expanded into its pairs,
-    and a task's memory stays in proportion to its batch.
+    Pairs are summed in the task that lists them, so only each task's totals are shuffled.
     """
+    partners = F.explode(F.array_prepend("rest", F.col("item"))).alias("item_b")
+    pairs = _take_each(_weighted(baskets, items)).select(F.col("item").alias("item_a"), partners, "baskets")
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+
 
-    # Nested, so that it is shipped by value and executors need not have the package installed.
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch[0].value_lengths().to_numpy().astype(np.int64)
-            ids, codes = np.unique(batch[0].flatten().to_numpy(), return_inverse=True)
-            basket_end = np.repeat(np.cumsum(sizes), sizes)
-            occurrences = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-            for item, starts in zip(ids, occurrences):
-                # The positions from each occurrence of the item to the end of that basket.
-                lengths = basket_end[starts] - starts
-                tails = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                counts = np.bincount(codes[tails])
-                (partners,) = counts.nonzero()
-                found = [np.full(len(partners), item), ids[partners], counts[partners]]
-                yield pa.record_batch(found, names=["item_a", "item_b", "baskets"])
-
-    ascending = baskets.select(F.sort_array(items))
-    products = ascending.mapInArrow(multiply, "item_a long, item_b long, baskets long")
-    return products.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+def frequent_sets(baskets: DataFrame, items: str, min_baskets: int) -> DataFrame:
+    """Every ascending set of `items` that at least `min_baskets` hold, with their number as `baskets`.
+
+    Sets grow by one item at a time, from the frequent ones only. Each row is one set in one kind of
+    basket, so the work is spread by basket however popular an item is.
+    """
+    spark, found = baskets.sparkSession, []
+    carriers = _weighted(baskets, items).withColumn("items", F.slice("rest", 1, 0))
+    with interim_tables(spark) as store:
+        while not found or not found[-1].isEmpty():
+            spread = store(carriers).repartition(shuffle_partitions(spark), "items", "rest")
+            grown = _take_each(spread).withColumn("items", F.array_append("items", F.col("item")))
+            counts = grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+            found.append(store(counts.where(F.col("baskets") >= min_baskets)))
+            promising = grown.where(F.size("rest") > 0).join(
+                broadcast_if_small(found[-1]), "items", "left_semi"
+            )
+            carriers = promising.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets"))
+        return materialize(reduce(DataFrame.union, found))

@@ -1,67 +1,55 @@
 """Solving value = base + weighted sum of other nodes' values, over an aggregated graph."""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.session import literal_rows, materialize
-from lectern.sources.schemas import DOUBLE, columns
+from lectern.operators.joins import broadcast_if_small
+from lectern.session import interim_tables, materialize, shuffle_partitions
 
-# Up to this many nodes the graph is a matrix of at most 8 MB, which one solve handles exactly.
-DIRECT_NODES = 1_000
-TOLERANCE = 1e-12
-STEPS_PER_CHECK = 8
-MAX_STEPS = 100_000
+TOLERANCE = 1e-13
 
 
-def solve(nodes: DataFrame, links: DataFrame, direct_nodes: int = DIRECT_NODES) -> DataFrame:
-    """Find each node's `value`: its `base` plus, for each of its links, `weight` times `other`'s value.
-
-    `nodes` has `node` and `base`. `links` has `node`, `other` and `weight`, once per pair. Bases and
-    weights must not be negative, and repeated weighting must fade to 0. A node that cannot reach a
-    positive base gets exactly 0. Both inputs are read more than once, so derive them from stored rows.
-    """
-    if nodes.count() <= direct_nodes:
-        return _solve_directly(nodes, links)
-    return _solve_by_steps(nodes, links)
+def _without_self_loops(terms: DataFrame) -> DataFrame:
+    """Solve each equation for its own node: x = rest + w * x becomes x = rest / (1 - w)."""
+    is_loop = F.col("other").eqNullSafe(F.col("node"))
+    loop = F.sum(F.when(is_loop, F.col("weight")).otherwise(0.0)).over(Window.partitionBy("node"))
+    fades = F.when(loop < 1, 1 - loop).otherwise(F.raise_error("repeated weighting does not fade"))
+    return terms.withColumn("weight", F.col("weight") / fades).where(~is_loop)
 
 
-def _solve_directly(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    bases = dict(sorted(nodes.select("node", "base").collect()))
-    position = {node: index for index, node in enumerate(bases)}
-    base = np.array(list(bases.values()), dtype=float)
-    weights = np.zeros((len(base), len(base)))
-    for node, other, weight in links.select("node", "other", "weight").collect():
-        weights[position[node], position[other]] = weight
+def _substituted(terms: DataFrame) -> DataFrame:
+    """Put each `other` node's own equation in its place. A term without `other` is the constant."""
+    equations = broadcast_if_small(terms.toDF("other", "beyond", "factor"))
+    return (
+        terms.repartition(shuffle_partitions(terms.sparkSession), "node")
+        .join(equations, "other", "left")
+        .groupBy("node", F.col("beyond").alias("other"))
+        .agg(F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight"))
+    )
 
-    reaches = base > 0
-    while not np.array_equal(wider := reaches | (weights @ reaches > 0), reaches):
-        reaches = wider
-    values, system = np.zeros(len(base)), np.eye(len(base)) - weights
-    values[reaches] = np.linalg.solve(system[np.ix_(reaches, reaches)], base[reaches])
 
-    schema = columns(node=nodes.schema["node"].dataType, value=DOUBLE)
-    return literal_rows(nodes.sparkSession, schema, zip(bases, values.tolist()))
+def solve(nodes: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Find each node's `value`: its `base` plus, for each of its links, `weight` times `other`'s value.
 
+    `nodes` has `node` and `base`. `links` has `node`, `other` and `weight`, once per pair. Bases and
+    weights must not be negative, and repeated weighting must fade to 0. A node that cannot reach a
+    positive base gets exactly 0.
 
-def _solve_by_steps(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Pass the bases along the links, adding up what arrives, until what still moves is negligible."""
-    passes = links.select("node", "other", "weight", F.lit(0.0).alias("keeps"))
-    stays = nodes.select("node", F.col("node").alias("other"), F.lit(0.0).alias("weight"), F.lit(1.0))
-    routes = materialize(passes.union(stays))
-    state = nodes.select("node", F.col("base").alias("value"), F.col("base").alias("moving"))
-    arriving = F.col("weight") * F.col("moving")
-    for _ in range(0, MAX_STEPS, STEPS_PER_CHECK):
-        for _ in range(STEPS_PER_CHECK):
-            state = (
-                routes.join(state.withColumnRenamed("node", "other"), "other")
-                .groupBy("node")
-                .agg(
-                    F.sum(F.col("keeps") * F.col("value") + arriving).alias("value"),
-                    F.sum(arriving).alias("moving"),
-                )
+    Substituting the equations into themselves doubles the length of the paths accounted for, so a walk
+    that lasts a million steps takes about 25 joins. It stops when no node has more weight than `tolerance`
+    left on others, which bounds each error by that share of the largest value. Equations fill up with all
+    the nodes they can reach, so this is meant for graphs over a catalog, not over users.
+    """
+    constants = nodes.select("node", F.col("base").alias("weight"))
+    terms = links.select("node", "other", "weight").unionByName(constants, allowMissingColumns=True)
+    with interim_tables(nodes.sparkSession) as store:
+        while True:
+            terms = store(_without_self_loops(terms))
+            open_weights = terms.where(F.isnotnull("other")).groupBy("node").agg(
+                F.sum("weight").alias("open")
             )
-        state = materialize(state)
-        if state.where(F.col("moving") > TOLERANCE * F.col("value")).isEmpty():
-            return state.select("node", "value")
-    raise ArithmeticError(f"values still change after {MAX_STEPS} steps")
+            if open_weights.where(F.col("open") > tolerance).isEmpty():
+                return materialize(
+                    terms.where(F.isnull("other")).select("node", F.col("weight").alias("value"))
+                )
+            terms = _substituted(terms)

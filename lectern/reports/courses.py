@@ -2,17 +2,16 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.crm import PAID, has_status, known
 from lectern.functions.numbers import ratio
 from lectern.operators import fixed_point
-from lectern.operators.cooccurrence import count_together
+from lectern.operators.cooccurrence import count_together, frequent_sets
 from lectern.operators.dimensions import catalog_ids, in_catalog
 from lectern.operators.skew import look_around
-from lectern.session import materialize, shuffle_partitions
+from lectern.session import materialize
 
 DAMPING = 0.85
 
@@ -48,19 +47,11 @@ def frequent_bundles(
 ) -> DataFrame:
     """Every set of two or more courses that enough users enrolled in, with its exact number of users."""
     baskets = _baskets(enrollments, courses)
-    users, with_several = baskets.agg(F.count("*"), F.count_if(F.size("basket") > 1)).first()
-    needed = max(min_users, math.ceil(users / rarity))
-    miner = FPGrowth(
-        itemsCol="basket",
-        # Half a user less, so that turning the share back into a count cannot overshoot.
-        minSupport=min(1.0, (needed - 0.5) / max(with_several, 1)),
-        numPartitions=shuffle_partitions(baskets.sparkSession),
-    )
-    sets = miner.fit(baskets.where((F.size("basket") > 1) & F.lit(with_several >= needed))).freqItemsets
+    sets = frequent_sets(baskets, "basket", max(min_users, math.ceil(baskets.count() / rarity)))
     return sets.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("courses"),
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("courses"),
         F.size("items").alias("course_count"),
-        F.col("freq").alias("user_count"),
+        F.col("baskets").alias("user_count"),
     )
 
 

@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.operators import fixed_point, joins, skew
-from lectern.operators.cooccurrence import count_together
+from lectern.operators.cooccurrence import count_together, frequent_sets
 from lectern.operators.merge import first_per_key, last_per_key
 from lectern.operators.quantiles import quantile, ranked_values
 from lectern.session import materialize
@@ -130,10 +130,41 @@ def test_count_together_equals_listing_every_pair(spark):
     assert_same_rows(result, [(*pair, count) for pair, count in pairs.items()])
 
 
-@pytest.mark.parametrize("direct_nodes", [0, fixed_point.DIRECT_NODES], ids=["by steps", "directly"])
-def test_fixed_point(spark, direct_nodes):
-    nodes = frame(spark, "node long, base double", [(1, 0.5), (2, 0.0), (3, 0.0), (4, 0.0)])
-    weights = [(1, 2, 0.1), (2, 1, 0.2), (3, 3, 0.9), (1, 3, 0.4)]
+def test_frequent_sets_equal_counting_every_subset(spark):
+    chance = random.Random(3)
+    baskets = [[], *(chance.sample(range(-2, 7), chance.randrange(9)) for _ in range(200))]
+    subsets = Counter(
+        items for basket in baskets for size in range(1, 9) for items in combinations(sorted(basket), size)
+    )
+    result = frequent_sets(
+        frame(spark, "basket array<long>", [(basket,) for basket in baskets]), "basket", 12
+    )
+    assert_same_rows(result, [(items, count) for items, count in subsets.items() if count >= 12])
+
+
+def solved(spark, bases: list[float], weights: list[tuple]) -> list[float]:
+    nodes = frame(spark, "node long, base double", enumerate(bases, 1))
     links = frame(spark, "node long, other long, weight double", weights)
-    values = dict(fixed_point.solve(nodes, links, direct_nodes).collect())
-    assert values == pytest.approx({1: 0.5 / 0.98, 2: 0.1 / 0.98, 3: 0, 4: 0}, rel=1e-11, abs=0)
+    return [value for _, value in sorted(fixed_point.solve(nodes, links).collect())]
+
+
+def test_fixed_point(spark):
+    values = solved(spark, [0.5, 0.0, 0.0, 0.0], [(1, 2, 0.1), (2, 1, 0.2), (3, 3, 0.9), (1, 3, 0.4)])
+    assert values == pytest.approx([0.5 / 0.98, 0.1 / 0.98, 0, 0], rel=1e-11, abs=0)
+
+
+def test_fixed_point_of_a_chain_that_almost_never_ends(spark):
+    leak = 2**-24
+    values = solved(spark, [leak / 4, 0.0, 0.0], [(1, 2, 1 - leak), (2, 3, 1.0), (3, 1, 1.0)])
+    assert values == pytest.approx([0.25] * 3, rel=1e-7)
+
+
+def test_a_lookup_spreads_a_crowded_key_and_joins_each_fact_once(spark, fixed_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    facts = spark.range(ROWS).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    stored = materialize(
+        facts.where("key < 1000").groupBy("key").agg(F.count("*").alias("n_rows"), F.max("id").alias("last"))
+    )
+    joined = joins.look_up(facts, stored, "key", F.col("id"))
+    assert_same_rows(joined, facts.join(stored.drop("n_rows"), "key", "left"))
+    assert max(bag(joined.select(F.spark_partition_id(), F.col("last") * 0)).values()) < ROWS / 4
