@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from lectern.functions import draws
 from lectern.functions.crm import known
-from lectern.operators.joins import narrow_to
-from lectern.operators.skew import salted_join
+from lectern.operators.dimensions import catalog_ids, catalog_list
+from lectern.operators.joins import broadcast_if_small, narrow_to
+from lectern.operators.skew import salted_join, total_before
+from lectern.session import materialize
 
 
 def with_prior_courses(moments: DataFrame, history: DataFrame) -> DataFrame:
@@ -36,17 +38,39 @@ def repeat_enrollments(batch: DataFrame, history: DataFrame) -> DataFrame:
     return matched.select("seq", "prior_courses", taken_before.alias("taken_before"))
 
 
+def _signup_moments(batch: DataFrame) -> DataFrame:
+    return batch.select("seq", F.col("id").alias("user_id"), F.col("registered_at").alias("moment"))
+
+
 def courses_to_offer(batch: DataFrame, history: DataFrame, courses: DataFrame) -> DataFrame:
     """For each incoming registration, the catalog courses not taken before; rows with none are dropped."""
-    moments = batch.select("seq", F.col("id").alias("user_id"), F.col("registered_at").alias("moment"))
-    catalog = courses.select(F.sort_array(F.collect_list("id"))).scalar()
-    eligible = with_prior_courses(moments, history).select(
+    catalog = catalog_list(courses, F.sort_array(F.collect_list("id")))
+    eligible = with_prior_courses(_signup_moments(batch), history).select(
         "seq", F.col("user_id").alias("id"), F.array_except(catalog, "prior_courses").alias("eligible")
     )
     return eligible.withColumn("eligible_count", F.size("eligible")).where("eligible_count > 0")
 
 
-def pick_offer(offers: DataFrame, seed: int = draws.DEFAULT_SEED) -> DataFrame:
-    """Pick one of each row's `eligible` courses, all equally likely."""
-    pick = draws.one_of(draws.uniform("seq", "offer", seed), F.col("eligible"))
-    return offers.select("seq", "eligible_count", pick.alias("course_id"))
+def pick_offer(
+    batch: DataFrame, history: DataFrame, courses: DataFrame, seed: int = draws.DEFAULT_SEED
+) -> DataFrame:
+    """Pick one of the courses that `courses_to_offer` would list, all equally likely, without listing them.
+
+    A place among the eligible courses is drawn, and then moved past each taken course at or before it.
+    """
+    catalog = catalog_ids(courses).withColumn("catalog", F.lit(0))
+    numbered = total_before(catalog, ["catalog"], ["course_id"], F.lit(1))
+    places = broadcast_if_small(
+        materialize(numbered.select("course_id", F.col("total_before").alias("place")))
+    )
+    by_place = history.join(places, "course_id").withColumn("course_id", F.col("place"))
+    open_rows = (
+        with_prior_courses(_signup_moments(batch), by_place)
+        .withColumn("eligible_count", places.count() - F.size("prior_courses"))
+        .where("eligible_count > 0")
+    )
+    drawn = draws.whole_number(draws.uniform("seq", "offer", seed), 0, F.col("eligible_count") - 1)
+    place = F.aggregate("prior_courses", drawn, lambda place, taken: place + (taken <= place).cast("int"))
+    return open_rows.withColumn("place", place).join(places, "place").select(
+        "seq", "eligible_count", "course_id"
+    )

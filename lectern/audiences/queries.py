@@ -42,7 +42,8 @@ def eligible_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_eligible_course(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pick at random, but repeatably, one untaken course to offer each incoming registration."""
-    return offers.pick_offer(eligible_courses(spark, data_dir), seed)
+    crm = CrmExport(spark, data_dir)
+    return offers.pick_offer(crm.batch_users, crm.enrollments, crm.courses, seed)
 
 
 def assign_weighted_groups(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

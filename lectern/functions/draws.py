@@ -25,11 +25,6 @@ def whole_number(draw: Column, lowest: int, highest: int | Column) -> Column:
     return (F.floor(draw * (highest - lowest + 1)) + lowest).cast("int")
 
 
-def one_of(draw: Column, options: Column) -> Column:
-    """Turn a uniform draw into an element of an array; null for an empty array."""
-    return F.get(options, whole_number(draw, 0, F.size(options) - 1))
-
-
 def weighted_choice(draw: Column, weights: Mapping[object, float]) -> Column:
     """Turn a uniform draw into a key of `weights`, each with a chance in proportion to its weight."""
     total = sum(weights.values())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.functions.crm import PAID, STATUSES, has_status, known
 from lectern.functions.dates import day_of
 from lectern.operators import fixed_point
-from lectern.operators.dimensions import catalog_ids, in_catalog
+from lectern.operators.dimensions import catalog_ids, catalog_list, in_catalog
 from lectern.operators.joins import broadcast_if_small
 from lectern.operators.skew import look_around
 from lectern.session import materialize
@@ -95,7 +95,7 @@ def next_courses(
     # A user's own courses can push out at most as many entries, so these lengths lose nothing.
     enough = F.size("taken") + places
     first_choices = F.coalesce(F.slice("followers", 1, enough), F.array().cast("array<bigint>"))
-    reserves = F.slice(popularity.select(_best_first(F.col("popularity"))).scalar(), 1, enough)
+    reserves = F.slice(catalog_list(popularity, _best_first(F.col("popularity"))), 1, enough)
     chosen = F.slice(F.array_except(F.concat(first_choices, reserves), "taken"), 1, places)
     return (
         learners.join(broadcast_if_small(followers), "from_course", "left")

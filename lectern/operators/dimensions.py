@@ -6,18 +6,28 @@ broadcast meets no hot key.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.dates import week_start
 from lectern.operators.joins import broadcast_if_small
 
+# An array of this many course ids is 8 MB, which every task can be sent.
+LISTED_COURSES = 1_000_000
+
 
 def catalog_ids(courses: DataFrame) -> DataFrame:
     """The catalog's courses as `course_id`."""
     return courses.select(F.col("id").alias("course_id"))
 
 
+def catalog_list(courses: DataFrame, listed: Column) -> Column:
+    """The array that the aggregate `listed` makes of one row per course, for use in any row."""
+    if courses.count() > LISTED_COURSES:
+        raise ValueError(f"a catalog of over {LISTED_COURSES:,} courses cannot be listed in one row")
+    return courses.select(listed).scalar()
+
+
 def in_catalog(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """The rows whose `course_id` is in the catalog."""
     return rows.join(broadcast_if_small(catalog_ids(courses)), "course_id", "left_semi")
