@@ -1,8 +1,11 @@
 """JSON lines: a lossless hand-off between steps, and strict parsing of the CRM's feeds."""
 
+import json
 import operator
+import re
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
@@ -18,6 +21,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The kind of JSON value in which a feed must give each column type.
 _JSON_KINDS = {BIGINT: "BIGINT", INT: "BIGINT", STRING: "STRING", TIME: "STRING"}
 _FEED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+# Spark's parser refuses very long numbers and names, and deep nesting. No line this short has any of them.
+_ALWAYS_READABLE = 1000
+_STRING_OR_BRACKET = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*"?|[][{}])', re.DOTALL)
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
@@ -31,24 +37,70 @@ def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 
 def _decode(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Add the named keys' values as `_texts`, null unless the line is one object, and as `_variants`.
+    """Add the named keys' values as `_texts`, null unless `_json` is one object, and as `_variants`.
 
     Text cannot tell 5 from "5", which variants can. But they are slow to convert and refuse a few values.
     """
     # Spark stops reading after a line's first value. Following the line with its own hash, which it
     # cannot contain, shows whether that value was all there was.
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    seal = F.xxhash64("_json").cast("string")
+    sealed = F.concat(F.lit("["), "_json", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     texts = ArrayType(columns(**dict.fromkeys([*names, "_seal"], STRING)))
     is_whole = (F.size("_items") == 2) & (F.get("_items", 1)["_seal"] == seal)
     variants = columns(**dict.fromkeys(names, VariantType()))
     return (
         lines.withColumn("_items", F.from_json(sealed, texts, _STRICT_JSON))
         .withColumn("_texts", F.when(is_whole, F.get("_items", 0)))
-        .withColumn("_variants", F.from_json("payload", variants, _STRICT_JSON))
+        .withColumn("_variants", F.from_json("_json", variants, _STRICT_JSON))
     )
 
 
+def _simplified(payload: Column, names: list[str]) -> Column:
+    """A JSON object of any size as a small one whose named keys read alike; null for any other line."""
+
+    # Nested, so that they are shipped by value and executors need not have the package installed.
+    def flat_value(text: str):
+        # A fraction stands in for every number that no column could hold.
+        numbers = {
+            "parse_int": lambda digits: int(digits) if len(digits) < 30 else 0.5, "parse_float": lambda _: 0.5
+        }
+        return json.loads(text, parse_constant=int, **numbers)
+
+    def simplify(line: str) -> str | None:
+        # Each array or object is checked as it closes and then replaced by [], so nothing recurses.
+        levels, value = [[]], None
+        try:
+            for piece in _STRING_OR_BRACKET.split(line):
+                if piece in ("[", "{"):
+                    levels.append([])
+                levels[-1].append(piece)
+                if piece in ("]", "}"):
+                    value = flat_value("".join(levels.pop()))
+                    levels[-1].append("[]")
+        except ValueError:
+            return None
+        is_whole = len(levels) == 1 and "".join(levels[0]).strip(" \t\r\n") == "[]"
+        if is_whole and isinstance(value, dict):
+            return json.dumps({name: value[name] for name in names if name in value})
+        return None
+
+    def simplify_all(lines: pa.Array) -> pa.Array:
+        return pa.array([line and simplify(line) for line in lines.to_pylist()], pa.string())
+
+    return F.arrow_udf(simplify_all, STRING)(payload)
+
+
+def _with_readable_text(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Add `_json`: the payload, or a simplified one if it is long and Spark's parser rejects it."""
+    is_long = F.coalesce(F.octet_length("payload") > _ALWAYS_READABLE, F.lit(False))
+    as_given = lines.withColumn("_json", F.col("payload"))
+    rejected = F.when(F.isnull("_texts"), F.col("payload"))
+    retried = _decode(as_given.where(is_long), names).withColumn(
+        "_json", F.coalesce(_simplified(rejected, names), "payload")
+    )
+    return as_given.where(~is_long).union(retried.select(as_given.columns))
+
+
 def _read_value(field: StructField) -> Column:
     """A key's value in the field's type, or null unless the JSON gives it in exactly that type."""
     text = F.col("_texts")[field.name]
@@ -65,7 +117,8 @@ def parse_feed(lines: DataFrame, record: StructType) -> DataFrame:
     id, and 'bad_field' if another column is given in the wrong type. Unknown keys are ignored, and of
     repeated keys the last one counts.
     """
-    typed = _decode(lines, record.names).withColumns({field.name: _read_value(field) for field in record})
+    decoded = _decode(_with_readable_text(lines, record.names), record.names)
+    typed = decoded.withColumns({field.name: _read_value(field) for field in record})
     mistyped = [F.isnull(name) & F.col("_texts")[name].isNotNull() for name in record.names]
     problem = (
         F.when(F.isnull("_texts"), MALFORMED)

@@ -96,6 +96,25 @@ def test_damaged_lines_are_read_as_python_reads_them(spark, damages):
     assert_same_rows(parsed, [(number, *values, problem) for number, problem, values in verdicts])
 
 
+def test_lines_beyond_the_usual_size_limits_get_their_proper_outcome(spark):
+    # Made-up lines; the last four are damaged on purpose.
+    digits, deep = "9" * 5000, "[" * 50_000 + "]" * 50_000
+    outcomes = {
+        f'{{"id":1,"x":{digits},"payment_status":"]\\"é"}}': (1, ']"é', None),
+        f'{{"x":{deep},"id":2,"y":0.{digits}}} ': (2, None, None),
+        f'{{"{digits * 11}":{{"id":0}},"id":3}}': (3, None, None),
+        f'{{"id":{digits}}}': (None, None, "bad_id"),
+        f'{{"id":4,"user_id":{deep}}}': (None, None, "bad_field"),
+        f'{{"id":5,"x":{deep}]}}': (None, None, "malformed"),
+        f'{{"id":6,"x":[{digits},NaN]}}': (None, None, "malformed"),
+        f'{{"id":7,"x":{digits}}}{{}}': (None, None, "malformed"),
+        f'[{{"id":8,"x":{digits}}}]': (None, None, "malformed"),
+    }
+    parsed = parse_feed(frame(spark, schemas.FEED_LINE, enumerate(outcomes)), schemas.ENROLLMENT)
+    expected = [(*outcome, outcome[2] and line) for line, outcome in outcomes.items()]
+    assert_same_rows(parsed.select("id", "payment_status", "problem", "payload"), expected)
+
+
 def test_a_damaged_stage_fails_instead_of_losing_values(spark, tmp_path):
     # The second line is cut off on purpose.
     (tmp_path / "part.json").write_text('{"calendar_date":"2025-01-01"}\n{"calendar_da\n')
