@@ -44,12 +44,15 @@ def _drop_copies(rows: DataFrame, window: WindowSpec, identity: str) -> DataFram
     return rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, identity: str, how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, identity: str, how: str, distinct: bool = True
+) -> DataFrame:
     """Join each distinct fact to the one `lookup` row with its key.
 
     Facts with the same `identity`, which is never null, are copies, and so are lookup rows with the
     same key. A crowded key's facts are dealt to several tasks, each with its own copy of the lookup
     row. In a right join such a row can therefore also come out unmatched, so aggregate by key after it.
+    Where copies do no harm, turning `distinct` off lets some through and saves a sort.
     """
     probes = _draw_probes(facts)
     crowds = F.broadcast(probes.groupBy(key).agg(F.count("*").cast("int").alias("_probes")))
@@ -57,7 +60,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, identity: str, ho
 
     dealt = join_null_safe(_thin_copies(facts, probes, identity), crowds, [key], "left")
     dealt = dealt.select(*facts.columns, F.pmod(F.hash(identity), salts).alias("_salt"))
-    dealt = _drop_copies(dealt, Window.partitionBy(key, "_salt").orderBy(identity), identity)
+    if distinct:
+        dealt = _drop_copies(dealt, Window.partitionBy(key, "_salt").orderBy(identity), identity)
 
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     copied = lookup.join(crowds, key, "left").select(*lookup.columns, every_salt)
@@ -115,8 +119,10 @@ def look_around(
     """Add to each row the nearest non-null values among the rows of its group `before` and `after` it.
 
     This is `lag` or `lead` for a value that is never null, and an as-of join for one that often is.
-    No column of `order` is null, and its last one identifies a row: copies come out once.
+    No column of `order` is null, and its last one identifies a row: copies come out once. `rows` is read
+    once and stored, so select only the columns that are needed.
     """
+    rows = materialize(rows)
     searches = [_Search(name, value, F.asc, F.max_by) for name, value in (before or {}).items()]
     searches += [_Search(name, value, F.desc, F.min_by) for name, value in (after or {}).items()]
     probes, identity = _draw_probes(rows), order[-1]

@@ -12,23 +12,26 @@ def distinct_users(users: DataFrame, *attributes: Column | str) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), *attributes).dropDuplicates(["user_id"])
 
 
-def with_user(enrollments: DataFrame, users: DataFrame, attributes: list[str], how: str) -> DataFrame:
+def with_user(
+    enrollments: DataFrame, users: DataFrame, attributes: list[str], how: str, distinct: bool = True
+) -> DataFrame:
     """Each distinct enrollment with its user's attributes, and `registered`: whether there is one."""
     lookup = users.select(F.col("id").alias("user_id"), F.lit(True).alias("registered"), *attributes)
-    return salted_join(enrollments, lookup, "user_id", "id", how).fillna({"registered": False})
+    return salted_join(enrollments, lookup, "user_id", "id", how, distinct).fillna({"registered": False})
 
 
 def summarize_users(
-    users: DataFrame, enrollments: DataFrame, attributes: list[str], **measures: Column
+    users: DataFrame, enrollments: DataFrame, attributes: list[str], distinct: bool = True, **measures: Column
 ) -> DataFrame:
     """One row per user with a sign-up time, with `measures` aggregated over their distinct enrollments.
 
     The measures may compare an enrollment with `registered_at`. They must ignore rows whose enrollment
-    columns are null, which stand in for users without enrollments.
+    columns are null, which stand in for users without enrollments. Minima and maxima are the same with
+    copies, and so can do without `distinct`.
     """
     attributes = ["registered_at", *attributes]
     timed = enrollments.where(known("user_id", "enrolled_at"))
-    joined = with_user(timed, users.where(known("registered_at")), attributes, "right")
+    joined = with_user(timed, users.where(known("registered_at")), attributes, "right", distinct)
     kept = [F.max(name).alias(name) for name in attributes]
     return joined.groupBy("user_id").agg(*kept, *(value.alias(name) for name, value in measures.items()))
 

@@ -39,6 +39,7 @@ def ordered_funnel(users: DataFrame, enrollments: DataFrame, sources: DataFrame)
         users,
         enrollments.where(has_status(FREE_TRIAL, PAID)).select(*_EVENT),
         ["source_id"],
+        distinct=False,
         first_trial_at=first_since_signup(FREE_TRIAL),
         last_paid_at=F.max(F.when(has_status(PAID), F.col("enrolled_at"))),
     )
@@ -82,7 +83,9 @@ def trial_outcomes(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
 def first_payments(users: DataFrame, enrollments: DataFrame, attributes: list[str]) -> DataFrame:
     """Each user with a sign-up time, and `first_paid_at`: their earliest payment since then, if any."""
     payments = enrollments.where(has_status(PAID)).select(*_EVENT)
-    return summarize_users(users, payments, attributes, first_paid_at=first_since_signup(PAID))
+    return summarize_users(
+        users, payments, attributes, distinct=False, first_paid_at=first_since_signup(PAID)
+    )
 
 
 def first_payment_delays(users: DataFrame, enrollments: DataFrame, sources: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from lectern.marts.payments import build_payments
 from lectern.marts.registration import build_registration
 from lectern.marts.retention import build_retention
 from lectern.operators import joins
+from lectern.reports.courses import bought_together, course_moves
 from tests.support.rows import assert_same_rows, physical_plan, sql_rows
 
 
@@ -52,6 +53,14 @@ def test_no_mart_uses_python_or_pairs_all_rows(plans):
         assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_course_pairs_stay_in_the_jvm(school):
+    assert not re.search("Python|Arrow", physical_plan(bought_together(school.enrollments, school.courses)))
+
+
+def test_an_ordered_scan_does_not_go_back_to_its_source(school):
+    assert scans(physical_plan(course_moves(school.enrollments)), "raw_enrollments") == []
+
+
 @pytest.mark.parametrize(
     "name",
     ["funnel_mart", "enrollment_facts", "upsert_users", "payments_restatement", "stream_lapsed_trials"],
