@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lectern.functions.dates import day_of
 from lectern.functions.numbers import sums
 from lectern.operators.joins import join_null_safe, matching, narrow_to, not_matching
-from lectern.sources.warehouse import UNDATED, Table, Transaction, month_key
+from lectern.sources.warehouse import Snapshot, Table, Transaction, month_key
 
 
 def _one_per_key(rows: DataFrame, keys: list[str], order: Sequence[str], choose: Callable) -> DataFrame:
@@ -38,23 +38,32 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return join_null_safe(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
-def months_of(table: Table, rows: DataFrame) -> set[int]:
-    """The keys of the months in which `table` keeps these rows."""
-    if table.dated_by is None:
-        return {UNDATED}
-    return {key for (key,) in rows.select(table.month_key()).distinct().collect()}
+def parts_of(stored: Snapshot, table: Table, rows: DataFrame) -> set[int]:
+    """The stored parts in which `table` would keep these rows."""
+    parts = stored.parts(table)
+    if not parts or table.divided_by is None:
+        return parts
+    return parts & {part for (part,) in rows.select(table.part()).distinct().collect()}
+
+
+def read_near(stored: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that share a part with any of `rows`. The other parts' files are not opened."""
+    return stored.read(table, parts_of(stored, table, rows) if len(stored.parts(table)) > 1 else None)
 
 
 def replace_keys(transaction: Transaction, table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """Delete the stored rows that match `keys` and add `rows`.
 
-    Only the months that lose a row are rewritten. `keys` is read twice, so hold it first.
+    Only the parts that lose a row are rewritten. `keys` is read more than once, so hold it first.
     """
-    if months := transaction.months(table):
-        outgoing = keys if table.dated_by in keys.columns else matching(transaction.read(table), keys)
-        months &= months_of(table, outgoing)
-    kept = not_matching(transaction.read(table, months), keys)
-    transaction.replace(table, kept.unionByName(rows.select(kept.columns)), months)
+    outgoing = keys
+    if table.keyed_by in keys.columns:
+        outgoing = matching(read_near(transaction, table, keys), keys)
+    elif table.dated_by not in keys.columns:
+        outgoing = matching(transaction.read(table), keys)
+    parts = parts_of(transaction, table, outgoing)
+    kept = not_matching(transaction.read(table, parts), keys)
+    transaction.replace(table, kept.unionByName(rows.select(kept.columns)), parts)
 
 
 def replace_period(
@@ -64,7 +73,7 @@ def replace_period(
 
     Whole months are dropped unread. Only a month that the period cuts through is rewritten.
     """
-    months = transaction.months(table, first, last)
+    months = transaction.parts(table, first, last)
     cut = {month_key(first)} if first.day > 1 else set()
     outside = day_of(table.dated_by) < first
     if last:
@@ -79,7 +88,7 @@ def replace_period(
 def add_counts(transaction: Transaction, table: Table, increments: DataFrame, keys: Sequence[str]) -> None:
     """Add `increments` to the stored measures of each key, rewriting only the months they touch."""
     increments = transaction.hold(increments)
-    months = months_of(table, increments) if transaction.months(table) else ()
+    months = parts_of(transaction, table, increments)
     measures = [name for name in table.schema.names if name not in keys]
     totals = transaction.read(table, months).unionByName(increments).groupBy(*keys).agg(*sums(*measures))
     transaction.replace(table, totals, months)

@@ -1,5 +1,6 @@
 """Housekeeping on stored tables."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,19 +11,26 @@ from lectern.operators.merge import replace_period
 from lectern.sources.schemas import BIGINT, DATE, STORED_ENROLLMENT, columns
 from lectern.sources.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 COMPACT_ENROLLMENTS = Table(
     "raw.compact_enrollments", columns(STORED_ENROLLMENT, month=DATE, copies=BIGINT), dated_by="month"
 )
 
 
-def delete_window(warehouse: Warehouse, table: Table, as_of: date) -> None:
+def delete_window(warehouse: Warehouse, table: Table, as_of: date) -> list[str]:
     """Delete a table's rolling window, future rows included, so that it can be loaded again.
 
-    The window is made of whole months, so no row is read or rewritten. Undated rows stay.
+    The window is made of whole months, so no row is read or rewritten. Undated rows stay. The files
+    that this application wrote are removed. No job removes another run's files, so the folders of those
+    that the table no longer uses are logged and returned, for the warehouse's owner to purge.
     """
     with warehouse.transaction() as transaction:
         replace_period(transaction, table, None, window_start(as_of))
     warehouse.discard_replaced()
+    if left := warehouse.unused_folders(table):
+        log.warning("deleted rows of %s are still stored in %s", table.name, ", ".join(left))
+    return left
 
 
 def remove_copies(warehouse: Warehouse, enrollments: DataFrame) -> DataFrame:

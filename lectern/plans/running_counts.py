@@ -2,7 +2,8 @@
 
 Each update notes what is new about a user in an append-only ledger and adjusts the stored counts by
 the difference. Facts that the ledger already has change nothing, so loads may overlap, repeat and
-arrive in any order. Daily loads and streams use the same updates.
+arrive in any order. An update opens only the ledger's ranges of user ids that it has rows for. Daily
+loads and streams use the same updates.
 """
 
 from datetime import date
@@ -14,6 +15,7 @@ from lectern.functions.crm import known
 from lectern.functions.numbers import RATIO, sums
 from lectern.marts import funnel, retention
 from lectern.operators.joins import narrow_to
+from lectern.operators.merge import read_near
 from lectern.sources.layout import RETENTION_HORIZON
 from lectern.sources.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, columns
 from lectern.sources.warehouse import Table, Transaction
@@ -22,14 +24,18 @@ _FUNNEL_COUNTS = dict.fromkeys(funnel.COUNTS, BIGINT)
 
 # At most three rows per user: one for each time that a stage was first seen.
 STAGE_LEDGER = Table(
-    "state.funnel_stages", columns(user_id=BIGINT, source_id=BIGINT, **dict.fromkeys(funnel.FLAGS, BOOLEAN))
+    "state.funnel_stages",
+    columns(user_id=BIGINT, source_id=BIGINT, **dict.fromkeys(funnel.FLAGS, BOOLEAN)),
+    keyed_by="user_id",
 )
 # Counts are kept by channel id, so relabelling a channel takes effect with the next update.
 FUNNEL_BY_SOURCE_ID = Table("state.funnel_counts", columns(source_id=BIGINT, **_FUNNEL_COUNTS))
 RUNNING_FUNNEL = Table("cdm.running_funnel", columns(source=STRING, **_FUNNEL_COUNTS))
 
 # One row per user's sign-up, with `cohort_week`, and one per week of payment, with `activity_week`.
-WEEK_LEDGER = Table("state.retention_weeks", columns(user_id=BIGINT, cohort_week=DATE, activity_week=DATE))
+WEEK_LEDGER = Table(
+    "state.retention_weeks", columns(user_id=BIGINT, cohort_week=DATE, activity_week=DATE), keyed_by="user_id"
+)
 RUNNING_RETENTION = Table(
     "cdm.running_retention",
     columns(
@@ -40,7 +46,7 @@ RUNNING_RETENTION = Table(
 
 def _beside_ledger(transaction: Transaction, ledger: Table, events: DataFrame) -> DataFrame:
     """The events, and the ledger's rows about their users, told apart by `is_noted`."""
-    noted = narrow_to(transaction.read(ledger), events, ["user_id"])
+    noted = narrow_to(read_near(transaction, ledger, events), events, ["user_id"])
     return events.withColumn("is_noted", F.lit(False)).unionByName(noted.withColumn("is_noted", F.lit(True)))
 
 

@@ -7,6 +7,7 @@ each table. A job that stops before its commit has changed nothing.
     <warehouse>/_commits/0000000042.json
     <warehouse>/cdm/payments/<write id>/month_key=202505/part-....parquet
 
+A table is divided into *parts*, months or ranges of a key, so that a job opens only those it needs.
 A warehouse takes one writing application at a time. Its threads may change different tables at once.
 """
 
@@ -28,9 +29,16 @@ from pyspark.sql.types import StructType
 from lectern.session import literal_rows, materialize, run_together, scratch_folder
 from lectern.sources.files import Location
 
-MONTH_KEY = "month_key"
-# The month key of rows without a date, and of every row in a table that is not divided by month.
+MONTH_KEY, KEY_RANGE = "month_key", "key_range"
+# The part of rows without a date or key, and of every row in a table that is not divided.
 UNDATED = 0
+# Ids are given out in rising order, so a batch's keys lie in few ranges. Far apart ranges share a part.
+RANGE_KEYS, KEY_RANGES = 2**20, 4096
+
+# The folders that this application wrote and that tables use, and when others were taken out of use.
+_written_here: set[str] = set()
+_replaced_here: dict[str, float] = {}
+_lock = threading.RLock()
 
 
 def month_key(day: date) -> int:
@@ -41,8 +49,8 @@ def _home_of(table_name: str) -> str:
     return table_name.replace(".", "/")
 
 
-def _month_of_folder(folder: str) -> int:
-    _, divided, key = folder.rpartition(f"/{MONTH_KEY}=")
+def _part_of_folder(folder: str) -> int:
+    _, divided, key = folder.rpartition("=")
     return int(key) if divided else UNDATED
 
 
@@ -52,22 +60,30 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's `layer.name`, its columns, the column whose month divides it and its row order.
+    """A table's `layer.name`, its columns, its row order, and the date or key column that divides it.
 
-    A table without an order is written by the tasks that have its rows, without a shuffle.
+    Each month of an ordered table is one sorted file, which suits marts, whose size dimensions bound.
     """
 
     name: str
     schema: StructType
     dated_by: str | None = None
     order: tuple[str, ...] = ()
+    keyed_by: str | None = None
 
     @property
     def flat_name(self) -> str:
         """The name as one word, for views and exported files."""
         return self.name.replace(".", "_")
 
-    def month_key(self) -> Column:
+    @property
+    def divided_by(self) -> str | None:
+        return self.dated_by or self.keyed_by
+
+    def part(self) -> Column:
+        """The number of the part that holds a row."""
+        if self.keyed_by:
+            return F.coalesce(F.expr(f"pmod({self.keyed_by} DIV {RANGE_KEYS}, {KEY_RANGES})"), F.lit(UNDATED))
         if self.dated_by is None:
             return F.lit(UNDATED)
         return F.coalesce(F.year(self.dated_by) * 100 + F.month(self.dated_by), F.lit(UNDATED))
@@ -81,22 +97,23 @@ class Snapshot:
     root: str
     folders: dict[str, list[str]]
     marks: dict[str, int]
+    version: int
 
-    def months(self, table: Table, first: date | None = None, last: date | None = None) -> set[int]:
-        """The keys of the table's stored months, or of those that overlap the given days."""
-        keys = {_month_of_folder(folder) for folder in self.folders.get(table.name, ())}
+    def parts(self, table: Table, first: date | None = None, last: date | None = None) -> set[int]:
+        """The numbers of the table's stored parts, or of the months that overlap the given days."""
+        keys = {_part_of_folder(folder) for folder in self.folders.get(table.name, ())}
         if first:
             keys = {key for key in keys if key >= month_key(first)}
         if last:
             keys = {key for key in keys - {UNDATED} if key <= month_key(last)}
         return keys
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        """The table, or the given months of it. A table that was never written is empty."""
+    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or the given parts of it. A table that was never written is empty."""
         paths = [
             f"{self.root}/{folder}"
             for folder in self.folders.get(table.name, ())
-            if months is None or _month_of_folder(folder) in months
+            if parts is None or _part_of_folder(folder) in parts
         ]
         if not paths:
             return literal_rows(self.spark, table.schema)
@@ -105,21 +122,21 @@ class Snapshot:
     def read_period(self, table: Table, first: date, last: date | None = None) -> DataFrame:
         """The rows dated from `first` through `last`. Other months' files are not opened."""
         day = F.col(table.dated_by).cast("date")
-        rows = self.read(table, self.months(table, first, last))
+        rows = self.read(table, self.parts(table, first, last))
         return rows.where(day.between(first, last) if last else day >= first)
 
     def added_since(self, earlier: "Snapshot") -> "Snapshot":
         """Only what was written after an earlier snapshot."""
         old = set().union(*earlier.folders.values())
         added = {name: [new for new in folders if new not in old] for name, folders in self.folders.items()}
-        return Snapshot(self.spark, self.root, added, self.marks)
+        return Snapshot(self.spark, self.root, added, self.marks, self.version)
 
 
 @dataclass(frozen=True)
 class _Change:
     table: Table
     rows: DataFrame | None
-    dropped_months: Collection[int]
+    dropped_parts: Collection[int]
 
 
 @dataclass
@@ -132,19 +149,23 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        self.replace(table, rows, months=())
+        self.replace(table, rows, parts=())
 
-    def replace(self, table: Table, rows: DataFrame | None, months: Collection[int] | None = None) -> None:
-        """Drop the stored table, or the given months of it, and add `rows`."""
-        self.changes.append(_Change(table, rows, self.months(table) if months is None else months))
+    def replace(self, table: Table, rows: DataFrame | None, parts: Collection[int] | None = None) -> None:
+        """Drop the stored table, or the given parts of it, and add `rows`."""
+        self.changes.append(_Change(table, rows, self.parts(table) if parts is None else parts))
 
-    def merge_crowded_months(self, most_folders: int) -> None:
-        """Also rewrite those months of the changed tables that appends have left in too many folders."""
+    def merge_crowded_parts(self, most_folders: int) -> None:
+        """Also rewrite those parts of the changed tables that appends have left in too many folders.
+
+        They take turns, just often enough to keep up, so that no commit rewrites a large table whole.
+        """
         for table in {change.table for change in self.changes}:
-            dropped = set().union(*(c.dropped_months for c in self.changes if c.table == table))
-            folders = Counter(map(_month_of_folder, self.folders.get(table.name, ())))
-            if crowded := {month for month, count in folders.items() if count >= most_folders} - dropped:
-                self.replace(table, self.read(table, crowded), crowded)
+            dropped = set().union(*(c.dropped_parts for c in self.changes if c.table == table))
+            folders = Counter(map(_part_of_folder, self.folders.get(table.name, ())))
+            crowded = [part for part, n in folders.most_common() if n >= most_folders and part not in dropped]
+            if due := crowded[: 1 + 2 * len(folders) // most_folders]:
+                self.replace(table, self.read(table, due), due)
 
     def mark(self, name: str, position: int) -> None:
         """Record how far a job has come, in the same commit as its rows."""
@@ -165,17 +186,15 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
         commits = self._location("_commits").children()
         self._version = max((int(name[:-5]) for name in commits if name.endswith(".json")), default=0)
-        self._lock = threading.RLock()
-        self._written_here: set[str] = set()
-        self._replaced_here: dict[str, float] = {}
 
-    def snapshot(self) -> Snapshot:
-        """The state after the latest commit."""
-        with self._lock:
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The state after the latest commit, or after the one with the given number."""
+        with _lock:
             while self._commit_file(self._version + 1).exists():
                 self._version += 1
-            state = json.loads(self._commit_file(self._version).read_text()) if self._version else {}
-        return Snapshot(self.spark, self.root, state.get("folders", {}), state.get("marks", {}))
+            version = self._version if version is None else version
+        state = json.loads(self._commit_file(version).read_text()) if version else {}
+        return Snapshot(self.spark, self.root, state.get("folders", {}), state.get("marks", {}), version)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -206,23 +225,23 @@ class Warehouse:
                 Location(self.spark, folder).remove()
 
     def discard_replaced(self, grace_seconds: float = 0) -> None:
-        """Remove the folders that this object both wrote and replaced. Other runs' folders stay.
+        """Remove the folders that this application both wrote and replaced. Other runs' folders stay.
 
         Those replaced within the last `grace_seconds` stay too, for readers who are still at them.
         """
-        with self._lock:
-            for folder, replaced_at in list(self._replaced_here.items()):
-                if time.monotonic() - replaced_at >= grace_seconds:
-                    self._location(folder).remove()
-                    del self._replaced_here[folder]
-
-    def unused_folders(self) -> list[str]:
-        """The tables' folders that were replaced or never committed. Ask while no job is writing."""
-        unused = []
-        for name, live in self.snapshot().folders.items():
-            home = _home_of(name)
+        with _lock:
+            for folder, replaced_at in list(_replaced_here.items()):
+                if folder.startswith(f"{self.root}/") and time.monotonic() - replaced_at >= grace_seconds:
+                    Location(self.spark, folder).remove()
+                    del _replaced_here[folder]
+
+    def unused_folders(self, *tables: Table) -> list[str]:
+        """The replaced or never committed folders of some or all tables. Ask while no job is writing."""
+        unused, folders = [], self.snapshot().folders
+        for name in [table.name for table in tables] or folders:
+            home, live = _home_of(name), folders.get(name, ())
             for folder in (f"{home}/{write}" for write in self._location(home).children()):
-                unused += [part for part in self._month_folders(folder) or [folder] if part not in live]
+                unused += [part for part in self._part_folders(folder) or [folder] if part not in live]
         return [f"{self.root}/{folder}" for folder in unused]
 
     def _location(self, relative: str) -> Location:
@@ -231,9 +250,9 @@ class Warehouse:
     def _commit_file(self, version: int) -> Location:
         return self._location(f"_commits/{version:010d}.json")
 
-    def _month_folders(self, folder: str) -> list[str]:
+    def _part_folders(self, folder: str) -> list[str]:
         names = self._location(folder).children()
-        return [f"{folder}/{name}" for name in names if name.startswith(MONTH_KEY)]
+        return [f"{folder}/{name}" for name in names if name.startswith((MONTH_KEY, KEY_RANGE))]
 
     def _write(self, change: _Change) -> list[str]:
         """Write a change's rows where no reader looks yet, and return the folders that hold them."""
@@ -244,17 +263,19 @@ class Warehouse:
         path = f"{self.root}/{folder}"
         rows = change.rows.select(table.schema.names).to(table.schema)
         order = [F.asc_nulls_last(name) for name in table.order]
-        if table.dated_by is None:
+        if table.divided_by is None:
             (rows.orderBy(order) if order else rows).write.parquet(path)
             return [folder]
-        by_month = rows.withColumn(MONTH_KEY, table.month_key())
-        if order:
-            by_month = by_month.orderBy(MONTH_KEY, *order)
-        by_month.write.partitionBy(MONTH_KEY).parquet(path)
-        return self._month_folders(folder)
+        part = MONTH_KEY if table.dated_by else KEY_RANGE
+        divided = rows.withColumn(part, table.part())
+        # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+        gathered = divided.repartition(part) if order else divided.hint("rebalance", part)
+        in_order = gathered.sortWithinPartitions(part, *([table.keyed_by] if table.keyed_by else order))
+        in_order.write.partitionBy(part).parquet(path)
+        return self._part_folders(folder)
 
     def _commit(self, transaction: Transaction, written: list[list[str]]) -> None:
-        with self._lock:
+        with _lock:
             latest = self.snapshot()
             folders = dict(latest.folders)
             for change in transaction.changes:
@@ -262,12 +283,14 @@ class Warehouse:
                 if latest.folders.get(name) != transaction.folders.get(name):
                     raise ConcurrentChange(name)
                 stored = folders.get(name, ())
-                folders[name] = [old for old in stored if _month_of_folder(old) not in change.dropped_months]
+                folders[name] = [old for old in stored if _part_of_folder(old) not in change.dropped_parts]
             for change, added in zip(transaction.changes, written):
                 folders[change.table.name] += added
             state = {"folders": folders, "marks": latest.marks | transaction.new_marks}
             self._commit_file(self._version + 1).create_text(json.dumps(state, indent=1))
 
-            replaced = self._written_here.difference(*folders.values())
-            self._replaced_here |= dict.fromkeys(replaced, time.monotonic())
-            self._written_here = self._written_here.union(*written) - replaced
+            dropped = set().union(*latest.folders.values()).difference(*folders.values())
+            replaced = _written_here.intersection(f"{self.root}/{folder}" for folder in dropped)
+            _replaced_here.update(dict.fromkeys(replaced, time.monotonic()))
+            _written_here.difference_update(replaced)
+            _written_here.update(f"{self.root}/{folder}" for added in written for folder in added)

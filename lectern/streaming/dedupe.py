@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import narrow_to
-from lectern.operators.merge import months_of
+from lectern.operators.merge import read_near
 from lectern.sources.schemas import BIGINT, DATE, columns
 from lectern.sources.warehouse import Table, Transaction
 
@@ -17,8 +17,8 @@ def first_sightings(transaction: Transaction, job: str, enrollments: DataFrame)
     ledger = Table(f"state.{job}_seen", columns(id=BIGINT, date=DATE), dated_by="date")
     arrived = enrollments.withColumn("date", F.col("enrolled_at").cast("date"))
     fresh = arrived.dropDuplicates(["id"])
-    if transaction.months(ledger):
-        seen = narrow_to(transaction.read(ledger, months_of(ledger, arrived)), arrived, ["id"])
+    if transaction.parts(ledger):
+        seen = narrow_to(read_near(transaction, ledger, arrived), arrived, ["id"])
         fresh = fresh.join(seen, "id", "left_anti")
     fresh = transaction.hold(fresh)
     transaction.append(ledger, fresh)

@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from lectern.functions.crm import known
 from lectern.operators.joins import matching
-from lectern.operators.merge import first_per_key, replace_keys
+from lectern.operators.merge import first_per_key, read_near, replace_keys
 from lectern.sources.json_lines import parse_feed
 from lectern.sources.schemas import BIGINT, ENROLLMENT, FEED_LINE, STRING, columns
 from lectern.sources.warehouse import Table, Transaction
 
-FEED_ENROLLMENTS = Table("raw.feed_enrollments", columns(ENROLLMENT, line_no=BIGINT), dated_by="enrolled_at")
-FEED_QUARANTINE = Table("quarantine.enrollment_feed", columns(FEED_LINE, problem=STRING))
+FEED_ENROLLMENTS = Table("raw.feed_enrollments", columns(ENROLLMENT, line_no=BIGINT), keyed_by="id")
+FEED_QUARANTINE = Table("quarantine.enrollment_feed", columns(FEED_LINE, problem=STRING), keyed_by="line_no")
 
 
 def add_feed_lines(transaction: Transaction, lines: DataFrame) -> None:
     """Store each id's lowest valid line and quarantine the invalid lines.
 
-    New ids are appended. A month is rewritten only if a line overtakes one that is stored in it.
+    Only the batch's ranges of ids are read, and one is rewritten only if a line overtakes one stored in it.
     """
     parsed = transaction.hold(parse_feed(lines, ENROLLMENT))
     valid = parsed.where(F.isnull("problem")).select(FEED_ENROLLMENTS.schema.names)
-    rivals = matching(transaction.read(FEED_ENROLLMENTS), valid.select("id").distinct())
+    rivals = matching(read_near(transaction, FEED_ENROLLMENTS, valid), valid.select("id").distinct())
     winners = transaction.hold(
         first_per_key(valid, ["id"], ["line_no"])
         .join(rivals.select("id", F.col("line_no").alias("stored_line")), "id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.functions.crm import known
 from lectern.functions.dates import seconds_between
 from lectern.operators.joins import matching, narrow_to
-from lectern.operators.merge import drop_existing_keys
+from lectern.operators.merge import drop_existing_keys, read_near, replace_keys
 from lectern.operators.users import with_user
 from lectern.sources.schemas import BIGINT, ENROLLMENT, STRING, TIME, columns
 from lectern.sources.warehouse import Table, Transaction
@@ -16,8 +16,10 @@ from lectern.sources.warehouse import Table, Transaction
 # An enrollment is quick if it follows the sign-up within these bounds, both included.
 QUICK_DELAY = (timedelta(minutes=10), timedelta(minutes=300))
 
-KNOWN_USERS = Table("state.quick_users", columns(id=BIGINT, registered_at=TIME, source_id=BIGINT))
-EARLY_ENROLLMENTS = Table("state.quick_early_enrollments", ENROLLMENT)
+KNOWN_USERS = Table(
+    "state.quick_users", columns(id=BIGINT, registered_at=TIME, source_id=BIGINT), keyed_by="id"
+)
+EARLY_ENROLLMENTS = Table("state.quick_early_enrollments", ENROLLMENT, keyed_by="user_id")
 QUICK_ENROLLMENTS = Table(
     "live.quick_enrollments",
     columns(
@@ -28,20 +30,23 @@ QUICK_ENROLLMENTS = Table(
         source_id=BIGINT,
         delay_seconds=BIGINT,
     ),
+    keyed_by="user_id",
 )
 
 
 def pair_arrivals(transaction: Transaction, users: DataFrame, enrollments: DataFrame) -> None:
     """Append each quick enrollment once, as soon as it and its user have both arrived.
 
-    An enrollment that arrives before its user is set aside, and taken up when the user comes.
+    An enrollment that arrives before its user is set aside until the user comes.
     """
     timed = enrollments.where(known("user_id", "enrolled_at")).select(ENROLLMENT.names)
-    stored_users = transaction.read(KNOWN_USERS)
+    enrolled = timed.select(F.col("user_id").alias("id"))
+    stored_users = read_near(transaction, KNOWN_USERS, users.select("id").union(enrolled))
     arrived = users.select(stored_users.columns).dropDuplicates(["id"])
     new_users = transaction.hold(drop_existing_keys(arrived, stored_users, ["id"]))
-    awaited = matching(transaction.read(EARLY_ENROLLMENTS), new_users.select(F.col("id").alias("user_id")))
-    owners = narrow_to(stored_users, timed.select(F.col("user_id").alias("id")), ["id"]).union(new_users)
+    newcomers = new_users.select(F.col("id").alias("user_id"))
+    awaited = matching(read_near(transaction, EARLY_ENROLLMENTS, newcomers), newcomers)
+    owners = narrow_to(stored_users, enrolled, ["id"]).union(new_users)
 
     joined = with_user(timed.union(awaited), owners, ["registered_at", "source_id"], "left")
     is_quick = (F.col("enrolled_at") - F.col("registered_at")).between(*QUICK_DELAY)
@@ -49,7 +54,7 @@ def pair_arrivals(transaction: Transaction, users: DataFrame, enrollments: DataF
     pairs = decided.where("registered").withColumns(
         {"enrollment_id": F.col("id"), "delay_seconds": seconds_between("registered_at", "enrolled_at")}
     )
-    unwritten = drop_existing_keys(pairs, transaction.read(QUICK_ENROLLMENTS), ["enrollment_id"])
+    unwritten = drop_existing_keys(pairs, read_near(transaction, QUICK_ENROLLMENTS, pairs), ["enrollment_id"])
     transaction.append(KNOWN_USERS, new_users)
-    transaction.append(EARLY_ENROLLMENTS, decided.where("NOT registered"))
+    replace_keys(transaction, EARLY_ENROLLMENTS, newcomers, decided.where("NOT registered"))
     transaction.append(QUICK_ENROLLMENTS, unwritten)

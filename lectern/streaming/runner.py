@@ -1,5 +1,7 @@
 """Applying each micro-batch of a stream to the warehouse exactly once."""
 
+import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -10,16 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lectern.session import run_together
+from lectern.sources.files import Location
 from lectern.sources.warehouse import Table, Warehouse
 
 # A backlog is worked off in batches of at most this size.
 BATCH_BYTES = 64 * 1024**3
-# Every batch adds a folder to the tables it appends to. A month is merged once it has this many.
-FOLDERS_PER_MONTH = 100
+# Every batch adds a folder to the tables it appends to. A part is merged once it has this many.
+FOLDERS_PER_PART = 100
 # A running job removes the folders that it wrote and has since replaced, but only after this long.
 READER_GRACE_SECONDS = 3600
 
 
+class CheckpointMismatch(RuntimeError):
+    """A job's checkpoint is not the one under which its tables were written, so its batches mean others."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A job's name, its input streams by name, its update and the table that it keeps current.
@@ -33,14 +40,26 @@ class StreamJob:
     result: Table
 
 
+def _query_id(warehouse: Warehouse, checkpoint: str) -> int | None:
+    """The id that Spark gave the query when it made this checkpoint."""
+    metadata = Location(warehouse.spark, f"{checkpoint}/metadata")
+    return uuid.UUID(json.loads(metadata.read_text())["id"]).int if metadata.exists() else None
+
+
 def start(warehouse: Warehouse, job: StreamJob, inbox: str, every: str | None = None) -> StreamingQuery:
     """Start or resume a job on the Parquet files that land in `<inbox>/<input name>`.
 
     It looks for files at the interval `every`, or else stops when it has caught up. Spark repeats a
     batch that was running at a stop. The batch's number is committed with its changes, so one that had
-    been applied already is recognised and skipped.
+    been applied already is recognised and skipped. Numbers count within one checkpoint, so a job whose
+    checkpoint was lost, replaced or set back raises `CheckpointMismatch` rather than drop or double rows.
     """
-    mark = f"stream.{job.name}"
+    mark, owner = f"stream.{job.name}", f"stream.{job.name}.query"
+    checkpoint = f"{warehouse.root}/_streams/{job.name}"
+    mismatch = CheckpointMismatch(f"restore {checkpoint}, or replay the inbox into a new warehouse")
+    marks, query_id = warehouse.snapshot().marks, _query_id(warehouse, checkpoint)
+    if mark in marks and (query_id is None or marks.get(owner, query_id) != query_id):
+        raise mismatch
 
     def watch(name: str, schema: StructType) -> DataFrame:
         reader = warehouse.spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
@@ -49,10 +68,14 @@ def start(warehouse: Warehouse, job: StreamJob, inbox: str, every: str | None =
     def apply(batch: DataFrame, batch_id: int) -> None:
         parts = [batch.where(F.col("_input") == name).select(job.inputs[name].names) for name in job.inputs]
         with warehouse.transaction() as transaction:
-            if batch_id > transaction.marks.get(mark, -1):
+            applied = transaction.marks.get(mark, -1)
+            if batch_id < applied:
+                raise mismatch
+            if batch_id > applied:
                 job.update(transaction, *parts)
-                transaction.merge_crowded_months(FOLDERS_PER_MONTH)
+                transaction.merge_crowded_parts(FOLDERS_PER_PART)
                 transaction.mark(mark, batch_id)
+                transaction.mark(owner, _query_id(warehouse, checkpoint))
         warehouse.discard_replaced(READER_GRACE_SECONDS)
 
     streams = [watch(name, schema) for name, schema in job.inputs.items()]

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.crm import PAID, has_status, known
+from lectern.functions.dates import day_of, days_between
 from lectern.functions.numbers import sums
 from lectern.operators.joins import narrow_to
-from lectern.operators.merge import replace_keys
+from lectern.operators.merge import read_near, replace_keys
 from lectern.sources.schemas import BIGINT, TIME, columns
 from lectern.sources.warehouse import Table, Transaction
 from lectern.streaming.dedupe import first_sightings
 
 GAP_MINUTES = 30
+LONGEST_SESSION_DAYS = "live.sessions.longest_days"
 
 SESSIONS = Table(
     "live.sessions",
@@ -54,15 +56,32 @@ def _changed_sessions(stored: DataFrame, new_spans: DataFrame) -> DataFrame:
     )
 
 
+def _on_each_day(spans: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """Each span once for every `day` that it comes within `margin` of."""
+    first, last = day_of(F.col("started_at") - margin), day_of(F.col("ended_at") + margin)
+    return spans.withColumn("day", F.explode(F.sequence(first, last)))
+
+
+def _sessions_near(transaction: Transaction, spans: DataFrame) -> DataFrame:
+    """The stored sessions that share a user and a day with the surroundings of a span."""
+    days = _on_each_day(spans, timedelta(minutes=GAP_MINUTES)).select("user_id", "day")
+    # A session lies in the month in which it began, which is at most the longest session's length ago.
+    earliest = F.date_sub("day", transaction.marks.get(LONGEST_SESSION_DAYS, 0))
+    beginnings = days.select(F.explode(F.sequence(earliest, "day")).alias("started_at"))
+    stored = _on_each_day(read_near(transaction, SESSIONS, beginnings))
+    return narrow_to(stored, days, days.columns).drop("day").distinct()
+
+
 def extend_sessions(transaction: Transaction, enrollments: DataFrame) -> None:
     """Merge new enrollments into their users' sessions; a late one can extend a session or join two.
 
-    What is sorted per user is bounded by the half hours in history, however many rows the user has.
+    What is sorted per user is bounded by the half hours of the days that the batch touches.
     """
     timed = enrollments.where(known("user_id", "enrolled_at"))
     events = timed.select("id", "user_id", "enrolled_at", has_status(PAID).alias("is_paid"))
-    fresh = first_sightings(transaction, "sessions", events)
-    stored = narrow_to(transaction.read(SESSIONS), fresh, ["user_id"])
-    changed = transaction.hold(_changed_sessions(stored, _half_hour_spans(fresh)))
+    spans = transaction.hold(_half_hour_spans(first_sightings(transaction, "sessions", events)))
+    changed = transaction.hold(_changed_sessions(_sessions_near(transaction, spans), spans))
     superseded = changed.select("user_id", F.explode("superseded").alias("started_at"))
     replace_keys(transaction, SESSIONS, superseded, changed)
+    longest = changed.agg(F.max(days_between("started_at", "ended_at"))).first()[0] or 0
+    transaction.mark(LONGEST_SESSION_DAYS, max(longest, transaction.marks.get(LONGEST_SESSION_DAYS, 0)))

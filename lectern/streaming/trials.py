@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.functions.crm import FREE_TRIAL, PAID, has_status, known
 from lectern.functions.dates import day_of, week_start
 from lectern.operators.joins import matching
-from lectern.operators.merge import replace_keys
+from lectern.operators.merge import read_near, replace_keys
 from lectern.sources.schemas import BIGINT, TIME, columns
 from lectern.sources.warehouse import Table, Transaction
 
@@ -18,36 +18,42 @@ PURCHASE = ["user_id", "course_id"]
 TRIAL_LEDGER = Table(
     "state.trial_evidence",
     columns(user_id=BIGINT, course_id=BIGINT, trial_at=TIME, first_paid_at=TIME, last_paid_at=TIME),
+    keyed_by="user_id",
 )
 LAPSED_TRIALS = Table(
     "live.lapsed_trials",
     columns(user_id=BIGINT, course_id=BIGINT, trial_at=TIME, lapsed_at=TIME),
-    dated_by="trial_at",
+    keyed_by="user_id",
 )
 
 
-def _evidence(enrollments: DataFrame) -> DataFrame:
+def _by_week(evidence: DataFrame) -> DataFrame:
     """Per user, course and week: the first trial, and the first and last payment.
 
     A late trial moves the two weeks that matter, so payments must be remembered. These are enough,
     since two weeks that hold any payment of a calendar week also hold its first or its last.
     """
-    dated = enrollments.where(known(*PURCHASE, "enrolled_at") & has_status(FREE_TRIAL, PAID))
-    paid_at = F.when(has_status(PAID), F.col("enrolled_at"))
-    weekly = dated.groupBy(*PURCHASE, week_start("enrolled_at")).agg(
-        F.min(F.when(has_status(FREE_TRIAL), F.col("enrolled_at"))).alias("trial_at"),
-        F.min(paid_at).alias("first_paid_at"),
-        F.max(paid_at).alias("last_paid_at"),
+    weekly = evidence.groupBy(*PURCHASE, week_start(F.coalesce("trial_at", "first_paid_at"))).agg(
+        F.min("trial_at").alias("trial_at"),
+        F.min("first_paid_at").alias("first_paid_at"),
+        F.max("last_paid_at").alias("last_paid_at"),
     )
     return weekly.select(TRIAL_LEDGER.schema.names)
 
 
+def _evidence(enrollments: DataFrame) -> DataFrame:
+    dated = enrollments.where(known(*PURCHASE, "enrolled_at") & has_status(FREE_TRIAL, PAID))
+    trial_at, paid_at = (F.when(has_status(status), F.col("enrolled_at")) for status in (FREE_TRIAL, PAID))
+    return _by_week(dated.select(*PURCHASE, trial_at, paid_at, paid_at).toDF(*TRIAL_LEDGER.schema.names))
+
+
 def _lapsed(evidence: DataFrame, through: date) -> DataFrame:
     """The list's rows, given all the evidence about some users and courses."""
     trial = (F.col("trial_at"), F.col("lapsed_at"))
     is_settled = F.col("first_paid_at").between(*trial) | F.col("last_paid_at").between(*trial)
     return (
-        evidence.withColumn("trial_at", F.min("trial_at").over(Window.partitionBy(PURCHASE)))
+        _by_week(evidence)
+        .withColumn("trial_at", F.min("trial_at").over(Window.partitionBy(PURCHASE)))
         .withColumn("lapsed_at", F.col("trial_at") + TRIAL_LENGTH)
         .where(day_of("lapsed_at") <= through)
         .groupBy(LAPSED_TRIALS.schema.names)
@@ -63,12 +69,14 @@ def update_lapsed_trials(transaction: Transaction, enrollments: DataFrame, throu
     the previous batch's `through` and this one's.
     """
     news = transaction.hold(_evidence(enrollments))
-    ledger, due = transaction.read(TRIAL_LEDGER), news.select(PURCHASE)
+    due = news.select(PURCHASE)
     previous = date.fromordinal(transaction.marks.get(LAPSED_TRIALS.name, through.toordinal()))
     if previous != through:
-        ending = ledger.where(day_of(F.col("trial_at") + TRIAL_LENGTH).between(*sorted((previous, through))))
+        begun = sorted(day - TRIAL_LENGTH for day in (previous, through))
+        ending = transaction.read(TRIAL_LEDGER).where(day_of("trial_at").between(*begun))
         due = transaction.hold(due.union(ending.select(PURCHASE)))
 
+    evidence = matching(read_near(transaction, TRIAL_LEDGER, due), due).unionByName(news)
     transaction.append(TRIAL_LEDGER, news)
     transaction.mark(LAPSED_TRIALS.name, through.toordinal())
-    replace_keys(transaction, LAPSED_TRIALS, due, _lapsed(matching(ledger, due).unionByName(news), through))
+    replace_keys(transaction, LAPSED_TRIALS, due, _lapsed(evidence, through))

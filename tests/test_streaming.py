@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer in any order of arrival, and across stops at the worst moments."""
 
+import shutil
 from dataclasses import replace
 from functools import partial
 
@@ -12,8 +13,8 @@ from lectern.cli import STREAM_JOBS
 from lectern.defaults import LAST_OBSERVED_DAY
 from lectern.plans.ingest import Dimensions
 from lectern.sources import schemas
-from lectern.sources.warehouse import Warehouse
-from lectern.streaming import feed, jobs, runner, sessions, trials
+from lectern.sources.warehouse import RANGE_KEYS, Snapshot, Warehouse
+from lectern.streaming import feed, jobs, quick_enrollments, runner, sessions, trials
 from tests.support.exports import at, day
 from tests.support.rows import assert_same_rows, frame, sql_rows
 
@@ -43,7 +44,7 @@ class StopsAfterCommit(Warehouse):
 
 @pytest.mark.parametrize("name", BATCH_ANSWERS)
 def test_scattered_copies_and_a_replayed_batch_change_nothing(spark, awkward, warehouse, monkeypatch, name):
-    monkeypatch.setattr(runner, "FOLDERS_PER_MONTH", 2)
+    monkeypatch.setattr(runner, "FOLDERS_PER_PART", 2)
     monkeypatch.setattr(runner, "READER_GRACE_SECONDS", 0)
     job = STREAM_JOBS[name](Dimensions(awkward.calendar, awkward.courses, awkward.sources), LAST_OBSERVED_DAY)
     tables = [getattr(awkward, table) for table in job.inputs]
@@ -84,6 +85,62 @@ def test_a_continuous_job_picks_up_files_as_they_land(school, warehouse, tmp_pat
         running.stop()
 
 
+@pytest.mark.parametrize("fate", ["lost", "replaced"])
+def test_a_job_refuses_to_run_without_the_checkpoint_that_wrote_its_tables(spark, school, tmp_path, fate):
+    job, original, other = jobs.registration_job(), tmp_path / "original", tmp_path / "other"
+    runner.replay(Warehouse(spark, original), job, [school.users], [F.col("id") > 3])
+    restored = shutil.copytree(original, tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
+    if fate == "replaced":
+        runner.replay(Warehouse(spark, other), job, [school.users], [F.col("id") > 8])
+        shutil.copytree(other / "_streams", restored / "_streams")
+    with pytest.raises(runner.CheckpointMismatch):
+        runner.replay(Warehouse(spark, restored), job, [school.users], [F.col("id") <= 3])
+
+
+@pytest.mark.parametrize(
+    "name", ["feed", "funnel", "retention", "quick_enrollments", "sessions", "lapsed_trials"]
+)
+def test_a_small_batch_reads_and_rewrites_a_small_part_of_the_state(
+    spark, school, warehouse, monkeypatch, name
+):
+    job = STREAM_JOBS[name](Dimensions(school.calendar, school.courses, school.sources), day("2030-01-01"))
+
+    def update(months: int, offset: int) -> None:
+        """One made-up user and enrollment for each month, every one in its own range of ids."""
+        time = f"timestampadd(MONTH, int(id), TIMESTAMP_NTZ '2025-04-07 10:0{offset}:00')"
+        rows = spark.range(months).selectExpr(
+            *(f"id * {RANGE_KEYS} + {offset} AS {name}" for name in ("id", "line_no")),
+            *(f"{time} AS {name}" for name in ("registered_at", "enrolled_at")),
+            *(f"id * {RANGE_KEYS} AS user_id", "1L AS source_id", "1L AS course_id"),
+            f"'{['free_trial', 'paid'][offset]}' AS payment_status",
+        )
+        rows = rows.withColumn("payload", F.to_json(F.struct("id")))
+        with warehouse.transaction() as transaction:
+            job.update(transaction, *(rows.select(schema.names) for schema in job.inputs.values()))
+
+    update(months=20, offset=0)
+    before, opened, read = warehouse.snapshot(), set(), Snapshot.read
+
+    def watched_read(*arguments):
+        opened.update((rows := read(*arguments)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", watched_read)
+    update(months=1, offset=1)
+    stored = sum(map(len, before.folders.values()))
+    rewritten = sum(map(len, before.added_since(warehouse.snapshot()).folders.values()))
+    assert 0 < len(opened) <= stored / 10 and rewritten <= stored / 10
+
+
+def test_an_early_enrollment_waits_only_until_its_user_arrives(school, warehouse):
+    for users, enrollments, waiting in (("false", "true", 12), ("id <= 2", "false", 7), ("true", "true", 1)):
+        with warehouse.transaction() as transaction:
+            quick_enrollments.pair_arrivals(
+                transaction, school.users.where(users), school.enrollments.where(enrollments)
+            )
+        assert warehouse.read(quick_enrollments.EARLY_ENROLLMENTS).distinct().count() == waiting
+
+
 def apply(warehouse: Warehouse, update, *events: tuple) -> None:
     rows = [(number, 1, 1, at(time), status) for number, time, status in events]
     with warehouse.transaction() as transaction:

@@ -1,5 +1,6 @@
 """Changes to the warehouse are whole, isolated and limited to the months they concern."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from lectern.operators.merge import add_counts, replace_keys, replace_period
 from lectern.plans.maintenance import delete_window
 from lectern.sources.schemas import BIGINT, DATE, columns
-from lectern.sources.warehouse import ConcurrentChange, Table, Warehouse
+from lectern.sources.warehouse import RANGE_KEYS, ConcurrentChange, Table, Warehouse
 from tests.support.exports import day
 from tests.support.rows import assert_same_rows, data_files, failing, frame
 
@@ -102,7 +103,7 @@ def test_months_in_many_folders_are_merged_without_changing_rows(filled, rows):
     for _ in range(3):
         with filled.transaction() as transaction:
             transaction.append(DATED, rows(ROWS[4]))
-            transaction.merge_crowded_months(most_folders=3)
+            transaction.merge_crowded_parts(most_folders=3)
     assert_same_rows(filled.read(DATED), ROWS + 3 * [ROWS[4]])
     assert len({Path(file).parent for file in files_of_month(filled, 202506)}) == 2
     assert files_of_month(filled, 202503) == march
@@ -124,13 +125,40 @@ def test_replaced_folders_stay_readable_for_their_grace_period(filled, rows):
     assert len(data_files(filled.root)) == 1
 
 
-def test_an_earlier_runs_files_are_reported_but_not_removed(spark, filled):
-    before, later_run = data_files(filled.root), Warehouse(spark, filled.root)
-    delete_window(later_run, DATED, as_of=day("2025-06-15"))
+def test_a_reopened_warehouse_finishes_a_delete_that_stopped_after_its_commit(spark, filled):
+    with filled.transaction() as transaction:
+        replace_period(transaction, DATED, None, day("2025-04-01"))
+    kept = set(filled.read(DATED).inputFiles())
+    assert delete_window(Warehouse(spark, filled.root), DATED, as_of=day("2025-06-15")) == []
+    assert {f"file://{file}" for file in data_files(filled.root)} == kept
+
+
+def test_an_earlier_runs_files_are_reported_but_not_removed(spark, filled, tmp_path):
+    later_run = Warehouse(spark, shutil.copytree(filled.root, tmp_path / "written_by_another_run"))
+    before = data_files(later_run.root)
+    left = delete_window(later_run, DATED, as_of=day("2025-06-15"))
     assert_same_rows(later_run.read(DATED), ROWS[:2])
-    assert data_files(filled.root) == before
-    unused = [Path(path).name for path in later_run.unused_folders()]
-    assert unused == ["month_key=202504", "month_key=202506"]
+    assert data_files(later_run.root) == before
+    assert left == later_run.unused_folders()
+    assert [Path(path).name for path in left] == ["month_key=202504", "month_key=202506"]
+
+
+def test_a_small_month_is_one_file_however_many_tasks_hold_its_rows(spark, warehouse):
+    table = Table("test.unordered", DATED.schema, dated_by="date")
+    days = spark.range(5000).selectExpr("date_add(DATE '2025-01-01', int(id % 365)) AS date", "id AS n")
+    assert len(warehouse.replace(table, days.repartition(64)).inputFiles()) == 12
+
+
+def test_crowded_key_ranges_are_merged_in_turns(spark, warehouse):
+    table = Table("test.keyed", columns(id=BIGINT), keyed_by="id")
+    for _ in range(9):
+        before = set(warehouse.read(table).inputFiles())
+        with warehouse.transaction() as transaction:
+            transaction.append(table, spark.range(-4 * RANGE_KEYS, 4 * RANGE_KEYS, RANGE_KEYS))
+            transaction.merge_crowded_parts(most_folders=6)
+        after = set(warehouse.read(table).inputFiles())
+        assert len(before - after) <= 3 * 7 and len(after) <= 8 * 6
+    assert warehouse.read(table).count() == 72
 
 
 def test_held_results_are_removed_with_their_transaction(warehouse, rows):
