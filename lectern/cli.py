@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from lectern import catalog
-from lectern.plans import corrections, daily, ingest, publish, transfers
+from lectern.plans import backfill, corrections, daily, ingest, publish, transfers
 from lectern.session import build_session
 from lectern.sources.crm import CrmExport
 from lectern.sources.database import Database
@@ -30,6 +30,7 @@ STREAM_JOBS: dict[str, Callable[[ingest.Dimensions, date], runner.StreamJob]] =
     "sessions": lambda *_: jobs.sessions_job(),
     "lapsed_trials": lambda _, day: jobs.lapsed_trials_job(day),
 }
+LOAD_OPTIONS = ("staged", "clear_since", "clear_all")
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -38,7 +39,8 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 def _database(options: argparse.Namespace) -> Database:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    return Database(build_session(options.master), options.url, properties)
+    loading = {name: value for name, value in vars(options).items() if name in LOAD_OPTIONS}
+    return Database(build_session(options.master), options.url, properties, **loading)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -88,7 +90,20 @@ def refresh(options: argparse.Namespace) -> None:
     """Run the daily job for one day and show the control totals. It is safe to run again."""
     warehouse = _warehouse(options)
     batches = ingest.Batches.of(CrmExport(warehouse.spark, options.data)) if options.data else None
-    daily.refresh_warehouse(warehouse.spark, warehouse.root, options.day, batches)
+    database = _database(options) if options.url else None
+    daily.refresh_warehouse(warehouse.spark, warehouse.root, options.day, batches, database=database)
+    daily.control_totals(warehouse).show()
+
+
+def pull(options: argparse.Namespace) -> None:
+    """Add the new days of a database's raw tables to the warehouse's."""
+    transfers.pull_new_days(_warehouse(options), _database(options), options.day)
+
+
+def backfill_days(options: argparse.Namespace) -> None:
+    """Load the batches of missed days before the run day, and carry them through all marts."""
+    warehouse = _warehouse(options)
+    backfill.backfill(warehouse, ingest.Batches.of(CrmExport(warehouse.spark, options.data)), options.day)
     daily.control_totals(warehouse).show()
 
 
@@ -135,7 +150,15 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "a new folder for the result; without it, its first rows are shown"},
         "--url": {"required": True, "help": "the JDBC URL"},
         "--properties": {"type": Path, "help": "a JSON file of JDBC connection properties"},
+        "--no-staging": {
+            "dest": "staged",
+            "action": "store_false",
+            "help": "load the database without transactions or staging tables",
+        },
+        "--clear-since": {"default": Database.clear_since, "help": "the statement that deletes a window"},
+        "--clear-all": {"default": Database.clear_all, "help": "the statement that empties a table"},
     }
+    loading = ("--properties", "--no-staging", "--clear-since", "--clear-all")
 
     def command(name: str, action: Callable, *flags: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -153,13 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     importing = command("import", import_export, "--warehouse", "--data")
     importing.add_argument("--dimensions-only", action="store_true", help="leave the raw tables as they are")
 
-    refreshing = command("refresh", refresh, "--warehouse", "--day")
+    refreshing = command("refresh", refresh, "--warehouse", "--day", *loading)
+    refreshing.add_argument("--url", help="the JDBC URL of a database to deliver the serving tables to")
     refreshing.add_argument("--data", help="the export with the waiting batches; without it none is ingested")
     catching_up = command("catch-up", catch_up, "--warehouse")
     catching_up.add_argument("--first", required=True, type=date.fromisoformat, help="the first run day")
     catching_up.add_argument("--last", required=True, type=date.fromisoformat, help="the last run day")
     command("repair", repair, "--warehouse")
-    command("mirror", mirror, "--warehouse", "--url", "--properties", "--day")
+    command("mirror", mirror, "--warehouse", "--url", "--day", *loading)
+    command("pull", pull, "--warehouse", "--url", "--properties", "--day")
+    command("backfill", backfill_days, "--warehouse", "--data", "--day")
 
     streaming = command("stream", stream, "--warehouse", "--day")
     streaming.add_argument("job", choices=STREAM_JOBS)

@@ -12,26 +12,60 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.defaults import LOAD_DAYS, PREVIOUS_RUN_DAY, RUN_DAY
+from lectern.defaults import LAST_OBSERVED_DAY, LOAD_DAYS, PREVIOUS_RUN_DAY, RUN_DAY
 from lectern.functions.dates import day_of, window_start
 from lectern.marts.funnel import build_funnel
 from lectern.marts.payments import build_payments
-from lectern.marts.registration import build_registration
+from lectern.marts.registration import EMPTY_MARK, build_registration
 from lectern.marts.retention import build_retention
 from lectern.operators.dimensions import with_price
-from lectern.plans import corrections, daily, ingest, loads, maintenance, preflight, publish, running_counts
+from lectern.plans import (
+    backfill,
+    corrections,
+    daily,
+    history,
+    ingest,
+    loads,
+    maintenance,
+    preflight,
+    publish,
+    running_counts,
+)
 from lectern.session import materialize, scratch_folder
 from lectern.sources import layout
-from lectern.sources.crm import CrmExport, loaded
+from lectern.sources.crm import CrmExport, loaded, stack_raw_tables
 from lectern.sources.database import Database
 from lectern.sources.json_lines import read_json_lines, write_json_lines
 from lectern.sources.warehouse import Table, Transaction, Warehouse
 
+# The serving tables as the in-process database declares them. It takes a null text only into a CLOB.
+SERVING_DEFINITIONS = (
+    'CREATE TABLE bi.registration ("date" DATE NOT NULL, city_id BIGINT, source_id BIGINT,'
+    " age_group VARCHAR(7) NOT NULL, users_count BIGINT NOT NULL)",
+    'CREATE TABLE bi.payments ("date" DATE NOT NULL, course_id BIGINT,'
+    " successful_payments BIGINT NOT NULL, revenue DECIMAL(22, 2) NOT NULL)",
+    "CREATE TABLE bi.funnel (source CLOB, step_number INT NOT NULL, funnel_step VARCHAR(20) NOT NULL,"
+    " users_count BIGINT NOT NULL, cv_from_prev DOUBLE, cv_from_reg DOUBLE)",
+    "CREATE TABLE bi.retention (cohort_week DATE NOT NULL"
+    + "".join(f", {week} DOUBLE NOT NULL" for week in layout.RETENTION_WEEKS)
+    + ")",
+)
+
 
 class RunStopped(Exception):
     """Raised to stop the daily job on purpose."""
 
 
+class _StopsHalfway(Database):
+    """Stops the job once the payments table holds only a part of the rows that it is sent."""
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        stops = table == layout.BI_PAYMENTS.name
+        super()._insert(table, rows.where(F.dayofmonth("date") <= 15) if stops else rows)
+        if stops:
+            raise RunStopped(table)
+
+
 def _imported_warehouse(crm: CrmExport) -> Warehouse:
     warehouse = Warehouse(crm.spark)
     ingest.import_dimensions(warehouse, crm)
@@ -46,6 +80,13 @@ def ingest_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_batches(warehouse, ingest.Batches.of(crm))
 
 
+def ingest_with_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the waiting batches, giving rows without an id the next unused ones, and list what was added."""
+    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
+    ingest.import_history(warehouse, crm.users, crm.enrollments)
+    return stack_raw_tables(*ingest.ingest_numbering_rows(warehouse, ingest.Batches.of(crm)))
+
+
 def row_count_audit(spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DAY) -> DataFrame:
     """Audit the raw tables as of the previous run and as of now; one row with the latest counts stays."""
     crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
@@ -67,7 +108,10 @@ def classify_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the users that the waiting batches would add: the first row of each unstored id."""
+    """List the waiting users whose ids are not stored yet, by the first row of each id.
+
+    This looks at ids only. An ingest also skips whole batches, so it can add fewer users than these.
+    """
     crm = CrmExport(spark, data_dir)
     return ingest.new_rows(crm.batch_users, crm.users)
 
@@ -286,6 +330,52 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str, run_day: date = RU
     return warehouse.read(layout.BI_PAYMENTS)
 
 
+def daily_database_delivery(
+    spark: SparkSession, data_dir: str, previous_run: date = PREVIOUS_RUN_DAY, run_day: date = RUN_DAY
+) -> DataFrame:
+    """Deliver two daily runs to a database without transactions, and give its totals per table and date.
+
+    The second delivery is stopped halfway and repeated. The database is an in-process one, which works in
+    local mode only.
+    """
+    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
+    database = Database.in_process(spark, staged=False, clear_all="TRUNCATE TABLE {table}")
+    database.execute(*SERVING_DEFINITIONS)
+    ingest.import_dimensions(warehouse, crm)
+
+    def receive(after: date | None, through: date | None) -> None:
+        with warehouse.transaction() as transaction:
+            for table, rows in zip(layout.RAW_TABLES, (crm.users, crm.enrollments)):
+                transaction.append(table, loaded(rows, after=after, through=through))
+
+    receive(None, previous_run)
+    daily.refresh_warehouse(spark, warehouse.root, previous_run, database=database)
+    receive(previous_run, None)
+    with suppress(RunStopped):
+        daily.refresh_warehouse(spark, warehouse.root, run_day, database=_StopsHalfway(**vars(database)))
+    daily.refresh_warehouse(spark, warehouse.root, run_day, database=database)
+    return publish.delivered_totals(database)
+
+
+def backfill_missed_days(spark: SparkSession, data_dir: str, as_of: date = LAST_OBSERVED_DAY) -> DataFrame:
+    """Load the batches of missed days into a running warehouse, and show per day what its marts gained."""
+    crm = CrmExport(spark, data_dir)
+    warehouse = _imported_warehouse(crm)
+    daily.refresh_warehouse(spark, warehouse.root, as_of)
+    before = warehouse.snapshot()
+    backfill.backfill(warehouse, ingest.Batches.of(crm), as_of)
+    days = crm.calendar.where((F.col("calendar_date") > EMPTY_MARK) & (F.col("calendar_date") <= as_of))
+    return backfill.daily_gains(before, warehouse.snapshot(), days)
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each user's record, stored or waiting, with the days on which it held."""
+    crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)
+    history.record_stored_users(warehouse, crm.users)
+    history.record_batches(warehouse, crm.batch_users)
+    return warehouse.read(history.USER_HISTORY)
+
+
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per user, merge all waiting user records into them, and give the table."""
     crm, warehouse = CrmExport(spark, data_dir), Warehouse(spark)

@@ -23,7 +23,7 @@ WITH rows_of_the_day AS (
     SELECT calendar_date
     FROM enrollments
     JOIN dim_calendar ON calendar_date = CAST(enrolled_at AS DATE)
-    WHERE payment_status = 'paid' AND calendar_date <= DATE '2025-07-15'
+    WHERE payment_status = 'paid' AND calendar_date BETWEEN DATE '2000-01-01' AND DATE '2025-07-15'
 ), weeks AS (
     SELECT DISTINCT CAST(date_trunc('week', calendar_date) AS DATE) AS monday
     FROM dim_calendar

@@ -56,6 +56,10 @@ class CrmExport:
     def courses(self) -> DataFrame:
         return self._read("dim_courses", schemas.COURSE)
 
+    @property
+    def course_prices(self) -> DataFrame:
+        return self._read("dim_course_prices", schemas.COURSE_PRICE)
+
     @property
     def sources(self) -> DataFrame:
         return self._read("dim_source", schemas.SOURCE)
@@ -70,3 +74,14 @@ def was_loaded(after: date | None, through: date | None) -> Column:
 def loaded(rows: DataFrame, *, after: date | None = None, through: date | None = None) -> DataFrame:
     """The raw rows that the daily loads of a period stored."""
     return rows.where(was_loaded(after, through))
+
+
+def stack_raw_tables(users: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Both raw tables as one, with a `table_name` and each row's time as `event_at`."""
+    signups = users.withColumnRenamed("registered_at", "event_at").withColumn(
+        "table_name", F.lit("raw_users")
+    )
+    enrolled = enrollments.withColumnRenamed("enrolled_at", "event_at")
+    both = signups.unionByName(enrolled.withColumn("table_name", F.lit("raw_enrollments")), True)
+    leading = "table_name id event_at age city_id source_id user_id course_id payment_status".split()
+    return both.select(*leading, *(name for name in both.columns if name not in leading))

@@ -49,4 +49,5 @@ FEED_LINE = columns(line_no=BIGINT, payload=STRING)
 
 CALENDAR_DAY = columns(calendar_date=DATE)
 COURSE = columns(id=BIGINT, price=PRICE)
+COURSE_PRICE = columns(seq=BIGINT, course_id=BIGINT, valid_from=DATE, price=PRICE)
 SOURCE = columns(id=BIGINT, source=STRING)

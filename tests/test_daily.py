@@ -1,9 +1,11 @@
 """The daily job and the command line that runs it."""
 
+from decimal import Decimal
+
 import pytest
 
 from lectern import catalog, cli
-from lectern.plans import daily, ingest
+from lectern.plans import backfill, daily, ingest, queries
 from lectern.sources import layout
 from lectern.sources.warehouse import Warehouse
 from lectern.streaming.marts import LIVE_REGISTRATION
@@ -46,6 +48,36 @@ def test_a_stopped_run_harms_nothing_and_its_restart_equals_an_undisturbed_run(s
     assert contents(troubled) == contents(calm)
 
 
+def test_a_backfill_that_stopped_after_its_ingest_ends_with_marts_built_anew(spark, awkward, tmp_path):
+    as_of, batches = day("2025-07-15"), ingest.Batches.of(awkward)
+    running, anew = Warehouse(spark, tmp_path / "running"), Warehouse(spark, tmp_path / "anew")
+    for warehouse in (running, anew):
+        ingest.import_dimensions(warehouse, awkward)
+        ingest.import_history(warehouse, awkward.users, awkward.enrollments)
+    daily.refresh_warehouse(spark, running.root, as_of)
+    for warehouse in (running, anew):
+        ingest.ingest_batches(warehouse, batches.before(as_of))
+    daily.refresh_warehouse(spark, anew.root, as_of)
+
+    assert contents(running, "cdm") != contents(anew, "cdm")
+    cli.main(["backfill", "--warehouse", running.root, "--data", awkward.folder, "--day", str(as_of)])
+    repaired = running.snapshot()
+    backfill.backfill(running, batches, as_of)
+    assert contents(running) == contents(anew)
+    assert not any(
+        map(running.snapshot().added_since(repaired).parts, (*layout.RAW_TABLES, *layout.MARTS[:2]))
+    )
+
+
+def test_a_backfill_reports_what_each_day_gained(school):
+    gains = queries.backfill_missed_days(school.spark, school.folder, as_of=day("2025-05-03"))
+    rows = {row.date: tuple(row[1:]) for row in gains.collect()}
+    assert (min(rows), max(rows), len(rows)) == (day("2025-03-24"), day("2025-05-03"), 41)
+    assert rows.pop(day("2025-05-01")) == (1, 1, 100, 1, 1, 100)
+    assert rows[day("2025-04-08")] == (1, 3, Decimal("450.50"), 0, 0, 0)
+    assert {row[3:] for row in rows.values()} == {(0, 0, 0)}
+
+
 def test_a_warehouse_without_dimensions_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="no dimensions"):
         daily.refresh_warehouse(spark, warehouse.root, day("2025-05-01"))

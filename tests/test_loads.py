@@ -7,7 +7,7 @@ from lectern.marts.funnel import build_funnel, counts_by_source
 from lectern.marts.payments import build_payments
 from lectern.marts.registration import build_registration
 from lectern.marts.retention import build_retention, count_retained
-from lectern.plans import corrections, ingest, loads, publish, queries, running_counts
+from lectern.plans import corrections, history, ingest, loads, maintenance, publish, queries, running_counts
 from lectern.sources import layout
 from lectern.sources.crm import loaded
 from lectern.sources.warehouse import Warehouse
@@ -38,6 +38,68 @@ def test_ingest_matches_a_row_by_row_replay(spark, data_dir):
     assert_same_rows(queries.ingest_daily_batches(spark, data_dir), expected)
 
 
+def test_numbering_ingest_matches_a_row_by_row_replay(spark, data_dir):
+    columns = {
+        "users": "id, registered_at, age, city_id, source_id, NULL, NULL, NULL",
+        "enrollments": "id, enrolled_at, NULL, NULL, NULL, user_id, course_id, payment_status",
+    }
+    stores = {
+        name: sql_rows(data_dir, f"SELECT {listed} FROM raw_{name}") for name, listed in columns.items()
+    }
+    batches = {
+        name: sql_rows(data_dir, f"SELECT {listed}, batch_date FROM batch_{name} ORDER BY seq")
+        for name, listed in columns.items()
+    }
+    highest = {
+        name: max({row[0] for row in stores[name] + batches[name]} - {None}, default=0) for name in columns
+    }
+    expected = []
+    for today in sorted({row[-1] for batch in batches.values() for row in batch}):
+        if any(row[1] and row[1].date() == today for store in stores.values() for row in store):
+            continue
+        for name, store in stores.items():
+            taken = {row[0] for row in store}
+            for key, *values in (row for row in batches[name] if row[-1] == today and row[0] not in taken):
+                highest[name] += key is None
+                store.append((highest[name] if key is None else key, *values))
+                taken.add(store[-1][0])
+                expected.append((f"raw_{name}", *store[-1], key is None))
+    assert_same_rows(queries.ingest_with_new_ids(spark, data_dir), expected)
+
+
+def test_rows_without_ids_are_numbered_once_across_reruns(school, warehouse):
+    ingest.import_history(warehouse, school.users, school.enrollments)
+    # Without times, these rows leave no trace of their batch's day.
+    untimed = school.batch_users.withColumns(
+        {"id": F.lit(None).cast("long"), "registered_at": F.lit(None).cast("timestamp_ntz")}
+    )
+    batches = ingest.Batches(untimed, school.batch_enrollments.limit(0))
+    for waiting in (batches.before(day("2025-05-02")), batches, batches):
+        ingest.ingest_numbering_rows(warehouse, waiting)
+    assert_same_rows(warehouse.read(layout.RAW_USERS).select("id"), [(n,) for n in range(1, 15)])
+    assert_same_rows(warehouse.read(layout.ROW_COUNTS), [(1, 14, 12)])
+
+
+def test_the_audit_counts_everything_again_once_rows_have_left(school, warehouse):
+    ingest.import_history(warehouse, school.users, school.enrollments)
+    assert ingest.audit_raw_tables(warehouse) == ingest.audit_raw_tables(warehouse) == (9, 12)
+    maintenance.delete_window(warehouse, layout.RAW_ENROLLMENTS, day("2025-07-15"))
+    assert ingest.audit_raw_tables(warehouse) == (9, 11)
+
+
+def test_user_history_is_the_same_in_any_order_and_after_a_failed_merge(awkward, warehouse):
+    history.record_batches(warehouse, awkward.batch_users.where("batch_date > '2025-07-13'"))
+    earlier = bag(warehouse.read(history.USER_HISTORY))
+    with pytest.raises(Exception, match="task lost"):
+        history.record_batches(warehouse, failing(awkward.batch_users))
+    assert bag(warehouse.read(history.USER_HISTORY)) == earlier
+    history.record_batches(warehouse, awkward.batch_users)
+    history.record_stored_users(warehouse, awkward.users)
+    assert_same_rows(
+        warehouse.read(history.USER_HISTORY), queries.user_history(awkward.spark, awkward.folder)
+    )
+
+
 def test_a_batch_lands_in_both_tables_or_neither_and_only_once(school, warehouse):
     ingest.import_history(warehouse, school.users, school.enrollments)
     broken = ingest.Batches(school.batch_users, failing(school.batch_enrollments))
@@ -128,6 +190,24 @@ def test_restatement_equals_a_rebuild_and_can_be_repeated(awkward, warehouse):
     assert_same_rows(warehouse.read(layout.CDM_PAYMENTS), mart)
 
 
+def test_restating_between_daily_loads_keeps_the_mark_and_equals_a_rebuild(awkward, warehouse):
+    warehouse.replace(layout.RAW_ENROLLMENTS, awkward.enrollments)
+    loads.load_payments(warehouse, awkward.courses, awkward.calendar, day("2025-05-14"))
+    restate(warehouse, awkward)
+    assert loads.high_water_mark(warehouse.snapshot(), layout.CDM_PAYMENTS) == day("2025-05-14")
+    loads.load_payments(warehouse, awkward.courses, awkward.calendar, day("2025-07-22"))
+    assert_same_rows(warehouse.read(layout.CDM_PAYMENTS), rebuilt_payments(warehouse, awkward))
+
+
+def test_refunding_a_payment_that_the_mart_missed_leaves_no_negative_count(school, warehouse):
+    warehouse.replace(layout.RAW_ENROLLMENTS, school.enrollments)
+    on_time = school.enrollments.where("id != 4")
+    loads.load_payments(warehouse, school.courses, school.calendar, day("2025-04-30"), on_time)
+    assert (day("2025-04-01"), 1, 1, 0, -100) in bag(restate(warehouse, school))
+    rebuilt = rebuilt_payments(warehouse, school).where("date <= '2025-04-30'")
+    assert_same_rows(warehouse.read(layout.CDM_PAYMENTS), rebuilt)
+
+
 def test_refunding_a_days_only_payment_brings_back_its_zero_row(school, warehouse):
     warehouse.replace(layout.RAW_ENROLLMENTS, school.enrollments)
     warehouse.replace(layout.CDM_PAYMENTS, rebuilt_payments(warehouse, school))
@@ -161,7 +241,9 @@ def test_publishing_replaces_the_window_and_nothing_before_it(spark, school, war
     march, may = (day("2025-03-01"), 9, 9, "45+", 9), (day("2025-05-01"), 9, 9, "45+", 9)
     warehouse.replace(layout.BI_REGISTRATION, frame(spark, layout.BI_REGISTRATION.schema, [march, may]))
     warehouse.replace(layout.CDM_REGISTRATION, build_registration(school.users))
-    report = publish.serve_registration(warehouse, day("2025-06-15"))
+    tables = layout.CDM_REGISTRATION, layout.BI_REGISTRATION
+    report = publish.window_report(warehouse.snapshot(), *tables, day("2025-06-15"))
+    publish.serve_registration(warehouse, day("2025-06-15"))
     assert report[1:] == (day("2025-04-01"), 1, 5, day("2025-04-06"), day("2025-04-14"), 6)
     assert_same_rows(warehouse.read(layout.BI_REGISTRATION), [march, *REGISTRATION[3:]])
 
@@ -169,7 +251,11 @@ def test_publishing_replaces_the_window_and_nothing_before_it(spark, school, war
 def test_an_empty_extract_still_clears_the_window(spark, warehouse):
     stale = frame(spark, layout.BI_PAYMENTS.schema, [(day("2025-06-03"), None, 0, 0)])
     warehouse.replace(layout.BI_PAYMENTS, stale)
-    assert publish.serve_payments(warehouse, day("2025-08-15"))[2:] == (1, 0, None, None, 0)
+    tables = layout.CDM_PAYMENTS, layout.BI_PAYMENTS
+    assert publish.window_report(
+        warehouse.snapshot(), *tables, day("2025-08-15")
+    )[2:] == (1, 0, None, None, 0)
+    publish.serve_payments(warehouse, day("2025-08-15"))
     assert warehouse.read(layout.BI_PAYMENTS).count() == 0
 
 
