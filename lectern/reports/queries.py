@@ -88,6 +88,12 @@ def revenue_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.channel_revenue(crm.users, crm.enrollments, crm.courses, crm.sources)
 
 
+def revenue_at_price_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each day's payments at the price then in force, beside their value at today's list price."""
+    crm = CrmExport(spark, data_dir)
+    return revenue.revenue_as_paid(crm.enrollments, crm.course_prices, crm.courses, crm.calendar)
+
+
 def top_courses_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three highest-earning courses of each city in each month."""
     crm = CrmExport(spark, data_dir)

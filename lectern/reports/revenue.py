@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from lectern.functions.crm import FREE_TRIAL, PAID, has_status, known
 from lectern.functions.dates import day_of, days_between, month_start
 from lectern.functions.numbers import money, ratio, sums
-from lectern.marts.payments import payment_counts, payments_of, with_revenue
+from lectern.marts.payments import build_payments, payment_counts, payments_of, with_revenue
 from lectern.operators.dimensions import calendar_days, fill_calendar, with_price, with_source
+from lectern.operators.joins import broadcast_if_small
+from lectern.operators.merge import last_per_key
 from lectern.operators.users import distinct_users
 
 TRAILING_DAYS = (7, 28)
@@ -115,3 +117,38 @@ def top_courses(users: DataFrame, enrollments: DataFrame, courses: DataFrame, pl
         .where(F.col("place") <= places)
         .select("month", "city_id", "place", "course_id", "payments", "revenue")
     )
+
+
+def _price_periods(price_history: DataFrame) -> DataFrame:
+    """Each course's `price_paid` from `valid_from` until before `valid_to`. A day's last entry counts."""
+    entries = last_per_key(
+        price_history.where(known("course_id", "valid_from")), ["course_id", "valid_from"], ["seq"]
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("course_id").orderBy("valid_from"))
+    return entries.select(
+        F.col("course_id").alias("priced_id"),
+        "valid_from",
+        valid_to.alias("valid_to"),
+        F.col("price").alias("price_paid")
+    )
+
+
+def revenue_as_paid(
+    enrollments: DataFrame, price_history: DataFrame, courses: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """The payments mart, with `revenue` at the price in force on each day and the mart's as `list_revenue`.
+
+    Prices are matched to day and course totals, not to payments. Those without one count as unpriced.
+    """
+    mart = build_payments(enrollments, courses, calendar)
+    in_force = F.expr(
+        "course_id = priced_id AND valid_from <= date AND (valid_to IS NULL OR date < valid_to)"
+    )
+    return mart.join(broadcast_if_small(_price_periods(price_history)), in_force, "left").select(
+        "date",
+        "course_id",
+        "successful_payments",
+        F.when(known("price_paid"), 0).otherwise(F.col("successful_payments")).alias("unpriced_payments"),
+        money(F.col("successful_payments") * F.col("price_paid")).alias("revenue"),
+        F.col("revenue").alias("list_revenue"),
+    )

@@ -24,15 +24,21 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def folders(data_root, tmp_path_factory) -> dict[str, str]:
-    """Folders of CRM exports, by the kind of data that they hold."""
+def built_folders(tmp_path_factory) -> dict[str, str]:
     built = {"school": exports.small_school(), "awkward": exports.awkward(), "empty": exports.without_facts()}
-    written = {name: exports.write(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()}
-    return written | {"sample": str(data_root / "sf0.001"), "large": str(data_root / "sf0.01")}
+    return {name: exports.write(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()}
+
+
+@pytest.fixture(scope="session")
+def folders(data_root, built_folders) -> dict[str, str]:
+    """Folders of CRM exports, by the kind of data that they hold."""
+    return built_folders | {"sample": str(data_root / "sf0.001"), "large": str(data_root / "sf0.01")}
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -41,14 +47,14 @@ def data_dir(request, folders) -> str:
 
 
 @pytest.fixture
-def school(spark, folders) -> CrmExport:
+def school(spark, built_folders) -> CrmExport:
     """Nine users and twelve enrollments, few enough to work out every result by hand."""
-    return CrmExport(spark, folders["school"])
+    return CrmExport(spark, built_folders["school"])
 
 
 @pytest.fixture
-def awkward(spark, folders) -> CrmExport:
-    return CrmExport(spark, folders["awkward"])
+def awkward(spark, built_folders) -> CrmExport:
+    return CrmExport(spark, built_folders["awkward"])
 
 
 @pytest.fixture

@@ -24,6 +24,7 @@ SCHEMAS = {
     "enrollment_feed": schemas.FEED_LINE,
     "dim_calendar": schemas.CALENDAR_DAY,
     "dim_courses": schemas.COURSE,
+    "dim_course_prices": schemas.COURSE_PRICE,
     "dim_source": schemas.SOURCE,
 }
 
@@ -241,4 +242,13 @@ def awkward(seed: int = 7) -> Tables:
         "dim_calendar": [(d,) for d in each_day(day("2025-02-26"), day("2025-07-22")) if d not in gaps],
         "dim_courses": [(each, price and Decimal(price)) for each, price in zip(course_ids, prices)],
         "dim_source": list(enumerate(labels)),
+        "dim_course_prices": [
+            (
+                seq,
+                sometimes(pick([*course_ids[1:], 77])),
+                sometimes(day(pick(days))),
+                price and Decimal(price),
+            )
+            for seq, price in zip(chance.sample(range(200), 96), prices * 12)
+        ],
     }

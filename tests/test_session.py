@@ -1,11 +1,12 @@
 """Intermediate results go to the folder that the cluster shares."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from lectern.session import materialize, run_together, shared_folder
+from lectern.session import interim_tables, materialize, run_together, shared_folder
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -26,6 +27,14 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(urlparse(file).path.startswith(f"{folder}/") for file in stored.inputFiles())
 
 
+def test_interim_tables_are_removed_even_if_their_job_fails(spark):
+    with pytest.raises(InterruptedError), interim_tables(spark) as store:
+        file = Path(urlparse(store(spark.range(5)).inputFiles()[0]).path)
+        assert file.exists()
+        raise InterruptedError
+    assert not file.parents[1].exists()
+
+
 def test_concurrent_jobs_keep_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")
