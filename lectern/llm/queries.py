@@ -38,7 +38,9 @@ class Fold(NamedTuple):
     modulus: int
 
     def held_out(self) -> Column:
-        return F.crc32(F.col("doc_id").cast("string").cast("binary")) % self.modulus == self.remainder
+        """False for a document without an id, which no label can name either."""
+        checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+        return (checksum % self.modulus).eqNullSafe(self.remainder)
 
     def examples(self, docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
         return labelled_texts(docs, labels.where(~self.held_out()), column)

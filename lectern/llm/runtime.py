@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from lectern.session import interim_tables
 
@@ -42,7 +42,9 @@ def per_row(function: Callable, returns: str, *columns: Column) -> Column:
     return F.arrow_udf(apply, kind)(*columns)
 
 
-def per_batch(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
+def per_batch(
+    rows: DataFrame, function: Callable[[Batches], Batches], returns: str | StructType
+) -> DataFrame:
     """`function` of each partition's Arrow batches."""
     _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, returns)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PORTION_BYTES = 1 << 20
+DOCUMENT = "document struct<id: long, digest: long>"
 
 _SPACE = re.compile(rb"\s")
 _ONLY_WORDS = bytes(code if re.match(WORD, chr(code)) else ord(" ") for code in range(256)).lower()
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A column as text that Python can decode; empty for null."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
 def utf8(text: Column) -> Column:
@@ -49,7 +51,7 @@ def split_in_portions(data: bytes) -> Iterator[list[bytes]]:
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or shared. Only repeated rows have the same key."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_or_empty()).alias("digest"))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(utf8(F.col("text"))).alias("digest"))
 
 
 def seniority(key: Column) -> Column:

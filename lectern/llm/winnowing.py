@@ -35,9 +35,8 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
 def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """Per row, whatever its id: `doc_id`, and the `hashes` and `positions` of `winnow`."""
-    return docs.select(
-        "doc_id", winnow(F.col("text"), gram, window).alias("marks")
-    ).select("doc_id", "marks.*")
+    marks = winnow(F.col("text"), gram, window).alias("marks")
+    return docs.select("doc_id", marks).select("doc_id", "marks.*")
 
 
 def likeness(first: Column, second: Column) -> Column:

@@ -47,9 +47,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_found_where_it_stands(spar
     passages = [prose(n, 30).encode("ascii", "ignore").decode()[: GRAM + WINDOW - 1] for n in range(200)]
     pairs = [(n, "<" * n + passage + ">" * 50, f"[{passage}]") for n, passage in enumerate(passages)]
     shared = shared_positions(winnow(F.col("a")), winnow(F.col("b")))
-    for start, positions in frame(
-        spark, "start int, a string, b string", pairs
-    ).select("start", shared).collect():
+    found = frame(spark, "start int, a string, b string", pairs).select("start", shared)
+    for start, positions in found.collect():
         assert positions and all(start <= position < start + WINDOW for position in positions)
 
 
