@@ -24,12 +24,12 @@ from lectern.llm.arrays import flat_bytes, places_in, run_sizes, starts_of
 from lectern.llm.rolling import window_minima
 from lectern.llm.runtime import Batches, Store, per_batch, per_row, steps, whole_groups
 from lectern.llm.suffix_sort import sort_suffixes
-from lectern.llm.text import document_key, keyed_rows, seniority, utf8
+from lectern.llm.text import DOCUMENT, document_key, keyed_rows, seniority, utf8
 from lectern.operators.joins import broadcast_if_small, look_up
 from lectern.session import materialize
 
 MIN_LENGTH = 100
-BUCKET_FRAGMENTS = 512
+BUCKET_FRAGMENTS, CUT_AT_ONCE = 512, 20_000
 # A fragment has at most 64 windows, so one long holds a bit for each. A split leaves an eighth of them.
 MOST_WINDOWS, SPLIT_FACTOR = 64, 8
 
@@ -65,23 +65,31 @@ def _find_cores(batches: Batches, min_length: int, width: int) -> Batches:
 def _suspect_sites(texts: DataFrame, min_length: int, width: int) -> DataFrame:
     """Per document, the `sites` of the fragments whose core occurs more than once in the corpus."""
     find = partial(_find_cores, min_length=min_length, width=width)
-    cores = per_batch(texts, find, "document struct<id: long, digest: long>, site long, core long, copy long")
+    # In a fixed order, a task that runs again has the same batches, and so sends each row the same way.
+    ordered = texts.sortWithinPartitions("document")
+    cores = per_batch(ordered, find, f"{DOCUMENT}, site long, core long, copy long")
     # Only a batch's first copy has to meet the others, so no group has more than one row per batch.
     meeting = Window.partitionBy("core", F.greatest("copy", F.lit(1)))
     repeated = cores.withColumn("met", F.count("*").over(meeting)).where("copy > 0 OR met > 1")
-    return repeated.groupBy("document").agg(F.collect_set("site").alias("sites"))
+    return repeated.groupBy("document").agg(F.sort_array(F.collect_set("site")).alias("sites"))
 
 
 def _cut_fragments(batches: Batches, min_length: int) -> Batches:
+    """The `data` at each site, a portion at a time. A text that repeats itself gives each fragment once."""
     for batch in batches:
-        rows = np.repeat(np.arange(len(batch)), batch["sites"].value_lengths())
-        starts, n_windows, leads = _unpack_sites(batch["sites"].flatten().to_numpy())
-        texts, ends = batch["data"].to_pylist(), starts + n_windows + min_length - 1
-        cuts = zip(rows.tolist(), starts.tolist(), ends.tolist())
-        data = pa.array((texts[row][start:end] for row, start, end in cuts), pa.binary())
-        yield pa.record_batch(
-            {"document": batch["document"].take(rows), "start": starts, "lead": leads, "data": data}
-        )
+        texts, sites = batch["data"].to_pylist(), batch["sites"].flatten().to_numpy()
+        owners = np.repeat(np.arange(len(batch)), batch["sites"].value_lengths())
+        for portion in range(0, len(sites), CUT_AT_ONCE):
+            rows = owners[portion : portion + CUT_AT_ONCE]
+            starts, n_windows, leads = _unpack_sites(sites[portion : portion + CUT_AT_ONCE])
+            ends, firsts = starts + n_windows + min_length - 1, {}
+            for number, (row, start, end) in enumerate(zip(rows.tolist(), starts.tolist(), ends.tolist())):
+                firsts.setdefault((row, texts[row][start:end]), number)
+            kept, data = list(firsts.values()), pa.array([data for _, data in firsts], pa.binary())
+            document = batch["document"].take(rows[kept])
+            yield pa.record_batch(
+                {"document": document, "start": starts[kept], "lead": leads[kept], "data": data}
+            )
 
 
 def _earliest_copies(fragments: DataFrame) -> DataFrame:
@@ -179,17 +187,14 @@ def _repeated_spans(docs: DataFrame, min_length: int, bucket_fragments: int) ->
         fragments = per_batch(
             texts.join(suspects.hint("shuffle_hash"), "document"),
             partial(_cut_fragments, min_length=min_length),
-            "document struct<id: long, digest: long>, start long, lead long, data binary",
-        )
-        buckets = reduce(
-            DataFrame.unionByName, _buckets(fragments, min_length, width, bucket_fragments, store)
+            f"{DOCUMENT}, start long, lead long, data binary",
         )
+        levels = _buckets(fragments, min_length, width, bucket_fragments, store)
+        buckets = reduce(DataFrame.unionByName, levels).repartition("bucket")
         firsts = per_batch(
-            buckets.repartition("bucket").sortWithinPartitions(
-                "bucket", seniority(F.col("document")), "start"
-            ),
+            buckets.sortWithinPartitions("bucket", seniority(F.col("document")), "start"),
             partial(_first_windows, min_length=min_length),
-            "document struct<id: long, digest: long>, start long, bits long",
+            f"{DOCUMENT}, start long, bits long",
         )
         gathered = firsts.groupBy("document").agg(F.collect_list(F.struct("start", "bits")).alias("firsts"))
         merge = partial(_spans, min_length=min_length)
@@ -208,9 +213,9 @@ def _kept_bytes(data: bytes, spans: list[dict] | None) -> bytes:
 
 
 def _kept_text(data: bytes | None, spans: list[dict] | None) -> str | None:
-    return None if data is None else "".join(
-        part.decode(errors="ignore") for part in _kept_parts(data, spans)
-    )
+    if data is None:
+        return None
+    return "".join(part.decode(errors="ignore") for part in _kept_parts(data, spans))
 
 
 def _with_spans(docs: DataFrame, min_length: int, bucket_fragments: int) -> DataFrame:
