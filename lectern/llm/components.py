@@ -1,5 +1,6 @@
 """Connected components by repeated contraction, without gathering any component in one place."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,10 @@ from lectern.operators.joins import look_up
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each linked `node` follows whichever of itself and its neighbours hashes lowest."""
+    luck = partial(F.xxhash64, F.lit(seed))
+    lower = F.when(luck("a") < luck("b"), F.col("a")).otherwise(F.col("b"))
+    leader = F.min_by(lower, luck(lower))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    lower = F.when(
-        F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")
-    ).otherwise(F.col("b"))
-    leader = F.min_by(lower, F.xxhash64(F.lit(seed), lower))
     return ends.groupBy("node").agg(leader.alias("leader"), F.count("*").alias("n_rows"))
 
 

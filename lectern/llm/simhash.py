@@ -81,15 +81,25 @@ def visit_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _meetings(visits: DataFrame, anchor_rows: int, store: Store) -> DataFrame:
-    """The visits worth comparing, by `meeting`. A crowded anchor is cut into parts that meet two by two."""
-    sizes = visits.groupBy("anchor").agg(F.count("*").alias("n_rows"), F.bool_or("at_home").alias("has_host"))
-    busy = sizes.where("n_rows > 1 AND has_host")
-    busy = store(busy.select("anchor", "n_rows", F.ceil(F.col("n_rows") / anchor_rows).alias("parts")))
-    sized = look_up(visits, busy, "anchor", F.col("fingerprint"))
-    paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
-    meeting = F.xxhash64("anchor", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(meeting.alias("meeting"), "fingerprint", "at_home")
+    """The visits worth comparing, by `meeting`.
+
+    A crowded anchor's hosts are cut into parts, and so are all its guests. Each two such parts meet.
+    """
+    sizes = visits.groupBy("anchor").agg(F.count("*").alias("n_rows"), F.count_if("at_home").alias("n_hosts"))
+    parts = [F.ceil(F.col(name) / anchor_rows) for name in ("n_hosts", "n_rows")]
+    busy = sizes.where("n_rows > 1 AND n_hosts > 0").select("anchor", "n_rows", *parts)
+    busy = store(busy.toDF("anchor", "n_rows", "host_parts", "guest_parts"))
+
+    # A visitor calls on each part of the hosts. After that, a host receives each part of the guests.
+    turns = F.expr("explode(sequence(0, host_parts + if(at_home, guest_parts, 0) - 1))")
+    calling = "xxhash64(anchor, turn, pmod(xxhash64(fingerprint), guest_parts))"
+    receiving = "xxhash64(anchor, pmod(xxhash64(fingerprint), host_parts), turn - host_parts)"
+    return (
+        look_up(visits, busy, "anchor", F.col("fingerprint"))
+        .withColumn("turn", turns)
+        .withColumn("is_host", F.expr("turn >= host_parts"))
+        .selectExpr(f"if(is_host, {receiving}, {calling}) AS meeting", "fingerprint", "is_host")
+    )
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -109,7 +119,7 @@ def _compare(batches: Batches, max_distance: int) -> Batches:
         distinct, node = np.unique(bits.view(np.int64), return_inverse=True)
         sizes = run_sizes(batch["meeting"].to_numpy())
         first_present, n_present = np.repeat(starts_of(sizes), sizes), np.repeat(sizes, sizes)
-        all_hosts = np.flatnonzero(batch["at_home"].to_numpy(zero_copy_only=False))
+        all_hosts = np.flatnonzero(batch["is_host"].to_numpy(zero_copy_only=False))
         roots, at_once = np.arange(len(distinct)), max(COMPARED_AT_ONCE // sizes.max(), 1)
         for start in range(0, len(all_hosts), at_once):
             hosts = all_hosts[start : start + at_once]
@@ -180,5 +190,5 @@ def drop_near_duplicates(
     """
     groups = _groups(_fingerprints(docs, shingle_words), max_distance, ANCHOR_ROWS)
     keepers = groups.select(F.col("eldest").alias("document")).distinct()
-    kept = keyed_rows(docs).join(keepers.hint("shuffle_hash"), "document", "left_semi")
+    kept = keyed_rows(docs).join(keepers, "document", "left_semi")
     return kept.dropDuplicates(["document"]).select("row.*")

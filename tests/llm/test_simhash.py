@@ -71,10 +71,8 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark, no_broadcasts):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 400)]
     with steps(spark) as store:
         members = connected_components(frame(spark, "a long, b long", links), store)
-        extents = members.groupBy("component").agg(
-            F.min("node"), F.max("node"), F.count("*")
-        ).drop("component")
-        assert_same_rows(extents, [(0, 40, 41), (100, 399, 300)])
+        extents = members.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+        assert_same_rows(extents.drop("component"), [(0, 40, 41), (100, 399, 300)])
 
 
 def test_odd_documents_match_brute_force(spark, no_broadcasts):
