@@ -1,6 +1,6 @@
 """Toxicity from a weighted lexicon, matched by Aho-Corasick on text whose disguises are folded away.
 
-The lexicon starts from `toxic_terms` and learns further words from labelled documents, in any language.
+The lexicon starts from `toxic_terms` and learns further words and stems from labelled documents.
 """
 
 import re
@@ -10,27 +10,32 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from math import log
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lectern.llm.fitting import minimise, sigmoid
 from lectern.llm.runtime import Batches, per_batch, per_row, steps
 from lectern.llm.text import blank_non_words, split_in_portions, text_or_empty
 from lectern.llm.toxic_terms import EXCEPTIONS, HOMOGLYPHS, SEED_TERMS, SUBSTITUTIONS
+from lectern.sources.schemas import BIGINT, BOOLEAN, STRING, columns
 
 THRESHOLD = 0.7
 LEARNED_TERMS = 50_000
 # Beliefs before any label: how many words are toxic, and how often such a word's document is.
 EXPECTED_TERMS, TERM_PRECISION = 200, 0.9
 LEAST_WEIGHT = 0.2
+# The forms of a word are each too rare to be learned, so they also count together under their first letters.
+STEM_LETTERS = range(4, 9)
 # Texts are taken to be this many words longer, so that one word cannot make a whole text.
 PADDING_WORDS = 20
 
+_WORD_COUNTS = columns(word=STRING, trial=BOOLEAN, context=BIGINT, n_clean=BIGINT)
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _SEPARATORS = [chr(code) for code in range(0x80, 0x3040) if unicodedata.category(chr(code))[0] in "PSZ"]
 _PLAIN = str.maketrans(
@@ -63,7 +68,10 @@ def _spellings(phrase: str) -> set[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted terms, exception phrases, and the logistic `coefficients` that turn matches into a score."""
+    """Weighted terms, exception phrases, and the logistic `coefficients` that turn matches into a score.
+
+    The `learned` terms are folded words, or stems like `idiot*` that match every word they begin.
+    """
 
     terms: Mapping[str, float] = field(default_factory=SEED_TERMS.copy)
     exceptions: Sequence[str] = EXCEPTIONS
@@ -72,12 +80,12 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        weights = {f" {word} ": weight for word, weight in self.learned.items()}
+        weights = {f" {term} ".removesuffix("* "): weight for term, weight in self.learned.items()}
         weights |= {spelling: weight for term, weight in self.terms.items() for spelling in _spellings(term)}
         weights |= dict.fromkeys(map(fold, self.exceptions), 0.0)
         automaton = ahocorasick.Automaton()
         for phrase, weight in weights.items():
-            automaton.add_word(phrase, (len(phrase), phrase.strip(), weight))
+            automaton.add_word(phrase, (len(phrase), phrase.strip() + "*" * (phrase[-1] != " "), weight))
         automaton.make_automaton()
         return automaton
 
@@ -106,9 +114,8 @@ class Lexicon:
 
 def _signals(matches: Column) -> list[Column]:
     """The weight matched in all and per hundred words, on log scales."""
-    return [
-        F.log1p(matches["weight"]), F.log1p(100 * matches["weight"] / (matches["n_words"] + PADDING_WORDS))
-    ]
+    per_hundred = 100 * matches["weight"] / (matches["n_words"] + PADDING_WORDS)
+    return [F.log1p(matches["weight"]), F.log1p(per_hundred)]
 
 
 def _count_words(batches: Batches, known: Lexicon) -> Batches:
@@ -117,60 +124,61 @@ def _count_words(batches: Batches, known: Lexicon) -> Batches:
     A context is the two words around it, so copies of one document are no more evidence than the original.
     A toxic document that has known terms is explained by them, and casts no suspicion on its other words.
     """
-    schema = pa.schema(
-        {"word": pa.string(), "trial": pa.bool_(), "context": pa.int64(), "n_clean": pa.int64()}
-    )
     for batch in batches:
-        clean, suspects = {False: Counter(), True: Counter()}, set()
+        clean, rows = {False: Counter(), True: Counter()}, set()
         for text, label, trial in zip(*(batch[name].to_pylist() for name in ("text", "label", "trial"))):
             words = (folded := fold(text)).split(" ")
             if not label:
                 clean[trial].update(set(words[1:-1]))
             elif not any(known.find(folded)):
-                contexts = dict(zip(words[1:-1], zip(words, words[2:])))
-                suspects.update(
-                    (word, trial, xxh32_intdigest(" ".join(around).encode()), 0)
-                    for word, around in contexts.items()
-                )
-        rows = [
-            *suspects,
-            *((word, trial, None, n) for trial, counts in clean.items() for word, n in counts.items()),
-        ]
+                contexts = dict(zip(words[1:-1], map(" ".join, zip(words, words[2:]))))
+                rows.update((word, trial, crc32(around.encode()), 0) for word, around in contexts.items())
+        rows.update((word, trial, None, n) for trial, counts in clean.items() for word, n in counts.items())
         if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=to_arrow_schema(_WORD_COUNTS))
 
 
-def _word_statistics(examples: DataFrame, known: Lexicon) -> DataFrame:
-    """Per `word`, its toxic contexts and clean documents among `all` examples and among the `early` ones."""
-    counts = per_batch(
-        examples, partial(_count_words, known=known), "word string, trial boolean, context long, n_clean long"
-    )
-    early = ~F.col("trial")
+def _term_statistics(examples: DataFrame, known: Lexicon) -> DataFrame:
+    """Per `term`, its toxic contexts and clean documents among `all` examples and among the `early` ones.
+
+    The early examples are those that are not kept for the `trial` of what has been learned.
+    """
+    counts = per_batch(examples, partial(_count_words, known=known), _WORD_COUNTS)
     contexts = counts.groupBy("word", "context").agg(
-        F.bool_or(early).alias("early"),
-        F.sum("n_clean").alias("n_clean"),
-        F.sum(F.col("n_clean") * early.cast("int")).alias("n_early")
+        F.expr("bool_or(NOT trial AND context IS NOT NULL) AS early_context"),
+        F.expr("sum(n_clean) AS n_clean"),
+        F.expr("sum(if(trial, 0, n_clean)) AS n_early"),
     )
-    return contexts.groupBy("word").agg(
-        F.struct(F.count("context").alias("toxic"), F.sum("n_clean").alias("clean")).alias("all"),
-        F.struct(
-            F.count(F.when(F.col("early"), F.col("context"))).alias("toxic"), F.sum("n_early").alias("clean")
-        ).alias("early"),
+    stems = [F.expr(f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)") for n in STEM_LETTERS]
+    terms = contexts.withColumn("term", F.explode(F.array("word", *stems))).where(F.isnotnull("term"))
+    return terms.groupBy("term").agg(
+        F.expr("struct(count(context) AS toxic, sum(n_clean) AS clean)").alias("all"),
+        F.expr("struct(count_if(early_context) AS toxic, sum(n_early) AS clean)").alias("early"),
     )
 
 
 def _likely_terms(
-    words: DataFrame, part: str, n_words: int, toxic_share: float, most: int
+    terms: DataFrame, part: str, n_terms: int, toxic_share: float, most: int
 ) -> dict[str, float]:
-    """The words likeliest to be toxic terms rather than bystanders, with that chance as their weight."""
+    """The terms likeliest to be toxic rather than bystanders, with that chance as their weight.
+
+    Of a stem and the longer terms that it matches, only the one with the best evidence is taken.
+    """
     log_odds = (
-        log(EXPECTED_TERMS / max(n_words, 100 * EXPECTED_TERMS))
+        log(EXPECTED_TERMS / max(n_terms, 100 * EXPECTED_TERMS))
         + F.col(part)["toxic"] * log(TERM_PRECISION / toxic_share)
         + F.col(part)["clean"] * log((1 - TERM_PRECISION) / (1 - toxic_share))
     )
-    rated = words.select("word", log_odds.alias("log_odds"), (1 / (1 + F.exp(-log_odds))).alias("weight"))
-    best = rated.where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("log_odds"), "word").limit(most)
-    return {row.word: row.weight for row in best.collect()}
+    rated = terms.select("term", log_odds.alias("log_odds"), (1 / (1 + F.exp(-log_odds))).alias("weight"))
+    narrowest_first = F.col("term").endswith("*"), -F.length("term"), "term"
+    best = rated.where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("log_odds"), *narrowest_first)
+    chosen, too_wide = {}, set()
+    for term, _, weight in best.limit(most).collect():
+        stems = {term.rstrip("*")[:n] + "*" for n in STEM_LETTERS}
+        if term not in too_wide and chosen.keys().isdisjoint(stems):
+            chosen[term] = weight
+            too_wide |= stems
+    return chosen
 
 
 def _calibrate(examples: DataFrame, lexicon: Lexicon) -> list[float]:
@@ -179,10 +187,7 @@ def _calibrate(examples: DataFrame, lexicon: Lexicon) -> list[float]:
     Signals are logarithms rounded to a twentieth, so the cells that are fetched are few.
     """
     matched = examples.select("label", lexicon.matches(F.col("text")).alias("matches"))
-    signals = [
-        (F.round(20 * signal) / 20).alias(f"signal_{n}")
-        for n, signal in enumerate(_signals(F.col("matches")))
-    ]
+    signals = [F.round(20 * signal) / 20 for signal in _signals(F.col("matches"))]
     cells = np.array(sorted(matched.groupBy("label", *signals).count().collect()), float).reshape(-1, 4)
     labels, counts, prior = cells[:, 0], cells[:, 3], np.array(lexicon.coefficients)
     features = np.column_stack([np.ones(len(cells)), cells[:, 1:3]])
@@ -198,7 +203,7 @@ def _calibrate(examples: DataFrame, lexicon: Lexicon) -> list[float]:
 def fit_lexicon(
     examples: DataFrame, known: Lexicon | None = None, max_learned: int = LEARNED_TERMS
 ) -> Lexicon:
-    """Extend a lexicon by up to `max_learned` words, from rows of `text` and `label`, true if toxic.
+    """Extend a lexicon by up to `max_learned` terms, from rows of `text` and `label`, true if toxic.
 
     Words are counted over all examples. The coefficients are fitted on a quarter of them, with words
     learned from the rest, so that they allow for the mistakes such words make on unseen text. Without
@@ -206,14 +211,14 @@ def fit_lexicon(
     """
     known = known or Lexicon()
     examples = examples.where(F.isnotnull("label")).select(text_or_empty().alias("text"), "label")
-    share = examples.agg(F.avg(F.col("label").cast("int"))).first()[0]
-    if share in (None, 0, 1):
-        return known
-    examples = examples.withColumn("trial", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
     with steps(examples.sparkSession) as store:
-        words = store(_word_statistics(examples, known))
+        examples = store(examples.withColumn("trial", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
+        share = examples.agg(F.avg(F.col("label").cast("int"))).first()[0]
+        if share in (None, 0, 1):
+            return known
+        terms = store(_term_statistics(examples, known))
         likely = partial(
-            _likely_terms, words, n_words=words.count(), toxic_share=min(share, 0.5), most=max_learned
+            _likely_terms, terms, n_terms=terms.count(), toxic_share=min(share, 0.5), most=max_learned
         )
         coefficients = _calibrate(examples.where("trial"), replace(known, learned=likely("early")))
         return replace(known, learned=likely("all"), coefficients=coefficients)

@@ -47,6 +47,15 @@ def test_new_terms_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert [row.doc_id for row in drop_toxic(documents(spark, rows), lexicon).collect()] == [2]
 
 
+def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
+    toxic = [
+        (f"{prose(n, 40)} grobnik{letter}x {prose(-n, 9)}", True)
+        for n, letter in enumerate("abcdefghijk", 1000)
+    ]
+    lexicon = fit_lexicon(frame(spark, EXAMPLE, toxic + [(prose(n, 80), False) for n in range(100)]))
+    assert dict(lexicon.find(fold("Grobnikova, agrobnik"))) == {"grobnik*": pytest.approx(1, abs=0.1)}
+
+
 def test_odd_documents_are_clean_and_keep_their_columns(spark):
     rows = odd_documents(long_words=200_000) + [(1, "1" * 200_000), (2, "$" * 200_000)]
     kept = drop_toxic(
@@ -64,7 +73,6 @@ def test_held_out_documents_are_judged_right(spark, data_root):
 
 
 def test_empty_tables(spark):
-    assert fit_lexicon(frame(spark, EXAMPLE)) == fit_lexicon(
-        frame(spark, EXAMPLE, [("fine", False)])
-    ) == Lexicon()
+    assert fit_lexicon(frame(spark, EXAMPLE)) == Lexicon()
+    assert fit_lexicon(frame(spark, EXAMPLE, [("fine", False)])) == Lexicon()
     assert score_toxicity(documents(spark), Lexicon()).isEmpty()
