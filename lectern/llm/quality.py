@@ -1,7 +1,7 @@
 """Document quality from a conditional random field over the lines of each text.
 
-Only whole documents are labelled, so each line takes its document's label. For training, documents are
-laid end to end and cut into chains, which lets the field see good text turn bad and back.
+Only whole documents are labelled, so each line takes its document's label. For training, every third
+document continues the one before, which lets the field see good text turn bad and back.
 """
 
 import operator
@@ -19,15 +19,14 @@ from lectern.llm.crf import ChainField, fit_chain_field
 from lectern.llm.runtime import Batches, per_batch, per_row
 from lectern.llm.text import split_in_portions, utf8
 
-TRAINING_DOCUMENTS, CHAIN_LINES = 5000, 32
+TRAINING_DOCUMENTS, STRETCH_LINES = 5000, 32
 PENALTY = 1.0
 
 # Kinds of bytes whose share of a line is a feature. Letters beyond ASCII count as lower case.
 BYTE_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "|/\\<>[]{}=_", "#$%&*+@^~`", " \t")
-_KIND_OF_BYTE = np.array(
-    [next((n for n, kind in enumerate(BYTE_KINDS, 1) if chr(code) in kind), 0) for code in range(256)],
-    np.uint8
-).tobytes()
+_KIND_OF_BYTE = bytes(
+    sum(n for n, kind in enumerate(BYTE_KINDS, 1) if chr(code) in kind) for code in range(256)
+)
 
 
 def _count(line: bytes) -> list[int]:
@@ -67,24 +66,26 @@ def _measures(counts: np.ndarray) -> np.ndarray:
 
 
 def _features(counts: np.ndarray, is_first: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """For some `lines`: a constant, their measures, the same scaled by length, and their two neighbours'."""
+    """For some `lines`: where they stand, their measures, the same scaled by length, and the neighbours'."""
     following = (lines + 1) % max(len(counts), 1)
     own = _measures(counts[lines])
     before = np.where(is_first[lines, None], own, _measures(counts[lines - 1]))
     after = np.where(is_first[following, None], own, _measures(counts[following]))
-    return np.column_stack([np.ones(len(lines)), own, own * own[:, :1], before, after])
+    return np.column_stack(
+        [np.ones(len(lines)), is_first[lines], is_first[following], own, own * own[:, :1], before, after]
+    )
 
 
 def _training_stretches(data: bytes) -> list[bytes]:
     counts = _count_lines(data)
-    return [counts[start : start + CHAIN_LINES].tobytes() for start in range(0, len(counts), CHAIN_LINES)]
+    return [counts[start : start + STRETCH_LINES].tobytes() for start in range(0, len(counts), STRETCH_LINES)]
 
 
 def fit_quality(examples: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ChainField:
     """Fit the field to rows of `text` and `label`, which is true for good documents.
 
     It learns from a hashed sample of about `max_documents` distinct texts. They are cut into stretches of
-    `CHAIN_LINES` lines, of which at most twice `max_documents` are fetched, as counts. Without examples,
+    `STRETCH_LINES` lines, of which at most twice `max_documents` are fetched, as counts. Without examples,
     every line is as likely good as bad.
     """
     known = examples.select(utf8(F.col("text")).alias("data"), "label").where(F.isnotnull("label"))
@@ -95,10 +96,11 @@ def fit_quality(examples: DataFrame, max_documents: int = TRAINING_DOCUMENTS) ->
 
     row_bytes = _count_lines(b"").nbytes
     counts = np.frombuffer(b"".join(row.counts for row in sample), np.int32).reshape(-1, row_bytes // 4)
-    labels = np.array([row.label for row in sample for _ in range(len(row.counts) // row_bytes)], float)
-    lines = np.arange(len(counts))
-    features = _features(counts, lines % CHAIN_LINES == 0, lines)
-    return fit_chain_field(features, labels, np.bincount(lines // CHAIN_LINES), PENALTY)
+    sizes = np.array([len(row.counts) // row_bytes for row in sample], int)
+    labels = np.repeat([float(row.label) for row in sample], sizes)
+    chain_sizes = np.bincount(np.repeat(np.arange(len(sample)) * 2 // 3, sizes))
+    features = _features(counts, places_in(chain_sizes) == 0, np.arange(len(counts)))
+    return fit_chain_field(features, labels, chain_sizes, PENALTY)
 
 
 def _score(batches: Batches, field: ChainField) -> Batches:
