@@ -42,8 +42,8 @@ class TreeSettings:
     """How far a host's paths are generalised, and which templates are rejected.
 
     A segment on fewer than `min_support` URLs is variable. A branch is merged with its siblings if its
-    share of bad labels is within `similarity_z` standard errors of theirs. Segments below `depth` levels
-    are one trailing wildcard. Purity is the share of bad labels, after adding `smoothing` imagined
+    share of bad labels is within `similarity_z` standard errors of theirs. All segments below `depth` levels
+    form one last level. Purity is the share of bad labels, after adding `smoothing` imagined
     labels of which `prior` are bad; templates of `min_purity` or more are rejected.
     """
 
@@ -86,10 +86,7 @@ def _shape(path: Column, depth: int) -> Column:
     """A path's segments, with wildcards for the parts that vary by their form."""
     for pattern, wildcard in VARIABLE_PARTS.items():
         path = F.regexp_replace(path, pattern, wildcard)
-    segments = F.array_remove(F.split(path, "/"), "")
-    return F.when(
-        F.size(segments) > depth, F.array_append(F.slice(segments, 1, depth), "**")
-    ).otherwise(segments)
+    return F.array_remove(F.split(F.btrim(path, F.lit("/")), "/+", depth + 1), "")
 
 
 def _totals(*names: str) -> list[Column]:
@@ -109,7 +106,7 @@ def _generalise_level(leaves: DataFrame, level: int, settings: TreeSettings, sto
     families = branches.groupBy("parent").agg(
         F.count("*").alias("n_rows"),
         F.sum("n_labelled").alias("all_labelled"),
-        F.sum("n_bad").alias("all_bad")
+        F.sum("n_bad").alias("all_bad"),
     )
     if (families := store(families.where("n_rows > 1"))).isEmpty():
         return leaves
@@ -134,17 +131,14 @@ def _generalise_level(leaves: DataFrame, level: int, settings: TreeSettings, sto
 def _judge_leaves(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     """Per `leaf` of the trees, the `template` that it ends up in and that template's `purity`."""
     with steps(urls.sparkSession) as store:
-        counts = F.count("*").alias("n_urls"), F.count("bad").alias("n_labelled"), F.count_if("bad").alias(
-            "n_bad"
-        )
-        leaves = store(urls.groupBy("leaf", "host", "segments").agg(*counts))
+        counts = ["count(*) AS n_urls", "count(bad) AS n_labelled", "count_if(bad) AS n_bad"]
+        leaves = store(urls.groupBy("leaf", "host", "segments").agg(*map(F.expr, counts)))
         for level in range(1, (leaves.agg(F.max(F.size("segments"))).first()[0] or 0) + 1):
             leaves = _generalise_level(leaves, level, settings, store)
 
         leaves = leaves.withColumn("template", _node(settings.depth + 1))
-        purity = (F.col("n_bad") + settings.prior * settings.smoothing) / (
-            F.col("n_labelled") + settings.smoothing
-        )
+        imagined = settings.smoothing
+        purity = (F.col("n_bad") + settings.prior * imagined) / (F.col("n_labelled") + imagined)
         templates = leaves.groupBy("template").agg(*_totals("n_labelled", "n_bad"))
         templates = store(templates.select("template", "n_rows", purity.alias("purity")))
         judged = look_up(leaves, templates, "template", F.col("leaf"))

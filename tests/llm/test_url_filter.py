@@ -46,9 +46,8 @@ def test_report_follows_the_rules_and_blocks_spam_hosts(spark, corpus):
         ruled(verdicts), [(page.page_id, *by_rules(page.url)) for page in corpus.pages.collect()]
     )
     unruled = verdicts.where("rule IS NULL").collect()
-    assert {
-        row.verdict for row in unruled if re.search("casino|bets|pills|spam|adult", row.host)
-    } == {"block"}
+    spam = [row for row in unruled if re.search("casino|bets|pills|spam|adult", row.host)]
+    assert {row.verdict for row in spam} == {"block"}
     assert sum(row.verdict == "block" for row in unruled) < 0.15 * len(unruled)
 
 
