@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
 
 # Elements whose content is never shown as text.
@@ -123,6 +124,39 @@ class Outline:
             self.elements[element.parent].n_chars += element.n_chars
             self.elements[element.parent].has_title |= element.has_title
 
+    def declared_asides(self) -> list[bool]:
+        """For each element, whether the markup says that it is furniture or lies outside the article."""
+        furniture = [False]
+        for element in self.elements[1:]:
+            look, titled = element.look, element.has_title
+            marked = look.furniture or (look.heading and not (element.in_article and titled))
+            wraps_article = titled and (look.article or 2 * element.n_chars > self.elements[0].n_chars)
+            furniture.append(furniture[element.parent] or (marked and not wraps_article))
+        return [marked or not inside for marked, inside in zip(furniture, self._inside_article(furniture))]
+
+    def _inside_article(self, furniture: list[bool]) -> list[bool]:
+        """Which elements lie in a declared article, or else in the least one with the title and main text."""
+        prose = [0] * len(self.elements)
+        for element, text, link_chars in self.blocks:
+            prose[element] += 0 if furniture[element] else len(text) - link_chars
+        titled = [element.has_title and not marked for element, marked in zip(self.elements, furniture)]
+        inside = [element.in_article for element in self.elements]
+        if any(compress(titled, inside)) or 4 * sum(compress(prose, inside)) > sum(prose):
+            return inside
+
+        # An article may go on in further sections like the one that has its title.
+        styles = Counter((element.parent, element.look.style) for element in self.elements)
+        root = prose.index(max(prose))
+        while root:
+            parent, style = self.elements[root].parent, self.elements[root].look.style
+            if titled[root] and (style == "div" or styles[parent, style] == 1):
+                break
+            root = parent
+        inside = [root == 0]
+        for element in self.elements[1:]:
+            inside.append(len(inside) == root or inside[element.parent])
+        return inside
+
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             number = self._open[-1][1]

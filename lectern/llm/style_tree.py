@@ -29,11 +29,11 @@ THRESHOLD = 0.3
 # The more styles a node has, the more its own importance counts against its children's.
 ATTENUATION = 0.9
 # The importance of text that all pages share, and the factor for what the markup declares to be no article.
-LEAST_IMPORTANCE, FURNITURE_WEIGHT = 0.05, 0.01
+LEAST_IMPORTANCE, ASIDE_WEIGHT = 0.05, 0.01
 
 STYLE, SENTENCE, LINKS = range(3)
 SUMMARY = (
-    "digest long, layout long, elements array<struct<node: long, parent: int, weight: float>>, "
+    "digest long, layout long, elements array<struct<node: long, parent: int, aside: boolean>>, "
     "features array<struct<element: int, kind: byte, feature: long, n_chars: int>>"
 )
 _SENTENCE_END = re.compile(rb"[.!?|] ")
@@ -43,36 +43,13 @@ def _hash(data: bytes, seed: int = 0) -> int:
     return xxh64_intdigest(data, seed) >> 1
 
 
-def _weights(outline: Outline) -> list[float]:
-    """`FURNITURE_WEIGHT` for menus and the like, and for all outside a declared article; else 1."""
-    elements, is_furniture, article_chars, other_chars = outline.elements, [False], 0, 0
-    for element in elements[1:]:
-        marked = element.look.furniture or (
-            element.look.heading and not (element.in_article and element.has_title)
-        )
-        wraps_page = element.has_title and 2 * element.n_chars > elements[0].n_chars
-        is_furniture.append(is_furniture[element.parent] or (marked and not wraps_page))
-    for block in outline.blocks:
-        if not is_furniture[block.element]:
-            article_chars += len(block.text) * elements[block.element].in_article
-            other_chars += (len(block.text) - block.link_chars) * (not elements[block.element].in_article)
-    titled = any(
-        e.in_article and e.has_title and not furniture for e, furniture in zip(elements, is_furniture)
-    )
-    has_article = titled or 3 * article_chars > other_chars
-    return [
-        FURNITURE_WEIGHT if furniture or (has_article and not element.in_article) else 1.0
-        for element, furniture in zip(elements, is_furniture)
-    ]
-
-
-def _merged_elements(host: str, outline: Outline) -> tuple[int, list[tuple[int, int, float]]]:
-    """The page's layout, and for each element its node in the host's tree, its parent and its weight."""
+def _merged_elements(host: str, outline: Outline) -> tuple[int, list[tuple[int, int, bool]]]:
+    """The page's layout, and for each element its node in the host's tree, its parent and its purpose."""
     nodes, seen = [_hash(host.encode())], Counter()
     for element in outline.elements[1:]:
         seen[place := (element.parent, element.look.style)] += 1
         nodes.append(_hash(f"{element.look.style} {seen[place]}".encode(), nodes[element.parent]))
-    elements = list(zip(nodes, (element.parent for element in outline.elements), _weights(outline)))
+    elements = list(zip(nodes, (element.parent for element in outline.elements), outline.declared_asides()))
     return _hash(repr(elements).encode()), elements
 
 
@@ -110,9 +87,8 @@ def _total(kind: int, name: str) -> Column:
 def _node_importance(summaries: DataFrame) -> DataFrame:
     """Per `node`: its pages as `n_rows`, `n_styles`, and the importance of `presentation` and `content`."""
     features = summaries.select("elements", F.inline("features"))
-    counted = features.groupBy(
-        F.get("elements", F.col("element"))["node"].alias("node"), "kind", "feature"
-    ).agg(
+    node = F.get("elements", F.col("element"))["node"].alias("node")
+    counted = features.groupBy(node, "kind", "feature").agg(
         F.count("*").alias("n_pages"), F.sum("n_chars").alias("n_chars")
     )
     link_share = F.coalesce(_total(LINKS, "n_chars") / _total(SENTENCE, "n_chars"), F.lit(0))
@@ -150,7 +126,7 @@ def _prune(elements: list[dict], threshold: float) -> list[bool]:
     return [(importance or 0) >= (2 * bar if gone else bar) for importance, gone in zip(own, removed)]
 
 
-def _pruned_layouts(sources: DataFrame, threshold: float) -> DataFrame:
+def _pruned_layouts(sources: DataFrame, threshold: float, aside_weight: float) -> DataFrame:
     """Per `layout`, its pages as `n_rows` and which of its elements are `kept`."""
     with steps(sources.sparkSession) as store:
         summary = per_row(_summarise, SUMMARY, F.col("host"), F.col("html"))
@@ -159,14 +135,14 @@ def _pruned_layouts(sources: DataFrame, threshold: float) -> DataFrame:
         nodes = store(_node_importance(summaries.dropDuplicates(["digest"])))
 
         layouts = summaries.groupBy("layout", "elements").agg(F.count("*").alias("n_pages"))
-        placed = layouts.select("layout", "n_pages", F.posexplode("elements")).select(
-            "layout", "n_pages", "pos", "col.*"
-        )
-        element = F.struct("pos", "parent", "weight", "n_styles", "presentation", "content")
-        rated = look_up(placed, nodes, "node", F.col("layout")).groupBy(
-            "layout", F.col("n_pages").alias("n_rows")
+        placed = layouts.select("*", F.posexplode("elements")).select("layout", "n_pages", "pos", "col.*")
+        weight = F.when(F.col("aside"), aside_weight).otherwise(1.0).alias("weight")
+        element = F.struct("pos", "parent", weight, "n_styles", "presentation", "content")
+        trees = (
+            look_up(placed, nodes, "node", F.col("layout"))
+            .groupBy("layout", F.col("n_pages").alias("n_rows"))
+            .agg(F.sort_array(F.collect_list(element)).alias("elements"))
         )
-        trees = rated.agg(F.sort_array(F.collect_list(element)).alias("elements"))
         kept = per_row(partial(_prune, threshold=threshold), "array<boolean>", F.col("elements"))
         return materialize(trees.select("layout", "n_rows", kept.alias("kept")))
 
@@ -176,11 +152,14 @@ def _blocks(host: str, html: str) -> tuple:
     return _merged_elements(host, outline)[0], [block[:2] for block in outline.blocks]
 
 
-def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, threshold: float = THRESHOLD, aside_weight: float = ASIDE_WEIGHT
+) -> DataFrame:
     """Per row: `page_id`, `url` and the `text` of the page's important branches.
 
-    Text goes if its importance is below `threshold` times the highest in its layout. Character references
-    are decoded, white space in a block becomes one space, and blocks are joined in page order by line feeds.
+    Text goes if its importance is below `threshold` times the highest in its layout. An `aside_weight` of 1
+    leaves the decision to entropy alone. Character references are decoded, white space in a block becomes
+    one space, and blocks are joined in page order by line feeds.
 
     Null or textless HTML gives the empty text. Pages without a host are treated as one site. Pages that
     read the same count once, and every row gets its text, whatever its id. No rows give no rows.
@@ -191,6 +170,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
         _blocks, "layout long, blocks array<struct<element: int, text: string>>", F.col("host"), F.col("html")
     )
     blocks = sources.select("page_id", "url", read.alias("page")).select("page_id", "url", "page.*")
-    pruned = look_up(blocks, _pruned_layouts(sources, threshold), "layout", F.struct("page_id", "url"))
+    pruned = look_up(
+        blocks, _pruned_layouts(sources, threshold, aside_weight), "layout", F.struct("page_id", "url")
+    )
     important = F.filter("blocks", lambda block: F.get("kept", block["element"]))
     return pruned.select("page_id", "url", F.array_join(important["text"], "\n").alias("text"))

@@ -33,6 +33,12 @@ LONE_PAGES = {
     <section id="comments"><article><p>First!</p></article></section></main>""": (
         "Title\nText with a link.\none\ntwo\nx\ny"
     ),
+    "<div>Hello</div><div><h1>Title</h1><div><p>The story itself.</div></div><div><p>Nice one!</div>": (
+        "Title\nThe story itself."
+    ),
+    "<section><h1>Title</h1><p>The first part.</section><section><p>The second.</section>": (
+        "Title\nThe first part.\nThe second."
+    ),
     "<div>" * 3000 + "deep": "deep",
     "<p>" + "long " * 400_000: " ".join(["long"] * 400_000),
 }
@@ -60,7 +66,9 @@ def test_entropy_alone_finds_a_sites_template(spark, request, broadcasts):
         request.getfixturevalue("no_broadcasts")
     seeds = list(range(8)) + [0] * 30
     rows = [(n, f"http://news.test/{n}", unmarked_page(seed)) for n, seed in enumerate(seeds)]
-    texts = extract_main_text(pages(spark, rows + [(99, "http://lone.test/", unmarked_page(1))]))
+    texts = extract_main_text(
+        pages(spark, rows + [(99, "http://lone.test/", unmarked_page(1))]), aside_weight=1
+    )
     found = {row.page_id: row.text for row in texts.collect()}
     assert "Example Press" in found.pop(99)
     assert found == {n: "\n".join(paragraphs(seed)) for n, seed in enumerate(seeds)}
