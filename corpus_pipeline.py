@@ -14,7 +14,7 @@ from lectern.llm.queries import DECISION_THRESHOLD, learned_lexicon, packing_man
 from lectern.llm.repeats import remove_repeats
 from lectern.llm.simhash import drop_near_duplicates
 from lectern.llm.toxicity import drop_toxic
-from lectern.session import materialize
+from lectern.session import interim_tables, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder for the next."""
+    *cleaning, last_stage = (stage for _, stage in STAGES)
     docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with interim_tables(spark) as store:
+        for stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir))
