@@ -129,7 +129,7 @@ def _price_periods(price_history: DataFrame) -> DataFrame:
         F.col("course_id").alias("priced_id"),
         "valid_from",
         valid_to.alias("valid_to"),
-        F.col("price").alias("price_paid")
+        F.col("price").alias("price_paid"),
     )
 
 

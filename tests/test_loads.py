@@ -252,9 +252,8 @@ def test_an_empty_extract_still_clears_the_window(spark, warehouse):
     stale = frame(spark, layout.BI_PAYMENTS.schema, [(day("2025-06-03"), None, 0, 0)])
     warehouse.replace(layout.BI_PAYMENTS, stale)
     tables = layout.CDM_PAYMENTS, layout.BI_PAYMENTS
-    assert publish.window_report(
-        warehouse.snapshot(), *tables, day("2025-08-15")
-    )[2:] == (1, 0, None, None, 0)
+    report = publish.window_report(warehouse.snapshot(), *tables, day("2025-08-15"))
+    assert report[2:] == (1, 0, None, None, 0)
     publish.serve_payments(warehouse, day("2025-08-15"))
     assert warehouse.read(layout.BI_PAYMENTS).count() == 0
 

@@ -85,7 +85,7 @@ def test_served_floats_are_never_nan(spark):
 
 @pytest.mark.parametrize(
     ("as_of", "start"),
-    [("2025-04-30", "2025-02-01"), ("2025-01-31", "2024-11-01"), ("2025-02-01", "2024-12-01")]
+    [("2025-04-30", "2025-02-01"), ("2025-01-31", "2024-11-01"), ("2025-02-01", "2024-12-01")],
 )
 def test_the_window_starts_two_months_back(as_of, start):
     assert window_start(day(as_of)) == day(start)

@@ -69,15 +69,14 @@ def test_large_channels_are_told_apart_among_thousands_of_small_ones(spark):
     past = spark.range(60_000).selectExpr(
         "if(id < 54000, id % 2, 2 + id % 1500) AS source",
         "if(id < 54000, 0, id DIV 1500) AS city",
-        "id DIV 2 % 10 AS draw"
+        "id DIV 2 % 10 AS draw",
     )
     converts = F.expr("draw < CASE source WHEN 0 THEN 9 WHEN 1 THEN 1 ELSE 5 END")
     scored = predict_chance(
         past, converts, past.where("source < 2"), {name: F.col(name) for name in ("source", "city")}, {}
     )
-    assert dict(
-        scored.select("source", "chance").distinct().collect()
-    ) == pytest.approx({0: 0.9, 1: 0.1}, abs=0.01)
+    chances = dict(scored.select("source", "chance").distinct().collect())
+    assert chances == pytest.approx({0: 0.9, 1: 0.1}, abs=0.01)
 
 
 def test_churn_risk_ranks_as_well_as_recency(spark, data_dir):
