@@ -33,7 +33,7 @@ MONTH_KEY, KEY_RANGE = "month_key", "key_range"
 # The part of rows without a date or key, and of every row in a table that is not divided.
 UNDATED = 0
 # Ids are given out in rising order, so a batch's keys lie in few ranges. Far apart ranges share a part.
-RANGE_KEYS, KEY_RANGES = 2**20, 4096
+RANGE_KEYS, KEY_RANGES = 2**20, 1024
 
 # The folders that this application wrote and that tables use, and when others were taken out of use.
 _written_here: set[str] = set()
