@@ -63,9 +63,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._known = pa.record_batch(
-            {"word": pa.array([], pa.large_binary()), "ids": pa.array([], pa.large_binary())}
-        )
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def _ask(self, texts: pa.Array) -> pa.Array:
         ids, sizes = [np.empty(0, ID_TYPE)], [0]
@@ -82,11 +80,14 @@ class _Encoder:
         # Common words are met first, so the later half is the one to forget.
         if self._known.nbytes > REMEMBERED_BYTES:
             self._known = self._known.slice(0, len(self._known) // 2)
-        n_known = len(self._known)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._known["word"], words]))
-        ids = pa.concat_arrays([self._known["ids"], self._ask(coded.dictionary.slice(n_known))])
-        self._known = pa.record_batch({"word": coded.dictionary, "ids": ids})
-        return ids.take(coded.indices.slice(n_known))
+        coded = pc.dictionary_encode(words)
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), recalled)
+        asked = pa.table({"word": (unknown := coded.dictionary.take(new)), "ids": self._ask(unknown)})
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *asked["ids"].chunks])
+        self._known = pa.concat_tables([self._known, asked])
+        return ids.take(np.argsort(np.concatenate((recalled, new)))).take(coded.indices)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
