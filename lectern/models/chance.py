@@ -13,6 +13,7 @@ from lectern.session import materialize
 
 # Each coefficient is pulled towards 0 as if by this many average users.
 PRIOR_USERS = 20
+UNTIL_SETTLED = 2**31 - 1
 
 
 def predict_chance(
@@ -48,6 +49,7 @@ def predict_chance(
             probabilityCol="_chances",
             regParam=PRIOR_USERS * overall * (1 - overall) / users,
             standardization=False,
+            maxIter=UNTIL_SETTLED,
         ),
     ]
     scored = Pipeline(stages=stages).fit(cells).transform(present.withColumns(features))

@@ -7,6 +7,8 @@ from lectern.operators.joins import broadcast_if_small
 from lectern.session import interim_tables, materialize, shuffle_partitions
 
 TOLERANCE = 1e-13
+# Launching a step takes about as long as joining this many rows.
+STEP_OVERHEAD_ROWS = 10_000_000
 
 
 def _without_self_loops(terms: DataFrame) -> DataFrame:
@@ -28,6 +30,16 @@ def _substituted(terms: DataFrame) -> DataFrame:
     )
 
 
+def _stepped(terms: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Put the estimates into the equations. `unsettled` is the weight of the walks that still go on."""
+    others = broadcast_if_small(estimates.select(F.col("node").alias("other"), "value", "unsettled"))
+    return terms.join(others, "other", "left").groupBy("node").agg(
+        F.expr("sum(weight * coalesce(value, 1)) AS value"),
+        F.expr("sum(weight * coalesce(unsettled, 0)) AS unsettled"),
+        F.count("*").alias("n_terms"),
+    )
+
+
 def solve(nodes: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Find each node's `value`: its `base` plus, for each of its links, `weight` times `other`'s value.
 
@@ -35,21 +47,23 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> D
     weights must not be negative, and repeated weighting must fade to 0. A node that cannot reach a
     positive base gets exactly 0.
 
-    Substituting the equations into themselves doubles the length of the paths accounted for, so a walk
-    that lasts a million steps takes about 25 joins. It stops when no node has more weight than `tolerance`
-    left on others, which bounds each error by that share of the largest value. Equations fill up with all
-    the nodes they can reach, so this is meant for graphs over a catalog, not over users.
+    Steps go on until no node has more unsettled weight than `tolerance`, which bounds each error by that
+    share of the largest value. Whenever they have cost as much as substituting the equations into
+    themselves would, that is done, and doubles the reach of every later step. So a walk that lasts a
+    million moves takes about 25 steps on a small graph, and a large sparse graph stays sparse.
     """
     constants = nodes.select("node", F.col("base").alias("weight"))
     terms = links.select("node", "other", "weight").unionByName(constants, allowMissingColumns=True)
+    estimates, spent = nodes.selectExpr("node", "0D AS value", "1D AS unsettled"), 0
     with interim_tables(nodes.sparkSession) as store:
+        terms = store(_without_self_loops(terms))
         while True:
-            terms = store(_without_self_loops(terms))
-            open_weights = terms.where(F.isnotnull("other")).groupBy("node").agg(
-                F.sum("weight").alias("open")
-            )
-            if open_weights.where(F.col("open") > tolerance).isEmpty():
-                return materialize(
-                    terms.where(F.isnull("other")).select("node", F.col("weight").alias("value"))
-                )
-            terms = _substituted(terms)
+            estimates = store(_stepped(terms, estimates))
+            unsettled, n_terms, longest = estimates.selectExpr(
+                "max(unsettled)", "sum(n_terms)", "max(n_terms)"
+            ).first()
+            if (unsettled or 0) <= tolerance:
+                return materialize(estimates.select("node", "value"))
+            spent += n_terms + STEP_OVERHEAD_ROWS
+            if spent >= n_terms * longest:
+                terms, spent = store(_without_self_loops(_substituted(terms))), 0

@@ -148,7 +148,11 @@ def solved(spark, bases: list[float], weights: list[tuple]) -> list[float]:
     return [value for _, value in sorted(fixed_point.solve(nodes, links).collect())]
 
 
-def test_fixed_point(spark):
+@pytest.mark.parametrize(
+    "overhead", [0, fixed_point.STEP_OVERHEAD_ROWS], ids=["seldom doubled", "always doubled"]
+)
+def test_fixed_point(spark, monkeypatch, overhead):
+    monkeypatch.setattr(fixed_point, "STEP_OVERHEAD_ROWS", overhead)
     values = solved(spark, [0.5, 0.0, 0.0, 0.0], [(1, 2, 0.1), (2, 1, 0.2), (3, 3, 0.9), (1, 3, 0.4)])
     assert values == pytest.approx([0.5 / 0.98, 0.1 / 0.98, 0, 0], rel=1e-11, abs=0)
 
