@@ -43,16 +43,16 @@ def highest_id(batch: DataFrame, stored: DataFrame) -> int:
     return stored.select("id").union(batch.select("id")).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
-def number_rows(batch: DataFrame, after: int) -> DataFrame:
-    """Give the batch rows without an id those that follow `after`, in arrival order and in parallel."""
-    numbered = total_before(batch.where(F.isnull("id")), ["id"], ARRIVAL_ORDER, F.lit(1))
-    return numbered.withColumn("id", F.col("total_before") + after + 1).drop("total_before")
-
-
 def fill_missing_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Number the batch rows without an id from just above the highest id in use, and mark them `assigned`."""
-    assigned = number_rows(batch, highest_id(batch, stored)).withColumn("assigned", F.lit(True))
-    return batch.where(F.isnotnull("id")).withColumn("assigned", F.lit(False)).unionByName(assigned)
+    """Number the batch rows without an id in arrival order, from just above the highest id in use.
+
+    Adds `assigned`, which tells whether a row's id is new. The numbering runs in parallel slices.
+    """
+    numbered = total_before(batch.where(F.isnull("id")), ["id"], ARRIVAL_ORDER, F.lit(1))
+    new_id = highest_id(batch, stored) + F.col("total_before") + 1
+    assigned = numbered.withColumn("id", new_id).drop("total_before")
+    kept = batch.where(F.isnotnull("id")).withColumn("assigned", F.lit(False))
+    return kept.unionByName(assigned.withColumn("assigned", F.lit(True)))
 
 
 def waiting_rows(raw: DataFrame, timed_by: str, mark: date, today: date) -> DataFrame:
