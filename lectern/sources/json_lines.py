@@ -59,12 +59,13 @@ def _simplified(payload: Column, names: list[str]) -> Column:
     """A JSON object of any size as a small one whose named keys read alike; null for any other line."""
 
     # Nested, so that they are shipped by value and executors need not have the package installed.
-    def flat_value(text: str):
+    def number(text: str) -> int | float:
         # A fraction stands in for every number that no column could hold.
-        numbers = {
-            "parse_int": lambda digits: int(digits) if len(digits) < 30 else 0.5, "parse_float": lambda _: 0.5
-        }
-        return json.loads(text, parse_constant=int, **numbers)
+        return int(text) if len(text) < 30 and text.lstrip("-").isdigit() else 0.5
+
+    def flat_value(text: str):
+        # `int` refuses NaN and Infinity, which are no JSON.
+        return json.loads(text, parse_int=number, parse_float=number, parse_constant=int)
 
     def simplify(line: str) -> str | None:
         # Each array or object is checked as it closes and then replaced by [], so nothing recurses.

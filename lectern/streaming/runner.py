@@ -56,10 +56,10 @@ def start(warehouse: Warehouse, job: StreamJob, inbox: str, every: str | None =
     """
     mark, owner = f"stream.{job.name}", f"stream.{job.name}.query"
     checkpoint = f"{warehouse.root}/_streams/{job.name}"
-    mismatch = CheckpointMismatch(f"restore {checkpoint}, or replay the inbox into a new warehouse")
-    marks, query_id = warehouse.snapshot().marks, _query_id(warehouse, checkpoint)
-    if mark in marks and (query_id is None or marks.get(owner, query_id) != query_id):
-        raise mismatch
+    if mark in (marks := warehouse.snapshot().marks):
+        knows_last_batch = Location(warehouse.spark, f"{checkpoint}/offsets/{marks[mark]}").exists()
+        if not knows_last_batch or marks.get(owner) != _query_id(warehouse, checkpoint):
+            raise CheckpointMismatch(f"restore {checkpoint}, or replay the inbox into a new warehouse")
 
     def watch(name: str, schema: StructType) -> DataFrame:
         reader = warehouse.spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
@@ -68,10 +68,7 @@ def start(warehouse: Warehouse, job: StreamJob, inbox: str, every: str | None =
     def apply(batch: DataFrame, batch_id: int) -> None:
         parts = [batch.where(F.col("_input") == name).select(job.inputs[name].names) for name in job.inputs]
         with warehouse.transaction() as transaction:
-            applied = transaction.marks.get(mark, -1)
-            if batch_id < applied:
-                raise mismatch
-            if batch_id > applied:
+            if batch_id > transaction.marks.get(mark, -1):
                 job.update(transaction, *parts)
                 transaction.merge_crowded_parts(FOLDERS_PER_PART)
                 transaction.mark(mark, batch_id)

@@ -85,7 +85,7 @@ def test_a_continuous_job_picks_up_files_as_they_land(school, warehouse, tmp_pat
         running.stop()
 
 
-@pytest.mark.parametrize("fate", ["lost", "replaced"])
+@pytest.mark.parametrize("fate", ["lost", "replaced", "set back"])
 def test_a_job_refuses_to_run_without_the_checkpoint_that_wrote_its_tables(spark, school, tmp_path, fate):
     job, original, other = jobs.registration_job(), tmp_path / "original", tmp_path / "other"
     runner.replay(Warehouse(spark, original), job, [school.users], [F.col("id") > 3])
@@ -93,6 +93,9 @@ def test_a_job_refuses_to_run_without_the_checkpoint_that_wrote_its_tables(spark
     if fate == "replaced":
         runner.replay(Warehouse(spark, other), job, [school.users], [F.col("id") > 8])
         shutil.copytree(other / "_streams", restored / "_streams")
+    if fate == "set back":
+        progress = shutil.ignore_patterns("offsets", "commits", "sources")
+        shutil.copytree(original / "_streams", restored / "_streams", ignore=progress)
     with pytest.raises(runner.CheckpointMismatch):
         runner.replay(Warehouse(spark, restored), job, [school.users], [F.col("id") <= 3])
 
