@@ -199,7 +199,7 @@ def _repeated_spans(docs: DataFrame, min_length: int, bucket_fragments: int) ->
         gathered = firsts.groupBy("document").agg(F.collect_list(F.struct("start", "bits")).alias("firsts"))
         merge = partial(_spans, min_length=min_length)
         spans = per_row(merge, "array<struct<start: long, end: long>>", F.col("sites"), F.col("firsts"))
-        found = suspects.join(gathered, "document", "left").select("document", spans.alias("spans"))
+        found = store(suspects.join(gathered, "document", "left").select("document", spans.alias("spans")))
         return materialize(found.where(F.size("spans") > 0))
 
 
