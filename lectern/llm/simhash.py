@@ -190,5 +190,6 @@ def drop_near_duplicates(
     """
     groups = _groups(_fingerprints(docs, shingle_words), max_distance, ANCHOR_ROWS)
     keepers = groups.select(F.col("eldest").alias("document")).distinct()
-    kept = keyed_rows(docs).join(keepers, "document", "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    # With keys of the very same type, the join needs no cast and reuses the shuffle before it.
+    rows = keyed_rows(docs).withColumn("document", F.col("document").cast(keepers.schema[0].dataType))
+    return rows.dropDuplicates(["document"]).join(keepers, "document").select("row.*")
