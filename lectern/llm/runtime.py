@@ -16,14 +16,21 @@ from lectern.session import interim_tables
 
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Workers outlive their tasks. With these, they hand large buffers back to the system when they free them.
+ALLOCATOR_SETTINGS = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(2 * 1024 * 1024),
+    "MALLOC_TRIM_THRESHOLD_": str(8 * 1024 * 1024),
+}
 
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import an uninstalled checkout, and size batches by bytes unless told otherwise."""
+    """Let Python workers import an uninstalled checkout, and keep them small unless told otherwise."""
     environment = spark.sparkContext.environment
+    environment.update(ALLOCATOR_SETTINGS | environment)
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
     if spark.conf.get(BATCH_SETTING, None) is None:
