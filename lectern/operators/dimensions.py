@@ -1,7 +1,7 @@
 """Lookups in the course catalog, the channel list and the calendar.
 
-Callers aggregate by a dimension's key first where they can, so that even a dimension too large to
-broadcast meets no hot key.
+A small dimension is broadcast. A larger one is first narrowed to the keys in use, and if it is still too
+large, the rows of its crowded keys are dealt to several tasks.
 """
 
 from datetime import date
@@ -10,12 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.dates import week_start
-from lectern.operators.joins import broadcast_if_small
+from lectern.operators.joins import has_small_files, look_up
+from lectern.session import materialize
 
 # An array of this many course ids is 8 MB, which every task can be sent.
 LISTED_COURSES = 1_000_000
 
 
+def _with_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Add the columns of the one row of `dimension` with each row's key; nulls if there is none."""
+    if has_small_files(dimension):
+        return rows.join(F.broadcast(dimension), key, "left")
+    in_use = rows.groupBy(key).agg(F.count("*").alias("n_rows")).join(dimension, key, "left")
+    return look_up(rows, materialize(in_use), key, F.struct(*rows.columns))
+
+
+def _in_dimension(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among the distinct `keys`."""
+    if has_small_files(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return _with_dimension(rows, keys.withColumn("_found", F.lit(True)), key).where("_found").drop("_found")
+
+
 def catalog_ids(courses: DataFrame) -> DataFrame:
     """The catalog's courses as `course_id`."""
     return courses.select(F.col("id").alias("course_id"))
@@ -30,19 +46,19 @@ def catalog_list(courses: DataFrame, listed: Column) -> Column:
 
 def in_catalog(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """The rows whose `course_id` is in the catalog."""
-    return rows.join(broadcast_if_small(catalog_ids(courses)), "course_id", "left_semi")
+    return _in_dimension(rows, catalog_ids(courses), "course_id")
 
 
 def with_price(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """Add the `price` of `course_id`, null if unknown, and `in_catalog`, which is never null."""
     prices = courses.select(F.col("id").alias("course_id"), "price", F.lit(True).alias("in_catalog"))
-    return rows.join(broadcast_if_small(prices), "course_id", "left").fillna({"in_catalog": False})
+    return _with_dimension(rows, prices, "course_id").fillna({"in_catalog": False})
 
 
 def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Add `source`, the label of `source_id`. Null and unknown ids get a null label."""
     labels = sources.select(F.col("id").alias("source_id"), "source")
-    return rows.join(broadcast_if_small(labels), "source_id", "left")
+    return _with_dimension(rows, labels, "source_id")
 
 
 def calendar_days(calendar: DataFrame) -> DataFrame:
@@ -58,13 +74,13 @@ def calendar_weeks(calendar: DataFrame, name: str, since: date | None = None) ->
 
 def on_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows whose `date` is a calendar day."""
-    return rows.join(broadcast_if_small(calendar_days(calendar)), "date", "left_semi")
+    return _in_dimension(rows, calendar_days(calendar), "date")
 
 
 def with_calendar_flag(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add `in_calendar`: whether `date` is a calendar day."""
     days = calendar_days(calendar).withColumn("in_calendar", F.lit(True))
-    return rows.join(broadcast_if_small(days), "date", "left").fillna({"in_calendar": False})
+    return _with_dimension(rows, days, "date").fillna({"in_calendar": False})
 
 
 def fill_calendar(daily: DataFrame, calendar: DataFrame, measures: list[str]) -> DataFrame:

@@ -34,20 +34,23 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def look_up(facts: DataFrame, stored: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Left-join each fact to the one `stored` row with its key, however crowded the key is.
+    """Left-join each fact to the `stored` rows with its key, however many facts have that key.
 
-    `stored.n_rows` tells about how many facts have each key. Unless `stored` is small, the facts of the
-    most crowded keys are dealt to several tasks by `spread_by`, each with a copy of the stored row.
+    `stored.n_rows` tells about how many do. Unless `stored` is small, the facts of the most crowded keys
+    are dealt to several tasks by `spread_by`, each with a copy of the stored rows. Facts whose key is
+    null match nothing, and are dealt to all tasks.
     """
     if has_small_files(stored):
         return facts.join(F.broadcast(stored.drop("n_rows")), key, "left")
     tasks = shuffle_partitions(facts.sparkSession)
+    sizes = stored.where(F.col("n_rows") > ROWS_PER_SALT).groupBy(key).agg(F.max("n_rows").alias("n_rows"))
     # Any key beyond the top few per task holds only a fraction of one task's share.
-    crowded = stored.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), key).limit(4 * tasks)
+    crowded = sizes.orderBy(F.desc("n_rows"), key).limit(4 * tasks)
     wanted = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(tasks))
     crowds = F.broadcast(crowded.select(key, wanted.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = facts.join(crowds, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    salt = F.pmod(F.xxhash64(spread_by), F.when(F.isnull(key), tasks).otherwise(salts))
+    dealt = facts.join(crowds, key, "left").withColumn("_salt", salt)
     copied = stored.join(crowds, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts", "n_rows"), [key, "_salt"], "left").drop("_salt")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators import fixed_point, joins, skew
+from lectern.operators import dimensions, fixed_point, joins, skew
 from lectern.operators.cooccurrence import count_together, frequent_sets
 from lectern.operators.merge import first_per_key, last_per_key
 from lectern.operators.quantiles import quantile, ranked_values
@@ -172,3 +172,25 @@ def test_a_lookup_spreads_a_crowded_key_and_joins_each_fact_once(spark, fixed_pl
     joined = joins.look_up(facts, stored, "key", F.col("id"))
     assert_same_rows(joined, facts.join(stored.drop("n_rows"), "key", "left"))
     assert max(bag(joined.select(F.spark_partition_id(), F.col("last") * 0)).values()) < ROWS / 4
+
+
+def test_a_lookup_joins_a_crowded_fact_to_each_stored_row_of_its_key(spark, fixed_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    facts = spark.range(ROWS).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    rows = [(0, ROWS // 2, "a"), (0, ROWS // 2, "b"), (1, 1, "c")]
+    stored = materialize(frame(spark, "key long, n_rows long, name string", rows))
+    joined = joins.look_up(facts, stored, "key", F.col("id"))
+    assert_same_rows(joined, facts.join(stored.drop("n_rows"), "key", "left"))
+    assert largest_task_share(joined) < 1 / 3
+
+
+def test_a_dimension_too_large_to_broadcast_meets_no_crowded_task(spark, crowded, fixed_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = materialize(crowded.distinct().withColumnRenamed("key", "course_id"))
+    courses = materialize(spark.range(2000).selectExpr("id", "id * 2 AS price"))
+    prices = courses.selectExpr("id AS course_id", "price")
+    priced = dimensions.with_price(rows, courses)
+    expected = rows.join(prices, "course_id", "left").withColumn("in_catalog", F.isnotnull("price"))
+    assert_same_rows(priced, expected)
+    assert largest_task_share(priced) < 1 / 3
+    assert_same_rows(dimensions.in_catalog(rows, courses), rows.join(prices, "course_id", "left_semi"))
