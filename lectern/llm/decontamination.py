@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.runtime import steps
 from lectern.llm.text import WORD, document_key, keyed_rows, lower_ascii, text_or_empty
-from lectern.operators.joins import broadcast_if_small, narrow_to
+from lectern.operators.joins import broadcast_if_small, look_up, narrow_to
 from lectern.session import materialize
 
 WINDOW_WORDS, SHINGLE_WORDS = 10, 5
@@ -83,11 +83,11 @@ def _sightings(docs: DataFrame, shingles: DataFrame, window_words: int, shingle_
 
 
 def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Each window's rarest shingles in the corpus: one more than a match may lack."""
-    counted = shingles.join(sightings.groupBy("shingle").count(), "shingle", "left")
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    """Each window's rarest shingles, one more than a match may lack, with their `n_rows` of sightings."""
+    counted = shingles.join(sightings.groupBy("shingle").agg(F.count("*").alias("n_rows")), "shingle", "left")
+    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("n_rows"), "shingle", "offset")
     ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
-    return ranked.where("rank <= n_shingles - needed + 1 AND count > 0").drop("rank", "count")
+    return ranked.where("rank <= n_shingles - needed + 1 AND n_rows > 0").drop("rank")
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
@@ -113,10 +113,18 @@ def _occurrences(
         shingles = store(_window_shingles(item_windows, shingle_words, min_containment))
         sightings = store(_sightings(docs, shingles, window_words, shingle_words))
         prefixes = store(_prefixes(shingles, sightings))
-        matches = _verified(sightings.join(broadcast_if_small(prefixes), "shingle"))
+        matches = _verified(look_up(sightings, prefixes, "shingle", F.struct("document", "place")))
         return materialize(matches.select("document", "window", "start", "length"))
 
 
+def _items_in(found: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each `document` with the `item_id` of every item that has one of the windows `found` there."""
+    occurring = found.groupBy("window").agg(F.count("*").alias("n_rows"))
+    owners = materialize(item_windows.join(occurring, "window"))
+    distinct = found.select("document", "window").distinct()
+    return look_up(distinct, owners, "window", F.col("document")).drop("window")
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -139,8 +147,7 @@ def find_contamination(
     covered = found.select(
         "document", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("word")
     )
-    named = found.select("document", "window").distinct().join(broadcast_if_small(item_windows), "window")
-    evidence = covered.unionByName(named.drop("window"), allowMissingColumns=True)
+    evidence = covered.unionByName(_items_in(found, item_windows), allowMissingColumns=True)
     hits = evidence.groupBy("document").agg(
         F.collect_set("word").alias("hit_words"), F.collect_set("item_id").alias("item_ids")
     )

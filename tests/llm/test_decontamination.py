@@ -69,6 +69,14 @@ def test_odd_documents_and_items_match_brute_force(spark, no_broadcasts):
     assert_same_rows(found, brute_force(rows, items))
 
 
+def test_a_passage_of_several_items_in_a_third_of_the_documents(spark, no_broadcasts, fixed_plans):
+    passage = prose(1, 12)
+    items = [(1, passage), (2, f"{prose(2, 5)} {passage}"), (3, prose(3, 12))]
+    rows = [(n, f"{prose(100 + n, n % 9)} {passage * (n % 3 == 0)}") for n in range(300)]
+    found = find_contamination(documents(spark, rows), frame(spark, ITEM, items))
+    assert_same_rows(found, brute_force(rows, items))
+
+
 @pytest.mark.parametrize("min_containment", [0.6, 1.0])
 def test_prefixes_lose_no_partly_contained_window(spark, min_containment):
     draw = random.Random(0)
