@@ -5,17 +5,18 @@ so they are numbered, and a piece's number tells its sequence and its place ther
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lectern.llm.packing_plan import DEPTH, Pack, plan_packs
+from lectern.llm.packing_plan import DEPTH, MAX_PADDING, Cuts, Pack, plan_with_cuts
 from lectern.llm.tokens import ID_TYPE
 from lectern.session import literal_rows, materialize, shuffle_partitions
 
+PART = "length long, skipped long, part_length long"
 SLOT = (
     "length long, first_number long, n_pieces long, per_sequence long, first_sequence long, first_offset long"
 )
@@ -34,23 +35,35 @@ def _slots(packs: Sequence[Pack]) -> Iterator[tuple[int, ...]]:
         first_sequence += count
 
 
-def pack_pieces(pieces: DataFrame, window: int, depth: int = DEPTH) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces, which have `doc_id`, `start` and a `length` up to `window`.
+def _cut(pieces: DataFrame, cuts: Cuts) -> DataFrame:
+    """Replace each piece whose length has a cut by its parts."""
+    rows = (
+        (length, skipped, part)
+        for length, parts in cuts.items()
+        for skipped, part in zip(accumulate(parts, initial=0), parts)
+    )
+    parts = F.broadcast(literal_rows(pieces.sparkSession, StructType.fromDDL(PART), rows))
+    whole = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long"))
+    skipped, length = F.coalesce("skipped", F.lit(0)), F.coalesce("part_length", "length")
+    bytes_before, n_bytes = ((n_ids * ID_TYPE.itemsize).cast("int") for n_ids in (skipped, length))
+    part = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + skipped)
+        .withField("length", length)
+        .withField("ids", F.substring("piece.ids", bytes_before + 1, n_bytes))
+    )
+    return whole.join(parts, "length", "left").select(part.alias("piece")).select("piece.*")
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces are not cut again, so
-    padding is little as long as there are short ones to go with those of over half a window. Columns
-    of those two names are replaced. Repeated pieces each get a place; no pieces give no rows.
-    """
-    spark = pieces.sparkSession
+
+def _place(stored: DataFrame, packs: Sequence[Pack]) -> DataFrame:
+    """Give each piece one of the places that the packs hold for its length."""
+    spark = stored.sparkSession
+    slots = literal_rows(spark, StructType.fromDDL(SLOT), _slots(packs))
     # Pieces of a common length, such as a whole window, are numbered in many lots at once.
     lot = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(spark)))
-    stored = materialize(pieces.drop("sequence_id", "offset"))
     lots = stored.select(F.struct("*").alias("piece"), F.col("length").cast("long"), lot.alias("lot"))
     sizes = lots.groupBy("length", "lot").count()
 
-    histogram = dict(stored.groupBy(F.least("length", F.lit(window + 1))).count().collect())
-    slots = literal_rows(spark, StructType.fromDDL(SLOT), _slots(plan_packs(histogram, window, depth)))
-
     in_earlier_lots = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     in_lot = Window.partitionBy("length", "lot").orderBy(F.xxhash64("piece"))
     numbered = lots.join(sizes.withColumn("earlier", in_earlier_lots), ["length", "lot"]).withColumn(
@@ -64,6 +77,35 @@ def pack_pieces(pieces: DataFrame, window: int, depth: int = DEPTH) -> DataFrame
     )
 
 
+def pack_pieces(
+    pieces: DataFrame,
+    window: int,
+    depth: int = DEPTH,
+    max_padding: float = MAX_PADDING,
+    digest: Callable[[str], Column] | None = None,
+) -> DataFrame:
+    """Add `sequence_id` and `offset` to pieces of `doc_id`, `start`, `ids` and a `length` up to `window`.
+
+    Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces are cut again only if
+    padding would otherwise pass the share `max_padding` by a sequence or more. Columns of those two
+    names are replaced. Repeated pieces each get a place; no pieces give no rows.
+
+    A `digest` such as `crc32` takes the place of `ids`, which are then neither stored nor shuffled.
+    If cuts turn out to be needed, `pieces` is then computed a second time.
+    """
+
+    def store(rows: DataFrame) -> DataFrame:
+        return materialize(rows.withColumn("ids", digest("ids")) if digest else rows)
+
+    pieces = pieces.drop("sequence_id", "offset")
+    stored = store(pieces)
+    histogram = dict(stored.groupBy(F.least("length", F.lit(window + 1))).count().collect())
+    cuts, packs = plan_with_cuts(histogram, window, depth, max_padding)
+    if cuts:
+        stored = store(_cut(pieces if digest else stored, cuts))
+    return _place(stored, packs)
+
+
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
     """Per `sequence_id`: its `ids`, padded to `window`, its `n_tokens` and the `offsets` of its pieces.
 

@@ -7,11 +7,16 @@ depends on the window's length only, not on how many pieces there are.
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 
 DEPTH, LENGTH_CLASSES = 3, 256
+MAX_PADDING = 0.01
+
+# For a length, those of the parts into which each piece of that length is cut.
+Cuts = dict[int, list[int]]
 
 
 class Pack(NamedTuple):
@@ -117,3 +122,46 @@ def plan_packs(
         raise ValueError(f"pieces must be 1 to {window} tokens long")
     left = +Counter(histogram)
     return _fill_greedily(_solved_packs(left, window, depth, n_classes), left, window)
+
+
+def _awkward_lengths(packs: list[Pack], window: int, excess: int) -> set[int]:
+    """The longest piece of each of the most wasteful packs, which together pad `excess` tokens."""
+    awkward = set()
+    for lengths, count in sorted(packs, key=lambda pack: (sum(pack.lengths) - window) * pack.count):
+        if excess > 0 and max(lengths) > 1:
+            awkward.add(max(lengths))
+            excess -= (window - sum(lengths)) * count
+    return awkward
+
+
+def _head_and_tail(length: int, window: int) -> list[int]:
+    """Cut a length at the next half, third, quarter... of a window below it, so that heads fill windows."""
+    head = window // (window // length + 1)
+    return [head, length - head]
+
+
+def plan_with_cuts(
+    histogram: Mapping[int, int], window: int, depth: int = DEPTH, max_padding: float = MAX_PADDING
+) -> tuple[Cuts, list[Pack]]:
+    """The cuts that keep padding within the share `max_padding` plus one sequence, and the packs after them.
+
+    A usual mix of lengths needs no cut. A lopsided one does: many copies of a text of just over half a
+    window would each take a sequence of their own. The lengths to blame are cut and all is planned again.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
+    n_tokens = sum(length * count for length, count in histogram.items())
+    allowed = ceil(n_tokens / (window * (1 - max_padding)))
+    cuts = {length: [length] for length, count in histogram.items() if count}
+    while True:
+        after_cuts = Counter()
+        for length, parts in cuts.items():
+            for part in parts:
+                after_cuts[part] += histogram[length]
+        packs = plan_packs(after_cuts, window, depth)
+        awkward = _awkward_lengths(packs, window, (sum(pack.count for pack in packs) - allowed) * window)
+        if not awkward:
+            return {length: parts for length, parts in cuts.items() if len(parts) > 1}, packs
+        finer = {length: _head_and_tail(length, window) for length in awkward}
+        for length, parts in cuts.items():
+            cuts[length] = [smaller for part in parts for smaller in finer.get(part, [part])]

@@ -69,9 +69,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(
-        pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), SEQUENCE_TOKENS
-    )
+    return pack_pieces(pieces, SEQUENCE_TOKENS, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from lectern.llm import queries, tokens
 from lectern.llm.packing import assemble_sequences, pack_pieces
-from lectern.llm.packing_plan import fillings, non_negative_least_squares, plan_packs
+from lectern.llm.packing_plan import fillings, non_negative_least_squares, plan_packs, plan_with_cuts
 from lectern.llm.tokens import token_pieces
 from tests.llm.support import documents, odd_documents, prose
 from tests.support.rows import assert_same_rows
@@ -93,6 +93,55 @@ def test_a_plan_holds_exactly_the_pieces_counted(case):
     assert planned == +Counter(histogram)
 
 
+@settings(deadline=None)
+@given(
+    st.integers(1, 60).flatmap(
+        lambda n: st.tuples(st.just(n), st.dictionaries(st.integers(1, n), st.integers(0, 10**6)))
+    ),
+    st.sampled_from([0, 0.01, 0.2]),
+)
+def test_cuts_bound_the_padding_of_any_histogram(case, max_padding):
+    window, histogram = case
+    cuts, packs = plan_with_cuts(histogram, window, max_padding=max_padding)
+    unplaced = Counter()
+    for length, count in histogram.items():
+        parts = cuts.get(length, [length])
+        assert sum(parts) == length and min(parts) > 0
+        for part in parts:
+            unplaced[part] += count
+    for lengths, count in packs:
+        for length in lengths:
+            unplaced[length] -= count
+    assert not any(unplaced.values())
+    n_tokens = sum(length * count for length, count in histogram.items())
+    assert (sum(pack.count for pack in packs) - 1) * window * (1 - max_padding) <= n_tokens
+
+
+def test_only_the_length_that_packs_badly_is_cut():
+    cuts, _ = plan_with_cuts({2048: 500, 1100: 10**6, 1536: 100, 512: 100}, 2048)
+    assert cuts == {1100: [1024, 76]}
+
+
+def test_copies_of_just_over_half_a_window_are_cut_and_lose_no_id(spark, tokenizer_file, ids_of):
+    copied = prose(1, 390)
+    assert 1024 < len(ids_of(copied)) < 1400
+    rows = [(n, copied) for n in range(100)] + [(n, prose(n, n % 40)) for n in range(100, 300)]
+    docs = documents(spark, rows)
+    pieces = pack_pieces(token_pieces(docs, tokenizer_file, 2048, 1), 2048).collect()
+    lengths = sequence_lengths(pieces)
+    assert max(lengths) <= 2048 and sum(lengths) > 0.99 * 2048 * (len(lengths) - 1)
+
+    joined = defaultdict(bytes)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (4 * piece.start, 4 * piece.length) == (len(joined[piece.doc_id]), len(piece.ids))
+        joined[piece.doc_id] += piece.ids
+    assert joined == {doc_id: ids_of(text).tobytes() for doc_id, text in rows}
+    assert_same_rows(
+        queries.packing_manifest(docs).drop("sequence_id", "offset"),
+        [(p.doc_id, p.start, p.length, zlib.crc32(p.ids), p.doc_tokens) for p in pieces],
+    )
+
+
 def test_odd_documents_come_back_out_of_their_sequences(spark, tokenizer_file, ids_of):
     window, rows = 128, odd_documents() + [(n, prose(n, n % 70)) for n in range(200)]
     packed = pack_pieces(token_pieces(documents(spark, rows), tokenizer_file, window, 1), window)
