@@ -15,6 +15,7 @@ from lectern.operators.joins import broadcast_if_small, look_up, narrow_to
 from lectern.session import materialize
 
 WINDOW_WORDS, SHINGLE_WORDS = 10, 5
+WINDOWS_PER_FILE = 100_000
 
 
 def _words() -> Column:
@@ -35,11 +36,16 @@ def _shingle(shingle_words: int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each `item_id` with each `window` of it, as one string of words."""
+    """Each `item_id` with each `window` of it, as one string of words, repeats included."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     words = F.slice("words", F.col("place") + 1, window_words)
     placed = items.withColumn("place", _places(F.size("words"), window_words))
-    return placed.select("item_id", F.array_join(words, " ").alias("window")).distinct()
+    return placed.select("item_id", F.array_join(words, " ").alias("window"))
+
+
+def _files_for(item_windows: DataFrame) -> int:
+    """How many files a table needs that grows with the benchmark alone, however large the corpus is."""
+    return item_windows.count() // WINDOWS_PER_FILE + 1
 
 
 def _window_shingles(item_windows: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
@@ -109,10 +115,11 @@ def _occurrences(
     """Stored rows of `document`, `window`, and the `start` and `length` in words at which it occurs."""
     if not (window_words >= 1 and shingle_words >= 1 and 0 < min_containment <= 1):
         raise ValueError("lengths must be positive, and min_containment above 0 and at most 1")
+    n_files = _files_for(item_windows)
     with steps(docs.sparkSession) as store:
-        shingles = store(_window_shingles(item_windows, shingle_words, min_containment))
+        shingles = store(_window_shingles(item_windows, shingle_words, min_containment).repartition(n_files))
         sightings = store(_sightings(docs, shingles, window_words, shingle_words))
-        prefixes = store(_prefixes(shingles, sightings))
+        prefixes = store(_prefixes(shingles, sightings).repartition(n_files))
         matches = _verified(look_up(sightings, prefixes, "shingle", F.struct("document", "place")))
         return materialize(matches.select("document", "window", "start", "length"))
 
@@ -120,7 +127,8 @@ def _occurrences(
 def _items_in(found: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Each `document` with the `item_id` of every item that has one of the windows `found` there."""
     occurring = found.groupBy("window").agg(F.count("*").alias("n_rows"))
-    owners = materialize(item_windows.join(occurring, "window"))
+    owners = item_windows.distinct().join(occurring, "window")
+    owners = materialize(owners.repartition(_files_for(item_windows)))
     distinct = found.select("document", "window").distinct()
     return look_up(distinct, owners, "window", F.col("document")).drop("window")
 
@@ -142,7 +150,7 @@ def find_contamination(
     and items that share an id count as one. Rows with null or repeated ids are judged by their own
     texts, and each gets a row. An empty benchmark hits nothing; no documents give no rows.
     """
-    item_windows = materialize(_item_windows(benchmark, window_words))
+    item_windows = _item_windows(benchmark, window_words)
     found = _occurrences(docs, item_windows, window_words, shingle_words, min_containment)
     covered = found.select(
         "document", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("word")
