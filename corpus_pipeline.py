@@ -5,16 +5,19 @@ tables. All but the last return documents with their columns unchanged in name a
 docstrings state what happens to null texts, shared ids and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.corpus import Corpus
 from lectern.llm.decontamination import drop_contaminated
-from lectern.llm.queries import DECISION_THRESHOLD, learned_lexicon, packing_manifest
+from lectern.llm.queries import DECISION_THRESHOLD, learned_lexicon, packing_manifest, training_sequences
 from lectern.llm.repeats import remove_repeats
 from lectern.llm.simhash import drop_near_duplicates
 from lectern.llm.toxicity import drop_toxic
-from lectern.session import interim_tables, materialize
+from lectern.session import build_session, interim_tables, materialize
+from lectern.sources.files import Location
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def _sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return training_sequences(docs)
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Keep each cleaning stage's documents in `output/<stage>`, and the token ids in `output/sequences`.
+
+    A stage that an earlier call has finished is read, not run again, so a stopped job resumes there. Take
+    a new `output` for other input. Nothing is overwritten: a half-written stage's folder is an error.
+    """
+    rows = Corpus(spark, sf_dir).documents
+    for name, stage in [*STAGES[:-1], ("sequences", _sequences)]:
+        folder = f"{output}/{name}"
+        if not Location(spark, f"{folder}/_SUCCESS").exists():
+            stage(spark, rows, sf_dir).write.parquet(folder)
+        rows = spark.read.parquet(folder)
+    return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write its training sequences.")
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of a stopped run")
+    options = parser.parse_args()
+    export(build_session(), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -11,7 +11,7 @@ from lectern.llm.corpus import Corpus
 from lectern.llm.decontamination import find_contamination
 from lectern.llm.fitting import labelled_texts
 from lectern.llm.licenses import scan_licenses
-from lectern.llm.packing import pack_pieces
+from lectern.llm.packing import assemble_sequences, pack_pieces
 from lectern.llm.quality import fit_quality, score_quality
 from lectern.llm.repeats import find_repeats
 from lectern.llm.simhash import group_near_duplicates
@@ -62,14 +62,24 @@ def learned_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     return fit_lexicon(TOXICITY_FOLD.examples(docs, labels, "toxic"))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids.
 
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
     """
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces, SEQUENCE_TOKENS, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
+    packed = pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS, digest=F.crc32)
+    return packed.withColumnRenamed("ids", "ids_crc32")
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like `packing_manifest`, but a row per sequence with the ids themselves, padded with the end id."""
+    packed = pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+    return assemble_sequences(packed, SEQUENCE_TOKENS, END_ID)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

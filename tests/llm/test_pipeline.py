@@ -1,6 +1,7 @@
 """Each stage of the pipeline catches what is planted for it. All texts, insults included, are made up."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from lectern.session import materialize
@@ -70,5 +71,20 @@ def test_a_run_packs_what_the_stages_kept(spark, folder, results):
     assert_same_rows(packed.where("start = 0").select("doc_id"), results[-2].select("doc_id"))
 
 
+def test_an_export_resumes_after_its_finished_stages(spark, folder, results, tmp_path):
+    for (name, _), kept in zip(corpus_pipeline.STAGES[:3], results[1:]):
+        kept.where("doc_id IN (3, 4, 104)").write.parquet(str(tmp_path / name))
+    sequences = corpus_pipeline.export(spark, folder, str(tmp_path)).collect()
+    pieces = results[-1].where("doc_id IN (3, 4)").collect()
+    assert sum(row.n_tokens for row in sequences) == sum(piece.length for piece in pieces) > 0
+
+
+def test_an_export_leaves_a_half_written_stage_alone(spark, folder, tmp_path):
+    (leftover := tmp_path / corpus_pipeline.STAGES[0][0] / "_temporary").mkdir(parents=True)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.export(spark, folder, str(tmp_path))
+    assert leftover.exists()
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
