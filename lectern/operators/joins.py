@@ -16,6 +16,8 @@ ROWS_PER_SALT = 1000
 # A key filter has at most 2^21 words of 64 bits. Holding ten million keys, it passes 1 in 70 others.
 FILTER_WORDS_LOG2 = 21
 FILTER_BITS_PER_KEY = 3
+# Each Spark job gathers and broadcasts its filters anew. A large one pays from this many rows per key on.
+FILTER_ROWS_PER_KEY = 10
 
 
 def has_small_files(stored: DataFrame) -> bool:
@@ -86,16 +88,30 @@ def narrow_to(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataF
     return _sieve(history, news, keys, "left_semi")
 
 
+def filter_pays(history: DataFrame, news: DataFrame) -> bool:
+    """Whether `news` is small, or so much smaller than `history` that a filter beats shuffling both."""
+    return has_small_files(news) or history.isEmpty() or history.count() >= FILTER_ROWS_PER_KEY * news.count()
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting `rows`. Spark judges by compressed size, which hides millions of ids."""
+    return rows.hint("merge")
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all of its columns. `keys` is drawn from stored rows."""
     if has_small_files(keys):
         return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
-    return join_null_safe(narrow_to(rows, keys, keys.columns), keys, keys.columns, "left_semi")
+    candidates = narrow_to(rows, keys, keys.columns) if filter_pays(rows, keys) else rows
+    return join_null_safe(candidates, shuffled(keys), keys.columns, "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
     if has_small_files(keys):
         return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_anti")
-    near_misses = join_null_safe(narrow_to(rows, keys, keys.columns), keys, keys.columns, "left_anti")
+    if not filter_pays(rows, keys):
+        return join_null_safe(rows, shuffled(keys), keys.columns, "left_anti")
+    candidates = narrow_to(rows, keys, keys.columns)
+    near_misses = join_null_safe(candidates, shuffled(keys), keys.columns, "left_anti")
     return _sieve(rows, keys, keys.columns, "left_anti").union(near_misses)

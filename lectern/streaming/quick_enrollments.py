@@ -45,7 +45,7 @@ def pair_arrivals(transaction: Transaction, users: DataFrame, enrollments: DataF
     arrived = users.select(stored_users.columns).dropDuplicates(["id"])
     new_users = transaction.hold(drop_existing_keys(arrived, stored_users, ["id"]))
     newcomers = new_users.select(F.col("id").alias("user_id"))
-    awaited = matching(read_near(transaction, EARLY_ENROLLMENTS, newcomers), newcomers)
+    awaited = transaction.hold(matching(read_near(transaction, EARLY_ENROLLMENTS, newcomers), newcomers))
     owners = narrow_to(stored_users, enrolled, ["id"]).union(new_users)
 
     joined = with_user(timed.union(awaited), owners, ["registered_at", "source_id"], "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators import dimensions, fixed_point, joins, skew
 from lectern.operators.cooccurrence import count_together, frequent_sets
-from lectern.operators.merge import first_per_key, last_per_key
+from lectern.operators.merge import drop_existing_keys, first_per_key, last_per_key
 from lectern.operators.quantiles import quantile, ranked_values
 from lectern.session import materialize
 from tests.support.rows import assert_same_rows, bag, frame, physical_plan
@@ -106,6 +106,28 @@ def test_matching_is_exact_when_the_keys_are_not_broadcast(spark, crowded, monke
     assert_same_rows(joins.not_matching(crowded, keys), crowded.where(~is_wanted))
 
 
+@pytest.mark.parametrize(("n_keys", "filtered"), [(500, True), (ROWS, False)], ids=["few keys", "many keys"])
+def test_keys_in_large_files_are_shuffled_and_only_few_get_a_filter(
+    spark, crowded, monkeypatch, n_keys, filtered
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    keys = materialize(spark.range(-1, n_keys).selectExpr("2 * nullif(id, -1) AS key"))
+    is_wanted = F.expr(f"key IS NULL OR key % 2 = 0 AND key < {2 * n_keys}")
+    for choose, condition in ((joins.matching, is_wanted), (joins.not_matching, ~is_wanted)):
+        chosen = choose(crowded, keys)
+        plan = physical_plan(chosen)
+        assert "SortMergeJoin" in plan
+        assert ("BroadcastExchange" in plan) == filtered
+        assert_same_rows(chosen, crowded.where(condition))
+
+
+def test_a_batch_as_large_as_the_table_finds_its_new_keys_without_a_broadcast(spark, crowded):
+    incoming = spark.range(ROWS // 2, 2 * ROWS).union(frame(spark, "id long", [(None,)]))
+    new = drop_existing_keys(incoming, crowded, ["id"])
+    assert "Broadcast" not in physical_plan(new)
+    assert_same_rows(new, incoming.where(f"id IS NULL OR id >= {ROWS}"))
+
+
 def test_first_and_last_per_key_keep_whole_rows_with_their_nulls(spark):
     rows = frame(spark, "id long, a int, b int, x string", [(1, 1, 9, None), (1, 2, 1, "x"), (1, 2, 2, None)])
     assert_same_rows(first_per_key(rows, ["id"], ["a", "b"]), [(1, 1, 9, None)])

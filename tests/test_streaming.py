@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from lectern import catalog
 from lectern.cli import STREAM_JOBS
 from lectern.defaults import LAST_OBSERVED_DAY
+from lectern.operators import joins
 from lectern.plans.ingest import Dimensions
 from lectern.sources import schemas
 from lectern.sources.warehouse import RANGE_KEYS, Snapshot, Warehouse
@@ -144,6 +146,22 @@ def test_an_early_enrollment_waits_only_until_its_user_arrives(school, warehouse
         assert warehouse.read(quick_enrollments.EARLY_ENROLLMENTS).distinct().count() == waiting
 
 
+def test_a_large_batch_is_paired_with_a_single_key_filter(school, warehouse, monkeypatch):
+    def pair(users: str, enrollments: str) -> None:
+        with warehouse.transaction() as transaction:
+            quick_enrollments.pair_arrivals(
+                transaction, school.users.where(users), school.enrollments.where(enrollments)
+            )
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    pair("id <= 2", "true")
+    monkeypatch.setattr(joins, "_sieve", sieve := Mock(wraps=joins._sieve))
+    pair("true", "true")
+    assert sieve.call_count == 1
+    expected = sql_rows(school.folder, catalog.plain_sql()["stream_quick_enrollments"])
+    assert_same_rows(warehouse.read(quick_enrollments.QUICK_ENROLLMENTS), expected)
+
+
 def apply(warehouse: Warehouse, update, *events: tuple) -> None:
     rows = [(number, 1, 1, at(time), status) for number, time, status in events]
     with warehouse.transaction() as transaction:
