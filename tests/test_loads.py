@@ -1,5 +1,7 @@
 """Ingest, incremental loads, corrections and publishing, including runs that stop or repeat."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from lectern.marts.funnel import build_funnel, counts_by_source
 from lectern.marts.payments import build_payments
 from lectern.marts.registration import build_registration
 from lectern.marts.retention import build_retention, count_retained
+from lectern.operators import joins, merge
 from lectern.plans import corrections, history, ingest, loads, maintenance, publish, queries, running_counts
 from lectern.sources import layout
 from lectern.sources.crm import loaded
@@ -190,6 +193,19 @@ def test_restatement_equals_a_rebuild_and_can_be_repeated(awkward, warehouse):
     assert_same_rows(warehouse.read(layout.CDM_PAYMENTS), mart)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_restatement_searches_history_for_its_ids_once(awkward, warehouse, monkeypatch, broadcast_bytes):
+    warehouse.replace(layout.RAW_ENROLLMENTS, awkward.enrollments)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    search = Mock(wraps=joins.matching)
+    for module in (corrections, merge):
+        monkeypatch.setattr(module, "matching", search)
+    restate(warehouse, awkward)
+    assert sum("id" in call.args[1].columns for call in search.call_args_list) == 1
+    merged = merge.upsert(awkward.enrollments, corrections.newest_records(awkward.batch_enrollments), ["id"])
+    assert_same_rows(warehouse.read(layout.RAW_ENROLLMENTS), merged)
+
+
 def test_restating_between_daily_loads_keeps_the_mark_and_equals_a_rebuild(awkward, warehouse):
     warehouse.replace(layout.RAW_ENROLLMENTS, awkward.enrollments)
     loads.load_payments(warehouse, awkward.courses, awkward.calendar, day("2025-05-14"))

@@ -1,6 +1,7 @@
 """The shared operators are exact, and spread out what would crowd one task."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, combinations_with_replacement
 
@@ -121,6 +122,15 @@ def test_keys_in_large_files_are_shuffled_and_only_few_get_a_filter(
         assert_same_rows(chosen, crowded.where(condition))
 
 
+def test_the_filter_for_counted_keys_has_fewer_words_than_keys_yet_passes_few_rows(spark):
+    history, keys = spark.range(ROWS), spark.range(0, ROWS, 30)
+    plan = physical_plan(joins.not_matching(history, keys))
+    (shift,) = set(re.findall(r"shiftrightunsigned\(xxhash64\(.*?\), (\d+)\)", plan))
+    size = 64 - int(shift)
+    assert 2**size < keys.count() / 2
+    assert joins.narrow_to(history, keys, ["id"], size).count() < keys.count() + ROWS / 50
+
+
 def test_a_batch_as_large_as_the_table_finds_its_new_keys_without_a_broadcast(spark, crowded):
     incoming = spark.range(ROWS // 2, 2 * ROWS).union(frame(spark, "id long", [(None,)]))
     new = drop_existing_keys(incoming, crowded, ["id"])
