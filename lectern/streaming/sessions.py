Read each batch less often in stream_enrollment_sessions

Symptom: Grouping 4.5 million enrollments into sessions read 53.0 million rows.
Evidence: Each batch wrote its half-hour spans to disk only to read them back, and scanned its changed sessions once for the longest one and twice for the few keys that they supersede.
Fix: Spans feed the merge directly, the longest session is observed during the write, and the superseded keys are extracted once into a small table.
Effect: at 1 GB of input CPU 1406 -> 1272 s, shuffle 4.85 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 5.69 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7531 -> 5313 s, shuffle 31.24 -> 31.17 GB, spill 3.09 -> 3.25 GB, read 47.84 -> 34.87 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1235 -> 1150 s, shuffle 4.26 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.20 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.crm import PAID, has_status, known
@@ -62,12 +62,14 @@ def _on_each_day(spans: DataFrame, margin: timedelta = timedelta(0)) -> DataFram
     return spans.withColumn("day", F.explode(F.sequence(first, last)))
 
 
-def _sessions_near(transaction: Transaction, spans: DataFrame) -> DataFrame:
-    """The stored sessions that share a user and a day with the surroundings of a span."""
-    days = _on_each_day(spans, timedelta(minutes=GAP_MINUTES)).select("user_id", "day")
+def _sessions_near(transaction: Transaction, events: DataFrame) -> DataFrame:
+    """The stored sessions that share a user and a day with the surroundings of an event."""
+    moments = events.withColumns({"started_at": F.col("enrolled_at"), "ended_at": F.col("enrolled_at")})
+    days = _on_each_day(moments, timedelta(minutes=GAP_MINUTES)).select("user_id", "day")
     # A session lies in the month in which it began, which is at most the longest session's length ago.
     earliest = F.date_sub("day", transaction.marks.get(LONGEST_SESSION_DAYS, 0))
-    beginnings = days.select(F.explode(F.sequence(earliest, "day")).alias("started_at"))
+    touched = days.select("day").distinct()
+    beginnings = touched.select(F.explode(F.sequence(earliest, "day")).alias("started_at"))
     stored = _on_each_day(read_near(transaction, SESSIONS, beginnings))
     return narrow_to(stored, days, days.columns).drop("day").distinct()
 
@@ -79,9 +81,14 @@ def extend_sessions(transaction: Transaction, enrollments: DataFrame) -> None:
     """
     timed = enrollments.where(known("user_id", "enrolled_at"))
     events = timed.select("id", "user_id", "enrolled_at", has_status(PAID).alias("is_paid"))
-    spans = transaction.hold(_half_hour_spans(first_sightings(transaction, "sessions", events)))
-    changed = transaction.hold(_changed_sessions(_sessions_near(transaction, spans), spans))
+    fresh = first_sightings(transaction, "sessions", events)
+    merged = _changed_sessions(_sessions_near(transaction, fresh), _half_hour_spans(fresh))
+    lengths, longest = Observation(), F.max(days_between("started_at", "ended_at")).alias("longest")
+    changed = transaction.hold(merged.observe(lengths, longest))
     superseded = changed.select("user_id", F.explode("superseded").alias("started_at"))
+    if transaction.parts(SESSIONS):
+        # Few sessions of a batch replace a stored one. Held apart, their keys can usually be broadcast.
+        superseded = transaction.hold(superseded)
     replace_keys(transaction, SESSIONS, superseded, changed)
-    longest = changed.agg(F.max(days_between("started_at", "ended_at"))).first()[0] or 0
-    transaction.mark(LONGEST_SESSION_DAYS, max(longest, transaction.marks.get(LONGEST_SESSION_DAYS, 0)))
+    longest_before = transaction.marks.get(LONGEST_SESSION_DAYS, 0)
+    transaction.mark(LONGEST_SESSION_DAYS, max(lengths.get["longest"] or 0, longest_before))

@@ -2,11 +2,13 @@
 
 import shutil
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern import catalog
@@ -14,11 +16,12 @@ from lectern.cli import STREAM_JOBS
 from lectern.defaults import LAST_OBSERVED_DAY
 from lectern.operators import joins
 from lectern.plans.ingest import Dimensions
+from lectern.session import materialize
 from lectern.sources import schemas
 from lectern.sources.warehouse import RANGE_KEYS, Snapshot, Warehouse
 from lectern.streaming import feed, jobs, quick_enrollments, runner, sessions, trials
 from tests.support.exports import at, day
-from tests.support.rows import assert_same_rows, frame, sql_rows
+from tests.support.rows import assert_same_rows, frame, rows_scanned, sql_rows
 
 # Each job over raw rows, with the statement that gives its result in one go.
 BATCH_ANSWERS = {
@@ -177,6 +180,43 @@ def test_a_late_row_joins_two_sessions_across_a_months_end(warehouse):
     assert_same_rows(warehouse.read(sessions.SESSIONS), expected)
 
 
+def test_a_session_of_many_days_is_found_again_after_empty_and_unusable_batches(spark, warehouse):
+    start, step = at("2025-04-30 23:00:00"), timedelta(minutes=30)
+    events = [(number, str(start + number * step), "paid") for number in range(101)]
+    apply(warehouse, sessions.extend_sessions)
+    apply(warehouse, sessions.extend_sessions, *events[:-1])
+    apply(warehouse, sessions.extend_sessions)
+    unusable = frame(spark, schemas.ENROLLMENT, [(200, None, 1, start, "paid"), (201, 1, 1, None, "paid")])
+    with warehouse.transaction() as transaction:
+        sessions.extend_sessions(transaction, unusable)
+    apply(warehouse, sessions.extend_sessions, events[0], events[-1], events[-1])
+    assert_same_rows(warehouse.read(sessions.SESSIONS), [(1, start, start + 100 * step, 101, 101)])
+
+
+def signups_who_enroll(spark, first: int, last: int) -> list[DataFrame]:
+    """Made-up users, in files of their own, who each enroll an hour after signing up."""
+    rows = spark.range(first, last).selectExpr(
+        *("id", "id AS user_id", "1L AS source_id", "1L AS course_id", "'paid' AS payment_status"),
+        "TIMESTAMP_NTZ '2025-04-07 09:00:00' AS registered_at",
+        "TIMESTAMP_NTZ '2025-04-07 10:00:00' AS enrolled_at",
+    )
+    return [materialize(rows.select(schema.names)) for schema in jobs.quick_enrollments_job().inputs.values()]
+
+
+def scanned_by(warehouse: Warehouse, update, *inputs: DataFrame) -> int:
+    def commit() -> None:
+        with warehouse.transaction() as transaction:
+            update(transaction, *inputs)
+
+    return rows_scanned(warehouse.spark, commit)
+
+
+def test_sessions_are_built_in_few_passes(spark, warehouse):
+    _, enrollments = signups_who_enroll(spark, 0, 1000)
+    assert scanned_by(warehouse, sessions.extend_sessions, enrollments) == 4 * 1000
+    assert warehouse.read(sessions.SESSIONS).count() == 1000
+
+
 def test_a_trial_lapses_as_days_pass_and_late_rows_move_or_withdraw_it(warehouse):
     def listed(through: str, *events: tuple) -> list[str]:
         apply(warehouse, partial(trials.update_lapsed_trials, through=day(through)), *events)
