@@ -45,7 +45,13 @@ def _drop_copies(rows: DataFrame, window: WindowSpec, identity: str) -> DataFram
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, identity: str, how: str, distinct: bool = True
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    identity: str,
+    how: str,
+    distinct: bool = True,
+    probe_pool: DataFrame | None = None,
 ) -> DataFrame:
     """Join each distinct fact to the one `lookup` row with its key.
 
@@ -53,8 +59,11 @@ def salted_join(
     same key. A crowded key's facts are dealt to several tasks, each with its own copy of the lookup
     row. In a right join such a row can therefore also come out unmatched, so aggregate by key after it.
     Where copies do no harm, turning `distinct` off lets some through and saves a sort.
+
+    The draw takes two passes over the facts. Where even counting them is costly, as in a micro-batch,
+    give a stored random share of them as `probe_pool`, and the probes are drawn from that.
     """
-    probes = _draw_probes(facts)
+    probes = _draw_probes(facts if probe_pool is None else probe_pool)
     crowds = F.broadcast(probes.groupBy(key).agg(F.count("*").cast("int").alias("_probes")))
     salts = F.coalesce("_probes", F.lit(1))
 

@@ -13,11 +13,17 @@ def distinct_users(users: DataFrame, *attributes: Column | str) -> DataFrame:
 
 
 def with_user(
-    enrollments: DataFrame, users: DataFrame, attributes: list[str], how: str, distinct: bool = True
+    enrollments: DataFrame,
+    users: DataFrame,
+    attributes: list[str],
+    how: str,
+    distinct: bool = True,
+    probe_pool: DataFrame | None = None,
 ) -> DataFrame:
     """Each distinct enrollment with its user's attributes, and `registered`: whether there is one."""
     lookup = users.select(F.col("id").alias("user_id"), F.lit(True).alias("registered"), *attributes)
-    return salted_join(enrollments, lookup, "user_id", "id", how, distinct).fillna({"registered": False})
+    joined = salted_join(enrollments, lookup, "user_id", "id", how, distinct, probe_pool)
+    return joined.fillna({"registered": False})
 
 
 def summarize_users(

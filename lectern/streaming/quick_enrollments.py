@@ -15,6 +15,8 @@ from lectern.sources.warehouse import Table, Transaction
 
 # An enrollment is quick if it follows the sign-up within these bounds, both included.
 QUICK_DELAY = (timedelta(minutes=10), timedelta(minutes=300))
+# The share of a batch in which the join looks for crowded users. It only decides which task gets a row.
+PROBED_SHARE = 0.01
 
 KNOWN_USERS = Table(
     "state.quick_users", columns(id=BIGINT, registered_at=TIME, source_id=BIGINT), keyed_by="id"
@@ -34,21 +36,35 @@ QUICK_ENROLLMENTS = Table(
 )
 
 
+def _users_of_batch(
+    transaction: Transaction, users: DataFrame, enrollments: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The batch's users who are not stored yet, and all who may own one of its enrollments.
+
+    The sign-ups and the stored users are each read once.
+    """
+    arrived = transaction.hold(users.select(KNOWN_USERS.schema.names).dropDuplicates(["id"]))
+    if not transaction.parts(KNOWN_USERS):
+        return arrived, arrived
+    ids = arrived.select("id").union(enrollments.select("user_id"))
+    stored_users = transaction.hold(narrow_to(read_near(transaction, KNOWN_USERS, ids), ids, ["id"]))
+    new_users = transaction.hold(drop_existing_keys(arrived, stored_users, ["id"]))
+    return new_users, stored_users.union(new_users)
+
+
 def pair_arrivals(transaction: Transaction, users: DataFrame, enrollments: DataFrame) -> None:
     """Append each quick enrollment once, as soon as it and its user have both arrived.
 
     An enrollment that arrives before its user is set aside until the user comes.
     """
     timed = enrollments.where(known("user_id", "enrolled_at")).select(ENROLLMENT.names)
-    enrolled = timed.select(F.col("user_id").alias("id"))
-    stored_users = read_near(transaction, KNOWN_USERS, users.select("id").union(enrolled))
-    arrived = users.select(stored_users.columns).dropDuplicates(["id"])
-    new_users = transaction.hold(drop_existing_keys(arrived, stored_users, ["id"]))
+    new_users, owners = _users_of_batch(transaction, users, timed)
     newcomers = new_users.select(F.col("id").alias("user_id"))
     awaited = transaction.hold(matching(read_near(transaction, EARLY_ENROLLMENTS, newcomers), newcomers))
-    owners = narrow_to(stored_users, enrolled, ["id"]).union(new_users)
 
-    joined = with_user(timed.union(awaited), owners, ["registered_at", "source_id"], "left")
+    undecided = timed.union(awaited)
+    pool = transaction.hold(undecided.sample(PROBED_SHARE, seed=0))
+    joined = with_user(undecided, owners, ["registered_at", "source_id"], "left", probe_pool=pool)
     is_quick = (F.col("enrolled_at") - F.col("registered_at")).between(*QUICK_DELAY)
     decided = transaction.hold(joined.where(is_quick | ~F.col("registered")))
     pairs = decided.where("registered").withColumns(
@@ -56,5 +72,6 @@ def pair_arrivals(transaction: Transaction, users: DataFrame, enrollments: DataF
     )
     unwritten = drop_existing_keys(pairs, read_near(transaction, QUICK_ENROLLMENTS, pairs), ["enrollment_id"])
     transaction.append(KNOWN_USERS, new_users)
-    replace_keys(transaction, EARLY_ENROLLMENTS, newcomers, decided.where("NOT registered"))
+    released = awaited.select("user_id").distinct()
+    replace_keys(transaction, EARLY_ENROLLMENTS, released, decided.where("NOT registered"))
     transaction.append(QUICK_ENROLLMENTS, unwritten)

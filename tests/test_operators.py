@@ -72,6 +72,13 @@ def test_salted_join_equals_a_plain_join_but_splits_the_hot_key(spark, crowded,
     assert largest_task_share(result) < 0.25
 
 
+def test_salted_join_splits_the_hot_key_with_probes_from_a_pool(spark, crowded, fixed_plans):
+    lookup, pool = spark.range(2000).selectExpr("id AS key", "-id AS x"), materialize(crowded.sample(0.01, 0))
+    result = skew.salted_join(crowded, lookup, "key", "id", "left", probe_pool=pool)
+    assert_same_rows(result, crowded.distinct().join(lookup, "key", "left").select(result.columns))
+    assert largest_task_share(result) < 0.25
+
+
 @pytest.mark.parametrize("most", [0, 1, 3])
 def test_results_are_exact_however_few_rows_are_probed(crowded, monkeypatch, most):
     monkeypatch.setattr(skew, "MAX_PROBES", most)

@@ -217,6 +217,31 @@ def test_sessions_are_built_in_few_passes(spark, warehouse):
     assert warehouse.read(sessions.SESSIONS).count() == 1000
 
 
+def test_pairing_reads_a_batch_in_few_passes_and_the_stored_users_once(spark, warehouse):
+    pair = quick_enrollments.pair_arrivals
+    first = scanned_by(warehouse, pair, *signups_who_enroll(spark, 0, 5000))
+    second = scanned_by(warehouse, pair, *signups_who_enroll(spark, 5000, 5010))
+    # First three passes over the users, two over the enrollments and one over the pairs. Then one
+    # over the stored users and one over the stored pairs.
+    assert (first // 5000, second // 5000) == (6, 2)
+
+
+def test_repeated_and_incomplete_rows_are_paired_once_or_never(spark, warehouse):
+    signup, soon = at("2025-04-07 09:00:00"), at("2025-04-07 10:00:00")
+    first, second, untimed, unnamed = (1, signup, 7), (2, signup, None), (3, None, 7), (None, signup, 7)
+    enrolled = [(1, 1, 5, soon, "paid"), (2, 2, None, soon, None), (3, 3, 5, soon, "paid")]
+    enrolled += [(4, None, 5, soon, "paid"), (5, 1, 5, None, "paid"), (6, 4, 5, soon, "paid")]
+    batches = [([], []), ([first, first, unnamed], enrolled * 2), ([first, second, untimed], enrolled[:3])]
+    for users, enrollments in batches:
+        users = frame(spark, quick_enrollments.KNOWN_USERS.schema, users)
+        with warehouse.transaction() as transaction:
+            quick_enrollments.pair_arrivals(transaction, users, frame(spark, schemas.ENROLLMENT, enrollments))
+    pairs = [(1, 1, 5, "paid", 7, 3600), (2, 2, None, None, None, 3600)]
+    assert_same_rows(warehouse.read(quick_enrollments.QUICK_ENROLLMENTS), pairs)
+    assert_same_rows(warehouse.read(quick_enrollments.EARLY_ENROLLMENTS), enrolled[5:])
+    assert_same_rows(warehouse.read(quick_enrollments.KNOWN_USERS), [first, second, untimed, unnamed])
+
+
 def test_a_trial_lapses_as_days_pass_and_late_rows_move_or_withdraw_it(warehouse):
     def listed(through: str, *events: tuple) -> list[str]:
         apply(warehouse, partial(trials.update_lapsed_trials, through=day(through)), *events)
