@@ -18,17 +18,24 @@ def backfill(warehouse: Warehouse, batches: Batches, as_of: date) -> None:
     """Ingest the batches before `as_of` whose days have no data, and make every mart current as of then.
 
     A batch's rows can be timed on any day, so the dated marts are compared with a recount and have the days
-    that differ replaced. That also finishes a backfill that stopped after its ingest.
+    that differ replaced. Months that have not changed since their last full count are left unread. That
+    also finishes a backfill that stopped after its ingest.
     """
     calendar, courses, sources = stored_dimensions(warehouse)
     ingest_batches(warehouse, batches.before(as_of))
+    ingested = warehouse.snapshot()
 
     def registration() -> None:
-        corrections.repair_registration(warehouse, warehouse.read(RAW_USERS), through=date.max)
+        months = corrections.months_to_recount(warehouse, CDM_REGISTRATION)
+        corrections.repair_registration(warehouse, ingested.read(RAW_USERS, months), date.max, months)
+        corrections.note_recounted(warehouse, CDM_REGISTRATION, ingested)
         publish.serve_registration(warehouse, as_of)
 
     def payments() -> None:
-        corrections.repair_payments(warehouse, warehouse.read(RAW_ENROLLMENTS), courses, calendar, as_of)
+        months = corrections.months_to_recount(warehouse, CDM_PAYMENTS)
+        enrollments = ingested.read(RAW_ENROLLMENTS, months)
+        corrections.repair_payments(warehouse, enrollments, courses, calendar, as_of, months)
+        corrections.note_recounted(warehouse, CDM_PAYMENTS, ingested)
         publish.serve_payments(warehouse, as_of)
 
     def funnel() -> None:

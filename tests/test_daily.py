@@ -1,16 +1,21 @@
 """The daily job and the command line that runs it."""
 
 from decimal import Decimal
+from itertools import count
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from lectern import catalog, cli
-from lectern.plans import backfill, daily, ingest, queries
+from lectern.marts.payments import build_payments
+from lectern.marts.registration import build_registration
+from lectern.plans import backfill, corrections, daily, ingest, queries
 from lectern.sources import layout
 from lectern.sources.warehouse import Warehouse
 from lectern.streaming.marts import LIVE_REGISTRATION
-from tests.support.exports import day
-from tests.support.rows import assert_same_rows, bag
+from tests.support.exports import at, day
+from tests.support.rows import assert_same_rows, bag, frame
 from tests.support.school_marts import REGISTRATION
 
 
@@ -69,6 +74,56 @@ def test_a_backfill_that_stopped_after_its_ingest_ends_with_marts_built_anew(spa
     )
 
 
+def test_a_backfill_recounts_only_changed_months_and_finds_late_rows_there(school, warehouse, monkeypatch):
+    def store(*times: str | None) -> None:
+        """Add two copies of a made-up user and payment at each time."""
+        timed = [(next(ids), time and at(time)) for time in times]
+        signups = [(key, time, None, None, None, as_of) for key, time in timed]
+        payments = [(key, None, 1, time, "paid", as_of) for key, time in timed]
+        with warehouse.transaction() as transaction:
+            for table, rows in zip(layout.RAW_TABLES, (signups, payments)):
+                transaction.append(table, frame(school.spark, table.schema, rows * 2))
+
+    as_of, ids = day("2025-05-03"), count(100)
+    ingest.import_dimensions(warehouse, school)
+    store("2025-03-25 10:00:00", "2025-04-02 10:00:00", "2025-05-02 10:00:00", None)
+    daily.refresh_warehouse(school.spark, warehouse.root, as_of)
+    store("2025-03-26 10:00:00", None)
+
+    repairs = [Mock(wraps=corrections.repair_registration), Mock(wraps=corrections.repair_payments)]
+    monkeypatch.setattr(corrections, "repair_registration", repairs[0])
+    monkeypatch.setattr(corrections, "repair_payments", repairs[1])
+    backfill.backfill(warehouse, ingest.Batches.of(school).before(day("2025-01-01")), as_of)
+    for repair in repairs:
+        opened = {file.split("month_key=")[1][:6] for file in repair.call_args.args[1].inputFiles()}
+        assert "202503" in opened and "202504" not in opened
+
+    users, enrollments = map(warehouse.read, layout.RAW_TABLES)
+    days = school.calendar.where(F.col("calendar_date") <= as_of)
+    assert_same_rows(warehouse.read(layout.CDM_REGISTRATION), build_registration(users))
+    assert_same_rows(warehouse.read(layout.CDM_PAYMENTS), build_payments(enrollments, school.courses, days))
+
+
+def test_a_month_is_recounted_once_its_rows_its_mart_or_a_dimension_changed(school, warehouse):
+    def months_after_dropping(table, part: int) -> set[int]:
+        corrections.note_recounted(warehouse, mart, warehouse.snapshot())
+        with warehouse.transaction() as transaction:
+            transaction.replace(table, None, {part})
+        return corrections.months_to_recount(warehouse, mart)
+
+    mart, outdated = layout.CDM_PAYMENTS, warehouse.snapshot()
+    ingest.import_dimensions(warehouse, school)
+    ingest.import_history(warehouse, school.users, school.enrollments)
+    days = school.calendar.where("calendar_date < '2025-05-04'")
+    warehouse.replace(mart, build_payments(school.enrollments, school.courses, days))
+    corrections.note_recounted(warehouse, mart, outdated)
+    assert corrections.months_to_recount(warehouse, mart) >= {202503, 202504, 202505}
+    assert months_after_dropping(layout.RAW_USERS, 202504) == {202505}
+    assert months_after_dropping(layout.DIM_CALENDAR, 0) >= {202503, 202504, 202505}
+    assert months_after_dropping(layout.RAW_ENROLLMENTS, 202504) == {202504, 202505}
+    assert months_after_dropping(mart, 202503) == {202503, 202505}
+
+
 def test_a_backfill_reports_what_each_day_gained(school):
     gains = queries.backfill_missed_days(school.spark, school.folder, as_of=day("2025-05-03"))
     rows = {row.date: tuple(row[1:]) for row in gains.collect()}
